@@ -1,0 +1,40 @@
+"""What staging drops and what it fills in, row by row, so that someone can check it."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from ledgerstar.errors import StageError
+from ledgerstar.functions.documents import delivery_note_in
+from ledgerstar.functions.text import squeezed
+from ledgerstar.layouts import LINES
+from ledgerstar.operators.columns import union_all
+from ledgerstar.parallel import try_each
+from ledgerstar.sources.erp import Erp
+from ledgerstar.sources.lake import Lake
+
+
+def quarantine_dropped_rows(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+    """Store every row that staging drops, whole and with its reason; returns an index of them."""
+    erp, lake = Erp(spark, source_dir), Lake(spark, lake_dir)
+
+    def quarantine(table: str) -> DataFrame:
+        stored = lake.quarantine.write(table, erp.cleaner(table).dropped(erp.raw(table)))
+        return stored.select(F.lit(table).alias("table_name"), "row_no", "reason")
+
+    indexes, errors = try_each(spark, quarantine, erp.folder.names())
+    if errors:
+        raise StageError(errors)
+    return union_all(indexes.values())
+
+
+def backfill_delivery_notes(spark: SparkSession, source_dir: str) -> DataFrame:
+    """For each kept line without a delivery note: its tidied description and the number found in it."""
+    erp = Erp(spark, source_dir)
+    cleaner = erp.cleaner(LINES)
+    lines = cleaner.with_nulls(erp.raw(LINES).where(cleaner.is_kept()))
+    return lines.where("dl_piecebl IS NULL").select(
+        "row_no",
+        "dl_no",
+        squeezed("dl_design").alias("clean_design"),
+        delivery_note_in("dl_design").alias("dl_piecebl"),
+    )
