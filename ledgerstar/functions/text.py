@@ -29,15 +29,19 @@ def trimmed_sql(text: str) -> str:
     return f"btrim({text}, '{_SPACE_ESCAPES}')"
 
 
+def _says_nothing_sql(text: str) -> str:
+    # Most values are ruled out by their first character and never reach the pattern.
+    openers = _SPACE_ESCAPES + "".join(sorted({marker[0] for marker in NULL_MARKERS}))
+    pattern = rf"^(?:{SPACE}*+|{'|'.join(NULL_MARKERS)})\z"
+    return f"contains('{openers}', substr({text}, 1, 1)) AND {text} RLIKE r'{pattern}'"
+
+
 def is_missing_sql(text: str) -> str:
-    # Text that starts with a visible ASCII character can't be blank and skips the pattern.
-    markers = ", ".join(f"'{marker}'" for marker in NULL_MARKERS)
-    blank = rf"({text} < '!' OR {text} > '~') AND {text} RLIKE r'^{SPACE}*+\z'"
-    return f"({text} IS NULL OR {text} IN ({markers}) OR ({blank}))"
+    return f"({text} IS NULL OR ({_says_nothing_sql(text)}))"
 
 
 def null_if_missing_sql(text: str) -> str:
-    return f"IF({is_missing_sql(text)}, NULL, {text})"
+    return f"IF({_says_nothing_sql(text)}, NULL, {text})"
 
 
 def trimmed(column: str) -> Column:

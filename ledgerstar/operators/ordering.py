@@ -63,10 +63,12 @@ def _running(
         .where("_part > 1")
     )
 
+    # Left to hashing, several slices of the hot group could meet in one task again.
+    one_task_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
     so_far = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     continues = F.col("_group") == F.struct(*by, "_slice")
     return (
-        sliced.withColumns({name: fold(value).over(so_far) for name, value in inputs.items()})
+        one_task_each.withColumns({name: fold(value).over(so_far) for name, value in inputs.items()})
         .join(F.broadcast(carried), F.expr("_slice = _into"), "left")
         .withColumns({name: combine(F.col(name), F.when(continues, F.col("_carried")[name])) for name in inputs})
         .drop("_slice", *carried.columns)

@@ -20,7 +20,7 @@ HASHES_PER_BAND = 7
 # The chance of missing a pair that lies exactly on the threshold; closer pairs are missed less.
 MISS_RATE = 0.001
 
-# A task combines at most this many members of one group with as many of another.
+# A large group is dealt out in tiles of about this many members, each joined in a task of its own.
 TILE_SIZE = 1000
 
 
@@ -39,27 +39,32 @@ def _band_buckets(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return buckets
 
 
+def _task_count(rows: DataFrame) -> int:
+    """For steps whose output is far larger than their input, which Spark would size by the input."""
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def _tiled(members: DataFrame, smallest: int) -> DataFrame:
     """The members of groups of at least ``smallest``, each dealt to one ``tile`` of its group's ``tiles``."""
-    sizes = members.groupBy("grp").agg(F.count("*").alias("size")).where(F.col("size") >= smallest)
-    counted = lookup(members, sizes, ["grp"], "inner").withColumn("tiles", F.ceil(F.col("size") / TILE_SIZE))
+    sizes = members.groupBy("grp").count().where(F.col("count") >= smallest)
+    counted = lookup(members, materialized(sizes.selectExpr("grp", f"ceil(count / {TILE_SIZE}) AS tiles")), ["grp"], "inner")
     return materialized(counted.selectExpr("grp", "member", "tiles", "pmod(xxhash64(member), tiles) AS tile"))
 
 
 def _with_partners(rows: DataFrame, tiled: DataFrame) -> DataFrame:
-    """Each row once per ``partner`` in its ``grp``, spread over the cluster tile by tile."""
-    visits = rows.selectExpr("* EXCEPT (tile)", "tile AS own_tile", "explode(sequence(0L, tiles - 1)) AS tile")
+    """Each row once per ``partner`` in its ``grp``, which has ``tiles``; spread over the cluster by tile."""
+    visits = rows.withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
     partners = tiled.selectExpr("grp", "tile", "member AS partner")
-    # The result can be far larger than either side, so the task count mustn't follow their size.
-    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return visits.repartition(tasks, "grp", "tile").join(partners, ["grp", "tile"])
+    return visits.repartition(_task_count(rows), "grp", "tile").join(partners, ["grp", "tile"])
 
 
 def _close_texts(texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``(text_a, text_b)`` of distinct texts whose exact ``similarity`` reaches the threshold."""
     bands = int(np.ceil(np.log(MISS_RATE) / np.log1p(-(min(threshold, 0.99) ** HASHES_PER_BAND))))
-    hashed = texts.selectExpr("text_id", "transform(trigrams, trigram -> xxhash64(trigram)) AS hashes")
-    buckets = _tiled(materialized(hashed.mapInArrow(_band_buckets(bands), "member bigint, grp bigint")), smallest=2)
+    hashed = texts.repartition(_task_count(texts), "text_id").selectExpr(
+        "text_id", "transform(trigrams, trigram -> xxhash64(trigram)) AS hashes"
+    )
+    buckets = _tiled(hashed.mapInArrow(_band_buckets(bands), "member bigint, grp bigint"), smallest=2)
     candidates = _with_partners(buckets, buckets).where("member < partner")
     pairs = candidates.selectExpr("member AS text_a", "partner AS text_b").distinct()
     for side in "ab":
@@ -83,7 +88,7 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
     links = lookup(
         _close_texts(texts, threshold).withColumnRenamed("text_b", "grp"), holders.select("grp", "tiles").distinct(), ["grp"]
     )
-    starts = lookup(holders.selectExpr("grp AS text_a", "member", "tile"), links, ["text_a"], "inner")
+    starts = lookup(holders.selectExpr("grp AS text_a", "member"), links, ["text_a"], "inner")
     close = _with_partners(starts, holders).select("member", "partner", "similarity")
     return equal.unionByName(close).selectExpr(
         "least(member, partner) AS member_a", "greatest(member, partner) AS member_b", "similarity"

@@ -26,25 +26,32 @@ BY_CANDIDATE = Partitioning("concat(base_column, '~', target_column)")
 
 def _paired_rows(links: DataFrame, documents: DataFrame, compared: DataFrame) -> DataFrame:
     """Fetch both rows of each link. Only now do whole rows move, and only by their unique numbers."""
-    numbers = {"left_row_no": f"row_no_{DOCUMENT_SIDE}", "right_row_no": f"row_no_{COMPARED_SIDE}"}
-    return links.withColumnsRenamed(numbers).join(documents, numbers["left_row_no"]).join(compared, numbers["right_row_no"])
+    left, right = f"row_no_{DOCUMENT_SIDE}", f"row_no_{COMPARED_SIDE}"
+    return links.withColumnsRenamed({"left_row_no": left, "right_row_no": right}).join(documents, left).join(compared, right)
 
 
-def pair_tables(documents: DataFrame, key: str, compared: DataFrame, compared_key: str) -> DataFrame:
-    """Pair two tables one to one on ``key = compared_key``; shared column names get a suffix per side."""
-    links = pair_cells(
-        documents.select(F.lit(0).alias("column_id"), F.col(key).alias("value"), "row_no"),
-        compared.select(F.lit(0).alias("column_id"), F.col(compared_key).alias("value"), "row_no"),
-    )
-    left, right = with_suffixes(documents.drop(key), compared, (f"_{DOCUMENT_SIDE}", f"_{COMPARED_SIDE}"))
-    shared = right.columns[compared.columns.index(compared_key)]
-    return _paired_rows(links, left, right).select(*dict.fromkeys([shared, *left.columns, *right.columns]))
+def pair_tables(erp: Erp, base: str, base_key: str, target: str, target_key: str) -> DataFrame:
+    """Pair two typed staged tables one to one on their keys; shared column names get a suffix per side."""
+
+    def cells(table: str, key: str) -> DataFrame:
+        return erp.staged(table).selectExpr("0 AS column_id", f"CAST({key} AS string) AS value", "row_no")
+
+    links = materialized(pair_cells(cells(base, base_key), cells(target, target_key)))
+
+    def linked(table: str, number: str) -> DataFrame:
+        # Most rows of the larger side find no partner, so they are left out before they are cleaned.
+        cleaner = erp.cleaner(table)
+        return cleaner.typed(cleaner.staged(erp.raw(table).join(links.selectExpr(f"{number} AS row_no"), "row_no")))
+
+    documents, compared = linked(base, "left_row_no").drop(base_key), linked(target, "right_row_no")
+    left, right = with_suffixes(documents, compared, (f"_{DOCUMENT_SIDE}", f"_{COMPARED_SIDE}"))
+    shared = right.columns[compared.columns.index(target_key)]
+    return _paired_rows(links, left, right).selectExpr(*dict.fromkeys([shared, *left.columns, *right.columns]))
 
 
 def pair_headers_with_lines(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Pair headers and lines one to one on payer and account code, and store the paired table."""
-    erp = Erp(spark, source_dir)
-    paired = pair_tables(erp.typed(HEADERS, keyed_by="ct_numpayeur"), "ct_numpayeur", erp.typed(LINES), "ct_num")
+    paired = pair_tables(Erp(spark, source_dir), HEADERS, "ct_numpayeur", LINES, "ct_num")
     return Lake(spark, lake_dir).reports.write("headers_paired_with_lines", paired)
 
 

@@ -46,8 +46,8 @@ _WITHOUT_SOURCE = {
 }
 
 
-def article_families(articles: DataFrame, families: DataFrame) -> DataFrame:
-    """Each article row with each row of its family, a blank family completed from the sub-family."""
+def with_families(rows: DataFrame, families: DataFrame) -> DataFrame:
+    """Add the labels of each family row with the ``code_famille``, a blank family completed from the sub-family."""
     implied = family_of(trimmed("fa_intitule"))
     labels = families.select(
         F.col("fa_codefamille").alias("code_famille"),
@@ -56,15 +56,15 @@ def article_families(articles: DataFrame, families: DataFrame) -> DataFrame:
         trimmed("fa_intitule").alias("libelle_sous_famille"),
         (F.col("fa_central").isNull() & implied.isNotNull()).alias("was_filled"),
     )
+    return lookup(rows, labels, ["code_famille"]).fillna({"was_filled": False})
+
+
+def article_families(articles: DataFrame, families: DataFrame) -> DataFrame:
+    """Each article row with each row of its family."""
     codes = articles.selectExpr("row_no AS article_row_no", "ar_ref", "fa_codefamille AS code_famille")
-    return lookup(codes, labels, ["code_famille"]).selectExpr(
-        "article_row_no",
-        "family_row_no",
-        "ar_ref",
-        "code_famille",
-        "libelle_famille",
-        "libelle_sous_famille",
-        "coalesce(was_filled, false) AS was_filled",
+    return with_families(codes, families).select(
+        "article_row_no", "family_row_no", "ar_ref", "code_famille", "libelle_famille", "libelle_sous_famille",
+        "was_filled",
     )
 
 
@@ -89,9 +89,8 @@ def line_columns(lines: DataFrame) -> DataFrame:
 
 
 def with_articles(rows: DataFrame, articles: DataFrame, families: DataFrame) -> DataFrame:
-    """Add the article and family columns. Families join the articles first: lines move only once."""
-    described = article_families(articles, families).withColumnRenamed("ar_ref", "code_article")
-    return lookup(rows, described, ["code_article"])
+    codes = articles.selectExpr("ar_ref AS code_article", "row_no AS article_row_no", "fa_codefamille AS code_famille")
+    return with_families(lookup(rows, codes, ["code_article"]), families)
 
 
 def with_customers(rows: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -15,6 +15,8 @@ from ledgerstar.session import apply_job_settings
 from ledgerstar.sources.folder import Folder
 from ledgerstar.sources.formats import SOURCE_OPTIONS
 
+MIN_BYTES_PER_TASK = 128 * 1024
+
 
 class TableSource(Protocol):
     """Anything that holds named tables: a folder of exports, a database or a zone of the lake."""
@@ -33,7 +35,8 @@ class ExportFolder:
         self.path = str(path).rstrip("/")
         self._pattern = pattern
         self._entries = {}
-        for entry in Folder(spark, self.path).names():
+        self._folder = Folder(spark, self.path)
+        for entry in self._folder.names():
             name, _, file_format = entry.lower().rpartition(".")
             if file_format in SOURCE_OPTIONS:
                 self._entries[name] = (entry, file_format)
@@ -45,7 +48,8 @@ class ExportFolder:
     def read(self, name: str) -> DataFrame:
         """The table exactly as exported; a CSV file gives text columns."""
         entry, file_format = self._locate(name)
-        return self.spark.read.load(f"{self.path}/{entry}", file_format, **SOURCE_OPTIONS[file_format])
+        rows = self.spark.read.load(f"{self.path}/{entry}", file_format, **SOURCE_OPTIONS[file_format])
+        return _spread(rows, self._folder.size(entry))
 
     def stream(self, name: str, schema: str, files_per_batch: int) -> DataFrame:
         """The table as a stream: its files now, and those that land in its folder later."""
@@ -61,6 +65,19 @@ class ExportFolder:
         return self._entries[name]
 
 
+def _spread(rows: DataFrame, size: int) -> DataFrame:
+    """Deal the rows out if their files split into far fewer tasks than there are cores for them.
+
+    An export is often one file that a single task has to read, and cleaning its text costs much more
+    than moving it. Tables of many files, and rows that only their place identifies, stay as they are.
+    """
+    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
+    ids = [column for column in ("row_no", "file_id") if column in rows.columns]
+    if ids and tasks > 2 and tasks > 2 * rows.rdd.getNumPartitions():
+        return rows.repartition(tasks, *ids)
+    return rows
+
+
 def read_raw(source: TableSource, name: str) -> DataFrame:
     """A file-based table in the shape that cleaning expects, however it was exported.
 

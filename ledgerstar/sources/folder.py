@@ -23,6 +23,10 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._make_path(self._root, name))
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files below a folder."""
+        return self._fs.getContentSummary(self._make_path(self._root, name)).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._make_path(self._root, name))
         try:

@@ -69,11 +69,14 @@ class Table:
         self.partitioning = partitioning
         self._zone_path = zone_path
         self._versions = Folder(spark, f"{self.path}/_versions")
+        self._latest = max((int(entry[:-5]) for entry in self._versions.names() if entry.endswith(".json")), default=0)
 
     @property
     def version(self) -> int:
         """How many writes have been completed."""
-        return max((int(name[:-5]) for name in self._versions.names() if name.endswith(".json")), default=0)
+        while self._versions.has(f"{self._latest + 1:08d}.json"):
+            self._latest += 1
+        return self._latest
 
     @property
     def tag(self) -> int | None:
