@@ -34,7 +34,7 @@ def delivery_note_in(description: str) -> Column:
 
 
 def is_purchase_category(category: str) -> Column:
-    return F.col(category).rlike(PURCHASE_CATEGORY)
+    return F.col(quoted(category)).rlike(PURCHASE_CATEGORY)
 
 
 def family_of(sub_family: Column) -> Column:
@@ -45,7 +45,7 @@ def family_of(sub_family: Column) -> Column:
 
 def shipping_code(label: str) -> Column:
     """The short code of a shipping mode: ``Fret aérien`` gives ``FRET_AÉRIEN``."""
-    return F.substring(F.translate(F.upper(label), " ", "_"), 1, SHIPPING_CODE_LENGTH)
+    return F.substring(F.translate(F.upper(quoted(label)), " ", "_"), 1, SHIPPING_CODE_LENGTH)
 
 
 def lead_days(ordered: str, delivered: str) -> Column:

@@ -77,7 +77,8 @@ def write_paired_tables(candidates: JoinCandidates, zone: Zone) -> dict[str, Dat
 def paired_duplicates(candidates: JoinCandidates, paired: dict[str, DataFrame]) -> DataFrame:
     """Per candidate and column of its paired table: the table's size and the column's repeated values."""
     columns = ColumnSet(
-        paired,
+        # A few candidates hold nearly all paired rows, and Spark would pack their files into one task.
+        {target: rows.repartition(f"row_no_{DOCUMENT_SIDE}") for target, rows in paired.items()},
         [
             (target, f"{column}_{side}")
             for target in paired

@@ -23,11 +23,13 @@ def buying_habits(lines: DataFrame) -> DataFrame:
     days = lines.dropna(subset=["ct_num", "day"]).groupBy("ct_num", "day").agg(F.sum("value").alias("value"))
     customers = checkpointed(
         days.groupBy("ct_num").agg(
-            F.max("day").alias("last_day"), F.count("*").alias("active_days"), total("value").alias("revenue")
+            F.max(F.unix_date("day")).alias("last_day"),
+            F.count("*").alias("active_days"),
+            total("value").alias("revenue"),
         )
     )
     (latest,) = customers.select(F.max("last_day")).first()
-    return customers.withColumn("recency_days", F.datediff(F.lit(latest), "last_day")).select("ct_num", *MEASURES)
+    return customers.withColumn("recency_days", F.lit(latest) - F.col("last_day")).select("ct_num", *MEASURES)
 
 
 def with_segments(habits: DataFrame, segments: int) -> DataFrame:

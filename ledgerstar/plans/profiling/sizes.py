@@ -10,9 +10,10 @@ from ledgerstar.functions.money import percent
 from ledgerstar.operators.columns import union_all
 from ledgerstar.operators.csv_files import parse_files
 from ledgerstar.parallel import run_together
-from ledgerstar.plans.raw_files.inventory import read_raw_files, write_inventory
+from ledgerstar.plans.raw_files.inventory import write_inventory
 from ledgerstar.sources.erp import Erp
 from ledgerstar.sources.lake import Lake
+from ledgerstar.sources.raw_files import read_raw_files
 
 SIZE_CLASS = """CASE
     WHEN row_count = 0 THEN 'Vide'

@@ -7,19 +7,13 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.conversions import as_integer, as_number, as_time
 from ledgerstar.functions.text import null_if_missing
-from ledgerstar.layouts import RAW_FILES
 from ledgerstar.operators.csv_files import UNREADABLE, parse_files
-from ledgerstar.sources.exports import ExportFolder
 from ledgerstar.sources.lake import Lake
+from ledgerstar.sources.raw_files import read_raw_files
 
 log = logging.getLogger(__name__)
 
 
-def read_raw_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per file: ``file_id``, ``table_name``, ``file_name`` and ``content``."""
-    return ExportFolder(spark, source_dir).read(RAW_FILES)
-
-
 def write_inventory(parsed: DataFrame, lake: Lake, name: str = "file_inventory") -> DataFrame:
     """Store each file's status, header and number of records, and warn of unreadable files."""
     observation = Observation()

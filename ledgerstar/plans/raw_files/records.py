@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.conversions import READINGS, as_number_sql
 from ledgerstar.functions.text import is_missing, is_missing_sql, null_if_missing_sql
 from ledgerstar.operators.csv_files import file_records, parse_files
-from ledgerstar.plans.raw_files.inventory import read_raw_files, write_inventory
+from ledgerstar.plans.raw_files.inventory import write_inventory
 from ledgerstar.sources.lake import Lake, Partitioning
+from ledgerstar.sources.raw_files import read_raw_files
 from ledgerstar.sources.scratch import cached
 
 BY_TABLE = Partitioning("table_name")

@@ -7,8 +7,9 @@ from ledgerstar.operators.csv_files import UNREADABLE, file_records, parse_files
 from ledgerstar.parallel import run_together
 from ledgerstar.plans.raw_files.records import BY_TABLE
 from ledgerstar.sources.lake import Lake
+from ledgerstar.sources.raw_files import stream_raw_files
 from ledgerstar.sources.scratch import cached
-from ledgerstar.streaming.arrivals import FILES_PER_BATCH, arriving, process_available, unseen
+from ledgerstar.streaming.arrivals import FILES_PER_BATCH, process_available, unseen
 
 
 def manifest_rows(parsed: DataFrame) -> DataFrame:
@@ -27,7 +28,7 @@ def stream_ingest_files(
 ) -> DataFrame:
     """Store each arriving file's records once, quarantine unreadable files; returns the manifest of all."""
     lake = Lake(spark, lake_dir)
-    files = arriving(lake, source_dir, RAW_FILES, files_per_batch)
+    files = stream_raw_files(spark, source_dir, files_per_batch)
     records, refused = lake.raw_files.table("records", BY_TABLE), lake.quarantine.table(RAW_FILES)
     manifest = lake.raw_files.table("manifest").created(manifest_rows(parse_files(files)).schema)
 
