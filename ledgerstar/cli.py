@@ -16,6 +16,7 @@ from ledgerstar.plans.etl.run import PHASES, EtlRun
 from ledgerstar.plans.warehouse.database import DatabaseWarehouse
 from ledgerstar.session import build_session
 from ledgerstar.sources.exports import ExportFolder
+from ledgerstar.sources.formats import LAKE_OPTIONS
 from ledgerstar.sources.jdbc import Database
 from ledgerstar.sources.lake import Lake
 
@@ -31,7 +32,8 @@ def _parser() -> argparse.ArgumentParser:
     job.add_argument("name", choices=JOBS, metavar="NAME")
     job.add_argument("--source", required=True, help="folder with the exported tables")
     job.add_argument("--lake", help="where a job that stores tables keeps them")
-    job.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are shown")
+    job.add_argument("--output", help="new folder for the result; without it the first rows are shown")
+    job.add_argument("--format", choices=LAKE_OPTIONS, default="parquet", help="file format of the output")
     job.add_argument("--options", type=json.loads, default={}, help="the job's other arguments, as a JSON object")
 
     etl = commands.add_parser("etl", help="extract, transform and load")
@@ -55,7 +57,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         options["lake_dir"] = args.lake
     result = job(spark, args.source, **options)
     if args.output:
-        result.write.parquet(args.output)
+        result.write.save(args.output, args.format, **LAKE_OPTIONS[args.format])
     else:
         result.show(truncate=40)
 

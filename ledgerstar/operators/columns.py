@@ -3,13 +3,15 @@
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.text import quoted
 from ledgerstar.layouts import BOOKKEEPING
 from ledgerstar.sources.literals import literal_rows
 
+SKETCH_MERGERS = 1024
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
@@ -58,15 +60,34 @@ class ColumnSet:
 
         Each table is read once and nothing but the aggregates is shuffled. Empty tables get rows too.
         """
+        return self._aggregated(aggregates).join(self.names(), "column_id")
+
+    def sketch(self, build: str, merge: str) -> DataFrame:
+        """One row per column with ``row_count``, ``filled_count`` and a ``sketch``, null for an empty table.
+
+        ``build`` is the SQL aggregate over a column ``{0}``, and ``merge`` the one over sketches. They
+        are merged in two steps, since one task couldn't take a sketch from every split of a large table.
+        """
+        aggregates = {"row_count": "count(*)", "filled_count": "count({0})", "sketch": build}
+        parts = self._aggregated(aggregates, F.expr(f"spark_partition_id() % {SKETCH_MERGERS} AS merger"))
+        merged = parts.groupBy("column_id").agg(
+            F.expr("sum(row_count) AS row_count"),
+            F.expr("sum(filled_count) AS filled_count"),
+            F.expr(f"{merge.format('sketch')} AS sketch"),
+        )
+        return self.names().join(merged, "column_id", "left").fillna(0)
+
+    def _aggregated(self, aggregates: Mapping[str, str], *by: Column) -> DataFrame:
+        fields = ", ".join(f"'{name}', {aggregate}" for name, aggregate in aggregates.items())
         frames = []
         for table, first_id, columns in self._by_table():
-            fields = ", ".join(f"'{name}', {aggregate}" for name, aggregate in aggregates.items())
             structs = ", ".join(
                 f"named_struct('column_id', {first_id + place}, {fields.format(quoted(column))})"
                 for place, column in enumerate(columns)
             )
-            frames.append(self._tables[table].selectExpr(f"array({structs}) AS measures").select(F.inline("measures")))
-        return union_all(frames).join(self.names(), "column_id")
+            measures = self._tables[table].groupBy(*by).agg(F.expr(f"array({structs}) AS measures"))
+            frames.append(measures.select(F.inline("measures")))
+        return union_all(frames)
 
     def _by_table(self, tables: Iterable[str] | None = None) -> Iterable[tuple[str, int, list[str]]]:
         for table in tables or self._tables:

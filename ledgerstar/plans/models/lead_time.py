@@ -3,7 +3,7 @@
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import CountVectorizer, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,25 +21,24 @@ log = logging.getLogger(__name__)
 MODEL = "lead_time"
 LONGEST_LEAD_DAYS = 365
 
+# The commonest families and months get an effect of their own; rarer ones share the intercept.
+EFFECTS = 1000
+
 
 def _with_features(orders: DataFrame) -> DataFrame:
     """Only what is known on the day of the order: the article's family, the month and the quantity."""
     return orders.selectExpr(
         "*",
-        "coalesce(code_famille, 'n/a') AS family",
-        "coalesce(string(month(ordered)), 'n/a') AS month",
+        "array(concat_ws(':', 'family', code_famille), concat_ws(':', 'month', month(ordered))) AS categories",
         "log1p(abs(coalesce(quantity, 1))) AS log_quantity",
     )
 
 
 def fit_lead_time_model(train: DataFrame) -> PipelineModel:
     """A ridge regression of ``actual_days``; Spark solves it in one pass over the lines."""
-    categories = ["family", "month"]
-    indexes, flags = [f"{name}_index" for name in categories], [f"{name}_flags" for name in categories]
     stages = [
-        StringIndexer(inputCols=categories, outputCols=indexes, handleInvalid="keep", stringOrderType="alphabetAsc"),
-        OneHotEncoder(inputCols=indexes, outputCols=flags),
-        VectorAssembler(inputCols=[*flags, "log_quantity"], outputCol="features"),
+        CountVectorizer(inputCol="categories", outputCol="flags", vocabSize=EFFECTS),
+        VectorAssembler(inputCols=["flags", "log_quantity"], outputCol="features"),
         LinearRegression(labelCol="actual_days", regParam=0.01),
     ]
     return Pipeline(stages=stages).fit(_with_features(train))

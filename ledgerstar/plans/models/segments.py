@@ -39,7 +39,8 @@ def with_segments(habits: DataFrame, segments: int) -> DataFrame:
     logs = F.array(*(F.expr(f"log1p(greatest(double({measure}), 0D))") for measure in MEASURES))
     points = habits.withColumn("logs", array_to_vector(logs))
     scaled = StandardScaler(inputCol="logs", outputCol="features", withMean=True).fit(points).transform(points)
-    model = KMeans(k=segments, seed=1, maxIter=40, tol=0.01).fit(scaled)
+    # The default solver fails when there are fewer distinct points than segments.
+    model = KMeans(k=segments, seed=1, maxIter=40, tol=0.01, solver="row").fit(scaled)
     for segment, (size, centre) in enumerate(zip(model.summary.clusterSizes, model.clusterCenters()), 1):
         log.info("segment %d: %d customers, centre %s in standard deviations of %s", segment, size, centre, MEASURES)
     return model.transform(scaled).selectExpr(*habits.columns, "prediction + 1 AS segment")

@@ -21,7 +21,9 @@ SKETCH_BITS = 14
 _HASHED_TEXT = "IF({0} IS NULL, NULL, xxhash64(CAST({0} AS string)))"
 
 PERCENTILES = (1, 25, 50, 75, 99)
-QUANTILE_ACCURACY = 5000
+
+# An estimated quantile's rank is off by at most the number of rows over this.
+QUANTILE_ACCURACY = 2500
 
 # Spark estimates quantiles on doubles, which hold amounts below this size without loss.
 _EXACT_AS_DOUBLE = 10**9
@@ -36,14 +38,9 @@ HOT_SHARE = 0.0075
 
 def distinct_estimates(columns: ColumnSet) -> DataFrame:
     """Per column: rows and non-null values exactly, distinct values by HyperLogLog."""
-    measures = columns.measure(
-        row_count="count(*)",
-        filled_count="count({0})",
-        estimate=f"hll_sketch_estimate(hll_sketch_agg({_HASHED_TEXT}, {SKETCH_BITS}))",
-    )
-    return measures.selectExpr(
-        "table_name", "column_name", "row_count", "filled_count", "least(estimate, filled_count) AS distinct_estimate"
-    )
+    sketches = columns.sketch(f"hll_sketch_agg({_HASHED_TEXT}, {SKETCH_BITS})", "hll_union_agg({0})")
+    estimate = "least(hll_sketch_estimate(sketch), filled_count) AS distinct_estimate"
+    return sketches.selectExpr("table_name", "column_name", "row_count", "filled_count", estimate)
 
 
 def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -53,7 +50,8 @@ def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def overlap_estimates(columns: ColumnSet) -> DataFrame:
     """Shared values and Jaccard similarity of all column pairs across tables, from one theta sketch each."""
-    sketches = checkpointed(columns.measure(sketch=f"theta_sketch_agg({_HASHED_TEXT}, {SKETCH_BITS})"))
+    build, merge = f"theta_sketch_agg({_HASHED_TEXT}, {SKETCH_BITS})", f"theta_union_agg({{0}}, {SKETCH_BITS})"
+    sketches = checkpointed(columns.sketch(build, merge))
     across = [(columns.ids[a], columns.ids[b]) for a, b in combinations(sorted(columns.ids), 2) if a[0] != b[0]]
     pairs = literal_rows(sketches.sparkSession, across, "id_a int, id_b int")
     for side in "ab":
@@ -66,7 +64,7 @@ def overlap_estimates(columns: ColumnSet) -> DataFrame:
         "theta_sketch_estimate(theta_intersection(a, b)) AS common_estimate",
         # A larger union keeps every hash of both sketches, so that the two sizes share one sample.
         f"theta_sketch_estimate(theta_union(a, b, {SKETCH_BITS + 2})) AS either",
-    )
+    ).fillna(0)
     jaccard = "IF(either = 0, 0D, least(common_estimate / either, 1D)) AS jaccard_estimate"
     return sizes.selectExpr("table_a", "column_a", "table_b", "column_b", jaccard, "common_estimate")
 
@@ -100,9 +98,13 @@ def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def hot_values(columns: ColumnSet) -> DataFrame:
     """The values on more than about 1% of a column's rows, from a frequent-items sketch."""
+    sketches = columns.sketch(
+        f"approx_top_k_accumulate(CAST({{0}} AS string), {HOT_KEYS_TRACKED})",
+        f"approx_top_k_combine({{0}}, {HOT_KEYS_TRACKED})",
+    )
     # No more than 1 / HOT_SHARE values can be hot, so asking for that many leaves none out.
-    top = f"approx_top_k(CAST({{0}} AS string), {int(1 / HOT_SHARE) + 1}, {HOT_KEYS_TRACKED})"
-    items = columns.measure(total_rows="count(*)", top=top).selectExpr("*", "inline(top) AS (key_value, count_estimate)")
+    top = f"IF(row_count > 0, approx_top_k_estimate(sketch, {int(1 / HOT_SHARE) + 1}), NULL)"
+    items = sketches.selectExpr("column_name", "row_count AS total_rows", f"inline({top}) AS (key_value, count_estimate)")
     hot = items.where(f"key_value IS NOT NULL AND count_estimate > total_rows * {HOT_SHARE}")
     return hot.select("column_name", "key_value", "count_estimate", "total_rows")
 

@@ -9,7 +9,7 @@ from ledgerstar.functions.money import amount_of, or_zero, ratio, total
 from ledgerstar.layouts import ACCOUNTS, ARTICLES, LINES
 from ledgerstar.operators.columns import union_all
 from ledgerstar.plans.wide.purchases import purchases_of
-from ledgerstar.plans.wide.sales import sales_of
+from ledgerstar.plans.wide.sales import with_wide_copies
 from ledgerstar.sources.erp import Erp
 
 # (table, key, attribute): the attributes that a dimension takes from the first row of a key.
@@ -20,8 +20,8 @@ FIRST_ROW_ATTRIBUTES = (
     (ACCOUNTS, "ct_numpayeur", "ct_intitule"),
 )
 
-# Each fact's foreign keys, and the wide column that each is looked up by.
-SALES_KEYS = {"dim_client_id": "code_client", "dim_article_id": "code_article", "dim_temps_id": "date_bl"}
+# Each fact's foreign keys, and the column that each is looked up by.
+SALES_KEYS = {"dim_client_id": "ct_num", "dim_article_id": "ar_ref", "dim_temps_id": "dl_datebl"}
 PURCHASE_KEYS = {
     "date_id": "date_achat",
     "fournisseur_id": "code_fournisseur",
@@ -54,28 +54,31 @@ def dimension_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
-def unknown_shares(wide: DataFrame, fact_table: str, keys: Mapping[str, str], amount: str) -> DataFrame:
+def unknown_shares(rows: DataFrame, fact_table: str, keys: Mapping[str, str]) -> DataFrame:
     """Per foreign key: the facts on the unknown member and their money.
 
-    A fact has one row per wide row and points to the unknown member exactly where its code is
-    null, so no dimension has to be built to know this.
+    Each of ``rows`` stands for ``copies`` facts worth ``value``. A fact points to the unknown member
+    exactly where its code is null, so no dimension has to be built to know this.
     """
     measures = [
         F.struct(
             F.lit(fact_table).alias("fact_table"),
             F.lit(key).alias("key_column"),
-            F.count("*").alias("fact_rows"),
-            F.count_if(F.isnull(code)).alias("unknown_rows"),
-            total(F.when(F.isnull(code), amount_of(amount))).alias("unknown_total"),
+            F.expr("coalesce(sum(copies), 0) AS fact_rows"),
+            F.expr(f"coalesce(sum(IF({code} IS NULL, copies, 0)), 0) AS unknown_rows"),
+            total(F.expr(f"IF({code} IS NULL, value * copies, NULL)")).alias("unknown_total"),
         )
         for key, code in keys.items()
     ]
-    rows = wide.agg(F.array(*measures).alias("keys")).select(F.inline("keys"))
-    return rows.withColumn("unknown_share", or_zero(ratio(F.col("unknown_rows"), F.col("fact_rows"))))
+    counts = rows.agg(F.array(*measures).alias("keys")).select(F.inline("keys"))
+    return counts.withColumn("unknown_share", or_zero(ratio(F.col("unknown_rows"), F.col("fact_rows"))))
 
 
 def unknown_member_report(spark: SparkSession, source_dir: str) -> DataFrame:
     """Measure how many facts, and how much money, fall on the unknown member of each dimension."""
     erp = Erp(spark, source_dir)
-    sales = unknown_shares(sales_of(erp), "fact_ventes", SALES_KEYS, "tot_ht")
-    return sales.unionByName(unknown_shares(purchases_of(erp), "fact_achats", PURCHASE_KEYS, "total_ht"))
+    sales = with_wide_copies(erp.typed(LINES), erp).withColumn("value", amount_of("dl_montantht"))
+    purchases = purchases_of(erp).withColumns({"copies": F.lit(1), "value": amount_of("total_ht")})
+    return union_all(
+        [unknown_shares(sales, "fact_ventes", SALES_KEYS), unknown_shares(purchases, "fact_achats", PURCHASE_KEYS)]
+    )

@@ -6,32 +6,30 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.conversions import as_amount, as_time
 from ledgerstar.functions.money import TOTAL, total
 from ledgerstar.functions.text import trimmed
-from ledgerstar.layouts import ACCOUNTS, HEADERS, LINES, PURCHASE, SALE
+from ledgerstar.layouts import HEADERS, LINES, PURCHASE, SALE
 from ledgerstar.operators.dedupe import keep_first
 from ledgerstar.operators.joins import lookup
 from ledgerstar.plans.wide.purchases import first_purchase_headers
-from ledgerstar.plans.wide.sales import article_families, master_data
+from ledgerstar.plans.wide.sales import with_wide_copies
 from ledgerstar.sources.erp import Erp, line_value
+from ledgerstar.sources.scratch import checkpointed
 
 ZONES = ("raw", "staged", "wide", "loaded")
 
 
-def zone_totals(lines: DataFrame, article_rows: DataFrame, account_rows: DataFrame) -> DataFrame:
+def zone_totals(lines: DataFrame, weighed: DataFrame) -> DataFrame:
     """Rows and money per month in each of ``ZONES``.
 
-    ``lines`` are all raw lines with ``annee``, ``mois``, ``value`` and ``is_staged``. The wide table
-    repeats a line once per row that its article and its account find, so it is weighed by those
-    counts instead of being multiplied.
+    ``lines`` are all raw lines with ``annee``, ``mois``, ``value`` and ``is_staged``; ``weighed`` are
+    the same with their ``copies`` in the wide table.
     """
-    weighed = lookup(lines, article_rows.groupBy("ar_ref").agg(F.count("*").alias("articles")), ["ar_ref"])
-    weighed = lookup(weighed, account_rows.groupBy("ct_num").agg(F.count("*").alias("accounts")), ["ct_num"])
     before_load = weighed.selectExpr(
         "annee",
         "mois",
         "value",
         "1L AS raw",
         "bigint(is_staged) AS staged",
-        "bigint(is_staged) * coalesce(articles, 1) * coalesce(accounts, 1) AS wide",
+        "bigint(is_staged) * copies AS wide",
         "0L AS loaded",
     )
     identified = lines.where("is_staged AND dl_no IS NOT NULL").select("dl_no", "row_no", "annee", "mois", "value")
@@ -53,7 +51,7 @@ def reconcile_zone_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     flagged = cleaner.with_nulls(erp.raw(LINES).withColumn("is_staged", cleaner.is_kept()))
     read = flagged.withColumns({"do_date": as_time("do_date"), "value": line_value()})
     lines = read.withColumns({"annee": F.year("do_date"), "mois": F.month("do_date")})
-    return zone_totals(lines, article_families(*master_data(erp)), erp.staged(ACCOUNTS, keyed_by="ct_num"))
+    return zone_totals(lines, with_wide_copies(lines, erp))
 
 
 def header_differences(headers: DataFrame, lines: DataFrame) -> DataFrame:
@@ -90,7 +88,7 @@ def reconcile_headers_with_lines(spark: SparkSession, source_dir: str) -> DataFr
 def repeated_invoices(documents: DataFrame) -> DataFrame:
     """The documents that have the payer, ``invoice_ref`` and total of an earlier one, with that original."""
     invoice = ["ct_numpayeur", "invoice_ref", "total_ttc"]
-    identified = documents.dropna(subset=invoice).where("invoice_ref != ''")
+    identified = checkpointed(documents.dropna(subset=invoice).where("invoice_ref != ''"))
     earliest = "min_by(struct(bon_de_commande, do_date), struct(do_date IS NULL, do_date, row_no)) AS original"
     originals = identified.groupBy(*invoice).agg(F.expr(earliest), F.count("*").alias("copies")).where("copies > 1")
     copies = lookup(identified, originals, invoice, "inner").where("bon_de_commande != original.bon_de_commande")

@@ -120,6 +120,17 @@ def sales_of(erp: Erp, lines: DataFrame | None = None) -> DataFrame:
     return widen_sales(lines, *master_data(erp), erp.staged(ACCOUNTS, keyed_by="ct_num"))
 
 
+def with_wide_copies(lines: DataFrame, erp: Erp) -> DataFrame:
+    """Add ``copies``, the number of wide rows that each staged line gives.
+
+    Totals over the wide table can weigh lines by this instead of multiplying them.
+    """
+    articles = article_families(*master_data(erp)).groupBy("ar_ref").agg(F.expr("count(*) AS _articles"))
+    accounts = erp.staged(ACCOUNTS, keyed_by="ct_num").groupBy("ct_num").agg(F.expr("count(*) AS _accounts"))
+    counted = lookup(lookup(lines, articles, ["ar_ref"]), accounts, ["ct_num"])
+    return counted.selectExpr(*lines.columns, "coalesce(_articles, 1) * coalesce(_accounts, 1) AS copies")
+
+
 def write_wide_sales(wide: DataFrame, zone: Zone) -> DataFrame:
     observation = Observation()
     counted = wide.observe(observation, F.expr("count_if(was_filled) AS completed"))
