@@ -28,6 +28,7 @@ from ledgerstar.plans.models.article_family import predict_article_family
 from ledgerstar.plans.models.forecast import forecast_family_sales
 from ledgerstar.plans.models.lead_time import predict_lead_time
 from ledgerstar.plans.models.segments import segment_customers
+from ledgerstar.plans.profiling.catalogue import search_columns, shared_column_names
 from ledgerstar.plans.profiling.columns import profile_column_duplicates, profile_completeness
 from ledgerstar.plans.profiling.sizes import profile_empty_table_share, profile_table_sizes
 from ledgerstar.plans.profiling.sketches import (
@@ -44,6 +45,7 @@ from ledgerstar.plans.quality.constraints import (
     check_types_and_lengths,
 )
 from ledgerstar.plans.quality.dimensions import dimension_conflicts, unknown_member_report
+from ledgerstar.plans.quality.payments import reconcile_payments_with_headers
 from ledgerstar.plans.quality.reconciliation import (
     duplicate_supplier_invoices,
     reconcile_headers_with_lines,
@@ -122,6 +124,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         approx_join_key_overlap,
         approx_amount_quantiles,
         approx_hot_keys,
+        search_columns,
+        shared_column_names,
         audit_number_conversions,
         audit_date_conversions,
         check_primary_keys,
@@ -133,6 +137,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         reconcile_zone_totals,
         reconcile_headers_with_lines,
         duplicate_supplier_invoices,
+        reconcile_payments_with_headers,
         extract_file_headers,
         stage_raw_files,
         read_csv_declared_schema,

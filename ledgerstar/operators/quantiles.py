@@ -9,19 +9,29 @@ from ledgerstar.operators.joins import lookup
 from ledgerstar.operators.ordering import running_sums
 
 
-def exact_percentiles(rows: DataFrame, by: Sequence[str], value: str, percentiles: Mapping[str, int]) -> DataFrame:
+def exact_percentiles(
+    rows: DataFrame, by: Sequence[str], value: str, percentiles: Mapping[str, int], few_values: bool = False
+) -> DataFrame:
     """Per group: ``row_count`` and, under each name, the value at that percentile of its non-null values.
 
     With n values in ascending order, percentile p is the one at position ceil(n * p / 100). Equal
     values are counted first, and the counts are accumulated in slices, so no task holds a group.
+    ``few_values`` says that the possible values are limited by nature, which makes slices needless.
     """
     values = rows.where(F.col(value).isNotNull())
     counts = values.groupBy(F.struct(*by).alias("grp"), value).agg(F.expr("count(*) AS occurrences"))
-    reached = running_sums(counts, ["grp"], [value], reached=F.col("occurrences"))
-    sizes = reached.groupBy("grp").agg(F.sum("occurrences").alias("row_count"))
+    if few_values:
+        ranked = counts.selectExpr(
+            "*",
+            f"sum(occurrences) OVER (PARTITION BY grp ORDER BY {value}) AS reached",
+            "sum(occurrences) OVER (PARTITION BY grp) AS row_count",
+        )
+    else:
+        reached = running_sums(counts, ["grp"], [value], reached=F.col("occurrences"))
+        ranked = lookup(reached, reached.groupBy("grp").agg(F.sum("occurrences").alias("row_count")), ["grp"])
     picks = [
         F.expr(f"min(IF(reached * 100 >= row_count * {percentile}, {value}, NULL)) AS {name}")
         for name, percentile in percentiles.items()
     ]
-    found = lookup(reached, sizes, ["grp"]).groupBy("grp", "row_count").agg(*picks)
+    found = ranked.groupBy("grp", "row_count").agg(*picks)
     return found.select("grp.*", "row_count", *percentiles)

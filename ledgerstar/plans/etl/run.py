@@ -73,13 +73,13 @@ class EtlRun:
         if failures := failures | sides[SALES] | sides[PURCHASES]:
             raise StageError(failures)
 
-    def load(self, warehouse: Warehouse | None = None, load_no: int = 1) -> None:
+    def load(self, warehouse: Warehouse | None = None) -> None:
         """Load both stars into ``warehouse``, by default the lake's own, and write the load report."""
         for facts in (SALES_FACTS, PURCHASE_FACTS):
             star = self._lake.star(facts.schema)
             if not star.table(facts.name).exists():
                 raise StageError({"load": MissingTableError(facts.name, star.path)})
-        loader = Loader(self._lake, warehouse, load_no)
+        loader = Loader(self._lake, warehouse)
 
         def load_once(target: Target) -> LoadOutcome:
             return LoadOutcome(**self._journal.once(f"load.{target}", lambda: asdict(loader.load(target))))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.layouts import HEADER_UPDATES, LINE_UPDATES, LINES
 from ledgerstar.operators.dedupe import keep_newest
+from ledgerstar.operators.joins import lookup
 from ledgerstar.parallel import run_together
 from ledgerstar.plans.stars.purchases import build_purchases_star
 from ledgerstar.plans.stars.sales import build_sales_star
@@ -26,10 +27,17 @@ from ledgerstar.plans.warehouse.targets import (
     SOLD_ARTICLES,
     SUPPLIERS,
 )
-from ledgerstar.plans.wide.purchases import paid_accounts, purchase_headers, purchases_of, widen_purchases
+from ledgerstar.plans.wide.purchases import (
+    document_number,
+    paid_accounts,
+    purchase_headers,
+    purchases_of,
+    widen_purchases,
+)
 from ledgerstar.plans.wide.sales import master_data, sales_of
 from ledgerstar.sources.erp import Erp
 from ledgerstar.sources.lake import Lake
+from ledgerstar.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +56,10 @@ def updated_purchases(erp: Erp) -> DataFrame:
     A document's first line is sought in the base export before the extracts.
     """
     headers = purchase_headers(erp.typed(HEADER_UPDATES, keyed_by="do_piece"))
-    newest = keep_newest(headers, ["bon_de_commande"]).drop("bon_de_commande")
-    lines = erp.cleaner(LINES).typed(erp.staged_with_updates(LINES, LINE_UPDATES))
+    newest = materialized(keep_newest(headers, ["bon_de_commande"]))
+    # The extracts bring few documents, so the lines of all others are left out before any sorting.
+    lines = erp.staged_with_updates(LINES, LINE_UPDATES).select("*", document_number())
+    lines = erp.cleaner(LINES).typed(lookup(lines, newest, ["bon_de_commande"], "left_semi"))
     lines = lines.selectExpr("*", "extracted_at IS NOT NULL AS is_update")
     return widen_purchases(newest, lines, *master_data(erp), paid_accounts(erp), line_order=("is_update", "row_no"))
 

@@ -10,7 +10,7 @@ from ledgerstar.functions.money import percent
 from ledgerstar.operators.columns import union_all
 from ledgerstar.operators.csv_files import parse_files
 from ledgerstar.parallel import run_together
-from ledgerstar.plans.raw_files.inventory import write_inventory
+from ledgerstar.plans.raw_files.inventory import file_inventory, write_inventory
 from ledgerstar.sources.erp import Erp
 from ledgerstar.sources.lake import Lake
 from ledgerstar.sources.raw_files import read_raw_files
@@ -57,7 +57,7 @@ def profile_table_sizes(spark: SparkSession, source_dir: str, lake_dir: str | No
 
 def profile_empty_table_share(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report how many of the lake's tables have no rows at all, and their share in percent."""
-    inventory = parse_files(read_raw_files(spark, source_dir)).withColumn("record_count", F.array_size("records"))
+    inventory = file_inventory(parse_files(read_raw_files(spark, source_dir)))
     sizes = table_sizes(Erp(spark, source_dir).raw_tables(), inventory)
     counts = sizes.selectExpr("count(*) AS table_count", "count_if(row_count = 0) AS empty_count")
     return counts.withColumn("empty_pct", percent(F.col("empty_count"), F.col("table_count")))

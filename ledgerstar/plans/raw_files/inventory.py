@@ -14,12 +14,17 @@ from ledgerstar.sources.raw_files import read_raw_files
 log = logging.getLogger(__name__)
 
 
+def file_inventory(parsed: DataFrame) -> DataFrame:
+    """Each file's status, header and number of records."""
+    return parsed.selectExpr(
+        "file_id", "table_name", "file_name", "status", "header", "bigint(array_size(records)) AS record_count"
+    )
+
+
 def write_inventory(parsed: DataFrame, lake: Lake, name: str = "file_inventory") -> DataFrame:
-    """Store each file's status, header and number of records, and warn of unreadable files."""
+    """Store the ``file_inventory`` as a report, and warn of unreadable files."""
     observation = Observation()
-    inventory = parsed.selectExpr(
-        "file_id", "table_name", "file_name", "status", "header", "CAST(array_size(records) AS bigint) AS record_count"
-    )
+    inventory = file_inventory(parsed)
     table = lake.reports.table(name)
     stored = table.replace(inventory.observe(observation, F.expr(f"count_if(status = '{UNREADABLE}') AS files")))
     if unreadable := observation.get["files"]:

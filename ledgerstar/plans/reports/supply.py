@@ -51,7 +51,9 @@ def lead_time_percentiles(lines: DataFrame) -> DataFrame:
     """Per side and account: the exact median, 90th percentile and maximum of days to deliver."""
     timed = lines.withColumn("days", lead_days("ordered", "delivered")).where("ct_num IS NOT NULL AND days >= 0")
     percentiles = {"median_days": 50, "p90_days": 90, "max_days": 100}
-    return exact_percentiles(timed, ["do_domaine", "ct_num"], "days", percentiles).withColumnRenamed("row_count", "line_count")
+    # Lead times are whole days, so even the busiest account has few distinct ones.
+    found = exact_percentiles(timed, ["do_domaine", "ct_num"], "days", percentiles, few_values=True)
+    return found.withColumnRenamed("row_count", "line_count")
 
 
 def delivery_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ def document_number() -> Column:
 
 def purchase_headers(headers: DataFrame) -> DataFrame:
     """The staged headers booked as purchases, each with its ``bon_de_commande``."""
-    return headers.where(is_purchase_category("int_catcompta")).select("*", document_number())
+    return headers.where(is_purchase_category("int_catcompta")).withColumn("bon_de_commande", document_number())
 
 
 def first_purchase_headers(erp: Erp, *columns: Column | str) -> DataFrame:

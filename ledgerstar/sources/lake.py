@@ -24,6 +24,7 @@ from ledgerstar.sources.literals import literal_rows
 from ledgerstar.sources.scratch import new_scratch_path
 
 _PARTITION = "lake_partition"
+_SALT = "lake_salt"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 
 
@@ -33,11 +34,13 @@ class Partitioning:
 
     ``by`` is a SQL expression over the table's columns with a limited number of values. ``rebalance``
     is for rows that arrive scattered over many partitions: it evens out the files at the price of
-    a shuffle, in which Spark splits a hot partition over several tasks.
+    a shuffle, in which Spark splits an oversized partition. With a ``salt``, an expression with a few
+    values, even a partition of ordinary size is written by several tasks.
     """
 
     by: str
     rebalance: bool = False
+    salt: str = "0"
 
     def label(self) -> Column:
         return F.expr(f"coalesce(nullif(CAST({self.by} AS string), ''), '{_NO_VALUE}')")
@@ -150,7 +153,8 @@ class Table:
             return {_NO_VALUE: folder}
         rows = rows.withColumn(_PARTITION, self.partitioning.label())
         if self.partitioning.rebalance:
-            rows = rows.hint("rebalance", _PARTITION)
+            rows = rows.withColumn(_SALT, F.expr(self.partitioning.salt))
+            rows = rows.hint("rebalance", _PARTITION, _SALT).drop(_SALT)
         rows.write.save(path, file_format, partitionBy=_PARTITION, **options)
         written = [name for name in Folder(self.spark, path).names() if name.startswith(_PARTITION)]
         return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in written}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from ledgerstar.layouts import HEADER_UPDATES, LINE_UPDATES
 from ledgerstar.operators.cleaning import Cleaner
+from ledgerstar.operators.dedupe import keep_first
 from ledgerstar.sources.exports import ExportFolder
 from ledgerstar.sources.lake import Lake, Partitioning, Table
 
@@ -47,13 +48,16 @@ def process_available(stream: DataFrame, lake: Lake, name: str, handle: Callable
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def unseen(batch: DataFrame, seen: Table, partitions: Collection[str] | None, key: Sequence[str] = ("row_no",)) -> DataFrame:
+def unseen(
+    batch: DataFrame, seen: Table, partitions: Collection[str] | None, key: Sequence[str] = ("row_no",)
+) -> DataFrame:
     """One copy of each row of ``batch`` whose ``key`` the given partitions of ``seen`` don't hold yet."""
-    return batch.dropDuplicates(list(key)).join(seen.read(partitions), list(key), "left_anti").select(*batch.columns)
+    once = keep_first(batch, key, order=key)
+    return once.join(seen.read(partitions), list(key), "left_anti").selectExpr(*batch.columns)
 
 
-def append_unseen(batch: DataFrame, table: Table) -> list[str]:
-    """Add the rows that a table partitioned ``BY_WEEK`` lacks, and return the batch's weeks."""
+def append_unseen(batch: DataFrame, table: Table, prepare: Callable[[DataFrame], DataFrame]) -> list[str]:
+    """Prepare and add the rows that a table partitioned ``BY_WEEK`` lacks; returns the batch's weeks."""
     if weeks := table.partitions_of(batch):
-        table.append(unseen(batch, table, weeks))
+        table.append(prepare(unseen(batch, table, weeks)))
     return weeks

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ledgerstar.layouts import RAW_FILES
 from ledgerstar.operators.csv_files import UNREADABLE, file_records, parse_files
 from ledgerstar.parallel import run_together
+from ledgerstar.plans.raw_files.inventory import file_inventory
 from ledgerstar.plans.raw_files.records import BY_TABLE
 from ledgerstar.sources.lake import Lake
 from ledgerstar.sources.raw_files import stream_raw_files
@@ -13,13 +14,8 @@ from ledgerstar.streaming.arrivals import FILES_PER_BATCH, process_available, un
 
 
 def manifest_rows(parsed: DataFrame) -> DataFrame:
-    return parsed.selectExpr(
-        "file_id",
-        "table_name",
-        "file_name",
-        "status",
-        "array_size(header) AS column_count",
-        "bigint(array_size(records)) AS record_count",
+    return file_inventory(parsed).selectExpr(
+        "file_id", "table_name", "file_name", "status", "array_size(header) AS column_count", "record_count"
     )
 
 

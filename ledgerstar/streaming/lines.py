@@ -41,7 +41,9 @@ def stream_stage_lines(
 
     def stage(batch: DataFrame, _: int) -> None:
         run_together(
-            spark, lambda: append_unseen(typed(batch), staged), lambda: append_unseen(cleaner.dropped(batch), dropped)
+            spark,
+            lambda: append_unseen(batch.where(cleaner.is_kept()), staged, typed),
+            lambda: append_unseen(batch.where(~cleaner.is_kept()), dropped, cleaner.dropped),
         )
 
     process_available(lines, lake, "stage_lines", stage)

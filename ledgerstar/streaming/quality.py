@@ -48,7 +48,7 @@ def stream_extract_quality(
     counts = lake.reports.table("extract_quality", Partitioning("week_start")).created(weekly_counts(faults.read()).schema)
 
     def count(batch: DataFrame, _: int) -> None:
-        if weeks := append_unseen(line_faults(batch, accounts), faults):
+        if weeks := append_unseen(batch, faults, lambda new: line_faults(new, accounts)):
             counts.replace(weekly_counts(faults.read(weeks)), weeks)
 
     process_available(lines, lake, "extract_quality", count)

@@ -69,12 +69,14 @@ def test_number_within_equals_a_window_but_splits_the_hot_key(skewed):
     assert largest_partition(numbered.where("n > 0")) < 2000 < 4500 <= largest_partition(windowed.where("n > 0"))
 
 
-def test_exact_percentiles_pick_by_position(skewed):
+@pytest.mark.parametrize("few_values", [False, True])
+def test_exact_percentiles_pick_by_position(skewed, few_values):
     sizes = {}
     for key, size in rows_of(skewed, "key", "size"):
         sizes.setdefault(key, []).append(size)
     expected = [(key, len(v), *(v[-(-len(v) * p // 100) - 1] for p in (1, 50, 90, 100))) for key, v in sizes.items()]
-    assert rows_of(exact_percentiles(skewed, ["key"], "size", {"a": 1, "b": 50, "c": 90, "d": 100})) == expected
+    percentiles = {"a": 1, "b": 50, "c": 90, "d": 100}
+    assert rows_of(exact_percentiles(skewed, ["key"], "size", percentiles, few_values)) == expected
 
 
 def test_as_of_join_finds_the_latest_event_not_after_the_row(spark):
