@@ -61,8 +61,8 @@ from ledgerstar.plans.reports.revenue import (
     top_articles_per_customer,
 )
 from ledgerstar.plans.reports.supply import delivery_lead_times, supplier_spend_by_quarter
-from ledgerstar.plans.staging.review import backfill_delivery_notes, quarantine_dropped_rows
 from ledgerstar.plans.staging.tables import stage_all_tables, stage_headers, stage_lines, stage_supplier_articles
+from ledgerstar.plans.staging.trail import backfill_delivery_notes, quarantine_dropped_rows
 from ledgerstar.plans.stars.purchases import (
     purchases_dim_article,
     purchases_dim_date,

@@ -48,7 +48,9 @@ def parse_files(files: DataFrame) -> DataFrame:
     )
     split = f"transform(regexp_extract_all(body, r'{_RECORD}', 0), record -> {_FIELDS_OF_RECORD})"
     # Filters don't move below a generator, so each file is split once however its status is used.
-    lines = bodies.selectExpr("*", f"explode(array(IF(is_csv AND body RLIKE r'{_WELL_QUOTED}', {split}, NULL))) AS lines")
+    lines = bodies.selectExpr(
+        "*", f"explode(array(IF(is_csv AND body RLIKE r'{_WELL_QUOTED}', {split}, NULL))) AS lines"
+    )
     named = lines.selectExpr("*", f"transform(get(lines, 0), name -> {trimmed_sql('name')}) AS names")
     status = f"""CASE
         WHEN NOT is_csv THEN '{IGNORED}'

@@ -50,7 +50,8 @@ def with_member_id(rows: DataFrame, source: str, dimension: DataFrame, key: str,
 def with_stored_ids(members: DataFrame, stored: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
     """Give members the ids they have in ``stored``; new ones continue from its highest, in id order."""
     highest = stored.agg(F.max(id_column)).first()[0] or 0
-    matched = members.withColumnRenamed(id_column, "_offered_id").join(stored.select(*key, id_column), list(key), "left")
+    offered = members.withColumnRenamed(id_column, "_offered_id")
+    matched = offered.join(stored.select(*key, id_column), list(key), "left")
     is_new = F.col(id_column).isNull()
     new = number_rows(matched.where(is_new).drop(id_column), ["_offered_id"], id_column, start=highest + 1)
     return matched.where(~is_new).unionByName(new).select(*members.columns)

@@ -79,7 +79,9 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
         dealt = both_ways.repartitionByRange(math.ceil(2 * count / edges_per_task), "src", "dst")
         roots = dealt.mapInArrow(_local_roots(len(layers)), "node bigint, root bigint")
         # A node gets one root from each task that saw it, so the number of tasks bounds this set.
-        homes = checkpointed(roots.groupBy("node").agg(F.min("root").alias("home"), F.collect_set("root").alias("roots")))
+        homes = checkpointed(
+            roots.groupBy("node").agg(F.min("root").alias("home"), F.collect_set("root").alias("roots"))
+        )
         layers.append(homes.selectExpr("node", "home AS component"))
         shared = homes.selectExpr("explode(roots) AS src", "home AS dst").where("src != dst")
         edges = checkpointed(shared.distinct())

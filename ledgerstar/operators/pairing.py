@@ -22,6 +22,8 @@ def pair_cells(left: DataFrame, right: DataFrame) -> DataFrame:
     numbered = number_within(checkpointed(both), ["value", "is_left", "column_id"], ["row_no"], "turn")
 
     def side(name: str, condition: str) -> DataFrame:
-        return numbered.where(condition).selectExpr("value", "turn", f"column_id AS {name}_id", f"row_no AS {name}_row_no")
+        return numbered.where(condition).selectExpr(
+            "value", "turn", f"column_id AS {name}_id", f"row_no AS {name}_row_no"
+        )
 
     return side("left", "is_left").join(side("right", "NOT is_left"), ["value", "turn"]).drop("value", "turn")

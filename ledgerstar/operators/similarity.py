@@ -47,7 +47,8 @@ def _task_count(rows: DataFrame) -> int:
 def _tiled(members: DataFrame, smallest: int) -> DataFrame:
     """The members of groups of at least ``smallest``, each dealt to one ``tile`` of its group's ``tiles``."""
     sizes = members.groupBy("grp").count().where(F.col("count") >= smallest)
-    counted = lookup(members, materialized(sizes.selectExpr("grp", f"ceil(count / {TILE_SIZE}) AS tiles")), ["grp"], "inner")
+    tiles = materialized(sizes.selectExpr("grp", f"ceil(count / {TILE_SIZE}) AS tiles"))
+    counted = lookup(members, tiles, ["grp"], "inner")
     return materialized(counted.selectExpr("grp", "member", "tiles", "pmod(xxhash64(member), tiles) AS tile"))
 
 
@@ -84,12 +85,10 @@ def similar_pairs(rows: DataFrame, threshold: float) -> DataFrame:
     texts = materialized(rows.groupBy("text").agg(F.min("row_no").alias("text_id")).withColumn("trigrams", trigrams))
     holders = _tiled(lookup(rows, texts, ["text"]).selectExpr("text_id AS grp", "member"), smallest=1)
 
-    equal = _with_partners(holders, holders).where("member < partner").selectExpr("member", "partner", "1D AS similarity")
-    links = lookup(
-        _close_texts(texts, threshold).withColumnRenamed("text_b", "grp"), holders.select("grp", "tiles").distinct(), ["grp"]
-    )
+    equal = _with_partners(holders, holders).where("member < partner").withColumn("similarity", F.lit(1.0))
+    tiles = holders.select("grp", "tiles").distinct()
+    links = lookup(_close_texts(texts, threshold).withColumnRenamed("text_b", "grp"), tiles, ["grp"])
     starts = lookup(holders.selectExpr("grp AS text_a", "member"), links, ["text_a"], "inner")
-    close = _with_partners(starts, holders).select("member", "partner", "similarity")
-    return equal.unionByName(close).selectExpr(
+    return equal.unionByName(_with_partners(starts, holders), allowMissingColumns=True).selectExpr(
         "least(member, partner) AS member_a", "greatest(member, partner) AS member_b", "similarity"
     )

@@ -32,7 +32,9 @@ def statement(name: str) -> str:
         current = waiting.pop()
         needs[current] = sorted(set(re.findall(r"(?:FROM|JOIN)\s+(\w+)", queries[current])) & set(queries))
         waiting += [other for other in needs[current] if other not in needs]
-    steps = ",\n".join(f"{step} AS MATERIALIZED (\n{queries[step]}\n)" for step in TopologicalSorter(needs).static_order())
+    steps = ",\n".join(
+        f"{step} AS MATERIALIZED (\n{queries[step]}\n)" for step in TopologicalSorter(needs).static_order()
+    )
     return _with_rules_written_out(f"WITH {steps}\nSELECT * FROM {name}")
 
 

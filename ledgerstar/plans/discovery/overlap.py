@@ -71,7 +71,9 @@ class JoinCandidates:
         overlaps = column_overlaps(self.columns, [self.columns.ids[key] for key in self.base_columns])
         counted = self.pairs().join(overlaps, ["left_id", "right_id"], "left").fillna(0)
         status = f"IF(common_values > 0, '{OVERLAP}', '{NO_OVERLAP}') AS status"
-        return counted.selectExpr("base_column", "target_table", "target_column", status, "common_values", "paired_rows")
+        return counted.selectExpr(
+            "base_column", "target_table", "target_column", status, "common_values", "paired_rows"
+        )
 
     def paired_width(self) -> Column:
         """The number of columns that pairing with ``target_table`` gives; the shared key counts once."""

@@ -27,7 +27,8 @@ BY_CANDIDATE = Partitioning("concat(base_column, '~', target_column)")
 def _paired_rows(links: DataFrame, documents: DataFrame, compared: DataFrame) -> DataFrame:
     """Fetch both rows of each link. Only now do whole rows move, and only by their unique numbers."""
     left, right = f"row_no_{DOCUMENT_SIDE}", f"row_no_{COMPARED_SIDE}"
-    return links.withColumnsRenamed({"left_row_no": left, "right_row_no": right}).join(documents, left).join(compared, right)
+    numbers = links.withColumnsRenamed({"left_row_no": left, "right_row_no": right})
+    return numbers.join(documents, left).join(compared, right)
 
 
 def pair_tables(erp: Erp, base: str, base_key: str, target: str, target_key: str) -> DataFrame:

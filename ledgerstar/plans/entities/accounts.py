@@ -23,7 +23,10 @@ def final_payers(accounts: DataFrame) -> DataFrame:
         WHEN is_known IS NULL THEN 'dangling'
     END AS ending"""
     steps = payers.selectExpr("*", ending).selectExpr(
-        "ct_num AS node", "IF(ending IS NULL, ct_numpayeur, ct_num) AS ahead", "bigint(ending IS NULL) AS hops", "ending"
+        "ct_num AS node",
+        "IF(ending IS NULL, ct_numpayeur, ct_num) AS ahead",
+        "bigint(ending IS NULL) AS hops",
+        "ending",
     )
     return follow_chains(steps).selectExpr(
         "node AS ct_num", "ahead AS ultimate_payer", "int(hops) AS hops", "coalesce(ending, 'loop') AS status"
@@ -52,7 +55,9 @@ def account_groups(accounts: DataFrame) -> DataFrame:
 def duplicate_account_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the accounts that are one firm by tax id or phone number, under the first account's code."""
     accounts = Erp(spark, source_dir).accounts(
-        "row_no", tax_id=usable_identifier("ct_siret", TAX_ID_DIGITS), phone=usable_identifier("ct_telephone", PHONE_DIGITS)
+        "row_no",
+        tax_id=usable_identifier("ct_siret", TAX_ID_DIGITS),
+        phone=usable_identifier("ct_telephone", PHONE_DIGITS),
     )
     return account_groups(accounts)
 

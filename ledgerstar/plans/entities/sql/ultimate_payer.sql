@@ -5,4 +5,5 @@ WITH RECURSIVE walked (ct_num, ultimate_payer, hops, status) AS (
     SELECT a.ct_num, ultimate_payer, hops + 1, status
     FROM first_accounts a JOIN walked w ON a.ct_numpayeur = w.ct_num AND a.ct_num != w.ct_num
 )
-SELECT ct_num, ultimate_payer, hops, coalesce(status, 'loop') AS status FROM first_accounts LEFT JOIN walked USING (ct_num)
+SELECT ct_num, ultimate_payer, hops, coalesce(status, 'loop') AS status
+FROM first_accounts LEFT JOIN walked USING (ct_num)

@@ -37,7 +37,9 @@ def customer_changes(stored: DataFrame, line_updates: DataFrame, accounts: DataF
     """
     used = line_updates.selectExpr("ct_num", "row_no AS dim_client_id")
     codes = used.unionByName(stored.selectExpr("code_client AS ct_num", "dim_client_id"))
-    members = codes.where(F.col("ct_num") != UNKNOWN_CODE).groupBy("ct_num").agg(F.min("dim_client_id").alias("dim_client_id"))
+    members = codes.where(F.col("ct_num") != UNKNOWN_CODE).groupBy("ct_num").agg(
+        F.min("dim_client_id").alias("dim_client_id")
+    )
     names = accounts.groupBy("ct_num").agg(F.max_by("ct_intitule", recency()).alias("raison_sociale"))
     return members.join(names, "ct_num", "left").withColumnRenamed("ct_num", "code_client")
 

@@ -25,7 +25,11 @@ def line_changes(old: DataFrame, new: DataFrame) -> DataFrame:
     ).selectExpr(
         "dl_no",
         "extracted_at",
-        "CASE WHEN differing IS NULL THEN 'inserted' WHEN differing = '' THEN 'unchanged' ELSE 'changed' END AS change_kind",
+        """CASE
+            WHEN differing IS NULL THEN 'inserted'
+            WHEN differing = '' THEN 'unchanged'
+            ELSE 'changed'
+        END AS change_kind""",
         "nullif(differing, '') AS changed_columns",
         "value_change",
     )

@@ -80,4 +80,6 @@ class CurrentTotals:
         return lines.where("counts").select(*self._groups, F.lit(sign).alias("line_count"), revenue.alias("revenue"))
 
     def _summed(self, rows: DataFrame) -> DataFrame:
-        return rows.groupBy(*self._groups).agg(F.sum("line_count").alias("line_count"), total("revenue").alias("revenue"))
+        return rows.groupBy(*self._groups).agg(
+            F.sum("line_count").alias("line_count"), total("revenue").alias("revenue")
+        )

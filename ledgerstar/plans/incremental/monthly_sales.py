@@ -14,7 +14,9 @@ BY_MONTH = Partitioning("annee * 100 + mois", rebalance=True)
 
 def monthly_contributions(lines: DataFrame) -> DataFrame:
     dated = lines.withColumns({"do_date": as_time("do_date"), "value": line_value()})
-    return dated.withColumns({"annee": F.year("do_date"), "mois": F.month("do_date"), "counts": F.col("do_domaine") == SALE})
+    return dated.withColumns(
+        {"annee": F.year("do_date"), "mois": F.month("do_date"), "counts": F.col("do_domaine") == SALE}
+    )
 
 
 def refresh_monthly_sales(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:

@@ -30,7 +30,11 @@ VOCABULARY_SIZE = 1 << 16
 def with_split(articles: DataFrame, families: DataFrame) -> DataFrame:
     """Add ``known_family``, the article's code if that family exists, and ``split``."""
     codes = families.selectExpr("fa_codefamille", "fa_codefamille AS known_family").distinct()
-    split = f"CASE WHEN known_family IS NULL THEN 'unlabelled' WHEN row_no % {TEST_EVERY} = 0 THEN 'test' ELSE 'train' END"
+    split = f"""CASE
+        WHEN known_family IS NULL THEN 'unlabelled'
+        WHEN row_no % {TEST_EVERY} = 0 THEN 'test'
+        ELSE 'train'
+    END"""
     return lookup(articles, codes, ["fa_codefamille"]).withColumn("split", F.expr(split))
 
 

@@ -47,7 +47,9 @@ def fit_lead_time_model(train: DataFrame) -> PipelineModel:
 def score_orders(model: PipelineModel, orders: DataFrame) -> DataFrame:
     """Add ``predicted_days`` to lines with ``code_famille``, ``ordered`` and ``quantity``; any may be null."""
     scored = model.transform(_with_features(orders))
-    return scored.selectExpr(*orders.columns, f"least(greatest(prediction, 0D), {LONGEST_LEAD_DAYS}D) AS predicted_days")
+    return scored.selectExpr(
+        *orders.columns, f"least(greatest(prediction, 0D), {LONGEST_LEAD_DAYS}D) AS predicted_days"
+    )
 
 
 def predict_lead_time(
@@ -73,6 +75,8 @@ def predict_lead_time(
     model = fit_lead_time_model(train)
     scored = score_orders(model, test).select("dl_no", "actual_days", "predicted_days")
     stored, _ = run_together(spark, lambda: lake.marts.write(MODEL, scored), lambda: save_model(lake, MODEL, model))
-    errors = stored.select(*(F.avg(F.abs(F.col("actual_days") - days)) for days in (F.col("predicted_days"), usual_days)))
+    errors = stored.select(
+        *(F.avg(F.abs(F.col("actual_days") - days)) for days in (F.col("predicted_days"), usual_days))
+    )
     log.info("lead times: mean absolute error %s days, against %s for always the training mean", *errors.first())
     return stored

@@ -56,7 +56,10 @@ def overlap_estimates(columns: ColumnSet) -> DataFrame:
     pairs = literal_rows(sketches.sparkSession, across, "id_a int, id_b int")
     for side in "ab":
         named = sketches.selectExpr(
-            f"column_id AS id_{side}", f"table_name AS table_{side}", f"column_name AS column_{side}", f"sketch AS {side}"
+            f"column_id AS id_{side}",
+            f"table_name AS table_{side}",
+            f"column_name AS column_{side}",
+            f"sketch AS {side}",
         )
         pairs = pairs.join(named, f"id_{side}", "left")
     sizes = pairs.selectExpr(
@@ -104,7 +107,9 @@ def hot_values(columns: ColumnSet) -> DataFrame:
     )
     # No more than 1 / HOT_SHARE values can be hot, so asking for that many leaves none out.
     top = f"IF(row_count > 0, approx_top_k_estimate(sketch, {int(1 / HOT_SHARE) + 1}), NULL)"
-    items = sketches.selectExpr("column_name", "row_count AS total_rows", f"inline({top}) AS (key_value, count_estimate)")
+    items = sketches.selectExpr(
+        "column_name", "row_count AS total_rows", f"inline({top}) AS (key_value, count_estimate)"
+    )
     hot = items.where(f"key_value IS NOT NULL AND count_estimate > total_rows * {HOT_SHARE}")
     return hot.select("column_name", "key_value", "count_estimate", "total_rows")
 

@@ -9,7 +9,10 @@ WITH lists (schemas, table_name, names) AS (
         (['ACHATS'], 'f_docligne', ['af_reffourniss', 'dl_piecebc']),
         (['ACHATS'], 'f_artfourniss', ['af_reffourniss', 'ar_ref'])
 ),
-wanted AS (SELECT schema_name, table_name, unnest(names) AS column_name FROM (SELECT unnest(schemas) AS schema_name, * FROM lists)),
+wanted AS (
+    SELECT schema_name, table_name, unnest(names) AS column_name
+    FROM (SELECT unnest(schemas) AS schema_name, * FROM lists)
+),
 line_cells AS (UNPIVOT (SELECT COLUMNS(*)::VARCHAR FROM stage_lines) ON COLUMNS(*) INTO NAME column_name VALUE value),
 cells AS (
     SELECT table_name, column_name, value FROM staged_cells WHERE table_name != 'f_docligne'

@@ -20,7 +20,9 @@ def conversion_audit(columns: ColumnSet, readings: Mapping[str, Column]) -> Data
     texts = columns.value_counts().where("value IS NOT NULL").join(columns.names(), "column_id")
     read = texts.selectExpr("table_name", "column_name", "value AS raw_text", "occurrences").withColumns(dict(readings))
     is_lost = F.col(next(iter(readings))).isNull()
-    return read.withColumn("outcome", F.when(is_missing("raw_text"), "missing").when(is_lost, "unreadable").otherwise("ok"))
+    return read.withColumn(
+        "outcome", F.when(is_missing("raw_text"), "missing").when(is_lost, "unreadable").otherwise("ok")
+    )
 
 
 def _document_columns(erp: Erp, kinds: Collection[str]) -> ColumnSet:

@@ -81,7 +81,9 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     def findings(child: str, parent: str) -> DataFrame:
         key = PRIMARY_KEYS[parent]
         rows = orphans(erp.staged(child), erp.staged(parent, keyed_by=key), key)
-        return rows.selectExpr("row_no", f"'{key}' AS column_name", f"'{parent}' AS parent_table", f"{key} AS key_value")
+        return rows.selectExpr(
+            "row_no", f"'{key}' AS column_name", f"'{parent}' AS parent_table", f"{key} AS key_value"
+        )
 
     return union_all(_of_table(child, findings(child, parent)) for child, parent in FOREIGN_KEYS)
 

@@ -48,10 +48,12 @@ def conflicting_values(rows: DataFrame, key: str, attribute: str) -> DataFrame:
 def dimension_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Show the keys whose rows disagree on an attribute, where keeping the first row picks one silently."""
     erp = Erp(spark, source_dir)
-    return union_all(
-        conflicting_values(erp.staged(table, keyed_by=key), key, attribute).select(F.lit(table).alias("table_name"), "*")
-        for table, key, attribute in FIRST_ROW_ATTRIBUTES
-    )
+
+    def conflicts(table: str, key: str, attribute: str) -> DataFrame:
+        found = conflicting_values(erp.staged(table, keyed_by=key), key, attribute)
+        return found.select(F.lit(table).alias("table_name"), "*")
+
+    return union_all(conflicts(*source) for source in FIRST_ROW_ATTRIBUTES)
 
 
 def unknown_shares(rows: DataFrame, fact_table: str, keys: Mapping[str, str]) -> DataFrame:

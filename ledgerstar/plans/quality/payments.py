@@ -34,8 +34,8 @@ def payment_differences(headers: DataFrame, payments: DataFrame) -> DataFrame:
 def reconcile_payments_with_headers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Compare the payments due on each document, each payment id counted once, with its total with tax."""
     files = read_raw_files(spark, source_dir).where(F.col("table_name") == PAYMENTS)
-    records = declared_columns(file_records(parse_files(files)), PAYMENT_COLUMNS).drop("dr_libelle", "unreadable_fields")
-    payments = keep_first(records.where("dr_no IS NOT NULL"), ["dr_no"], ["file_id", "record_no"])
+    records = declared_columns(file_records(parse_files(files)), PAYMENT_COLUMNS).where("dr_no IS NOT NULL")
+    payments = keep_first(records.drop("dr_libelle", "unreadable_fields"), ["dr_no"], ["file_id", "record_no"])
     headers = Erp(spark, source_dir).staged(HEADERS, keyed_by="do_piece").select(
         "row_no", trimmed("do_piece").alias("do_piece"), "ct_numpayeur", as_amount("fnt_totalttc").alias("total_ttc")
     )

@@ -4,7 +4,8 @@ WITH ruled AS (
             WHEN table_name = 'f_artfourniss' AND column_name = 'ct_num' THEN NULL
             WHEN column_name IN ('fa_codefamille', 'fa_central', 'ar_ref', 'ct_num', 'af_reffourniss', 'dl_piecebc',
                 'dl_piecebl') THEN 'length_50'
-            WHEN column_name IN ('fa_intitule', 'ar_design', 'ct_intitule', 'ac_refclient', 'dl_design') THEN 'length_255'
+            WHEN column_name IN ('fa_intitule', 'ar_design', 'ct_intitule', 'ac_refclient', 'dl_design')
+                THEN 'length_255'
             WHEN column_name IN ('dl_qte', 'dl_prixunitaire', 'dl_montantht') THEN 'amount'
             WHEN column_name IN ('do_date', 'dl_datebl') THEN 'time'
         END AS rule,

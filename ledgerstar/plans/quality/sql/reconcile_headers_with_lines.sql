@@ -3,7 +3,9 @@ WITH headers AS (
     FROM staged_headers
     QUALIFY row_no = min(row_no) OVER (PARTITION BY do_domaine, number)
 ),
-sums AS (SELECT do_domaine, trimmed(do_piece) AS number, count(*) AS n, total(value) AS summed FROM first_lines GROUP BY ALL)
+sums AS (
+    SELECT do_domaine, trimmed(do_piece) AS number, count(*) AS n, total(value) AS summed FROM first_lines GROUP BY ALL
+)
 SELECT do_domaine, number AS do_piece, header_total, coalesce(n, 0) AS line_count, coalesce(summed, 0) AS line_total,
     (header_total - line_total)::DECIMAL(30, 6) AS difference,
     CASE

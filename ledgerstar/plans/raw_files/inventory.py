@@ -58,7 +58,9 @@ def column_types(parsed: DataFrame) -> DataFrame:
     """Per table and header name: how many values read as each type, and the narrowest that fits all."""
     # A file with only a header still gives its columns one null each, so that they are listed.
     records = parsed.selectExpr("table_name", "header", "explode_outer(records) AS fields")
-    cells = records.selectExpr("table_name", "inline(arrays_zip(header, coalesce(fields, array()))) AS (column_name, field)")
+    cells = records.selectExpr(
+        "table_name", "inline(arrays_zip(header, coalesce(fields, array()))) AS (column_name, field)"
+    )
     counts = (
         cells.withColumn("value", null_if_missing("field"))
         .groupBy("table_name", "column_name")

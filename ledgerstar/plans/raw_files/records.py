@@ -61,7 +61,9 @@ def declared_columns(records: DataFrame, columns: Mapping[str, str]) -> DataFram
     A column that a file lacks is null. ``unreadable_fields`` counts the values that a record lost.
     """
     texts = {name: f"_{name}_text" for name in columns}
-    fields = records.withColumns({text: F.try_element_at("record", F.lit(name.upper())) for name, text in texts.items()})
+    fields = records.withColumns(
+        {text: F.try_element_at("record", F.lit(name.upper())) for name, text in texts.items()}
+    )
     typed = fields.withColumns({name: READINGS[kind](texts[name]) for name, kind in columns.items()})
     lost = sum((~is_missing(text) & F.col(name).isNull()).cast("int") for name, text in texts.items())
     return typed.select("file_id", "record_no", *columns, lost.alias("unreadable_fields"))

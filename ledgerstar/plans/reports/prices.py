@@ -20,11 +20,17 @@ OUTLIER_MIN_LINES = 5
 def margins(lines: DataFrame, articles: DataFrame) -> DataFrame:
     """Each sale's margin over the price last paid for its article, else over its ``standard_cost``."""
     purchases = lines.where(f"do_domaine = {PURCHASE} AND price > 0 AND do_date IS NOT NULL")
-    costs = purchases.groupBy("ar_ref", F.col("do_date").alias("paid_at")).agg(F.max_by("price", "dl_no").alias("last_cost"))
+    costs = purchases.groupBy("ar_ref", F.col("do_date").alias("paid_at")).agg(
+        F.max_by("price", "dl_no").alias("last_cost")
+    )
     sales = lines.where(f"do_domaine = {SALE}").select("dl_no", "ar_ref", "do_date", "quantity", "revenue")
     costed = as_of_join(sales, costs, by="ar_ref", time="do_date", since="paid_at", row_id="dl_no")
     unit_cost = F.coalesce("last_cost", "standard_cost")
-    source = "CASE WHEN last_cost IS NOT NULL THEN 'purchase' WHEN standard_cost IS NOT NULL THEN 'article' ELSE 'none' END"
+    source = """CASE
+        WHEN last_cost IS NOT NULL THEN 'purchase'
+        WHEN standard_cost IS NOT NULL THEN 'article'
+        ELSE 'none'
+    END"""
     return lookup(costed, articles, ["ar_ref"]).select(
         "dl_no",
         "ar_ref",

@@ -44,14 +44,17 @@ def abc_classes(lines: DataFrame) -> DataFrame:
         revenues.where("revenue > 0"), [], [F.desc("revenue"), "ct_num"], rank_no=F.lit(1), reached=F.col("revenue")
     )
     shares = ranked.withColumn("overall", ranked.select(F.sum("revenue")).scalar())
-    ahead = (F.col("reached") - F.col("revenue")) * 100
-    abc_class = F.when(ahead < F.col("overall") * CLASS_A_LIMIT, "A").when(ahead < F.col("overall") * CLASS_B_LIMIT, "B")
+    abc_class = f"""CASE
+        WHEN (reached - revenue) * 100 < overall * {CLASS_A_LIMIT} THEN 'A'
+        WHEN (reached - revenue) * 100 < overall * {CLASS_B_LIMIT} THEN 'B'
+        ELSE 'C'
+    END AS abc_class"""
     return shares.select(
         "ct_num",
         "revenue",
         "rank_no",
         ratio(F.col("reached"), F.col("overall")).alias("cumulative_share"),
-        abc_class.otherwise("C").alias("abc_class"),
+        F.expr(abc_class),
     )
 
 

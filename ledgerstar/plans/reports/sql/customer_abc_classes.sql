@@ -2,7 +2,8 @@ WITH revenues AS (
     SELECT ct_num, total(value) AS revenue FROM sales_lines WHERE ct_num IS NOT NULL GROUP BY ct_num HAVING revenue > 0
 ),
 ranked AS (
-    SELECT *, row_number() OVER best_first AS rank_no, sum(revenue) OVER best_first AS reached, sum(revenue) OVER () AS overall
+    SELECT *, row_number() OVER best_first AS rank_no, sum(revenue) OVER best_first AS reached,
+        sum(revenue) OVER () AS overall
     FROM revenues
     WINDOW best_first AS (ORDER BY revenue DESC, ct_num)
 )

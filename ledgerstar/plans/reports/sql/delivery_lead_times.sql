@@ -1,5 +1,6 @@
 WITH dated_lines AS (
-    SELECT do_domaine, ct_num, as_time(dl_datebc)::DATE AS ordered, as_time(dl_datebl)::DATE AS delivered FROM first_lines
+    SELECT do_domaine, ct_num, as_time(dl_datebc)::DATE AS ordered, as_time(dl_datebl)::DATE AS delivered
+    FROM first_lines
 ),
 lists AS (
     SELECT do_domaine, ct_num, count(*) AS line_count, list_sort(list((delivered - ordered)::INTEGER)) AS waits

@@ -3,7 +3,8 @@ WITH entries AS (
 )
 SELECT dl_no, ct_num, af_reffourniss, as_amount(dl_prixunitaire) AS paid_price,
     CASE
-        WHEN as_amount(af_prixachnouv) IS NOT NULL AND dated >= as_time(af_dateapplication) THEN as_amount(af_prixachnouv)
+        WHEN as_amount(af_prixachnouv) IS NOT NULL AND dated >= as_time(af_dateapplication)
+            THEN as_amount(af_prixachnouv)
         ELSE as_amount(af_prixach)
     END AS list_price,
     ((paid_price - list_price) * as_amount(dl_qte))::DECIMAL(38, 6) AS overpaid

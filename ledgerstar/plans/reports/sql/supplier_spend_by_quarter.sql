@@ -6,7 +6,8 @@ WITH documents AS (
     WHERE bon_de_commande IS NOT NULL
 ),
 sums AS (
-    SELECT ct_numpayeur, annee, trimestre, count(*) AS document_count, total(net) AS total_ht, total(gross) AS total_ttc,
+    SELECT ct_numpayeur, annee, trimestre, count(*) AS document_count, total(net) AS total_ht,
+        total(gross) AS total_ttc,
         first(int_expedit ORDER BY uses DESC, int_expedit) AS main_mode
     FROM documents
     GROUP BY ALL

@@ -1,4 +1,6 @@
-WITH priced AS (SELECT dl_no, ar_ref, ct_num, as_amount(dl_prixunitaire) AS unit_price FROM sales_lines WHERE unit_price > 0),
+WITH priced AS (
+    SELECT dl_no, ar_ref, ct_num, as_amount(dl_prixunitaire) AS unit_price FROM sales_lines WHERE unit_price > 0
+),
 medians AS (
     SELECT ar_ref, list_sort(list(unit_price))[(count(*) + 1) // 2] AS median_price, count(*) AS article_lines
     FROM priced

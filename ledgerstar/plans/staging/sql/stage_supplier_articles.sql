@@ -1 +1 @@
-SELECT * EXCLUDE (reason) FROM judged_catalogue WHERE reason IS NULL
+SELECT * EXCLUDE (reason) FROM screened_catalogue WHERE reason IS NULL

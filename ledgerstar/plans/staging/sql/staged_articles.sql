@@ -1 +1 @@
-SELECT * EXCLUDE (reason) FROM judged_articles WHERE reason IS NULL
+SELECT * EXCLUDE (reason) FROM screened_articles WHERE reason IS NULL

@@ -1 +1 @@
-SELECT * EXCLUDE (reason) FROM judged_families WHERE reason IS NULL
+SELECT * EXCLUDE (reason) FROM screened_families WHERE reason IS NULL

@@ -1,5 +1,8 @@
 WITH firsts AS (
-    SELECT * FROM ordered_sales WHERE code_article IS NOT NULL QUALIFY place = min(place) OVER (PARTITION BY code_article)
+    SELECT *
+    FROM ordered_sales
+    WHERE code_article IS NOT NULL
+    QUALIFY place = min(place) OVER (PARTITION BY code_article)
 )
 SELECT 1 + row_number() OVER (ORDER BY place) AS dim_article_id, code_article, designation,
     coalesce(id_famille, 1) AS id_famille

@@ -18,7 +18,11 @@ offered (target, natural_key) AS (
     UNION ALL SELECT 12, bon_de_commande FROM ordered_purchases
 )
 SELECT load_order, schema_name, table_name,
-    CASE WHEN table_name = 'docligne' THEN 'no_source' WHEN count(natural_key) = 0 THEN 'empty' ELSE 'loaded' END AS status,
+    CASE
+        WHEN table_name = 'docligne' THEN 'no_source'
+        WHEN count(natural_key) = 0 THEN 'empty'
+        ELSE 'loaded'
+    END AS status,
     count(target) AS source_rows,
     count(target) - count(natural_key) AS null_key_rows,
     count(natural_key) - count(DISTINCT natural_key) AS duplicate_rows,

@@ -101,7 +101,10 @@ def with_first_lines(
     first_lines = keep_first(details, ["bon_de_commande"], line_order).drop(*line_order)
     codes = articles.selectExpr("row_no", "ar_ref AS code_article", "fa_codefamille AS code_famille")
     labels = families.selectExpr(
-        "row_no", "fa_codefamille AS code_famille", "fa_central AS libelle_famille", "fa_intitule AS libelle_sous_famille"
+        "row_no",
+        "fa_codefamille AS code_famille",
+        "fa_central AS libelle_famille",
+        "fa_intitule AS libelle_sous_famille",
     )
     described = lookup(
         keep_first(codes, ["code_article"]).drop("row_no"),

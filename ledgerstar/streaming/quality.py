@@ -10,10 +10,19 @@ from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.erp import Erp, line_value
 from ledgerstar.sources.lake import Lake, Partitioning
 from ledgerstar.sources.scratch import materialized
-from ledgerstar.streaming.arrivals import BY_WEEK, FILES_PER_BATCH, WEEK_START, append_unseen, arriving, process_available
+from ledgerstar.streaming.arrivals import (
+    BY_WEEK,
+    FILES_PER_BATCH,
+    WEEK_START,
+    append_unseen,
+    arriving,
+    process_available,
+)
 
 FAULTS = ("dropped", "no_id", "no_date", "no_value", "unknown_account")
 
+BY_WEEK_START = Partitioning("week_start")
+
 
 def line_faults(raw: DataFrame, accounts: DataFrame) -> DataFrame:
     """Which of ``FAULTS`` each raw line has. Those after ``dropped`` only apply to lines that staging keeps."""
@@ -45,7 +54,7 @@ def stream_extract_quality(
     accounts = materialized(Erp(spark, source_dir).accounts())
     lines = arriving(lake, source_dir, LINE_UPDATES, files_per_batch)
     faults = lake.state.table("line_faults", BY_WEEK).created(line_faults(lines, accounts).schema)
-    counts = lake.reports.table("extract_quality", Partitioning("week_start")).created(weekly_counts(faults.read()).schema)
+    counts = lake.reports.table("extract_quality", BY_WEEK_START).created(weekly_counts(faults.read()).schema)
 
     def count(batch: DataFrame, _: int) -> None:
         if weeks := append_unseen(batch, faults, lambda new: line_faults(new, accounts)):

@@ -3,6 +3,6 @@ SELECT date_trunc('week', extracted_at)::DATE AS week_start, count(*) AS row_cou
     count(*) FILTER (reason IS NULL AND as_time(do_date) IS NULL) AS no_date_rows,
     count(*) FILTER (reason IS NULL AND as_amount(dl_montantht) IS NULL) AS no_value_rows,
     count(l.ct_num) FILTER (reason IS NULL AND a.ct_num IS NULL) AS unknown_account_rows
-FROM judged_lines l LEFT JOIN first_accounts a ON l.ct_num = a.ct_num
+FROM screened_lines l LEFT JOIN first_accounts a ON l.ct_num = a.ct_num
 WHERE extracted_at IS NOT NULL
 GROUP BY ALL

@@ -1,5 +1,6 @@
 WITH sizes AS (
-    SELECT file_id, max(column_no)::INTEGER AS column_count, max(record_no) AS record_count FROM csv_fields GROUP BY file_id
+    SELECT file_id, max(column_no)::INTEGER AS column_count, max(record_no) AS record_count
+    FROM csv_fields GROUP BY file_id
 )
 SELECT file_id, table_name, file_name,
     CASE

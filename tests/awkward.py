@@ -58,7 +58,9 @@ POOLS = {
     "ct_telephone": ["00 11 22 33 44", "00.11.22.33.44", "0000000000", *(f"{n:010d}" for n in range(1, 20))],
 }
 NUMBER_COLUMNS = ("dl_qte", "dl_prix", "dl_montant", "fnt_", "ar_prix", "af_prix", "af_delai")
-ROWS = {"f_docligne": 400, "docligne_updates": 300, "f_docentete": 200, "docentete_updates": 100, "comptet_updates": 120}
+ROWS = {
+    "f_docligne": 400, "docligne_updates": 300, "f_docentete": 200, "docentete_updates": 100, "comptet_updates": 120
+}
 
 FILES = [
     f'{BOM}DR_NO, DR_DATE ,DR_MONTANT,dr_no\r\n1,04/05/2023,"1,5",x\r\n2.0,xx,1e2\r\n\r\n0,,0.0,NA\r\n',

@@ -23,7 +23,9 @@ def tricky_text(pick: random.Random) -> str:
 
 
 def parsed(spark, contents: list[str]) -> list:
-    files = literal_rows(spark, [(n, "t.csv", c) for n, c in enumerate(contents)], "n int, file_name string, content string")
+    files = literal_rows(
+        spark, [(n, "t.csv", c) for n, c in enumerate(contents)], "n int, file_name string, content string"
+    )
     return sorted(parse_files(files).collect())
 
 
@@ -67,7 +69,9 @@ def test_a_table_that_fails_does_not_stop_the_export(spark, tmp_path, caplog):
 
 def test_staged_files_are_readable_by_table_and_unreadable_ones_are_listed(spark, tmp_path, lake_dir):
     files = [("KEPT", "A,B\n1,NA\n0,\n"), ("ALL_ZERO", "A\n0\n"), ("KEPT", 'A\n"cut')]
-    source = write_source(tmp_path / "erp", raw_files=[dict(table_name=t, file_name="x.csv", content=c) for t, c in files])
+    source = write_source(
+        tmp_path / "erp", raw_files=[dict(table_name=t, file_name="x.csv", content=c) for t, c in files]
+    )
     stage_raw_files(spark, source, lake_dir)
     lake = Lake(spark, lake_dir)
     records = lake.staging.table("file_records")

@@ -12,8 +12,9 @@ from tests.support import connected_groups, rows_of, sql_records, write_source
 
 def test_payers_are_followed_to_any_depth_and_into_loops(spark):
     chain = [(f"c{n:03d}", f"c{max(n - 1, 0):03d}") for n in range(130)]
-    others = [("ring1", "ring2"), ("ring2", "ring3"), ("ring3", "ring1"), ("tail", "ring1"), ("lost", "c000 "), ("via", "lost")]
-    payers = final_payers(literal_rows(spark, [*chain, *others, ("own", None)], "ct_num string, ct_numpayeur string"))
+    ring = [("ring1", "ring2"), ("ring2", "ring3"), ("ring3", "ring1"), ("tail", "ring1")]
+    others = [("lost", "c000 "), ("via", "lost"), ("own", None)]
+    payers = final_payers(literal_rows(spark, chain + ring + others, "ct_num string, ct_numpayeur string"))
     assert rows_of(payers) == [
         *((f"c{n:03d}", "c000", n, "resolved") for n in range(130)),
         ("lost", "lost", 0, "dangling"),
@@ -45,7 +46,9 @@ def test_account_groups_agree_with_merging_sets(spark, tmp_path):
 
 def test_document_chains_agree_with_merging_sets(spark, awkward_source):
     lines = {row["dl_no"]: row for row in sql_records("first_lines", awkward_source) if row["do_domaine"] in (0, 1)}
-    keys = {n: {(link, row["do_domaine"], row[link].strip()) for link in LINKS if row[link]} for n, row in lines.items()}
+    keys = {
+        n: {(link, row["do_domaine"], row[link].strip()) for link in LINKS if row[link]} for n, row in lines.items()
+    }
     expected = sorted(
         (
             min(chain),

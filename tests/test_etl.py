@@ -12,7 +12,8 @@ from tests.support import assert_matches_sql, line, rows_of, write_source
 
 
 def stored_tables(lake: Lake) -> dict:
-    return {str(target): rows_of(LakeWarehouse(lake).read(target)) for target in TARGETS if LakeWarehouse(lake).holds(target)}
+    warehouse = LakeWarehouse(lake)
+    return {str(target): rows_of(warehouse.read(target)) for target in TARGETS if warehouse.holds(target)}
 
 
 @pytest.fixture(scope="module")
@@ -62,5 +63,6 @@ def test_the_command_line_lists_and_runs_jobs(spark, small_source, tmp_path, cap
     assert main(["list"]) == 0
     assert "top_articles_per_customer" in capsys.readouterr().out
     output = str(tmp_path / "result")
-    assert main(["job", "top_articles_per_customer", "--source", small_source, "--options", '{"top": 1}', "--output", output]) == 0
+    options = ["--source", small_source, "--options", '{"top": 1}', "--output", output]
+    assert main(["job", "top_articles_per_customer", *options]) == 0
     assert set(rows_of(spark.read.parquet(output), "rank_no")) == {(1,)}

@@ -25,7 +25,9 @@ def test_a_failed_write_leaves_the_stored_table_as_it_was(spark, zone):
     zone.write("t", spark.range(3))
     for name in ("t", "never_complete"):
         with pytest.raises(Exception, match="lost"):
-            zone.write(name, spark.range(0, 100, numPartitions=4).selectExpr("IF(id = 99, raise_error('lost'), id) AS id"))
+            zone.write(
+                name, spark.range(0, 100, numPartitions=4).selectExpr("IF(id = 99, raise_error('lost'), id) AS id")
+            )
     assert rows_of(zone.read("t")) == [(0,), (1,), (2,)]
     assert zone.names() == ["t"]
 

@@ -1,4 +1,4 @@
-"""Models are judged on rows that they weren't trained on."""
+"""Models are screened on rows that they weren't trained on."""
 
 import math
 
@@ -33,7 +33,9 @@ def test_the_families_of_test_articles_are_never_learned(spark, tmp_path):
         {"row_no": -5, "ar_ref": "B", "ar_design": "TUBE", "fa_codefamille": "HIDDEN"},
         {"row_no": 6, "ar_ref": "C", "fa_codefamille": "trained"},
     ]
-    predicted = article_family.predict_article_family(spark, write_source(tmp_path / "some", f_article=articles, f_famille=families))
+    predicted = article_family.predict_article_family(
+        spark, write_source(tmp_path / "some", f_article=articles, f_famille=families)
+    )
     assert rows_of(predicted, "ar_ref", "split", "predicted_family") == [
         ("A", "train", "TRAINED"),
         ("B", "test", "TRAINED"),
@@ -56,10 +58,14 @@ def test_lead_times_of_the_last_year_beat_any_constant(spark, medium_source, lak
 
 def test_lead_times_are_learned_from_earlier_orders_only(spark, tmp_path):
     past = line(1, dl_datebc="2023-12-31", dl_datebl="2024-01-10")
-    recent = [line(2, dl_datebc="2024-01-01 18:00:00", dl_datebl="2024-03-01"), line(3, dl_datebc="2024-01-02", dl_datebl="2024-01-01")]
+    recent = [
+        line(2, dl_datebc="2024-01-01 18:00:00", dl_datebl="2024-03-01"),
+        line(3, dl_datebc="2024-01-02", dl_datebl="2024-01-01"),
+    ]
     learned = lead_time.predict_lead_time(spark, write_source(tmp_path / "some", f_docligne=[past, *recent]))
     assert rows_of(learned) == [(2, 60, 10.0)]
-    assert rows_of(lead_time.predict_lead_time(spark, write_source(tmp_path / "none", f_docligne=recent))) == [(2, 60, None)]
+    untrained = lead_time.predict_lead_time(spark, write_source(tmp_path / "none", f_docligne=recent))
+    assert rows_of(untrained) == [(2, 60, None)]
 
 
 def test_segments_are_compact_and_all_used(spark, medium_source):
@@ -74,8 +80,9 @@ def test_segments_are_compact_and_all_used(spark, medium_source):
 
 
 def test_customers_with_equal_habits_share_a_segment(spark, tmp_path):
-    lines = [line(n, ct_num=f"C{n}", do_date="0001-01-01", dl_montantht="-5") for n in (1, 2)] + [line(3, ct_num="C3", do_date="xx")]
-    assert rows_of(segment_customers(spark, write_source(tmp_path, f_docligne=lines))) == [("C1", 0, 1, -5, 1), ("C2", 0, 1, -5, 1)]
+    alike = [line(n, ct_num=f"C{n}", do_date="0001-01-01", dl_montantht="-5") for n in (1, 2)]
+    source = write_source(tmp_path, f_docligne=[*alike, line(3, ct_num="C3", do_date="xx")])
+    assert rows_of(segment_customers(spark, source)) == [("C1", 0, 1, -5, 1), ("C2", 0, 1, -5, 1)]
 
 
 def test_the_forecast_beats_repeating_last_year(spark, medium_source):
@@ -87,7 +94,8 @@ def test_the_forecast_beats_repeating_last_year(spark, medium_source):
 def test_the_forecast_year_is_never_learned_from(spark, tmp_path):
     articles = [{"ar_ref": code, "fa_codefamille": code} for code in ("OLD", "NEW")]
     history = [(f"{year}-{month:02d}-15", "OLD", "100") for year in range(2019, 2024) for month in range(1, 13)]
-    sales = [*history, ("2024-03-01", "OLD", "9999"), ("2024-03-01", "NEW", "5"), ("2018-03-01", "OLD", "7"), ("xx", "OLD", "1")]
+    others = [("2024-03-01", "OLD", "9999"), ("2024-03-01", "NEW", "5"), ("2018-03-01", "OLD", "7"), ("xx", "OLD", "1")]
+    sales = history + others
     lines = [line(n, do_date=day, ar_ref=article, dl_montantht=value) for n, (day, article, value) in enumerate(sales)]
     months = forecast_family_sales(spark, write_source(tmp_path, f_docligne=lines, f_article=articles)).collect()
     assert len(months) == 24 and all(math.isfinite(row.forecast) for row in months)

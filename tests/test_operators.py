@@ -33,12 +33,16 @@ def largest_partition(frame) -> int:
 
 
 def test_keep_first_keeps_the_whole_first_row_even_if_it_is_null(spark):
-    rows = literal_rows(spark, [("a", 2, "x"), ("a", 1, None), (None, 4, "z"), (None, 3, "y")], "key string, row_no bigint, v string")
+    rows = literal_rows(
+        spark, [("a", 2, "x"), ("a", 1, None), (None, 4, "z"), (None, 3, "y")], "key string, row_no bigint, v string"
+    )
     assert rows_of(keep_first(rows, ["key"])) == [(None, 3, "y"), ("a", 1, None)]
 
 
 def test_keep_newest_prefers_the_latest_extract_then_its_first_row(spark):
-    versions = [(1, None, 1), (1, week(2), 7), (1, week(2), 5), (1, week(2), 5), (1, week(1), 9), (2, None, 4), (2, None, 3)]
+    versions = [
+        (1, None, 1), (1, week(2), 7), (1, week(2), 5), (1, week(2), 5), (1, week(1), 9), (2, None, 4), (2, None, 3)
+    ]
     rows = literal_rows(spark, versions, "key int, extracted_at timestamp_ntz, row_no bigint")
     assert rows_of(keep_newest(rows, ["key"])) == [(1, week(2), 5), (2, None, 3)]
 
@@ -83,13 +87,16 @@ def test_as_of_join_finds_the_latest_event_not_after_the_row(spark):
     pick = random.Random(5)
     keys, times = ["hot"] * 5 + ["a", "b", "eventless", None], [None, *range(30)]
     rows = [(number, pick.choice(keys), pick.choice(times + [12] * 30)) for number in range(600)]
-    moments = {(pick.choice(["hot", "a", "b", None]), pick.choice(times)) for _ in range(25)} | {("hot", None), ("hot", 12)}
+    moments = {(pick.choice(["hot", "a", "b", None]), pick.choice(times)) for _ in range(25)}
+    moments |= {("hot", None), ("hot", 12)}
     events = [(key, since, None if since == 12 else f"{key}@{since}") for key, since in moments]
 
     def in_force(key, time):
         if key is None or time is None:
             return None
-        past = [(-1 if since is None else since, label) for k, since, label in events if k == key and (since or 0) <= time]
+        past = [
+            (-1 if since is None else since, label) for k, since, label in events if k == key and (since or 0) <= time
+        ]
         return max(past, default=(0, None))[1]
 
     joined = as_of_join(
@@ -142,9 +149,13 @@ def test_similar_pairs_agree_with_comparing_all_pairs(spark, monkeypatch):
     names = ["".join(pick.choices("ABCDEÉFGH ", k=pick.randint(3, 40))) for _ in range(40)]
     texts = [name[:cut] + pick.choice("XY") + name[cut:] for name in names for cut in (0, len(name) // 2, len(name))]
     texts += [*names, *[names[0]] * 70, "AB", "AB", "", None, "\N{DESERET CAPITAL LETTER BEE}" * 3]
-    rows = literal_rows(spark, [(f"m{n:03d}", n, text) for n, text in enumerate(texts)], "member string, row_no bigint, text string")
+    rows = literal_rows(
+        spark, [(f"m{n:03d}", n, text) for n, text in enumerate(texts)], "member string, row_no bigint, text string"
+    )
 
     trigrams = {f"m{n:03d}": {t[i : i + 3] for i in range(len(t) - 2)} for n, t in enumerate(texts) if t and len(t) > 2}
-    scores = {(a, b): len(trigrams[a] & trigrams[b]) / len(trigrams[a] | trigrams[b]) for a, b in combinations(trigrams, 2)}
+    scores = {
+        (a, b): len(trigrams[a] & trigrams[b]) / len(trigrams[a] | trigrams[b]) for a, b in combinations(trigrams, 2)
+    }
     found = sorted(tuple(row) for row in similarity.similar_pairs(rows, 0.7).collect())
     assert found == [(a, b, score) for (a, b), score in scores.items() if score >= 0.7]

@@ -44,7 +44,9 @@ def test_distinct_counts_are_within_five_percent(spark, source):
 
 
 def test_overlaps_are_within_five_percent_of_the_union(spark, source):
-    sets = defaultdict(set, {column: set(values) for column, values in values_by_column("staged_cells", source).items()})
+    sets = defaultdict(
+        set, {column: set(values) for column, values in values_by_column("staged_cells", source).items()}
+    )
     estimates = rows_of(approx_join_key_overlap(spark, source))
     assert len(estimates) == 1495
     for table_a, column_a, table_b, column_b, jaccard, common in estimates:

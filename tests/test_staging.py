@@ -1,7 +1,7 @@
 from datetime import datetime
 
-from ledgerstar.plans.staging.review import quarantine_dropped_rows
 from ledgerstar.plans.staging.tables import StagingCounts, stage_all_tables, stage_lines, stage_table
+from ledgerstar.plans.staging.trail import quarantine_dropped_rows
 from ledgerstar.sources.erp import Erp, line_value
 from ledgerstar.sources.exports import ExportFolder
 from ledgerstar.sources.lake import Lake
@@ -19,7 +19,8 @@ LINES = [
 
 
 def test_staging_counts_what_each_rule_did(spark, tmp_path, lake_dir):
-    source, staging = ExportFolder(spark, write_source(tmp_path / "erp", f_docligne=LINES)), Lake(spark, lake_dir).staging
+    source = ExportFolder(spark, write_source(tmp_path / "erp", f_docligne=LINES))
+    staging = Lake(spark, lake_dir).staging
     assert stage_table(source, "f_docligne", staging) == StagingCounts(
         raw_rows=5, junk_rows=2, no_reference_rows=1, backfilled_rows=1, unreadable_values=2, staged_rows=2
     )
@@ -41,7 +42,8 @@ def test_a_table_left_empty_writes_no_data_and_hides_the_previous_one(spark, tmp
 
 def test_unknown_tables_are_staged_and_a_broken_one_is_reported(spark, tmp_path):
     rows = [(1, 0.0, False, " "), (2, 0.0, True, None), (3, None, None, "0")]
-    literal_rows(spark, rows, "row_no bigint, `n° lot.` double, flag boolean, label string").write.parquet(f"{tmp_path}/f_lot.parquet")
+    schema = "row_no bigint, `n° lot.` double, flag boolean, label string"
+    literal_rows(spark, rows, schema).write.parquet(f"{tmp_path}/f_lot.parquet")
     (tmp_path / "f_broken.parquet").write_text("made-up bytes that are no Parquet file")
     report = rows_of(stage_all_tables(spark, str(tmp_path)), "table_name", "junk_rows", "staged_rows", "status")
     assert report == [("f_broken", None, None, "failed"), ("f_lot", 1, 2, "written")]

@@ -62,6 +62,6 @@ def test_a_stream_ends_right_after_disorder_redelivery_and_a_crash(spark, awkwar
         assert lake.raw_files.read("records").count() == sum(file["record_count"] or 0 for file in manifest)
         assert lake.quarantine.read("raw_files").count() == sum(file["status"] == "unreadable" for file in manifest)
     if name == "stream_stage_lines":
-        judged = sql_records("judged_lines", awkward_source)
-        dropped = [(row["row_no"], row["reason"]) for row in judged if row["extracted_at"] and row["reason"]]
+        screened = sql_records("screened_lines", awkward_source)
+        dropped = [(row["row_no"], row["reason"]) for row in screened if row["extracted_at"] and row["reason"]]
         assert rows_of(lake.quarantine.read("docligne_updates"), "row_no", "reason") == dropped
