@@ -11,6 +11,7 @@ from pyspark.sql import SparkSession
 
 from ledgerstar.errors import MissingTableError, StageError
 from ledgerstar.jobs import JOBS
+from ledgerstar.layouts import TABLE_PATTERN
 from ledgerstar.plans.etl.journal import Journal
 from ledgerstar.plans.etl.run import PHASES, EtlRun
 from ledgerstar.plans.warehouse.database import DatabaseWarehouse
@@ -41,6 +42,7 @@ def _parser() -> argparse.ArgumentParser:
     source = etl.add_mutually_exclusive_group()
     source.add_argument("--source", help="folder with the exported tables")
     source.add_argument("--source-database", type=Path, help="JSON file with url and, if needed, properties and schema")
+    etl.add_argument("--tables", default=TABLE_PATTERN, help="which tables of the source folder to take: %(default)s")
     etl.add_argument("--target-database", type=Path, help="such a file for the warehouse; by default it is in the lake")
     etl.add_argument("--only", choices=PHASES, action="append", help="run just this phase; may be repeated")
     etl.add_argument("--run-id", help="name of the run; give it again to resume after a stop")
@@ -65,7 +67,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
 def _run_etl(spark: SparkSession, args: argparse.Namespace) -> None:
     lake, source, warehouse = Lake(spark, args.lake), None, None
     if args.source:
-        source = ExportFolder(spark, args.source)
+        source = ExportFolder(spark, args.source, args.tables)
     if args.source_database:
         source = _database(spark, args.source_database)
     if args.target_database:

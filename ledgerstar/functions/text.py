@@ -5,20 +5,20 @@ costs one call to the JVM per column instead of dozens, and the ``*_sql`` forms
 SQL lambdas. The other functions take a column name and return a ``Column``.
 """
 
+import string
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# The characters with the Unicode property White_Space: code points, SQL escapes and a pattern.
-_SPACE_CODES = (
-    *range(0x09, 0x0E), 0x20, 0x85, 0xA0, 0x1680, *range(0x2000, 0x200B),
-    0x2028, 0x2029, 0x202F, 0x205F, 0x3000,
-)
-_SPACE_ESCAPES = "".join(f"\\u{code:04X}" for code in _SPACE_CODES)
+# Patterns for one character with, and without, the Unicode property White_Space.
 SPACE = r"\p{IsWhite_Space}"
+_VISIBLE = r"\P{IsWhite_Space}"
 
 # Words that exporting tools write in place of a null.
 NULL_MARKERS = ("NA", "NULL", "None", "n/a", "nan")
 
+_PLAIN_OPENERS = "".join(sorted(set(string.digits + string.ascii_uppercase) - {marker[0] for marker in NULL_MARKERS}))
+
 
 def quoted(column: str) -> str:
     """A column name as a SQL identifier; ERP headers may hold spaces, dots or symbols."""
@@ -26,14 +26,14 @@ def quoted(column: str) -> str:
 
 
 def trimmed_sql(text: str) -> str:
-    return f"btrim({text}, '{_SPACE_ESCAPES}')"
+    return f"regexp_extract({text}, r'(?s){_VISIBLE}(?:.*{_VISIBLE})?', 0)"
 
 
 def _says_nothing_sql(text: str) -> str:
-    # Most values are ruled out by their first character and never reach the pattern.
-    openers = _SPACE_ESCAPES + "".join(sorted({marker[0] for marker in NULL_MARKERS}))
+    # Most values are ruled out by their first character and never reach the pattern. The list
+    # starts with a space because empty text is always found at its first place.
     pattern = rf"^(?:{SPACE}*+|{'|'.join(NULL_MARKERS)})\z"
-    return f"contains('{openers}', substr({text}, 1, 1)) AND {text} RLIKE r'{pattern}'"
+    return f"instr(' {_PLAIN_OPENERS}', substr({text}, 1, 1)) < 2 AND {text} RLIKE r'{pattern}'"
 
 
 def is_missing_sql(text: str) -> str:

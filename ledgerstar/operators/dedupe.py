@@ -12,18 +12,25 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.text import quoted
 
+_RECENCY = "named_struct('extracted_at', extracted_at, 'place', ~row_no)"
 
-def _keep_one(rows: DataFrame, keys: Sequence[str], choose, rank: Column) -> DataFrame:
-    others = [quoted(column) for column in rows.columns if column not in keys]
-    if not others:
-        return rows.distinct()
-    chosen = rows.groupBy(*keys).agg(choose(F.expr(f"struct({', '.join(others)})"), rank).alias("_row"))
-    return chosen.selectExpr(*(quoted(c) if c in keys else f"_row.{quoted(c)}" for c in rows.columns))
 
+def _keep_one(rows: DataFrame, keys: Sequence[str], extreme: str, rank: str) -> DataFrame:
+    """The row of each key whose ``rank``, a column or a SQL expression, is the ``min`` or the ``max``."""
+    carried = [column for column in rows.columns if column not in (*keys, rank)]
+    aggregates = [f"{extreme}_by(struct({', '.join(map(quoted, carried))}), {rank}) AS _row"]
+    if rank in rows.columns and rank not in keys:
+        aggregates.append(f"{extreme}({rank}) AS {rank}")
+    chosen = rows.groupBy(*keys).agg(*map(F.expr, aggregates))
+    return chosen.selectExpr(*(f"_row.{quoted(c)}" if c in carried else quoted(c) for c in rows.columns))
 
-def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str] = ("row_no",)) -> DataFrame:
-    """The row of each key that comes first in ``order``, nulls first. A null key is a key too."""
-    return _keep_one(rows, keys, F.min_by, F.struct(*order))
+
+def keep_first(rows: DataFrame, keys: Sequence[str], order: Sequence[str] = ("row_no",)) -> DataFrame:
+    """The row of each key that comes first in ``order``. A null key is a key too.
+
+    The first order column must not be null; in the others nulls come first.
+    """
+    return _keep_one(rows, keys, "min", order[0] if len(order) == 1 else f"struct({', '.join(order)})")
 
 
 def recency() -> Column:
@@ -31,9 +38,9 @@ def recency() -> Column:
 
     Rows of the base export have no ``extracted_at`` and are older than any later extract.
     """
-    return F.expr("named_struct('extracted_at', extracted_at, 'place', ~row_no)")
+    return F.expr(_RECENCY)
 
 
 def keep_newest(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The newest row of each key, in whatever order extracts arrived and however often."""
-    return _keep_one(rows, keys, F.max_by, recency())
+    return _keep_one(rows, keys, "max", _RECENCY)

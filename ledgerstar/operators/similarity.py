@@ -23,6 +23,8 @@ MISS_RATE = 0.001
 # A large group is dealt out in tiles of about this many members, each joined in a task of its own.
 TILE_SIZE = 1000
 
+BUCKETS_PER_TASK = 5_000_000
+
 
 def _band_buckets(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task that turns each text's trigram hashes into one bucket per band."""
@@ -39,11 +41,6 @@ def _band_buckets(bands: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[p
     return buckets
 
 
-def _task_count(rows: DataFrame) -> int:
-    """For steps whose output is far larger than their input, which Spark would size by the input."""
-    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _tiled(members: DataFrame, smallest: int) -> DataFrame:
     """The members of groups of at least ``smallest``, each dealt to one ``tile`` of its group's ``tiles``."""
     sizes = members.groupBy("grp").count().where(F.col("count") >= smallest)
@@ -56,13 +53,16 @@ def _with_partners(rows: DataFrame, tiled: DataFrame) -> DataFrame:
     """Each row once per ``partner`` in its ``grp``, which has ``tiles``; spread over the cluster by tile."""
     visits = rows.withColumn("tile", F.expr("explode(sequence(0L, tiles - 1))"))
     partners = tiled.selectExpr("grp", "tile", "member AS partner")
-    return visits.repartition(_task_count(rows), "grp", "tile").join(partners, ["grp", "tile"])
+    # The result can be far larger than either side, so Spark mustn't merge tasks by their input.
+    tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return visits.repartition(tasks, "grp", "tile").join(partners, ["grp", "tile"])
 
 
 def _close_texts(texts: DataFrame, threshold: float) -> DataFrame:
     """The pairs ``(text_a, text_b)`` of distinct texts whose exact ``similarity`` reaches the threshold."""
     bands = int(np.ceil(np.log(MISS_RATE) / np.log1p(-(min(threshold, 0.99) ** HASHES_PER_BAND))))
-    hashed = texts.repartition(_task_count(texts), "text_id").selectExpr(
+    tasks = max(texts.sparkSession.sparkContext.defaultParallelism, texts.count() * bands // BUCKETS_PER_TASK)
+    hashed = texts.repartition(tasks, "text_id").selectExpr(
         "text_id", "transform(trigrams, trigram -> xxhash64(trigram)) AS hashes"
     )
     buckets = _tiled(hashed.mapInArrow(_band_buckets(bands), "member bigint, grp bigint"), smallest=2)

@@ -95,7 +95,7 @@ def top_join_results(spark: SparkSession, source_dir: str, lake_dir: str | None
     best = candidates.outcomes().where("common_values > 0").orderBy(*order).limit(top)
     ranking = best.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank_no"),
-        F.regexp_replace("target_table", "^f_", "").alias("table_label"),
+        F.regexp_replace("target_table", "^[fp]_", "").alias("table_label"),
         "target_column",
         "base_column",
         "paired_rows",

@@ -142,13 +142,13 @@ def etl_full_run(
 
 def transform_run(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Turn raw tables into staging tables, wide tables and stars; returns the row count of each."""
-    lake = Lake(spark, lake_dir)
-    EtlRun(lake).transform(ExportFolder(spark, source_dir))
+    source, lake = ExportFolder(spark, source_dir), Lake(spark, lake_dir)
+    EtlRun(lake).transform(source)
     zones = {"staging": lake.staging, "wide": lake.wide, SALES: lake.star(SALES), PURCHASES: lake.star(PURCHASES)}
     return union_all(
         zone.read(name).select(
             F.lit(label).alias("zone"), F.lit(name).alias("table_name"), F.expr("count(*) AS row_count")
         )
         for label, zone in zones.items()
-        for name in zone.names()
+        for name in (source if zone is lake.staging else zone).names()
     )

@@ -87,7 +87,7 @@ def stage_all_tables(spark: SparkSession, source_dir: str, lake_dir: str | None
     staged, errors = try_each(spark, lambda name: stage_table(source, name, lake.staging), source.names())
     rows = [(name, *counts.report_row()) for name, counts in staged.items()]
     rows += [(name, None, None, None, None, None, "failed") for name in errors]
-    return literal_rows(spark, rows, REPORT_SCHEMA)
+    return lake.reports.write("staging", literal_rows(spark, rows, REPORT_SCHEMA).coalesce(1))
 
 
 def _stage_one(spark: SparkSession, source_dir: str, lake_dir: str | None, name: str) -> DataFrame:

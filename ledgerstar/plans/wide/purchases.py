@@ -139,6 +139,7 @@ def paid_accounts(erp: Erp) -> DataFrame:
 
 def purchases_of(erp: Erp) -> DataFrame:
     """``widen_purchases`` straight from a source folder."""
+    erp.open(PURCHASES_INPUTS)
     return widen_purchases(categorised_headers(erp), erp.typed(LINES), *master_data(erp), paid_accounts(erp))
 
 

@@ -116,6 +116,7 @@ def master_data(erp: Erp) -> tuple[DataFrame, DataFrame]:
 
 def sales_of(erp: Erp, lines: DataFrame | None = None) -> DataFrame:
     """``widen_sales`` straight from a source folder, for its own lines or for other typed ones."""
+    erp.open(SALES_INPUTS)
     lines = erp.typed(LINES) if lines is None else lines
     return widen_sales(lines, *master_data(erp), erp.staged(ACCOUNTS, keyed_by="ct_num"))
 

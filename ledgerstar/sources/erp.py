@@ -4,6 +4,9 @@ Everything here is a lazy plan over the exported files. Methods that take column
 those, so that scans and shuffles carry nothing else.
 """
 
+from collections.abc import Iterable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,7 +15,7 @@ from ledgerstar.layouts import ACCOUNTS, ARTICLES, LINES, PURCHASE, SALE
 from ledgerstar.operators.cleaning import Cleaner
 from ledgerstar.operators.dedupe import keep_first
 from ledgerstar.operators.joins import lookup
-from ledgerstar.parallel import try_each
+from ledgerstar.parallel import run_together, try_each
 from ledgerstar.sources.exports import ExportFolder, read_raw
 
 
@@ -49,6 +52,10 @@ class Erp:
         """The rows that staging keeps, as the staging zone stores them."""
         return self.cleaner(table).typed(self.staged(table, keyed_by))
 
+    def open(self, tables: Iterable[str]) -> None:
+        """Read the schemas of several tables side by side, rather than each at its first use."""
+        run_together(self.spark, *(partial(self._open, table) for table in tables))
+
     def raw_tables(self) -> dict[str, DataFrame]:
         """All of the ERP's tables by name. One that can't be opened is logged and left out."""
         tables, _ = try_each(self.spark, self.raw, self.folder.names())

@@ -73,7 +73,7 @@ def _spread(rows: DataFrame, size: int) -> DataFrame:
     """
     tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
     ids = [column for column in ("row_no", "file_id") if column in rows.columns]
-    if ids and tasks > 2 and tasks > 2 * rows.rdd.getNumPartitions():
+    if ids and tasks > 3 and tasks > 2 * rows.rdd.getNumPartitions():
         return rows.repartition(tasks, *ids)
     return rows
 

@@ -1,6 +1,7 @@
 """Take in CSV exports as they land."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ledgerstar.layouts import RAW_FILES
 from ledgerstar.operators.csv_files import UNREADABLE, file_records, parse_files
@@ -9,7 +10,7 @@ from ledgerstar.plans.raw_files.inventory import file_inventory
 from ledgerstar.plans.raw_files.records import BY_TABLE
 from ledgerstar.sources.lake import Lake
 from ledgerstar.sources.raw_files import stream_raw_files
-from ledgerstar.sources.scratch import cached
+from ledgerstar.sources.scratch import checkpointed
 from ledgerstar.streaming.arrivals import FILES_PER_BATCH, process_available, unseen
 
 
@@ -29,15 +30,16 @@ def stream_ingest_files(
     manifest = lake.raw_files.table("manifest").created(manifest_rows(parse_files(files)).schema)
 
     def ingest(batch: DataFrame, batch_no: int) -> None:
-        with cached(parse_files(unseen(batch, manifest, None, ["file_id"]))) as parsed:
-            unreadable = parsed.where(f"status = '{UNREADABLE}'").select(*batch.columns)
-            run_together(
-                spark,
-                lambda: records.append(file_records(parsed), tag=batch_no),
-                lambda: refused.append(unreadable, tag=batch_no),
-            )
-            # Last, because a file counts as seen from here on.
-            manifest.append(manifest_rows(parsed), tag=batch_no)
+        new = parse_files(unseen(batch, manifest, None, ["file_id"]))
+        is_unreadable = F.col("status") == UNREADABLE
+        parsed = checkpointed(new.withColumn("content", F.when(is_unreadable, F.col("content"))))
+        run_together(
+            spark,
+            lambda: records.append(file_records(parsed), tag=batch_no),
+            lambda: refused.append(parsed.where(is_unreadable).select(*batch.columns), tag=batch_no),
+        )
+        # Last, because a file counts as seen from here on.
+        manifest.append(manifest_rows(parsed), tag=batch_no)
 
     process_available(files, lake, "ingest_files", ingest)
     return manifest.read()
