@@ -17,6 +17,7 @@ _VISIBLE = r"\P{IsWhite_Space}"
 # Words that exporting tools write in place of a null.
 NULL_MARKERS = ("NA", "NULL", "None", "n/a", "nan")
 
+# Common first characters with which no missing text starts.
 _PLAIN_OPENERS = "".join(sorted(set(string.digits + string.ascii_uppercase) - {marker[0] for marker in NULL_MARKERS}))
 
 

@@ -15,7 +15,10 @@ from ledgerstar.session import apply_job_settings
 from ledgerstar.sources.folder import Folder
 from ledgerstar.sources.formats import SOURCE_OPTIONS
 
-MIN_BYTES_PER_TASK = 128 * 1024
+# A table that doesn't split by itself gets a task per small share up to a few tasks, then one per large share.
+SMALL_SHARE_BYTES = 128 << 10
+FEW_TASKS = 16
+LARGE_SHARE_BYTES = 64 << 20
 
 
 class TableSource(Protocol):
@@ -46,7 +49,7 @@ class ExportFolder:
         return sorted(name for name in self._entries if fnmatch(name, self._pattern))
 
     def read(self, name: str) -> DataFrame:
-        """The table exactly as exported; a CSV file gives text columns."""
+        """The table as exported, uncleaned; a CSV file gives text columns."""
         entry, file_format = self._locate(name)
         rows = self.spark.read.load(f"{self.path}/{entry}", file_format, **SOURCE_OPTIONS[file_format])
         return _spread(rows, self._folder.size(entry))
@@ -71,7 +74,8 @@ def _spread(rows: DataFrame, size: int) -> DataFrame:
     An export is often one file that a single task has to read, and cleaning its text costs much more
     than moving it. Tables of many files, and rows that only their place identifies, stay as they are.
     """
-    tasks = min(rows.sparkSession.sparkContext.defaultParallelism, size // MIN_BYTES_PER_TASK)
+    worthwhile = max(min(size // SMALL_SHARE_BYTES, FEW_TASKS), size // LARGE_SHARE_BYTES)
+    tasks = min(worthwhile, rows.sparkSession.sparkContext.defaultParallelism)
     ids = [column for column in ("row_no", "file_id") if column in rows.columns]
     if ids and tasks > 3 and tasks > 2 * rows.rdd.getNumPartitions():
         return rows.repartition(tasks, *ids)

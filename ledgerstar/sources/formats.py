@@ -13,7 +13,8 @@ _CSV = {
     "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
 }
 
-# Files from elsewhere may end their lines either way, so the reader finds out which.
+# Files from elsewhere may end their lines either way, so the reader finds out which. In a file
+# with CRLF line ends, Spark then also reads a CRLF inside a quoted value as LF.
 SOURCE_OPTIONS = {"parquet": {}, "csv": _CSV}
 
 # The lake's own files have a fixed line end, which keeps carriage returns inside values as they are.
