@@ -38,6 +38,25 @@ def number_rows(rows: DataFrame, order: Order, name: str, start: int = 1) -> Dat
     return sliced.withColumn(name, number).drop("_slice", "_row_in_slice")
 
 
+def _carried_over(
+    sliced: DataFrame, by: Sequence[str], inputs: Mapping[str, Column], fold: Callable[[Column], Column]
+) -> DataFrame:
+    """What earlier slices hand ``_into`` a slice. Only its first ``_group`` can have begun before it."""
+    on_borders = sliced.withColumn("_group", F.struct(*by))
+    if by:
+        last_groups = on_borders.groupBy("_slice").agg(F.max("_group").alias("_group"))
+        on_borders = on_borders.join(F.broadcast(last_groups), "_group", "left_semi")
+    parts = on_borders.groupBy("_group", "_slice").agg(*(fold(value).alias(name) for name, value in inputs.items()))
+    slices = Window.partitionBy("_group").orderBy("_slice")
+    earlier = slices.rowsBetween(Window.unboundedPreceding, -1)
+    return parts.select(
+        F.col("_slice").alias("_into"),
+        "_group",
+        F.struct(*(fold(F.col(name)).over(earlier).alias(name) for name in inputs)).alias("_carried"),
+        F.row_number().over(slices).alias("_part"),
+    ).where("_part > 1")
+
+
 def _running(
     rows: DataFrame,
     by: Sequence[str],
@@ -47,30 +66,16 @@ def _running(
     combine: Callable[[Column, Column], Column],
 ) -> DataFrame:
     sliced = checkpointed(rows.repartitionByRange(*by, *order).withColumn("_slice", F.spark_partition_id()))
-
-    # Only the first group of a slice can have begun in an earlier one: one row per slice at most.
-    slices = Window.partitionBy(*by).orderBy("_slice")
-    earlier_slices = slices.rowsBetween(Window.unboundedPreceding, -1)
-    carried = (
-        sliced.groupBy("_slice", *by)
-        .agg(*(fold(value).alias(name) for name, value in inputs.items()))
-        .select(
-            F.col("_slice").alias("_into"),
-            F.struct(*by, "_slice").alias("_group"),
-            F.struct(*(fold(F.col(name)).over(earlier_slices).alias(name) for name in inputs)).alias("_carried"),
-            F.row_number().over(slices).alias("_part"),
-        )
-        .where("_part > 1")
-    )
+    carried = _carried_over(sliced, by, inputs, fold)
 
     # Left to hashing, several slices of the hot group could meet in one task again.
     one_task_each = sliced.repartitionById(max(sliced.rdd.getNumPartitions(), 1), "_slice")
     so_far = Window.partitionBy("_slice", *by).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
-    continues = F.col("_group") == F.struct(*by, "_slice")
+    carry = F.when(F.col("_group") == F.struct(*by), F.col("_carried"))
     return (
         one_task_each.withColumns({name: fold(value).over(so_far) for name, value in inputs.items()})
         .join(F.broadcast(carried), F.expr("_slice = _into"), "left")
-        .withColumns({name: combine(F.col(name), F.when(continues, F.col("_carried")[name])) for name in inputs})
+        .withColumns({name: combine(F.col(name), carry[name]) for name in inputs})
         .drop("_slice", *carried.columns)
     )
 

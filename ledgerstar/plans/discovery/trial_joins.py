@@ -20,15 +20,17 @@ from ledgerstar.sources.scratch import materialized
 # How the columns of the document side and of the compared side are told apart.
 DOCUMENT_SIDE = "doc"
 COMPARED_SIDE = "cmp"
+_DOCUMENT_NO = f"row_no_{DOCUMENT_SIDE}"
+_COMPARED_NO = f"row_no_{COMPARED_SIDE}"
 
 BY_CANDIDATE = Partitioning("concat(base_column, '~', target_column)")
 
 
-def _paired_rows(links: DataFrame, documents: DataFrame, compared: DataFrame) -> DataFrame:
-    """Fetch both rows of each link. Only now do whole rows move, and only by their unique numbers."""
-    left, right = f"row_no_{DOCUMENT_SIDE}", f"row_no_{COMPARED_SIDE}"
-    numbers = links.withColumnsRenamed({"left_row_no": left, "right_row_no": right})
-    return numbers.join(documents, left).join(compared, right)
+def _links(documents: DataFrame, compared: DataFrame) -> DataFrame:
+    """Pair the cells of both sides. Whole rows are fetched afterwards, by their unique numbers."""
+    return pair_cells(documents, compared).withColumnsRenamed(
+        {"left_row_no": _DOCUMENT_NO, "right_row_no": _COMPARED_NO}
+    )
 
 
 def pair_tables(erp: Erp, base: str, base_key: str, target: str, target_key: str) -> DataFrame:
@@ -37,17 +39,18 @@ def pair_tables(erp: Erp, base: str, base_key: str, target: str, target_key: str
     def cells(table: str, key: str) -> DataFrame:
         return erp.staged(table).selectExpr("0 AS column_id", f"CAST({key} AS string) AS value", "row_no")
 
-    links = materialized(pair_cells(cells(base, base_key), cells(target, target_key)))
+    links = materialized(_links(cells(base, base_key), cells(target, target_key)))
 
     def linked(table: str, number: str) -> DataFrame:
         # Most rows of the larger side find no partner, so they are left out before they are cleaned.
         cleaner = erp.cleaner(table)
         return cleaner.typed(cleaner.staged(erp.raw(table).join(links.selectExpr(f"{number} AS row_no"), "row_no")))
 
-    documents, compared = linked(base, "left_row_no").drop(base_key), linked(target, "right_row_no")
+    documents, compared = linked(base, _DOCUMENT_NO).drop(base_key), linked(target, _COMPARED_NO)
     left, right = with_suffixes(documents, compared, (f"_{DOCUMENT_SIDE}", f"_{COMPARED_SIDE}"))
     shared = right.columns[compared.columns.index(target_key)]
-    return _paired_rows(links, left, right).selectExpr(*dict.fromkeys([shared, *left.columns, *right.columns]))
+    paired = links.join(left, _DOCUMENT_NO).join(right, _COMPARED_NO)
+    return paired.selectExpr(*dict.fromkeys([shared, *left.columns, *right.columns]))
 
 
 def pair_headers_with_lines(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
@@ -63,13 +66,13 @@ def _side(rows: DataFrame, side: str) -> DataFrame:
 def write_paired_tables(candidates: JoinCandidates, zone: Zone) -> dict[str, DataFrame]:
     """Pair the rows of all candidates at once. Each compared table is stored with a partition per candidate."""
     cells = partial(candidates.columns.cells, keep=["row_no"])
-    links = pair_cells(cells(of=[candidates.base]), cells(of=candidates.targets))
-    named = materialized(links).join(candidates.pairs(), ["left_id", "right_id"])
+    links = _links(cells(of=[candidates.base]), cells(of=candidates.targets))
     documents = _side(candidates.tables[candidates.base], DOCUMENT_SIDE)
+    halves = materialized(links.join(documents, _DOCUMENT_NO).join(candidates.pairs(), ["left_id", "right_id"]))
 
     def write(target: str) -> DataFrame:
         compared = _side(candidates.tables[target], COMPARED_SIDE)
-        paired = _paired_rows(named.where(F.col("target_table") == target), documents, compared)
+        paired = halves.where(F.col("target_table") == target).join(compared, _COMPARED_NO)
         return zone.table(f"paired_{target}", BY_CANDIDATE).replace(paired)
 
     return dict(zip(candidates.targets, run_together(zone.spark, *(partial(write, t) for t in candidates.targets))))
@@ -79,7 +82,7 @@ def paired_duplicates(candidates: JoinCandidates, paired: dict[str, DataFrame])
     """Per candidate and column of its paired table: the table's size and the column's repeated values."""
     columns = ColumnSet(
         # A few candidates hold nearly all paired rows, and Spark would pack their files into one task.
-        {target: rows.repartition(f"row_no_{DOCUMENT_SIDE}") for target, rows in paired.items()},
+        {target: rows.repartition(_DOCUMENT_NO) for target, rows in paired.items()},
         [
             (target, f"{column}_{side}")
             for target in paired

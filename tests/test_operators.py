@@ -1,7 +1,7 @@
 """The operators against brute force, with hot keys and with rows spread over many partitions."""
 
 import random
-from itertools import combinations
+from itertools import accumulate, combinations
 
 import pytest
 from pyspark.sql import Window
@@ -12,7 +12,7 @@ from ledgerstar.operators.dedupe import keep_first, keep_newest
 from ledgerstar.operators.graphs import connected_components
 from ledgerstar.operators.joins import as_of_join, lookup
 from ledgerstar.operators.merge import upsert
-from ledgerstar.operators.ordering import number_rows, number_within
+from ledgerstar.operators.ordering import number_rows, number_within, running_sums
 from ledgerstar.operators.pairing import pair_cells
 from ledgerstar.operators.quantiles import exact_percentiles
 from ledgerstar.sources.literals import literal_rows
@@ -73,6 +73,12 @@ def test_number_within_equals_a_window_but_splits_the_hot_key(skewed):
     assert largest_partition(numbered.where("n > 0")) < 2000 < 4500 <= largest_partition(windowed.where("n > 0"))
 
 
+def test_running_sums_over_a_whole_table_follow_a_descending_order(skewed):
+    summed = running_sums(skewed, [], [F.desc("size"), "row_no"], reached=F.col("size")).collect()
+    in_order = sorted(summed, key=lambda row: (-row.size, row.row_no))
+    assert [row.reached for row in in_order] == list(accumulate(row.size for row in in_order))
+
+
 @pytest.mark.parametrize("few_values", [False, True])
 def test_exact_percentiles_pick_by_position(skewed, few_values):
     sizes = {}
