@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.text import trimmed
@@ -15,6 +15,7 @@ from ledgerstar.streaming.arrivals import BY_WEEK, FILES_PER_BATCH, arriving_sta
 
 # A line and a header version belong together if their extracts are at most this far apart.
 MATCH_WEEKS = 2
+MATCH_DAYS = 7 * MATCH_WEEKS
 
 _DOCUMENT = ["do_domaine", "do_piece"]
 
@@ -27,16 +28,25 @@ def document_events(lines: DataFrame, headers: DataFrame) -> DataFrame:
     return of_lines.unionByName(of_headers, allowMissingColumns=True).dropna(subset=_DOCUMENT)
 
 
+def _period(shift_days: int = 0) -> Column:
+    """The number of the stretch of days, twice ``MATCH_DAYS`` long, that the shifted extract falls in."""
+    return F.expr(f"floor((unix_date(date(extracted_at)) + {shift_days}) / {2 * MATCH_DAYS})")
+
+
 def matches(line_events: DataFrame, header_events: DataFrame) -> DataFrame:
     """Each line among ``line_events`` with each close enough version of its header among ``header_events``."""
-    lines = line_events.where("is_line").selectExpr(
-        *_DOCUMENT, "row_no AS line_row_no", "dl_no", "line_value", "extracted_at AS line_extracted_at"
+    # A header reaches into exactly two periods. Joining on the period as well keeps a busy document's
+    # lines from being compared with every version its header ever had.
+    reached = F.explode(F.array(_period(-MATCH_DAYS), _period(MATCH_DAYS)))
+    key = [*_DOCUMENT, "period"]
+    lines = line_events.where("is_line").withColumn("period", _period()).selectExpr(
+        *key, "row_no AS line_row_no", "dl_no", "line_value", "extracted_at AS line_extracted_at"
     )
-    headers = header_events.where("NOT is_line").selectExpr(
-        *_DOCUMENT, "row_no AS header_row_no", "ct_numpayeur", "int_expedit", "extracted_at AS header_extracted_at"
+    headers = header_events.where("NOT is_line").withColumn("period", reached).selectExpr(
+        *key, "row_no AS header_row_no", "ct_numpayeur", "int_expedit", "extracted_at AS header_extracted_at"
     )
-    is_close = f"abs(line_extracted_at - header_extracted_at) <= INTERVAL {7 * MATCH_WEEKS} DAYS"
-    return lookup(lines, headers, _DOCUMENT, "inner").where(is_close).select(
+    is_close = f"abs(line_extracted_at - header_extracted_at) <= INTERVAL {MATCH_DAYS} DAYS"
+    return lookup(lines, headers, key, "inner").where(is_close).select(
         "line_row_no", "header_row_no", *_DOCUMENT, "dl_no", "line_value", "ct_numpayeur", "int_expedit",
         "line_extracted_at", "header_extracted_at",
     )
