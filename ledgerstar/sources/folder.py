@@ -14,6 +14,10 @@ class Folder:
         self._root = self._make_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def uri(self) -> str:
+        """The address with its scheme and host, for programs that don't know Spark's default file system."""
+        return self._fs.makeQualified(self._root).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The sorted names of the files and folders directly inside."""
         if not self._fs.exists(self._root):
