@@ -25,14 +25,19 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a task that yields its columns by name, as arrays or lists."""
     fields = StructType.fromDDL(schema)
-    arrow_schema = to_arrow_schema(fields)
     _extend_worker_path(rows.sparkSession.sparkContext.environment)
+    return rows.mapInArrow(lambda batches: (_typed(columns, fields) for columns in task(batches)), fields)
 
-    def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for columns in task(batches):
-            yield pa.record_batch([columns[name] for name in arrow_schema.names], schema=arrow_schema)
 
-    return rows.mapInArrow(typed, fields)
+def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
+    """``applyInArrow`` in the same way. Each group must have a bounded size."""
+    fields = StructType.fromDDL(schema)
+    _extend_worker_path(rows.sparkSession.sparkContext.environment)
+    return rows.groupBy(key).applyInArrow(lambda group: pa.table(_typed(function(group), fields)), fields)
+
+
+def _typed(columns: Columns, fields: StructType) -> pa.RecordBatch:
+    return pa.record_batch([columns[name] for name in fields.names], schema=to_arrow_schema(fields))
 
 
 def _extend_worker_path(environment: dict[str, str]) -> None:

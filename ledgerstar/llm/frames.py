@@ -11,6 +11,8 @@ from ledgerstar.sources.scratch import materialized
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` of a corpus folder."""

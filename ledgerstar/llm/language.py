@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.batches import Columns, Words, category_mask, code_points, map_texts
-from ledgerstar.llm.frames import bounded_sample, doc_id, doc_key, text_of, without_keys
+from ledgerstar.llm.frames import KEY_TYPE, bounded_sample, doc_id, doc_key, text_of, without_keys
 from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.scratch import materialized
 
@@ -143,7 +143,7 @@ def _predictions(docs: DataFrame, model: LanguageModel, min_score: float) -> Dat
     def predicted(batch: pa.RecordBatch) -> Columns:
         return {"key": batch["key"], **model.predict(batch["text"])}
 
-    schema = "key struct<doc_id: bigint, text_hash: bigint>, lang_pred string, score double"
+    schema = f"key {KEY_TYPE}, lang_pred string, score double"
     predictions = map_texts(docs.select(doc_key(), text_of().alias("text")), predicted, schema)
     return predictions.withColumn("rejected", (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
 

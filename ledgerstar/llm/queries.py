@@ -6,12 +6,18 @@ from pyspark.sql import functions as F
 from ledgerstar.llm.decontamination import find_contamination
 from ledgerstar.llm.frames import read_table
 from ledgerstar.llm.language import fit_language_model, identify_languages
+from ledgerstar.llm.licences import find_licences, fit_licence_model
+from ledgerstar.llm.near_duplicates import find_near_duplicates
+from ledgerstar.llm.packing import pack_pieces
 from ledgerstar.llm.quality_classifier import fit_quality_model, quality_features
 from ledgerstar.llm.quality_rules import apply_quality_rules
 from ledgerstar.llm.secret_scan import BASE_RULES, find_secrets
-from ledgerstar.sources.scratch import materialized
+from ledgerstar.llm.tokens import tokenize_pieces, tokenizer_path
+from ledgerstar.llm.warc import read_records, write_archives
+from ledgerstar.sources.scratch import materialized, new_scratch_path
 
 GOOD_QUALITY_SCORE = 0.3
+TOKENIZER = "word_bpe_49k.json"
 
 
 def _in_fold(fold: int, folds: int) -> Column:
@@ -45,6 +51,38 @@ def secret_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def licence_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Name the licence families that each document states, and count the statements that no notice confirms."""
+    docs = read_table(spark, sf_dir, "documents")
+    of_licence = F.filter("findings", lambda found: found["confirmed"] & (found["family"] == F.col("licence")))
+    return find_licences(docs, fit_licence_model(docs)).select(
+        "doc_id",
+        "licence",
+        F.array_join("licences", ",").alias("licences"),
+        F.array_max(of_licence["probability"]).alias("probability"),
+        F.array_max(of_licence["similarity"]).alias("similarity"),
+        F.size(F.filter("findings", lambda found: ~found["confirmed"])).cast("bigint").alias("n_unconfirmed"),
+    )
+
+
+def archive_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Write all pages as web archives into the shared folder, and describe each record as it reads back."""
+    folder = new_scratch_path(spark, "archives")
+    records = read_records(folder, write_archives(read_table(spark, sf_dir, "pages"), folder))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "url")
+
+
+def packing_plan(docs: DataFrame) -> DataFrame:
+    """Where each piece of the documents goes, with a checksum in place of its token ids."""
+    pieces = tokenize_pieces(docs, tokenizer_path(TOKENIZER))
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).pieces
+
+
+def packed_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Tokenize all documents and place their pieces in as few training sequences as possible."""
+    return packing_plan(read_table(spark, sf_dir, "documents"))
+
+
 def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Score every document's quality with a model that has seen no label of the held-out fifth."""
     features = materialized(quality_features(read_table(spark, sf_dir, "documents")))
@@ -53,6 +91,11 @@ def quality_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
     return model.score(features).select("doc_id", held_out_for_quality(), "score", predicted, "log_odds")
 
 
+def near_duplicate_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Give every document the smallest id in its group of near copies."""
+    return find_near_duplicates(read_table(spark, sf_dir, "documents"))
+
+
 def benchmark_overlap(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Count the words of each document that lie in benchmark passages, and the items that they come from."""
     overlap = find_contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"))
