@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.frames import bounded_sample, computed_once, constant_rows, doc_id, doc_key, let, text_of
@@ -27,6 +27,8 @@ MIN_SIMILARITY = 0.6
 
 _VARIANTS = 24
 _DROPPED_PERCENT = 20
+_JUMBLES = 2000
+_LONGEST_JUMBLE = 12
 _EXAMPLES_PER_TASK = 100_000
 
 
@@ -79,17 +81,28 @@ class LicenceModel:
     notice_pairs: dict[str, list[list[str]]]
 
 
-def _examples(sentences: DataFrame, background: DataFrame) -> DataFrame:
-    """Each sentence whole and with some words left out. Single words and the corpus's paragraphs are unknown."""
+def _jumbles(spark: SparkSession, words: Sequence[str]) -> DataFrame:
+    """Random draws of the sentences' words. They teach that the words of a licence don't yet state one."""
+    pool = _constant(list(words), "array<string>")
+
+    def drawn(place: Column) -> Column:
+        return pool[F.pmod(F.hash("id", place), F.lit(len(words)))]
+
+    places = F.sequence(F.lit(0), F.col("id") % _LONGEST_JUMBLE)
+    return spark.range(_JUMBLES, numPartitions=1).select(F.transform(places, drawn).alias("words"))
+
+
+def _examples(sentences: DataFrame, unknown: DataFrame) -> DataFrame:
+    """Each sentence whole and with some words left out, and the ``words`` that are known to state no licence."""
 
     def stays(_: Column, at: Column) -> Column:
         return (F.col("variant") == 0) | (F.pmod(F.xxhash64("words", "variant", at), F.lit(100)) >= _DROPPED_PERCENT)
 
     variants = sentences.withColumn("variant", F.explode(F.sequence(F.lit(0), F.lit(_VARIANTS - 1))))
-    single_words = sentences.select(F.explode("words").alias("word")).select(F.array("word").alias("words"))
-    unknown = single_words.union(background).select(F.lit(UNKNOWN), "words", F.pmod(F.hash("words"), F.lit(4)))
+    unknown = unknown.select(F.lit(UNKNOWN), "words", F.pmod(F.hash("words"), F.lit(4)))
     examples = variants.select("family", F.filter("words", stays).alias("words"), "variant").union(unknown)
-    return examples.select("family", _ngrams(F.col("words")).alias("ngrams"), F.expr("variant % 4 = 3").alias("held_out"))
+    held_out = F.expr("variant % 4 = 3").alias("held_out")
+    return examples.select("family", _ngrams(F.col("words")).alias("ngrams"), held_out)
 
 
 def fit_licence_model(
@@ -108,7 +121,7 @@ def fit_licence_model(
     sentences = constant_rows(docs.sparkSession, labelled, "family: string, text: string")
     sentences = sentences.select("family", _words("text").alias("words"))
     words = F.col("words")
-    known = sentences.select("family", _ngrams(words).alias("ngrams"), _pairs(words).alias("pairs")).collect()
+    known = sentences.select("*", _ngrams(words).alias("ngrams"), _pairs(words).alias("pairs")).collect()
     vocabulary = sorted({ngram for row in known for ngram in row.ngrams})
     notice_pairs = {name: [row.pairs for row in known if row.family == name and row.pairs] for name in notices}
 
@@ -119,7 +132,8 @@ def fit_licence_model(
     # Unknown is the last class.
     families = list(notices)
     label = F.array_position(F.lit([*families, UNKNOWN]), F.col("family")) - 1
-    examples = materialized(_examples(sentences, background.select("words")).withColumn("label", label))
+    unknown = background.select("words").union(_jumbles(docs.sparkSession, [w for row in known for w in row.words]))
+    examples = materialized(_examples(sentences, unknown).withColumn("label", label))
     examples = examples.coalesce(1 + examples.count() // _EXAMPLES_PER_TASK)
     examples = CountVectorizerModel.from_vocabulary(vocabulary, "ngrams", "features", binary=True).transform(examples)
     regression = LogisticRegression(family="multinomial", regParam=1e-4, standardization=False, maxIter=30, tol=1e-3)
