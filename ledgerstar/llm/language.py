@@ -116,8 +116,8 @@ def fit_language_model(
 ) -> LanguageModel:
     """Learn the filters from the whole texts of at most ``documents_per_language`` documents for each label.
 
-    Rows with a null label or without a letter teach nothing. The driver receives at most
-    ``1 / MIN_SHARE`` hashes per language, and the model takes one MB for every eight languages.
+    Rows with a null label are ignored, and texts without a letter add no n-gram. At most
+    ``1 / MIN_SHARE`` hashes per language are collected, and the model takes one MB for every eight languages.
     """
     labelled = docs.select(doc_id(), F.col(label).cast("string").alias("lang"), text_of().alias("text"))
     labelled = labelled.where("lang IS NOT NULL")
