@@ -4,7 +4,7 @@ import logging
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +24,9 @@ MODEL = "article_family"
 
 # Every fifth labelled article is kept out of training, to measure the model on.
 TEST_EVERY = 5
-VOCABULARY_SIZE = 1 << 16
+
+# Terms are hashed to so many features, so the model's size is fixed and no word is left out.
+HASHED_TERMS = 1 << 15
 
 
 def with_split(articles: DataFrame, families: DataFrame) -> DataFrame:
@@ -49,8 +51,9 @@ def fit_family_model(train: DataFrame) -> PipelineModel:
     """Naive Bayes over the terms of articles with a ``known_family``."""
     labels = StringIndexer(inputCol="known_family", outputCol="label", stringOrderType="alphabetAsc").fit(train)
     stages = [
-        CountVectorizer(inputCol="terms", outputCol="features", binary=True, vocabSize=VOCABULARY_SIZE),
-        NaiveBayes(smoothing=0.3),
+        HashingTF(inputCol="terms", outputCol="features", binary=True, numFeatures=HASHED_TERMS),
+        # Unused features get smoothing too, so more of it would drown the words of small families.
+        NaiveBayes(smoothing=0.01),
         IndexToString(inputCol="prediction", outputCol="predicted_family", labels=labels.labels),
     ]
     return Pipeline(stages=stages).fit(labels.transform(_with_terms(train)))

@@ -3,7 +3,7 @@
 import logging
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer, VectorAssembler
+from pyspark.ml.feature import HashingTF, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +21,8 @@ log = logging.getLogger(__name__)
 MODEL = "lead_time"
 LONGEST_LEAD_DAYS = 365
 
-# The commonest families and months get an effect of their own; rarer ones share the intercept.
-EFFECTS = 1000
+# Families and months are hashed to so many effects. None is left out, and few share one.
+HASHED_EFFECTS = 1 << 15
 
 
 def _with_features(orders: DataFrame) -> DataFrame:
@@ -35,11 +35,11 @@ def _with_features(orders: DataFrame) -> DataFrame:
 
 
 def fit_lead_time_model(train: DataFrame) -> PipelineModel:
-    """A ridge regression of ``actual_days``; Spark solves it in one pass over the lines."""
+    """A ridge regression of ``actual_days`` on hashed categories and the quantity."""
     stages = [
-        CountVectorizer(inputCol="categories", outputCol="flags", vocabSize=EFFECTS),
+        HashingTF(inputCol="categories", outputCol="flags", numFeatures=HASHED_EFFECTS),
         VectorAssembler(inputCols=["flags", "log_quantity"], outputCol="features"),
-        LinearRegression(labelCol="actual_days", regParam=0.01),
+        LinearRegression(labelCol="actual_days", regParam=0.01, maxIter=20, tol=1e-4),
     ]
     return Pipeline(stages=stages).fit(_with_features(train))
 
