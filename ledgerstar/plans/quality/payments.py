@@ -9,33 +9,53 @@ from ledgerstar.functions.text import trimmed
 from ledgerstar.layouts import HEADERS
 from ledgerstar.operators.csv_files import file_records, parse_files
 from ledgerstar.operators.dedupe import keep_first
+from ledgerstar.operators.joins import lookup
 from ledgerstar.plans.raw_files.records import PAYMENT_COLUMNS, PAYMENTS, declared_columns
 from ledgerstar.sources.erp import Erp
 from ledgerstar.sources.raw_files import read_raw_files
+from ledgerstar.sources.scratch import materialized
 
 # A sale and a purchase may share a number, and a payment doesn't say which it is for; its payer does.
 _DOCUMENT = ["do_piece", "ct_numpayeur"]
 
 
 def payment_differences(headers: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per document with payments due: their sum and last date beside its first header's ``total_ttc``."""
-    due = payments.dropna(subset=_DOCUMENT).groupBy(*_DOCUMENT).agg(
+    """Per document number and payer: the sum and last date of the payments beside the first header's ``total_ttc``.
+
+    Every payment is in exactly one row. One without a payer goes to the only document of its number;
+    if there are several it stays apart as ``no_payer``. One without a number is ``no_document``.
+    """
+    documents = materialized(keep_first(headers, _DOCUMENT))
+    numbers = documents.groupBy("do_piece").agg(F.count("*").alias("payers"), F.min("ct_numpayeur").alias("payer"))
+    assigned = lookup(payments, numbers, ["do_piece"]).withColumn(
+        "ct_numpayeur", F.expr("coalesce(ct_numpayeur, IF(payers = 1, payer, NULL))")
+    )
+    document = F.struct(*_DOCUMENT).alias("document")
+    due = assigned.groupBy(document, F.expr("ct_numpayeur IS NULL AND payers > 1 AS is_unclear")).agg(
         F.count("*").alias("payment_count"), total("dr_montant").alias("total_due"), F.max("dr_date").alias("last_due")
     )
     status = """CASE
+        WHEN document.do_piece IS NULL THEN 'no_document'
+        WHEN is_unclear THEN 'no_payer'
         WHEN row_no IS NULL THEN 'no_header'
         WHEN total_ttc IS NULL THEN 'no_total'
         WHEN total_ttc = total_due THEN 'ok'
         ELSE 'mismatch'
     END AS status"""
-    return due.join(keep_first(headers, _DOCUMENT), _DOCUMENT, "left").selectExpr(*due.columns, "total_ttc", status)
+    return due.join(documents.select(document, "row_no", "total_ttc"), "document", "left").selectExpr(
+        "document.*", "payment_count", "total_due", "last_due", "IF(is_unclear, NULL, total_ttc) AS total_ttc", status
+    )
 
 
 def reconcile_payments_with_headers(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Compare the payments due on each document, each payment id counted once, with its total with tax."""
+    """Compare the payments due on each document with its total with tax.
+
+    A payment id counts once, and so does each payment without one.
+    """
     files = read_raw_files(spark, source_dir).where(F.col("table_name") == PAYMENTS)
-    records = declared_columns(file_records(parse_files(files)), PAYMENT_COLUMNS).where("dr_no IS NOT NULL")
-    payments = keep_first(records.drop("dr_libelle", "unreadable_fields"), ["dr_no"], ["file_id", "record_no"])
+    records = declared_columns(file_records(parse_files(files)), PAYMENT_COLUMNS).drop("dr_libelle", "unreadable_fields")
+    records = records.withColumn("unnumbered", F.when(F.isnull("dr_no"), F.struct("file_id", "record_no")))
+    payments = keep_first(records, ["dr_no", "unnumbered"], ["file_id", "record_no"])
     headers = Erp(spark, source_dir).staged(HEADERS, keyed_by="do_piece").select(
         "row_no", trimmed("do_piece").alias("do_piece"), "ct_numpayeur", as_amount("fnt_totalttc").alias("total_ttc")
     )
