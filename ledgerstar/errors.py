@@ -15,6 +15,10 @@ class DanglingKeyError(ValueError):
     """Rows offered to the warehouse point to dimension members that it doesn't hold."""
 
 
+class IncompleteBackupError(RuntimeError):
+    """A restore was given a folder whose backup was never finished or has lost files."""
+
+
 class StageError(RuntimeError):
     """Steps of a run failed; ``failures`` maps the name of each to its error."""
 

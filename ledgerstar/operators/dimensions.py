@@ -47,11 +47,16 @@ def with_member_id(rows: DataFrame, source: str, dimension: DataFrame, key: str,
     return lookup(rows, members, [source]).withColumn(id_column, F.coalesce(id_column, F.lit(UNKNOWN_ID)))
 
 
-def with_stored_ids(members: DataFrame, stored: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
-    """Give members the ids they have in ``stored``; new ones continue from its highest, in id order."""
+def with_next_ids(members: DataFrame, stored: DataFrame, id_column: str) -> DataFrame:
+    """Number new members on from the highest id in ``stored``, in the order of the ids they came with."""
     highest = stored.agg(F.max(id_column)).first()[0] or 0
     offered = members.withColumnRenamed(id_column, "_offered_id")
-    matched = offered.join(stored.select(*key, id_column), list(key), "left")
-    is_new = F.col(id_column).isNull()
-    new = number_rows(matched.where(is_new).drop(id_column), ["_offered_id"], id_column, start=highest + 1)
-    return matched.where(~is_new).unionByName(new).select(*members.columns)
+    return number_rows(offered, ["_offered_id"], id_column, start=highest + 1).select(*members.columns)
+
+
+def with_stored_ids(members: DataFrame, stored: DataFrame, key: Sequence[str], id_column: str) -> DataFrame:
+    """Give members the ids they have in ``stored``, and new ones the next ids."""
+    matched = members.join(stored.select(*key, F.col(id_column).alias("_stored_id")), list(key), "left")
+    known = matched.where("_stored_id IS NOT NULL").withColumn(id_column, F.col("_stored_id"))
+    new = with_next_ids(matched.where("_stored_id IS NULL"), stored, id_column)
+    return known.unionByName(new).select(*members.columns)

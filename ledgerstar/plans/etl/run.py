@@ -100,13 +100,13 @@ class EtlRun:
             return self._lake.staging.read(name)
 
         if side == SALES:
-            write_wide_sales(widen_sales(*map(read, SALES_INPUTS)), self._lake.wide)
+            write_wide_sales(widen_sales(*map(read, SALES_INPUTS)), self._lake)
         else:
             self._lake.wide.write(PURCHASES, widen_purchases(*map(read, PURCHASES_INPUTS)))
 
     def _split_into_star(self, side: str) -> None:
         write_star = write_sales_star if side == SALES else write_purchases_star
-        write_star(self._lake.wide.read(side), self._lake.star(side))
+        write_star(self._lake.wide.read(side), self._lake)
 
 
 def monthly_control_totals(warehouse: LakeWarehouse) -> DataFrame:

@@ -7,48 +7,49 @@ from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import total
 from ledgerstar.operators.dedupe import keep_newest
-from ledgerstar.operators.merge import newer_than_stored, upsert
+from ledgerstar.operators.merge import newer_than_stored
 from ledgerstar.plans.warehouse.targets import BY_LINE_ID
 from ledgerstar.sources.lake import Lake, Partitioning, Zone
 from ledgerstar.sources.scratch import materialized
 
 
-class CurrentLines:
-    """One row per ``dl_no``. Rows keep ``extracted_at`` and ``row_no``, so an older one never wins."""
+class CurrentRows:
+    """One row per key, by default per line. Rows keep ``extracted_at`` and ``row_no``, so an older one never wins."""
 
-    def __init__(self, zone: Zone, name: str):
-        self.table = zone.table(name, BY_LINE_ID)
+    def __init__(self, zone: Zone, name: str, key: str = "dl_no", partitioning: Partitioning | None = BY_LINE_ID):
+        self.table = zone.table(name, partitioning)
+        self._key = [key]
 
-    def merge(self, lines: DataFrame, before_write: Callable[[DataFrame], object] | None = None) -> None:
-        """Upsert the lines that are newer than their stored rows, rewriting only their partitions.
+    def merge(self, rows: DataFrame, before_write: Callable[[DataFrame], object] | None = None) -> None:
+        """Upsert the rows that are newer than their stored ones. Only they are written.
 
         If stored rows are about to change, ``before_write`` first gets the winning rows, each with
         the struct ``previous`` that it replaces.
         """
-        newest = keep_newest(lines.where("dl_no IS NOT NULL"), ["dl_no"])
+        newest = keep_newest(rows.dropna(subset=self._key), self._key)
         if not self.table.exists():
             self.table.replace(newest)
             return
         newest = materialized(newest)
-        stored = self.table.read(self.table.partitions_of(newest))
-        winners = materialized(newer_than_stored(newest, stored, ["dl_no"]))
-        if touched := self.table.partitions_of(winners):
+        winners = newer_than_stored(newest, self.table.read(self.table.partitions_of(newest)), self._key)
+        winners = materialized(winners if before_write else winners.drop("previous"))
+        if not winners.isEmpty():
             if before_write:
                 before_write(winners)
-            self.table.replace(upsert(self.table.read(touched), winners.drop("previous"), ["dl_no"]), touched)
+            self.table.amend(winners.drop("previous"), self._key)
 
 
 class CurrentTotals:
     """``line_count`` and ``revenue`` per group, over the newest version of every line seen so far.
 
     What each line contributes is stored, so that a correction can take it back from its old group.
-    An update writes the differences, then the lines, then the totals, tagged with the version of
+    An update writes the differences, then the lines, then the totals, tagged with the revision of
     the lines. If it stops in between, the next one finds the totals behind and completes them.
     """
 
     def __init__(self, lake: Lake, name: str, groups: Sequence[str], partitioning: Partitioning):
         self._groups = groups
-        self._lines = CurrentLines(lake.state, f"{name}_lines")
+        self._lines = CurrentRows(lake.state, f"{name}_lines")
         self._differences = lake.state.table(f"{name}_differences")
         self.table = lake.marts.table(name, partitioning)
 
@@ -64,16 +65,16 @@ class CurrentTotals:
         self._differences.replace(self._summed(entering.unionByName(leaving)).where("line_count != 0 OR revenue != 0"))
 
     def _catch_up(self) -> None:
-        version = self._lines.table.version
-        if version == (self.table.tag or 0):
+        revision = self._lines.table.revision
+        if revision == (self.table.tag or 0):
             return
         if not self.table.exists():
-            self.table.replace(self._summed(self._contributions(self._lines.table.read(), 1)), tag=version)
+            self.table.replace(self._summed(self._contributions(self._lines.table.read(), 1)), tag=revision)
             return
         differences = self._differences.read()
         touched = self.table.partitions_of(differences)
         totals = self._summed(self.table.read(touched).unionByName(differences))
-        self.table.replace(totals.where("line_count > 0"), touched, tag=version)
+        self.table.replace(totals.where("line_count > 0"), touched, tag=revision)
 
     def _contributions(self, lines: DataFrame, sign: int) -> DataFrame:
         revenue = F.col("value") if sign > 0 else -F.col("value")

@@ -1,109 +1,185 @@
 """Later loads of the two fact tables.
 
-The extracts go through the same wide table, star and loader as the base export, in a side lake of
-their own. The loader adds new dimension members first and points the facts to the stored ids.
+The extracts go through the same wide table and star as the base export, in a side lake of their
+own. New dimension members are then added first, and the facts are pointed to the stored ids.
+Stored members never change, and an increment writes no more than it brings.
 """
 
-import logging
+from collections.abc import Mapping
+from dataclasses import astuple, dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from ledgerstar.layouts import HEADER_UPDATES, LINE_UPDATES, LINES
+from ledgerstar.layouts import ACCOUNTS, HEADER_UPDATES, LINE_UPDATES, LINES
 from ledgerstar.operators.dedupe import keep_newest
 from ledgerstar.operators.joins import lookup
 from ledgerstar.parallel import run_together
 from ledgerstar.plans.stars.purchases import build_purchases_star
 from ledgerstar.plans.stars.sales import build_sales_star
-from ledgerstar.plans.warehouse.load import Loader
+from ledgerstar.plans.warehouse.load import Loader, load_purchases, load_sales, parents_first
 from ledgerstar.plans.warehouse.store import LakeWarehouse
 from ledgerstar.plans.warehouse.targets import (
+    BASE_LOAD,
     CUSTOMERS,
     DELIVERY_DATES,
     PURCHASE_DATES,
     PURCHASE_FACTS,
-    PURCHASES_TARGETS,
     SALES_FACTS,
-    SALES_TARGETS,
     SOLD_ARTICLES,
     SUPPLIERS,
+    TARGETS,
+    Target,
 )
-from ledgerstar.plans.wide.purchases import (
-    document_number,
-    paid_accounts,
-    purchase_headers,
-    purchases_of,
-    widen_purchases,
-)
-from ledgerstar.plans.wide.sales import master_data, sales_of
+from ledgerstar.plans.wide.purchases import document_number, paid_accounts, purchase_headers, widen_purchases
+from ledgerstar.plans.wide.sales import master_data, widen_sales
 from ledgerstar.sources.erp import Erp
 from ledgerstar.sources.lake import Lake
+from ledgerstar.sources.literals import literal_rows
 from ledgerstar.sources.scratch import materialized
 
-log = logging.getLogger(__name__)
+REPORT = "increments"
+REPORT_SCHEMA = """load_no int, schema_name string, table_name string, null_key_rows bigint, duplicate_rows bigint,
+    inserted_rows bigint, replaced_rows bigint, rejected_rows bigint"""
+
+
+@dataclass(frozen=True)
+class IncrementOutcome:
+    """What became of the rows offered to one table. A row is rejected if the stored one of its key stays."""
+
+    null_key_rows: int
+    duplicate_rows: int
+    inserted_rows: int
+    replaced_rows: int
+    rejected_rows: int
+
+
+class Increment:
+    """The star of the newest row of each ``key`` in some typed extracts, ready to be loaded into ``facts``."""
+
+    def __init__(self, lake: Lake, facts: Target, extracts: DataFrame, key: str):
+        self.side = lake.side_lake("increment")
+        self._warehouse, self._facts = LakeWarehouse(lake), facts
+        self.newest, (self._source_rows, self._keyed_rows) = run_together(
+            lake.spark,
+            lambda: materialized(keep_newest(extracts.dropna(subset=key), [key])),
+            extracts.select(F.count("*"), F.count(key)).first,
+        )
+
+    def next_load_no(self) -> int:
+        """The number after the highest that is stored. The first belongs to the base export, even an empty one."""
+        return max(self._warehouse.last_load_no(self._facts), BASE_LOAD) + 1
+
+    def load(self, load_no: int) -> dict[Target, IncrementOutcome]:
+        star, loader = self.side.star(self._facts.schema), Loader(self.side, self._warehouse)
+
+        def add(target: Target) -> IncrementOutcome:
+            offer = loader.offer(target, star.read(target.name))
+            rows = offer.rows
+            if target.versioned:
+                rows = rows.join(self.newest.select(*target.key, "extracted_at", "row_no"), list(target.key))
+            rows = materialized(rows.withColumn("load_no", F.lit(load_no)) if target is self._facts else rows)
+            offered, taken = run_together(star.spark, rows.count, lambda: self._warehouse.add(target, rows, load_no))
+            dropped = offer.source_rows - offer.keyed_rows, offer.keyed_rows - offered
+            return IncrementOutcome(*dropped, *taken, offered - sum(taken))
+
+        built = star.names()
+        targets = [target for target in TARGETS if target.schema == self._facts.schema and target.name in built]
+        outcomes = parents_first(star.spark, targets, add)
+        # The facts lost their null and repeated keys before the star was built.
+        facts = outcomes[self._facts]
+        offered = facts.inserted_rows + facts.replaced_rows + facts.rejected_rows
+        dropped = {"null_key_rows": self._source_rows - self._keyed_rows, "duplicate_rows": self._keyed_rows - offered}
+        return outcomes | {self._facts: replace(facts, **dropped)}
+
+
+def sales_increment(
+    lake: Lake, lines: DataFrame, articles: DataFrame, families: DataFrame, accounts: DataFrame
+) -> Increment:
+    """The sales star of each line's newest version among the extracted ``lines``."""
+    increment = Increment(lake, SALES_FACTS, lines, "dl_no")
+    build_sales_star(widen_sales(increment.newest, articles, families, accounts), increment.side)
+    return increment
+
+
+def purchases_increment(
+    lake: Lake, headers: DataFrame, lines: DataFrame, articles: DataFrame, families: DataFrame, accounts: DataFrame
+) -> Increment:
+    """The purchases star of each document's newest version among the extracted ``headers``.
+
+    ``lines`` are those of the base export and of the extracts; a first line is sought in that order.
+    """
+    increment = Increment(lake, PURCHASE_FACTS, purchase_headers(headers), "bon_de_commande")
+    # The extracts bring few documents, so the lines of all others are left out before any sorting.
+    lines = lookup(lines.select("*", document_number()), increment.newest, ["bon_de_commande"], "left_semi")
+    lines = lines.selectExpr("*", "extracted_at IS NOT NULL AS is_update")
+    wide = widen_purchases(increment.newest, lines, articles, families, accounts, line_order=("is_update", "row_no"))
+    build_purchases_star(wide, increment.side)
+    return increment
 
 
-def updated_sales(erp: Erp) -> DataFrame:
-    """The wide sales rows of each line's newest version in the extracts."""
-    updates = erp.typed(LINE_UPDATES)
-    dropped = updates.selectExpr("count(*) - count(dl_no)", "count(dl_no) - count(DISTINCT dl_no)").first()
-    log.info("line updates: %d rows dropped for a null id, %d as older or repeated", *dropped)
-    return sales_of(erp, keep_newest(updates.where("dl_no IS NOT NULL"), ["dl_no"]))
+def report_increment(lake: Lake, load_no: int, outcomes: Mapping[Target, IncrementOutcome]) -> DataFrame:
+    """Add a run's outcomes to the report of all increments, and return them."""
+    rows = [(load_no, target.schema, target.name, *astuple(outcome)) for target, outcome in outcomes.items()]
+    report = literal_rows(lake.spark, rows, REPORT_SCHEMA)
+    lake.reports.table(REPORT).append(report.coalesce(1))
+    return report
 
 
-def updated_purchases(erp: Erp) -> DataFrame:
-    """The wide purchase rows of each document's newest header in the extracts.
+def _load_and_report(lake: Lake, increment: Increment, load_no: int | None) -> None:
+    load_no = load_no or increment.next_load_no()
+    report_increment(lake, load_no, increment.load(load_no))
 
-    A document's first line is sought in the base export before the extracts.
-    """
-    headers = purchase_headers(erp.typed(HEADER_UPDATES, keyed_by="do_piece"))
-    newest = materialized(keep_newest(headers, ["bon_de_commande"]))
-    # The extracts bring few documents, so the lines of all others are left out before any sorting.
-    lines = erp.staged_with_updates(LINES, LINE_UPDATES).select("*", document_number())
-    lines = erp.cleaner(LINES).typed(lookup(lines, newest, ["bon_de_commande"], "left_semi"))
-    lines = lines.selectExpr("*", "extracted_at IS NOT NULL AS is_update")
-    return widen_purchases(newest, lines, *master_data(erp), paid_accounts(erp), line_order=("is_update", "row_no"))
 
+def upsert_sales(erp: Erp, lake: Lake, load_no: int | None = None) -> None:
+    """Merge a folder's line extracts into the sales facts, after its base export if there are none yet."""
+    accounts = erp.staged(ACCOUNTS, keyed_by="ct_num")
+    increment, _ = run_together(
+        lake.spark,
+        lambda: sales_increment(lake, erp.typed(LINE_UPDATES), *master_data(erp), accounts),
+        lambda: LakeWarehouse(lake).holds(SALES_FACTS) or load_sales(erp, lake),
+    )
+    _load_and_report(lake, increment, load_no)
 
-def upsert_sales_fact(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
-    """Merge the line extracts into the stored sales facts by line id, loading the base export if need be.
 
-    Returns the stored facts with customer, article and date read through their keys.
-    """
-    erp, lake = Erp(spark, source_dir), Lake(spark, lake_dir)
-    warehouse, increment = LakeWarehouse(lake), lake.side_lake("increment")
+def append_purchases(erp: Erp, lake: Lake, load_no: int | None = None) -> None:
+    """Add a folder's extracted purchases to the purchase facts, after its base export if there are none yet."""
+    lines = erp.cleaner(LINES).typed(erp.staged_with_updates(LINES, LINE_UPDATES))
+    increment, _ = run_together(
+        lake.spark,
+        lambda: purchases_increment(lake, erp.typed(HEADER_UPDATES), lines, *master_data(erp), paid_accounts(erp)),
+        lambda: LakeWarehouse(lake).holds(PURCHASE_FACTS) or load_purchases(erp, lake),
+    )
+    _load_and_report(lake, increment, load_no)
 
-    def load_base() -> None:
-        if not warehouse.holds(SALES_FACTS):
-            build_sales_star(sales_of(erp), lake)
-            Loader(lake, warehouse).load_all(SALES_TARGETS)
 
-    run_together(spark, load_base, lambda: build_sales_star(updated_sales(erp), increment))
-    Loader(increment, warehouse).load_all(SALES_TARGETS)
-    return warehouse.read_facts(SALES_FACTS, CUSTOMERS, SOLD_ARTICLES, DELIVERY_DATES).select(
+def upsert_sales_fact(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, load_no: int | None = None
+) -> DataFrame:
+    """Merge the line extracts into the stored sales facts by line id, loading the base export if need be.
+
+    A fact follows its line's newest row, in whatever order runs bring them. Returns the stored facts
+    with customer, article and date read through their keys.
+    """
+    lake = Lake(spark, lake_dir)
+    upsert_sales(Erp(spark, source_dir), lake, load_no)
+    return LakeWarehouse(lake).read_facts(SALES_FACTS, CUSTOMERS, SOLD_ARTICLES, DELIVERY_DATES).select(
         "dl_no", "num_cde", "date_bl", "num_bl", "qte_vendue", "prix_unitaire", "montant_ht",
         "code_client", "code_article", "date_cle",
     )
 
 
 def append_purchases_fact(
-    spark: SparkSession, source_dir: str, lake_dir: str | None = None, load_no: int = 2
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, load_no: int | None = None
 ) -> DataFrame:
     """Add the extracts' purchase documents to the insert-only facts, loading the base export if need be.
 
     A document whose date and number are stored already is rejected. Returns the stored facts with
     date and supplier read through their keys, and the number of the load that brought each.
     """
-    erp, lake = Erp(spark, source_dir), Lake(spark, lake_dir)
-    warehouse, increment = LakeWarehouse(lake), lake.side_lake("increment")
-
-    def load_base() -> None:
-        if not warehouse.holds(PURCHASE_FACTS):
-            build_purchases_star(purchases_of(erp), lake)
-            Loader(lake, warehouse).load_all(PURCHASES_TARGETS)
-
-    run_together(spark, load_base, lambda: build_purchases_star(updated_purchases(erp), increment))
-    Loader(increment, warehouse, load_no).load_all(PURCHASES_TARGETS)
-    return warehouse.read_facts(PURCHASE_FACTS, PURCHASE_DATES, SUPPLIERS).select(
+    lake = Lake(spark, lake_dir)
+    append_purchases(Erp(spark, source_dir), lake, load_no)
+    return LakeWarehouse(lake).read_facts(PURCHASE_FACTS, PURCHASE_DATES, SUPPLIERS).select(
         "date_full", "bon_de_commande", "ct_numpayeur", "do_ref", "qte_fact",
         "total_tva", "total_ht", "total_ttc", "net_a_payer", "load_no",
     )

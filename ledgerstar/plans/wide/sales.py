@@ -4,8 +4,6 @@ The lookups keep repeated keys, so a code that the ERP holds twice doubles its l
 deliberate: the checks report it, and the load keeps one row per line.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,9 +12,7 @@ from ledgerstar.functions.text import trimmed
 from ledgerstar.layouts import ACCOUNTS, ARTICLES, FAMILIES, LINES
 from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.erp import Erp
-from ledgerstar.sources.lake import Lake, Zone
-
-log = logging.getLogger(__name__)
+from ledgerstar.sources.lake import Lake
 
 SALES = "ventes"
 
@@ -132,17 +128,17 @@ def with_wide_copies(lines: DataFrame, erp: Erp) -> DataFrame:
     return counted.selectExpr(*lines.columns, "coalesce(_articles, 1) * coalesce(_accounts, 1) AS copies")
 
 
-def write_wide_sales(wide: DataFrame, zone: Zone) -> DataFrame:
+def write_wide_sales(wide: DataFrame, lake: Lake) -> DataFrame:
     observation = Observation()
     counted = wide.observe(observation, F.expr("count_if(was_filled) AS completed"))
-    stored = zone.write(SALES, counted.drop("was_filled"))
-    log.info("wide sales: family completed on %d rows", observation.get["completed"])
+    stored = lake.wide.write(SALES, counted.drop("was_filled"))
+    lake.record_counts("wide.ventes", completed_families=observation.get["completed"])
     return stored
 
 
 def wide_sales(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Build and store the 26-column sales table: each line with its article, family and account."""
-    return write_wide_sales(sales_of(Erp(spark, source_dir)), Lake(spark, lake_dir).wide).drop(*SALES_ORDER)
+    return write_wide_sales(sales_of(Erp(spark, source_dir)), Lake(spark, lake_dir)).drop(*SALES_ORDER)
 
 
 def fill_missing_families(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,19 +4,20 @@ Everything here is a lazy plan over the exported files. Methods that take column
 those, so that scans and shuffles carry nothing else.
 """
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.conversions import as_amount
-from ledgerstar.layouts import ACCOUNTS, ARTICLES, LINES, PURCHASE, SALE
+from ledgerstar.layouts import ACCOUNTS, ARTICLES, LINES, PURCHASE, SALE, TABLE_PATTERN
 from ledgerstar.operators.cleaning import Cleaner
 from ledgerstar.operators.dedupe import keep_first
 from ledgerstar.operators.joins import lookup
 from ledgerstar.parallel import run_together, try_each
 from ledgerstar.sources.exports import ExportFolder, read_raw
+from ledgerstar.sources.lake import Lake
 
 
 def line_value() -> Column:
@@ -30,11 +31,11 @@ def as_base_rows(rows: DataFrame) -> DataFrame:
 
 
 class Erp:
-    """One source folder, opened for a job."""
+    """One source folder, opened for a job. ``tables`` chooses what counts as all of its tables."""
 
-    def __init__(self, spark: SparkSession, source_dir: str):
+    def __init__(self, spark: SparkSession, source_dir: str, tables: str | Sequence[str] = TABLE_PATTERN):
         self.spark = spark
-        self.folder = ExportFolder(spark, source_dir)
+        self.folder = ExportFolder(spark, source_dir, tables)
         self._opened: dict[str, tuple[DataFrame, Cleaner]] = {}
 
     def raw(self, table: str) -> DataFrame:
@@ -64,6 +65,26 @@ class Erp:
     def staged_tables(self) -> dict[str, DataFrame]:
         return {table: self.staged(table) for table in self.raw_tables()}
 
+    def over_readable_tables(self, lake: Lake, job: Callable[[dict[str, DataFrame]], DataFrame]) -> DataFrame:
+        """Run a job that stores its result on all staged tables, leaving out those that can't be read.
+
+        A damaged file may show only once its rows are read. If the job fails, each table is therefore
+        tried alone, and the job runs again on the sound ones. The others go to the report
+        ``unreadable_tables``.
+        """
+        tables, failures = try_each(self.spark, self.staged, self.folder.names())
+        try:
+            return job(tables)
+        except Exception:
+            _, damaged = try_each(self.spark, lambda name: tables[name].write.save(None, "noop", "append"), tables)
+            if not damaged:
+                raise
+            failures |= damaged
+            return job({name: rows for name, rows in tables.items() if name not in damaged})
+        finally:
+            errors = [(name, str(error).partition("\n\tat ")[0]) for name, error in failures.items()]
+            lake.reports.write_rows("unreadable_tables", errors, "table_name string, error string")
+
     def staged_with_updates(self, table: str, updates: str, keyed_by: str | None = None) -> DataFrame:
         """A staged table and its later extracts together; base rows have no ``extracted_at``."""
         return self.staged(table, keyed_by).unionByName(self.staged(updates, keyed_by), allowMissingColumns=True)

@@ -1,6 +1,11 @@
 """A folder of exported tables, each a Parquet or CSV file or a folder of such files."""
 
+import logging
+import re
+from collections import defaultdict
+from collections.abc import Sequence
 from fnmatch import fnmatch
+from functools import partial, reduce
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,10 +16,17 @@ from ledgerstar.functions.conversions import as_integer, as_time
 from ledgerstar.functions.text import quoted
 from ledgerstar.layouts import BOOKKEEPING, TABLE_PATTERN, layout_of
 from ledgerstar.operators.ordering import number_rows
+from ledgerstar.parallel import run_together
 from ledgerstar.session import apply_job_settings
 from ledgerstar.sources.folder import Folder
 from ledgerstar.sources.formats import SOURCE_OPTIONS
 
+log = logging.getLogger(__name__)
+
+# A CSV file's first record, which is sought in so many bytes.
+HEADER_BYTES = 64 << 10
+_HEADER = re.compile(rb'(?:\xef\xbb\xbf)?+[\r\n]*+((?:"[^"]*+"|[^"\r\n]++)++)[\r\n]')
+
 # A table that doesn't split by itself gets a task per small share up to a few tasks, then one per large share.
 SMALL_SHARE_BYTES = 128 << 10
 FEW_TASKS = 16
@@ -30,13 +42,16 @@ class TableSource(Protocol):
 
 
 class ExportFolder:
-    """The tables ``<name>.parquet`` and ``<name>.csv`` of one folder, under their lower-case names."""
+    """The tables ``<name>.parquet`` and ``<name>.csv`` of one folder, under their lower-case names.
+
+    ``tables`` chooses among them by one or more names or patterns such as ``f_*``.
+    """
 
-    def __init__(self, spark: SparkSession, path: str, pattern: str = TABLE_PATTERN):
+    def __init__(self, spark: SparkSession, path: str, tables: str | Sequence[str] = TABLE_PATTERN):
         apply_job_settings(spark)
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._pattern = pattern
+        self._patterns = [pattern.lower() for pattern in ([tables] if isinstance(tables, str) else tables)]
         self._entries = {}
         self._folder = Folder(spark, self.path)
         for entry in self._folder.names():
@@ -45,20 +60,36 @@ class ExportFolder:
                 self._entries[name] = (entry, file_format)
 
     def names(self) -> list[str]:
-        """The tables whose names match the pattern. Others can still be read by name."""
-        return sorted(name for name in self._entries if fnmatch(name, self._pattern))
+        """The chosen tables. The others are logged, and can still be read by name."""
+        if others := self.others():
+            log.info("not among %s in %s: %s", ", ".join(self._patterns), self.path, ", ".join(others))
+        return sorted(self._entries.keys() - others)
+
+    def others(self) -> list[str]:
+        """The tables that weren't chosen."""
+        return sorted(name for name in self._entries if not any(name == p or fnmatch(name, p) for p in self._patterns))
 
     def read(self, name: str) -> DataFrame:
-        """The table as exported, uncleaned; a CSV file gives text columns."""
+        """The table as exported, uncleaned. CSV gives text columns, null where a file's header lacks one."""
+        return _united(self.parts(name))
+
+    def parts(self, name: str) -> list[DataFrame]:
+        """The table's files in groups with the same header, since Spark matches CSV columns only by place."""
         entry, file_format = self._locate(name)
-        rows = self.spark.read.load(f"{self.path}/{entry}", file_format, **SOURCE_OPTIONS[file_format])
-        return _spread(rows, self._folder.size(entry))
+        path = f"{self.path}/{entry}"
+        groups = _by_header(self.spark, path) if file_format == "csv" and self._folder.is_folder(entry) else []
+        if len(groups) > 1:
+            return [self.spark.read.load(paths, file_format, **SOURCE_OPTIONS[file_format]) for paths in groups]
+        return [_spread(self.spark.read.load(path, file_format, **SOURCE_OPTIONS[file_format]), self._folder.size(entry))]
 
     def stream(self, name: str, schema: str, files_per_batch: int) -> DataFrame:
-        """The table as a stream: its files now, and those that land in its folder later."""
+        """The table as a stream: its files now, and those that land in its folder later.
+
+        A CSV file whose header isn't that of ``schema`` fails its batch.
+        """
         entry, file_format = self._locate(name)
         # A file stream wants a folder or a pattern; braces make a pattern of a single file too.
-        return self.spark.readStream.option("maxFilesPerTrigger", files_per_batch).load(
+        return self.spark.readStream.options(maxFilesPerTrigger=files_per_batch, enforceSchema=False).load(
             f"{self.path}/{{{entry}}}", file_format, schema, **SOURCE_OPTIONS[file_format]
         )
 
@@ -68,6 +99,28 @@ class ExportFolder:
         return self._entries[name]
 
 
+def _by_header(spark: SparkSession, path: str) -> list[list[str]]:
+    folder = Folder(spark, path)
+
+    def header(name: str) -> bytes | str:
+        found = not folder.is_folder(name) and _HEADER.match(folder.read_start(name, HEADER_BYTES))
+        return found[1] if found else name
+
+    names = [name for name in folder.names() if not name.startswith(("_", "."))]
+    if all(map(folder.is_folder, names)):
+        return [[path]]
+    groups = defaultdict(list)
+    for name, found in zip(names, run_together(spark, *(partial(header, name) for name in names))):
+        groups[found].append(f"{path}/{name}")
+    return list(groups.values())
+
+
+def _united(parts: Sequence[DataFrame]) -> DataFrame:
+    if len(parts) > 1:
+        parts = [part.toDF(*(column.strip() for column in part.columns)) for part in parts]
+    return reduce(lambda one, other: one.unionByName(other, allowMissingColumns=True), parts)
+
+
 def _spread(rows: DataFrame, size: int) -> DataFrame:
     """Deal the rows out if their files split into far fewer tasks than there are cores for them.
 
@@ -88,10 +141,11 @@ def read_raw(source: TableSource, name: str) -> DataFrame:
     Column names are trimmed and lower-cased, the layout's integer columns are integers, the columns
     it reads numbers and times from are text, and ``row_no`` gives the order of the export.
     """
-    rows, layout = source.read(name), layout_of(name)
+    parts = source.parts(name) if isinstance(source, ExportFolder) else [source.read(name)]
+    rows, layout = _united(parts), layout_of(name)
     tidy = [column.strip().lower() for column in rows.columns]
     if "row_no" not in tidy:
-        rows, tidy = _numbered_in_file_order(rows), ["row_no", *tidy]
+        rows, tidy = _numbered_in_file_order(parts, rows.columns), ["row_no", *tidy]
     if tidy != rows.columns:
         rows = rows.toDF(*tidy)
 
@@ -107,7 +161,7 @@ def read_raw(source: TableSource, name: str) -> DataFrame:
     return rows.withColumns(casts) if casts else rows
 
 
-def _numbered_in_file_order(rows: DataFrame) -> DataFrame:
+def _numbered_in_file_order(parts: Sequence[DataFrame], columns: Sequence[str]) -> DataFrame:
     place = F.struct("_metadata.file_path", "_metadata.file_block_start", F.monotonically_increasing_id())
-    numbered = number_rows(rows.withColumn("_place", place), ["_place"], "row_no")
-    return numbered.select("row_no", *map(quoted, rows.columns))
+    numbered = number_rows(_united([part.withColumn("_place", place) for part in parts]), ["_place"], "row_no")
+    return numbered.select("row_no", *map(quoted, columns))

@@ -13,6 +13,7 @@ class Folder:
         self._make_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._root = self._make_path(self.path)
         self._fs = self._root.getFileSystem(spark._jsc.hadoopConfiguration())
+        self._jvm = spark._jvm
 
     def uri(self) -> str:
         """The address with its scheme and host, for programs that don't know Spark's default file system."""
@@ -31,6 +32,26 @@ class Folder:
         """The bytes in a file, or in all files below a folder."""
         return self._fs.getContentSummary(self._make_path(self._root, name)).getLength()
 
+    def count_files(self, name: str) -> int:
+        """The files below a folder, without the marker of a finished write."""
+        files = self._fs.getContentSummary(self._make_path(self._root, name)).getFileCount()
+        return files - self.has(f"{name}/_SUCCESS")
+
+    def is_folder(self, name: str) -> bool:
+        return self._fs.getFileStatus(self._make_path(self._root, name)).isDirectory()
+
+    def remove(self, name: str) -> None:
+        self._fs.delete(self._make_path(self._root, name), True)
+
+    def read_start(self, name: str, size: int) -> bytes:
+        """The first bytes of a file, unpacked if its name says that it is compressed."""
+        path = self._make_path(self._root, name)
+        codec, stream = self._codecs().getCodec(path), self._fs.open(path)
+        try:
+            return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(size))
+        finally:
+            stream.close()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._make_path(self._root, name))
         try:
@@ -48,3 +69,6 @@ class Folder:
             stream.close()
         if self.has(name) or not self._fs.rename(draft, self._make_path(self._root, name)):
             raise FileExistsError(f"{self.path}/{name} was written by another job in the meantime")
+
+    def _codecs(self):
+        return getattr(self._jvm, "org.apache.hadoop.io.compress.CompressionCodecFactory")(self._fs.getConf())

@@ -1,4 +1,10 @@
-"""Reader and writer options for the file formats that tables are kept in."""
+"""The file formats that tables are kept in."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
+
+# CSV for spreadsheets and loaders: a byte order mark, quotes only where needed, times to the second.
+MARKED_CSV = "marked_csv"
 
 # RFC 4180, with nothing trimmed or reinterpreted: only empty text comes back as null.
 _CSV = {
@@ -18,4 +24,25 @@ _CSV = {
 SOURCE_OPTIONS = {"parquet": {}, "csv": _CSV}
 
 # The lake's own files have a fixed line end, which keeps carriage returns inside values as they are.
-LAKE_OPTIONS = {"parquet": {}, "csv": {**_CSV, "lineSep": "\n"}}
+LAKE_OPTIONS = {
+    "parquet": {},
+    "csv": {**_CSV, "lineSep": "\n"},
+    MARKED_CSV: {**_CSV, "lineSep": "\n", "quoteAll": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"},
+}
+
+
+def write_files(rows: DataFrame, path: str, file_format: str, partition_by: str | None = None) -> None:
+    """Write ``rows`` into a new folder in one of the formats of ``LAKE_OPTIONS``."""
+    if file_format == MARKED_CSV:
+        # As part of the first column's name, the mark opens the header of every file.
+        first, *others = rows.columns
+        rows = rows.toDF(f"\ufeff{first}", *others)
+    rows.write.save(path, _spark_format(file_format), partitionBy=partition_by, **LAKE_OPTIONS[file_format])
+
+
+def read_files(spark: SparkSession, paths: list[str], file_format: str, schema: StructType) -> DataFrame:
+    return spark.read.load(paths, _spark_format(file_format), schema, **LAKE_OPTIONS[file_format])
+
+
+def _spark_format(file_format: str) -> str:
+    return "csv" if file_format == MARKED_CSV else file_format

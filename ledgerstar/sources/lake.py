@@ -3,13 +3,20 @@
 Spark's overwrite mode deletes a table before it has written the next one, so a failure loses both.
 Here every write goes to a new folder, and only then a small JSON file lists the folders that now
 make up the table. Readers follow the newest list. They never see a half-written table, a failed
-write leaves the stored one usable, and nothing is ever deleted. A table takes one writer at a time.
+write leaves the stored one usable, and no run deletes what another wrote. A table takes one writer
+at a time.
+
+Small corrections are written as *changes* beside the rows that they override, so that they cost what
+they bring. Readers apply them, until ``Table.compact`` folds them in.
 """
 
 import json
+import logging
+import math
 import uuid
-from collections.abc import Collection
-from dataclasses import asdict, dataclass
+from collections.abc import Collection, Mapping, Sequence
+from dataclasses import asdict, dataclass, field, replace
+from datetime import UTC, datetime
 from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,12 +24,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from ledgerstar.errors import MissingTableError
+from ledgerstar.functions.text import quoted
+from ledgerstar.operators.dedupe import keep_first
 from ledgerstar.session import apply_job_settings
 from ledgerstar.sources.folder import Folder
-from ledgerstar.sources.formats import LAKE_OPTIONS
+from ledgerstar.sources.formats import read_files, write_files
 from ledgerstar.sources.literals import literal_rows
 from ledgerstar.sources.scratch import new_scratch_path
 
+log = logging.getLogger(__name__)
+
+COMPACTED_FILE_BYTES = 128 << 20
+
+_AGE = "lake_age"
 _PARTITION = "lake_partition"
 _SALT = "lake_salt"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
@@ -52,26 +66,43 @@ class Partitioning:
 
 @dataclass(frozen=True)
 class _Version:
+    """``folders`` and ``changes`` are by partition. A change overrides the row with its ``key``."""
+
     format: str
     schema: dict
     folders: dict[str, list[str]]
     tag: int | None
+    changes: dict[str, list[str]] = field(default_factory=dict)
+    key: Sequence[str] = ()
+    partitioned_by: str | None = None
+    notes: Mapping[str, int] = field(default_factory=dict)
+    same_rows_as: int | None = None
+
+
+def _listed(folders: Mapping[str, list[str]], partitions: Collection[str] | None = None) -> list[str]:
+    return [path for label in (folders if partitions is None else partitions) for path in folders.get(label, ())]
+
+
+def _updated(folders: Mapping[str, list[str]], dropped: Collection[str], added: Mapping[str, str]) -> dict:
+    kept = {label: paths for label, paths in folders.items() if label not in dropped}
+    return kept | {label: [*kept.get(label, ()), path] for label, path in added.items()}
 
 
 class Table:
     """One table of the lake.
 
     A write may carry a ``tag``, such as a batch number. Repeating the latest write with the same
-    tag does nothing, which makes a step safe to run again after a stop.
+    tag does nothing, which makes a step safe to run again after a stop. Its ``notes`` stay with the
+    table until a later write gives others.
     """
 
-    def __init__(self, spark: SparkSession, zone_path: str, name: str, partitioning: Partitioning | None):
-        self.spark = spark
+    def __init__(self, zone: "Zone", name: str, partitioning: Partitioning | None):
+        self.spark = zone.spark
         self.name = name
-        self.path = f"{zone_path}/{name}"
+        self.path = f"{zone.path}/{name}"
         self.partitioning = partitioning
-        self._zone_path = zone_path
-        self._versions = Folder(spark, f"{self.path}/_versions")
+        self._zone = zone
+        self._versions = Folder(zone.spark, f"{self.path}/_versions")
         self._latest = max((int(entry[:-5]) for entry in self._versions.names() if entry.endswith(".json")), default=0)
 
     @property
@@ -81,24 +112,36 @@ class Table:
             self._latest += 1
         return self._latest
 
+    @property
+    def revision(self) -> int:
+        """The latest version that changed rows, which a compaction doesn't."""
+        return self.version and (self._current().same_rows_as or self.version)
+
     @property
     def tag(self) -> int | None:
         return self._current().tag if self.exists() else None
 
+    @property
+    def notes(self) -> Mapping[str, int]:
+        return self._current().notes if self.exists() else {}
+
     def exists(self) -> bool:
         return self.version > 0
 
     def folders(self) -> list[str]:
-        """The folders that hold the table now, for readers outside this library."""
-        return self._paths(self._current(), None)
+        """The folders that hold the table now. Readers outside this library need it compacted first."""
+        return [f"{self.path}/{path}" for path in self._in_use()]
 
     def read(self, partitions: Collection[str] | None = None) -> DataFrame:
         """The table as it is now, or some of its partitions. Later writes don't change the result."""
         current = self._current()
-        schema, paths = StructType.fromJson(current.schema), self._paths(current, partitions)
-        if not paths:
-            return literal_rows(self.spark, [], schema)
-        return self.spark.read.load(paths, current.format, schema, **LAKE_OPTIONS[current.format])
+        rows = self._load(_listed(current.folders, partitions), current.format, StructType.fromJson(current.schema))
+        if not (paths := _listed(current.changes, partitions)):
+            return rows
+        key, columns = list(current.key), list(map(quoted, rows.columns))
+        changes = self._load(paths, current.format, StructType.fromJson(current.schema).add(_AGE, "integer"))
+        unchanged = rows.join(changes.select(*key), key, "left_anti").selectExpr(*columns)
+        return unchanged.union(keep_first(changes, key, [_AGE]).selectExpr(*columns))
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:
         """The partitions that ``rows`` fall in; None, meaning everything, for an undivided table."""
@@ -110,23 +153,58 @@ class Table:
         partitions: Collection[str] | None = None,
         tag: int | None = None,
         file_format: str = "parquet",
+        notes: Mapping[str, int] | None = None,
     ) -> DataFrame:
         """Make ``rows`` the whole table, or the whole of ``partitions``, and return the stored table."""
         if tag is None or tag != self.tag:
-            stored = {} if partitions is None or not self.exists() else self._current().folders
-            folders = {label: paths for label, paths in stored.items() if label not in partitions}
-            for label, path in self._write(rows, file_format).items():
-                folders.setdefault(label, []).append(path)
-            self._publish(_Version(file_format, rows.schema.toNullable().jsonValue(), folders, tag))
+            self.publish(self.prepare(rows, partitions, tag, file_format, notes))
         return self.read()
 
-    def append(self, rows: DataFrame, tag: int | None = None) -> DataFrame:
+    def prepare(
+        self,
+        rows: DataFrame,
+        partitions: Collection[str] | None = None,
+        tag: int | None = None,
+        file_format: str = "parquet",
+        notes: Mapping[str, int] | None = None,
+    ) -> _Version:
+        """Write the files of a ``replace``. Nobody sees them until the result is given to ``publish``."""
+        stored = self._current() if self.exists() else _Version(file_format, {}, {}, None)
+        dropped = {*stored.folders, *stored.changes} if partitions is None else set(partitions)
+        return _Version(
+            file_format,
+            rows.schema.toNullable().jsonValue(),
+            _updated(stored.folders, dropped, self._write(rows, file_format, self.partitioning)),
+            tag,
+            _updated(stored.changes, dropped, {}),
+            stored.key,
+            self.partitioning and self.partitioning.by,
+            stored.notes if notes is None else notes,
+        )
+
+    def publish(self, version: _Version) -> None:
+        self._versions.publish_text(f"{self.version + 1:08d}.json", json.dumps(asdict(version)))
+
+    def append(self, rows: DataFrame, tag: int | None = None, notes: Mapping[str, int] | None = None) -> DataFrame:
         """Add ``rows``, creating the table if need be, and return the stored table."""
-        return self.replace(rows, partitions=(), tag=tag)
+        return self.replace(rows, partitions=(), tag=tag, notes=notes)
+
+    def amend(self, rows: DataFrame, key: Sequence[str], notes: Mapping[str, int] | None = None) -> None:
+        """Insert ``rows``, or let them override the stored rows of their key. Nothing else is read or written.
+
+        They have all of the table's columns. Their key is unique, not null, and decides their partition.
+        """
+        if not self.exists():
+            self.publish(self.prepare(rows, notes=notes))
+            return
+        stored = self._current()
+        written = self._write(rows.withColumn(_AGE, F.lit(-self.version)), stored.format, self.partitioning)
+        changes = _updated(stored.changes, (), written)
+        self.publish(replace(stored, changes=changes, key=key, tag=None, notes=notes or stored.notes, same_rows_as=None))
 
     def clear(self, schema: StructType) -> DataFrame:
         """Make the table empty without writing any data file."""
-        self._publish(_Version("parquet", schema.toNullable().jsonValue(), {}, None))
+        self.publish(_Version("parquet", schema.toNullable().jsonValue(), {}, None))
         return self.read()
 
     def created(self, schema: StructType) -> "Table":
@@ -135,43 +213,94 @@ class Table:
             self.clear(schema)
         return self
 
+    def stored_partitioning(self) -> Partitioning | None:
+        """How the last writer divided the table."""
+        by = self._current().partitioned_by
+        return Partitioning(by) if by else None
+
+    def size(self, partitions: Collection[str] | None = None) -> tuple[int, int]:
+        """The files and bytes that the table, or some of its partitions, is read from."""
+        folder, paths = Folder(self.spark, self.path), self._in_use(partitions)
+        return sum(map(folder.count_files, paths)), sum(map(folder.size, paths))
+
+    def compact(self) -> None:
+        """Rewrite each partition that has changes or several folders, into no more files than it had."""
+        stored, partitioning = self._current(), self.stored_partitioning()
+        labels = {*stored.changes, *(label for label, paths in stored.folders.items() if len(paths) > 1)}
+        if not labels:
+            return
+        sizes = {label: self.size([label]) for label in labels}
+        files = {label: max(min(count, math.ceil(size / COMPACTED_FILE_BYTES)), 1) for label, (count, size) in sizes.items()}
+        rows = self.read(labels)
+        if partitioning:
+            own_files = F.from_json(F.lit(json.dumps(files)), "map<string, int>")[partitioning.label()]
+            file_no = F.pmod(F.xxhash64(*(stored.key or [F.to_json(F.struct("*"))])), own_files)
+            rows = rows.withColumn(_SALT, file_no).repartition(sum(files.values()), partitioning.label(), _SALT)
+        else:
+            rows = rows.repartition(sum(files.values()))
+        folders = _updated(stored.folders, labels, self._write(rows.drop(_SALT), stored.format, partitioning))
+        self.publish(replace(stored, folders=folders, changes={}, same_rows_as=self.revision))
+
+    def release(self) -> list[str]:
+        """Delete the superseded folders that this run wrote, and return those that other runs left.
+
+        DataFrames that were read from an earlier version of the table stop working.
+        """
+        folder, in_use, left = Folder(self.spark, self.path), set(self._in_use()), []
+        partly_used = {path.partition("/")[0] for path in in_use}
+        for name in sorted(set(folder.names()) - in_use - {"_versions"}):
+            parts = self._partition_folders(name).values() if name in partly_used else [name]
+            for path in sorted(set(parts) - in_use):
+                if f"{self.path}/{name}" in self._zone.written:
+                    folder.remove(path)
+                else:
+                    left.append(f"{self.path}/{path}")
+        return left
+
     def _current(self) -> _Version:
         if not (version := self.version):
-            raise MissingTableError(self.name, self._zone_path)
+            raise MissingTableError(self.name, self._zone.path)
         return _Version(**json.loads(self._versions.read_text(f"{version:08d}.json")))
 
-    def _paths(self, version: _Version, partitions: Collection[str] | None) -> list[str]:
-        labels = version.folders if partitions is None else partitions
-        return [f"{self.path}/{path}" for label in labels for path in version.folders.get(label, ())]
+    def _in_use(self, partitions: Collection[str] | None = None) -> list[str]:
+        current = self._current()
+        return _listed(current.folders, partitions) + _listed(current.changes, partitions)
+
+    def _load(self, paths: list[str], file_format: str, schema: StructType) -> DataFrame:
+        if not paths:
+            return literal_rows(self.spark, [], schema)
+        return read_files(self.spark, [f"{self.path}/{path}" for path in paths], file_format, schema)
 
-    def _write(self, rows: DataFrame, file_format: str) -> dict[str, str]:
+    def _write(self, rows: DataFrame, file_format: str, partitioning: Partitioning | None) -> dict[str, str]:
         """Write ``rows`` to a new folder and return where each partition went."""
         folder = uuid.uuid4().hex
-        path, options = f"{self.path}/{folder}", LAKE_OPTIONS[file_format]
-        if self.partitioning is None:
-            rows.write.save(path, file_format, **options)
+        path = f"{self.path}/{folder}"
+        self._zone.written.add(path)
+        if partitioning is None:
+            write_files(rows, path, file_format)
             return {_NO_VALUE: folder}
-        rows = rows.withColumn(_PARTITION, self.partitioning.label())
-        if self.partitioning.rebalance:
-            rows = rows.withColumn(_SALT, F.expr(self.partitioning.salt))
+        rows = rows.withColumn(_PARTITION, partitioning.label())
+        if partitioning.rebalance:
+            rows = rows.withColumn(_SALT, F.expr(partitioning.salt))
             rows = rows.hint("rebalance", _PARTITION, _SALT).drop(_SALT)
-        rows.write.save(path, file_format, partitionBy=_PARTITION, **options)
-        written = [name for name in Folder(self.spark, path).names() if name.startswith(_PARTITION)]
-        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in written}
+        write_files(rows, path, file_format, _PARTITION)
+        return self._partition_folders(folder)
 
-    def _publish(self, version: _Version) -> None:
-        self._versions.publish_text(f"{self.version + 1:08d}.json", json.dumps(asdict(version)))
+    def _partition_folders(self, folder: str) -> dict[str, str]:
+        names = [name for name in Folder(self.spark, f"{self.path}/{folder}").names() if name.startswith(_PARTITION)]
+        return {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
 
 
 class Zone:
-    """A folder of tables at one stage of refinement."""
+    """A folder of tables at one stage of refinement. ``written`` gathers the folders that this run has made."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, written: set[str]):
         self.spark = spark
         self.path = path
+        self.written = written
 
     def table(self, name: str, partitioning: Partitioning | None = None) -> Table:
-        return Table(self.spark, self.path, name, partitioning)
+        return Table(self, name, partitioning)
 
     def names(self) -> list[str]:
         return [name for name in Folder(self.spark, self.path).names() if self.table(name).exists()]
@@ -183,6 +312,11 @@ class Zone:
         """Replace a table and return it as stored."""
         return self.table(name).replace(rows)
 
+    def write_rows(self, name: str, rows: Sequence[Sequence], schema: str) -> DataFrame:
+        """Replace a table by a few rows of metadata, such as the outcomes of a run."""
+        listed = literal_rows(self.spark, rows, schema)
+        return self.write(name, listed.coalesce(1)) if rows else self.table(name).clear(listed.schema)
+
 
 class Lake:
     """All zones under one root. Without a root, a new one is taken in the cluster's shared folder."""
@@ -191,6 +325,7 @@ class Lake:
         apply_job_settings(spark)
         self.spark = spark
         self.root = str(root).rstrip("/") if root else new_scratch_path(spark, "lake")
+        self._written: set[str] = set()
         self.raw = self._zone("raw/tables")
         self.raw_files = self._zone("raw/files")
         self.staging = self._zone("staging")
@@ -208,9 +343,28 @@ class Lake:
         """The loaded tables of ``ventes`` or ``achats``, which keep their ids from load to load."""
         return self._zone(f"warehouse/{schema}")
 
+    def warehouse_schemas(self) -> list[str]:
+        return Folder(self.spark, f"{self.root}/warehouse").names()
+
+    def exports(self, zone: str) -> Zone:
+        """Copies of a zone's tables for readers outside this library."""
+        return self._zone(f"exports/{zone}")
+
     def side_lake(self, name: str) -> "Lake":
         """A lake of its own inside this one, for work that mustn't replace this lake's tables."""
         return Lake(self.spark, f"{self.root}/{name}")
 
+    def record_counts(self, step: str, **counts: int) -> None:
+        """Log what a step has counted, and keep it for ``counts``. This takes no Spark job."""
+        log.info("%s: %s", step, counts)
+        now = datetime.now(UTC).isoformat()
+        lines = (json.dumps({"step": step, "counter": name, "value": n, "at": now}) for name, n in counts.items())
+        Folder(self.spark, f"{self.reports.path}/counts").publish_text(f"{uuid.uuid4().hex}.json", "\n".join(lines))
+
+    def counts(self) -> DataFrame:
+        """What all runs have recorded, one row per step and counter."""
+        schema = "step string, counter string, value bigint, at timestamp"
+        return self.spark.read.json(f"{self.reports.path}/counts", schema)
+
     def _zone(self, name: str) -> Zone:
-        return Zone(self.spark, f"{self.root}/{name}")
+        return Zone(self.spark, f"{self.root}/{name}", self._written)

@@ -1,14 +1,13 @@
-"""What all streams share: declared schemas, the run loop, and recognising redelivered rows."""
+"""What all streams share: declared schemas and the run loop."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from ledgerstar.layouts import HEADER_UPDATES, LINE_UPDATES
 from ledgerstar.operators.cleaning import Cleaner
-from ledgerstar.operators.dedupe import keep_first
 from ledgerstar.sources.exports import ExportFolder
-from ledgerstar.sources.lake import Lake, Partitioning, Table
+from ledgerstar.sources.lake import Lake
 
 FILES_PER_BATCH = 1000
 
@@ -25,11 +24,6 @@ SCHEMAS = {
         fnt_netapayer string""",
 }
 
-WEEK_START = "date_sub(date(extracted_at), weekday(extracted_at))"
-
-# A redelivered row is an exact copy, so it falls in the same week as the row it repeats.
-BY_WEEK = Partitioning(WEEK_START)
-
 
 def arriving(lake: Lake, source_dir: str, table: str, files_per_batch: int) -> DataFrame:
     """The raw rows of a source table as a stream."""
@@ -46,18 +40,3 @@ def process_available(stream: DataFrame, lake: Lake, name: str, handle: Callable
     """Give ``handle`` each batch, and its number, of what has arrived since the stream ``name`` last ran."""
     writer = stream.writeStream.foreachBatch(handle).option("checkpointLocation", f"{lake.root}/checkpoints/{name}")
     writer.trigger(availableNow=True).start().awaitTermination()
-
-
-def unseen(
-    batch: DataFrame, seen: Table, partitions: Collection[str] | None, key: Sequence[str] = ("row_no",)
-) -> DataFrame:
-    """One copy of each row of ``batch`` whose ``key`` the given partitions of ``seen`` don't hold yet."""
-    once = keep_first(batch, key, order=key)
-    return once.join(seen.read(partitions), list(key), "left_anti").selectExpr(*batch.columns)
-
-
-def append_unseen(batch: DataFrame, table: Table, prepare: Callable[[DataFrame], DataFrame]) -> list[str]:
-    """Prepare and add the rows that a table partitioned ``BY_WEEK`` lacks; returns the batch's weeks."""
-    if weeks := table.partitions_of(batch):
-        table.append(prepare(unseen(batch, table, weeks)))
-    return weeks

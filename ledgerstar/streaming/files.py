@@ -5,13 +5,28 @@ from pyspark.sql import functions as F
 
 from ledgerstar.layouts import RAW_FILES
 from ledgerstar.operators.csv_files import UNREADABLE, file_records, parse_files
+from ledgerstar.operators.dedupe import keep_first
 from ledgerstar.parallel import run_together
 from ledgerstar.plans.raw_files.inventory import file_inventory
 from ledgerstar.plans.raw_files.records import BY_TABLE
-from ledgerstar.sources.lake import Lake
+from ledgerstar.sources.lake import Lake, Partitioning, Table
 from ledgerstar.sources.raw_files import stream_raw_files
-from ledgerstar.sources.scratch import checkpointed
-from ledgerstar.streaming.arrivals import FILES_PER_BATCH, process_available, unseen
+from ledgerstar.sources.scratch import checkpointed, materialized
+from ledgerstar.streaming.arrivals import FILES_PER_BATCH, process_available
+
+BY_FILE_ID = Partitioning("pmod(file_id DIV 10000, 64)")
+
+
+def new_files(batch: DataFrame, manifest: Table) -> DataFrame:
+    """One copy of each file that the manifest lacks. Ids decide; only a file that comes twice is shuffled."""
+    ids = materialized(batch.groupBy("file_id").count())
+    known = manifest.read(manifest.partitions_of(ids)).select("file_id").join(ids, "file_id", "left_semi")
+    marked = ids.join(known.withColumn("known", F.lit(True)), "file_id", "left")
+    repeated = materialized(marked.where("known OR count > 1"))
+    if repeated.isEmpty():
+        return batch
+    twice = batch.join(repeated.where("known IS NULL"), "file_id", "left_semi")
+    return batch.join(repeated, "file_id", "left_anti").unionByName(keep_first(twice, ["file_id"], ["file_id"]))
 
 
 def manifest_rows(parsed: DataFrame) -> DataFrame:
@@ -27,10 +42,10 @@ def stream_ingest_files(
     lake = Lake(spark, lake_dir)
     files = stream_raw_files(spark, source_dir, files_per_batch)
     records, refused = lake.raw_files.table("records", BY_TABLE), lake.quarantine.table(RAW_FILES)
-    manifest = lake.raw_files.table("manifest").created(manifest_rows(parse_files(files)).schema)
+    manifest = lake.raw_files.table("manifest", BY_FILE_ID).created(manifest_rows(parse_files(files)).schema)
 
     def ingest(batch: DataFrame, batch_no: int) -> None:
-        new = parse_files(unseen(batch, manifest, None, ["file_id"]))
+        new = parse_files(new_files(batch, manifest))
         is_unreadable = F.col("status") == UNREADABLE
         parsed = checkpointed(new.withColumn("content", F.when(is_unreadable, F.col("content"))))
         run_together(

@@ -8,19 +8,13 @@ from ledgerstar.layouts import LINE_UPDATES, LINES, SALE
 from ledgerstar.operators.cleaning import Cleaner
 from ledgerstar.operators.joins import lookup
 from ledgerstar.parallel import run_together
-from ledgerstar.plans.incremental.current import CurrentLines, CurrentTotals
+from ledgerstar.plans.incremental.current import CurrentRows, CurrentTotals
+from ledgerstar.plans.incremental.redelivery import BY_WEEK, append_unseen
 from ledgerstar.sources.erp import Erp, as_base_rows, line_value
 from ledgerstar.sources.lake import Lake, Partitioning
 from ledgerstar.sources.literals import literal_rows
 from ledgerstar.sources.scratch import materialized
-from ledgerstar.streaming.arrivals import (
-    BY_WEEK,
-    FILES_PER_BATCH,
-    append_unseen,
-    arriving,
-    arriving_staged,
-    process_available,
-)
+from ledgerstar.streaming.arrivals import FILES_PER_BATCH, arriving, arriving_staged, process_available
 
 BY_MONTH_OF_SALE = Partitioning("trunc(sale_day, 'month')", rebalance=True)
 
@@ -72,7 +66,7 @@ def stream_upsert_lines(
 ) -> DataFrame:
     """Keep each line's current state, starting from the base export; an older extract never overwrites."""
     lake = Lake(spark, lake_dir)
-    current = CurrentLines(lake.marts, "current_lines")
+    current = CurrentRows(lake.marts, "current_lines")
     if not current.table.exists():
         current.merge(line_states(as_base_rows(Erp(spark, source_dir).staged(LINES))))
     updates = line_states(arriving_staged(lake, source_dir, LINE_UPDATES, files_per_batch))

@@ -8,10 +8,11 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.text import trimmed
 from ledgerstar.layouts import HEADER_UPDATES, LINE_UPDATES
 from ledgerstar.operators.joins import lookup
+from ledgerstar.plans.incremental.redelivery import BY_WEEK, unseen
 from ledgerstar.sources.erp import line_value
 from ledgerstar.sources.lake import Lake
 from ledgerstar.sources.scratch import materialized
-from ledgerstar.streaming.arrivals import BY_WEEK, FILES_PER_BATCH, arriving_staged, process_available, unseen
+from ledgerstar.streaming.arrivals import FILES_PER_BATCH, arriving_staged, process_available
 
 # A line and a header version belong together if their extracts are at most this far apart.
 MATCH_WEEKS = 2

@@ -7,17 +7,11 @@ from ledgerstar.functions.conversions import as_time
 from ledgerstar.layouts import LINE_UPDATES
 from ledgerstar.operators.cleaning import Cleaner
 from ledgerstar.operators.joins import lookup
+from ledgerstar.plans.incremental.redelivery import BY_WEEK, WEEK_START, append_unseen
 from ledgerstar.sources.erp import Erp, line_value
 from ledgerstar.sources.lake import Lake, Partitioning
 from ledgerstar.sources.scratch import materialized
-from ledgerstar.streaming.arrivals import (
-    BY_WEEK,
-    FILES_PER_BATCH,
-    WEEK_START,
-    append_unseen,
-    arriving,
-    process_available,
-)
+from ledgerstar.streaming.arrivals import FILES_PER_BATCH, arriving, process_available
 
 FAULTS = ("dropped", "no_id", "no_date", "no_value", "unknown_account")
 

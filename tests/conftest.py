@@ -21,6 +21,7 @@ def spark(tmp_path_factory):
             # ERP times have no zone, so results must be the same in one that has summer time.
             "spark.sql.session.timeZone": "Europe/Paris",
             "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+            "spark.checkpoint.dir": str(tmp_path_factory.mktemp("shared")),
         },
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -29,6 +30,8 @@ def spark(tmp_path_factory):
 
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the samples sf0.001 and sf0.01", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 

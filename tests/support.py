@@ -1,5 +1,6 @@
 """Helpers to build source folders and to compare results."""
 
+from collections.abc import Collection
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -41,6 +42,8 @@ SCHEMAS = {
     for table, columns in _COLUMNS.items()
 }
 
+_SPARK_TYPES = {"varchar": "string", "integer": "int", "timestamp": "timestamp_ntz"}
+
 
 def week(number: float) -> datetime:
     """The time of the n-th weekly extract."""
@@ -72,13 +75,19 @@ def rows_of(frame, *columns: str) -> list[tuple]:
     return _comparable((frame.select(*columns) if columns else frame).collect())
 
 
-def run_sql(name: str, source_dir: str) -> tuple[list[str], list[tuple]]:
-    """Column names and sorted rows of the plain SQL statement ``name``."""
+def _typed_sql(name: str, source_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{source_dir}/{table}.parquet'")
         result = connection.execute(statement(name))
-        return [column[0] for column in result.description], _comparable(result.fetchall())
+        types = [(column, str(kind).lower().replace(" ", "")) for column, kind, *_ in result.description]
+        return [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in types], _comparable(result.fetchall())
+
+
+def run_sql(name: str, source_dir: str) -> tuple[list[str], list[tuple]]:
+    """Column names and sorted rows of the plain SQL statement ``name``."""
+    types, rows = _typed_sql(name, source_dir)
+    return [column for column, _ in types], rows
 
 
 def sql_records(name: str, source_dir: str) -> list[dict]:
@@ -87,11 +96,23 @@ def sql_records(name: str, source_dir: str) -> list[dict]:
 
 
 def assert_matches_sql(frame, name: str, source_dir: str) -> None:
-    columns, rows = run_sql(name, source_dir)
-    assert frame.columns == columns
+    types, rows = _typed_sql(name, source_dir)
+    assert frame.dtypes == types
     assert rows_of(frame) == rows
 
 
+def new_rows(table: Table, folders_before: Collection[str]) -> int:
+    """How many rows have been written into the folders that a table has gained."""
+    gained = set(table.folders()) - set(folders_before)
+    return sum(pq.read_metadata(file).num_rows for folder in gained for file in Path(folder).glob("*.parquet"))
+
+
+def damage(folder: str | Path) -> None:
+    """Cut off a folder's Parquet files on purpose, so that reading them fails."""
+    for file in Path(folder).glob("*.parquet"):
+        file.write_bytes(file.read_bytes()[:40])
+
+
 def executed_plan(frame) -> str:
     """The plan as Spark finally ran it."""
     frame.collect()
@@ -112,14 +133,14 @@ def settings(spark, changed: dict[str, str]):
 @contextmanager
 def failing_write(table: str):
     """Inside the block, writing the table whose path ends like this fails, and the block must end on that."""
-    replace = Table.replace
+    publish = Table.publish
 
-    def replace_or_fail(self, *args, **kwargs):
+    def publish_or_fail(self, version):
         if self.path.endswith(f"/{table}"):
             raise OSError("made-up loss of the storage")
-        return replace(self, *args, **kwargs)
+        publish(self, version)
 
-    with patch.object(Table, "replace", replace_or_fail), pytest.raises(Exception, match="made-up loss"):
+    with patch.object(Table, "publish", publish_or_fail), pytest.raises(Exception, match="made-up loss"):
         yield
 
 

@@ -1,12 +1,19 @@
 """Later runs on a lake that already holds the result of earlier ones."""
 
+from datetime import date, timedelta
+
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from ledgerstar.jobs import JOBS
 from ledgerstar.plans.incremental.accounts import upsert_accounts_some_columns, upsert_customer_dimension
+from ledgerstar.plans.incremental.facts import append_purchases_fact, upsert_sales_fact
 from ledgerstar.plans.incremental.monthly_sales import refresh_monthly_sales
+from ledgerstar.plans.warehouse.upkeep import compact
 from ledgerstar.sources.lake import Lake
-from tests.support import assert_matches_sql, failing_write, line, rows_of, week, write_source
+from ledgerstar.streaming.files import stream_ingest_files
+from tests.support import SCHEMAS, assert_matches_sql, damage, failing_write, line, new_rows, rows_of, week, write_source
 
 BASE = [
     line(1, ct_num="C1", do_date="2023-01-10", dl_montantht="10"),
@@ -33,11 +40,16 @@ def test_repeated_account_upserts_change_no_id_or_value(spark, small_source, lak
 def test_a_refresh_rewrites_only_the_months_that_a_line_leaves_or_enters(spark, tmp_path, lake_dir):
     refresh_monthly_sales(spark, write_source(tmp_path / "before", f_docligne=BASE), lake_dir)
     table = Lake(spark, lake_dir).marts.table("monthly_sales")
-    before = set(table.folders())
+    lines = Lake(spark, lake_dir).state.table("monthly_sales_lines")
+    before, lines_before = set(table.folders()), lines.folders()
     updates = [MOVED_TO_APRIL, {**BASE[0], "extracted_at": week(2)}, {**BASE[1], "extracted_at": week(1)}]
     totals = refresh_monthly_sales(spark, write_source(tmp_path / "after", docligne_updates=updates), lake_dir)
     assert rows_of(totals, "mois", "line_count", "revenue") == [(1, 1, 10), (3, 1, 30), (4, 1, 25)]
     assert {folder.rpartition("=")[2] for folder in before & set(table.folders())} == {"202301", "202303"}
+    assert new_rows(lines, lines_before) == 2
+
+    compact(Lake(spark, lake_dir))
+    assert rows_of(refresh_monthly_sales(spark, write_source(tmp_path / "none"), lake_dir)) == rows_of(totals)
 
 
 @pytest.mark.parametrize("table", ["monthly_sales_lines", "monthly_sales"])
@@ -48,3 +60,86 @@ def test_a_refresh_that_stopped_halfway_is_completed_by_the_next(spark, tmp_path
     later = [MOVED_TO_APRIL, {**BASE[2], "do_domaine": 1, "extracted_at": week(3)}]
     totals = refresh_monthly_sales(spark, write_source(tmp_path / "second", docligne_updates=later), lake_dir)
     assert rows_of(totals, "mois", "line_count", "revenue") == [(1, 1, 10), (4, 1, 25)]
+
+
+def test_later_runs_never_put_back_an_older_fact_or_change_a_stored_member(spark, tmp_path, lake_dir):
+    def source(name: str, *updates: dict) -> str:
+        base = [{**row, "ar_ref": "A", "dl_design": "first"} for row in BASE]
+        accounts = [{"ct_num": "C1", "ct_intitule": "OLD"}]
+        renamed = [{"ct_num": "C1", "ct_intitule": "NEW", "extracted_at": week(1)}]
+        tables = {"f_docligne": base, "f_comptet": accounts, "comptet_updates": renamed}
+        return write_source(tmp_path / name, docligne_updates=list(updates), **tables)
+
+    def version(dl_no: int, number: int) -> dict:
+        return line(dl_no, ct_num="C1", ar_ref="A", dl_montantht=f"{number}00", extracted_at=week(number))
+
+    lake = Lake(spark, lake_dir)
+    upsert_sales_fact(spark, source("fifth", version(1, 5), version(None, 5), version(1, 4)), lake_dir)
+    upsert_customer_dimension(spark, source("names"), lake_dir)
+    facts = lake.warehouse("ventes").table("fact_ventes")
+    before = facts.folders()
+    stored = upsert_sales_fact(spark, source("second", version(1, 2), version(2, 2)), lake_dir)
+
+    assert rows_of(stored, "dl_no", "montant_ht") == [(1, 500), (2, 200), (3, 30)]
+    assert new_rows(facts, before) == 1
+    assert rows_of(lake.warehouse("ventes").read("dim_client"), "raison_sociale") == [("Inconnu",), ("NEW",)]
+    assert rows_of(lake.warehouse("ventes").read("dim_article"), "designation") == [("Inconnu",), ("first",)]
+    report = lake.reports.read("increments").where("table_name = 'fact_ventes'").drop("schema_name", "table_name")
+    assert rows_of(report) == [(2, 1, 1, 0, 1, 0), (3, 0, 0, 0, 1, 1)]
+
+    JOBS["load_warehouse"](spark, source("again"), lake_dir)
+    assert rows_of(facts.read(), "dl_no", "montant_ht", "load_no") == [(1, 500, 2), (2, 200, 3), (3, 30, 1)]
+    assert rows_of(lake.counts().where("step = 'load.ventes.fact_ventes'"), "counter", "value") == [("already_stored", 3)]
+
+
+def test_appends_are_numbered_and_read_only_the_dates_that_they_bring(spark, tmp_path, lake_dir):
+    def purchase(number: str, day: int, **more) -> dict:
+        dated = str(date(2023, 1, 1) + timedelta(days=day))
+        return {"do_piece": number, "do_date": dated, "int_catcompta": "Achats", "ct_numpayeur": "S", **more}
+
+    base = [purchase(f"B{day}", day) for day in range(150)]
+    suppliers = [{"ct_num": "S", "ct_numpayeur": "S", "ct_intitule": "Stays"}]
+    second = [purchase("N2", 140, extracted_at=week(1))]
+    first_source = write_source(tmp_path / "2", f_docentete=base, f_comptet=suppliers, docentete_updates=second)
+    append_purchases_fact(spark, first_source, lake_dir)
+    zone = Lake(spark, lake_dir).warehouse("achats")
+    facts = zone.table("fact_achats")
+    damage(*(folder for folder in facts.folders() if folder.endswith("=0")))
+
+    third = [purchase(number, 140, extracted_at=week(2)) for number in ("B140", "N2", "N3")]
+    append_purchases_fact(spark, write_source(tmp_path / "3", docentete_updates=third), lake_dir)
+    assert rows_of(facts.read(["1"]).where("load_no > 1"), "bon_de_commande", "load_no") == [("N2", 2), ("N3", 3)]
+    assert rows_of(zone.read("dim_fournisseur"), "raison_sociale") == [("Inconnu",), ("Stays",)]
+
+
+def land(source: str, table: str, rows: list[dict]) -> None:
+    pq.write_to_dataset(pa.Table.from_pylist(rows, SCHEMAS[table]), f"{source}/{table}.parquet")
+
+
+@pytest.mark.parametrize(
+    ("name", "zone", "table"),
+    [("stream_upsert_lines", "marts", "current_lines"), ("stream_daily_sales", "state", "daily_sales_lines")],
+)
+def test_a_streamed_correction_writes_one_line(spark, tmp_path, lake_dir, name, zone, table):
+    source = write_source(tmp_path / "erp", without=("docligne_updates",))
+    land(source, "docligne_updates", [{**row, "row_no": row["dl_no"], "extracted_at": week(1)} for row in BASE])
+    JOBS[name](spark, source, lake_dir)
+    lines = getattr(Lake(spark, lake_dir), zone).table(table)
+    before = lines.folders()
+    land(source, "docligne_updates", [{**MOVED_TO_APRIL, "row_no": 4}])
+    JOBS[name](spark, source, lake_dir)
+    assert (new_rows(lines, before), lines.read().count()) == (1, 3)
+
+
+def test_arriving_files_are_looked_up_only_in_their_part_of_the_manifest(spark, tmp_path, lake_dir):
+    def files(*ids: int) -> list[dict]:
+        return [{"file_id": number, "table_name": "T", "file_name": "t.csv", "content": "A\n1"} for number in ids]
+
+    source = write_source(tmp_path / "erp", without=("raw_files",))
+    land(source, "raw_files", files(1, 10_001))
+    stream_ingest_files(spark, source, lake_dir)
+    zone = Lake(spark, lake_dir).raw_files
+    damage(*(folder for folder in zone.table("manifest").folders() if folder.endswith("=0")))
+    land(source, "raw_files", files(10_001, 10_002, 10_002, 10_003))
+    stream_ingest_files(spark, source, lake_dir)
+    assert rows_of(zone.read("records"), "file_id") == [(1,), (10_001,), (10_002,), (10_003,)]

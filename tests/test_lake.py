@@ -1,3 +1,4 @@
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -64,3 +65,33 @@ def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+def test_changes_override_rows_until_a_compaction_folds_them_in(spark, zone):
+    table = zone.table("t", Partitioning("n DIV 10"))
+    table.replace(literal_rows(spark, [("old", 1), ("old", 2), ("old", 11)], SCHEMA), notes={"load_no": 4})
+    untouched = [folder for folder in table.folders() if folder.endswith("=1")]
+    table.amend(literal_rows(spark, [("newer", 1), ("added", 21)], SCHEMA), ["n"])
+    table.amend(literal_rows(spark, [(None, 1)], SCHEMA), ["n"])
+    expected = [(None, 1), ("added", 21), ("old", 2), ("old", 11)]
+    assert rows_of(table.read()) == expected
+    assert rows_of(table.read(["0"])) == [(None, 1), ("old", 2)]
+
+    reopened = zone.table("t")
+    for _ in range(2):
+        reopened.compact()
+        assert (rows_of(table.read()), table.size()[0], table.notes) == (expected, 3, {"load_no": 4})
+        assert (table.version, table.revision) == (4, 3)
+    assert set(untouched) < set(table.folders())
+
+
+def test_a_run_deletes_only_the_superseded_folders_that_it_wrote(spark, zone, lake_dir):
+    zone.write("t", spark.range(1))
+    of_earlier_run = zone.table("t").folders()
+    table = Lake(spark, lake_dir).marts.table("t")
+    table.replace(spark.range(2))
+    (own,) = table.folders()
+    table.replace(spark.range(3))
+    assert table.release() == of_earlier_run
+    assert Path(*of_earlier_run).exists() and not Path(own).exists()
+    assert table.read().count() == 3
