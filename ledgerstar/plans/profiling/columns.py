@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import percent
-from ledgerstar.layouts import ACCOUNTS, ARTICLES, CATALOGUE, FAMILIES, LINES
+from ledgerstar.layouts import ACCOUNTS, ARTICLES, CATALOGUE, FAMILIES, LINES, TABLE_PATTERN
 from ledgerstar.operators.columns import ColumnSet
 from ledgerstar.sources.erp import Erp
 from ledgerstar.sources.lake import Lake
@@ -71,6 +71,8 @@ def column_duplicates(columns: ColumnSet) -> DataFrame:
     return columns.names().join(counts, "column_id", "left").drop("column_id").fillna(0)
 
 
-def profile_column_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+def profile_column_duplicates(
+    spark: SparkSession, source_dir: str, tables: str | Sequence[str] = TABLE_PATTERN
+) -> DataFrame:
     """Count exactly the distinct and repeated values of every raw column, to see which can be keys."""
-    return column_duplicates(ColumnSet(Erp(spark, source_dir).raw_tables()))
+    return column_duplicates(ColumnSet(Erp(spark, source_dir, tables).raw_tables()))

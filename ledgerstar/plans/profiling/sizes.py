@@ -1,12 +1,13 @@
 """Row counts of all raw tables. Most of an ERP's tables are empty or tiny; these jobs say which."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.money import percent
+from ledgerstar.layouts import TABLE_PATTERN
 from ledgerstar.operators.columns import union_all
 from ledgerstar.operators.csv_files import parse_files
 from ledgerstar.parallel import run_together
@@ -45,19 +46,23 @@ def table_sizes(tables: Mapping[str, DataFrame], inventory: DataFrame) -> DataFr
     return union_all([*of_tables, of_files]).withColumn("size_class", F.expr(SIZE_CLASS))
 
 
-def profile_table_sizes(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+def profile_table_sizes(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, tables: str | Sequence[str] = TABLE_PATTERN
+) -> DataFrame:
     """Count the rows of every raw table, class the tables by size, and store the sorted name lists."""
     lake = Lake(spark, lake_dir)
     inventory = write_inventory(parse_files(read_raw_files(spark, source_dir)), lake)
-    sizes = lake.reports.write("table_sizes", table_sizes(Erp(spark, source_dir).raw_tables(), inventory))
+    sizes = lake.reports.write("table_sizes", table_sizes(Erp(spark, source_dir, tables).raw_tables(), inventory))
     lists = {name: sizes.where(test).select("table_name").orderBy("table_name") for name, test in NAME_LISTS.items()}
     run_together(spark, *(partial(lake.reports.write, name, names) for name, names in lists.items()))
     return sizes
 
 
-def profile_empty_table_share(spark: SparkSession, source_dir: str) -> DataFrame:
+def profile_empty_table_share(
+    spark: SparkSession, source_dir: str, tables: str | Sequence[str] = TABLE_PATTERN
+) -> DataFrame:
     """Report how many of the lake's tables have no rows at all, and their share in percent."""
     inventory = file_inventory(parse_files(read_raw_files(spark, source_dir)))
-    sizes = table_sizes(Erp(spark, source_dir).raw_tables(), inventory)
+    sizes = table_sizes(Erp(spark, source_dir, tables).raw_tables(), inventory)
     counts = sizes.selectExpr("count(*) AS table_count", "count_if(row_count = 0) AS empty_count")
     return counts.withColumn("empty_pct", percent(F.col("empty_count"), F.col("table_count")))

@@ -1,18 +1,16 @@
-"""Estimated profiles for routine runs. One scan each; only sketches of a fixed size are shuffled."""
+"""Estimated profiles for routine runs. Only sketches of a fixed size are shuffled."""
 
 from collections.abc import Sequence
-from itertools import combinations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.conversions import as_time
-from ledgerstar.layouts import LINES
+from ledgerstar.layouts import LINES, TABLE_PATTERN
 from ledgerstar.operators.columns import ColumnSet
-from ledgerstar.operators.quantiles import exact_percentiles
+from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.erp import Erp, line_value
-from ledgerstar.sources.literals import literal_rows
-from ledgerstar.sources.scratch import checkpointed
+from ledgerstar.sources.scratch import checkpointed, materialized
 
 # 2^14 buckets per sketch give a standard error of 0.8%.
 SKETCH_BITS = 14
@@ -25,9 +23,6 @@ PERCENTILES = (1, 25, 50, 75, 99)
 # An estimated quantile's rank is off by at most the number of rows over this.
 QUANTILE_ACCURACY = 2500
 
-# Spark estimates quantiles on doubles, which hold amounts below this size without loss.
-_EXACT_AS_DOUBLE = 10**9
-
 JOIN_COLUMNS = ("do_piece", "ct_num", "ar_ref", "af_reffourniss")
 
 # Counts from a sketch of this many values are within 0.1% of the rows. Reporting from 0.75% on
@@ -43,17 +38,18 @@ def distinct_estimates(columns: ColumnSet) -> DataFrame:
     return sketches.selectExpr("table_name", "column_name", "row_count", "filled_count", estimate)
 
 
-def approx_distinct_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_distinct_counts(
+    spark: SparkSession, source_dir: str, tables: str | Sequence[str] = TABLE_PATTERN
+) -> DataFrame:
     """Estimate the distinct values of every raw column, for tables too large for exact counts."""
-    return distinct_estimates(ColumnSet(Erp(spark, source_dir).raw_tables()))
+    return distinct_estimates(ColumnSet(Erp(spark, source_dir, tables).raw_tables()))
 
 
 def overlap_estimates(columns: ColumnSet) -> DataFrame:
     """Shared values and Jaccard similarity of all column pairs across tables, from one theta sketch each."""
     build, merge = f"theta_sketch_agg({_HASHED_TEXT}, {SKETCH_BITS})", f"theta_union_agg({{0}}, {SKETCH_BITS})"
     sketches = checkpointed(columns.sketch(build, merge))
-    across = [(columns.ids[a], columns.ids[b]) for a, b in combinations(sorted(columns.ids), 2) if a[0] != b[0]]
-    pairs = literal_rows(sketches.sparkSession, across, "id_a int, id_b int")
+    pairs = sketches.selectExpr("column_id AS id_a", f"explode(sequence(column_id, {len(columns.ids) - 1})) AS id_b")
     for side in "ab":
         named = sketches.selectExpr(
             f"column_id AS id_{side}",
@@ -61,8 +57,8 @@ def overlap_estimates(columns: ColumnSet) -> DataFrame:
             f"column_name AS column_{side}",
             f"sketch AS {side}",
         )
-        pairs = pairs.join(named, f"id_{side}", "left")
-    sizes = pairs.selectExpr(
+        pairs = pairs.join(named, f"id_{side}")
+    sizes = pairs.where("table_a != table_b").selectExpr(
         "*",
         "theta_sketch_estimate(theta_intersection(a, b)) AS common_estimate",
         # A larger union keeps every hash of both sketches, so that the two sizes share one sample.
@@ -72,25 +68,35 @@ def overlap_estimates(columns: ColumnSet) -> DataFrame:
     return sizes.selectExpr("table_a", "column_a", "table_b", "column_b", jaccard, "common_estimate")
 
 
-def approx_join_key_overlap(spark: SparkSession, source_dir: str) -> DataFrame:
+def approx_join_key_overlap(
+    spark: SparkSession, source_dir: str, tables: str | Sequence[str] = TABLE_PATTERN
+) -> DataFrame:
     """Estimate the value overlap of all column pairs across the staged tables, to shortlist joins."""
-    return overlap_estimates(ColumnSet(Erp(spark, source_dir).staged_tables()))
+    return overlap_estimates(ColumnSet(Erp(spark, source_dir, tables).staged_tables()))
 
 
 def amount_quantiles(rows: DataFrame, by: Sequence[str], percentiles: Sequence[int] = PERCENTILES) -> DataFrame:
-    """Per group and percentile: one of the group's amounts in ``value`` that lies very near that rank."""
-    values = rows.where("value IS NOT NULL")
-    fractions = [percentile / 100 for percentile in percentiles]
-    groups = checkpointed(
-        values.groupBy(*by).agg(
-            F.count("*").alias("row_count"), F.percentile_approx("value", fractions, QUANTILE_ACCURACY).alias("picks")
-        )
+    """Per group and percentile: one of the group's amounts in ``value`` that lies very near that rank.
+
+    The sketch works on doubles, and up to 15,625 large amounts round to the same one. A second pass
+    therefore counts the amounts behind each estimate, and takes the one that reaches the rank.
+    """
+    amounts = materialized(rows.where("value IS NOT NULL").select(F.struct(*by).alias("grp"), "value"))
+    sketch = F.percentile_approx(F.expr("double(value)"), [p / 100 for p in percentiles], QUANTILE_ACCURACY)
+    groups = materialized(amounts.groupBy("grp").agg(F.count("*").alias("line_count"), sketch.alias("estimate")))
+    estimates = F.inline(F.arrays_zip(F.lit(list(percentiles)).alias("percentile"), "estimate"))
+    # All amounts under an estimate are counted together, as null.
+    counts = (
+        lookup(amounts, groups, ["grp"], "inner")
+        .select("grp", "line_count", "value", estimates.alias("percentile", "estimate"))
+        .where("double(value) <= estimate")
+        .groupBy("grp", "percentile", "line_count", F.expr("IF(double(value) = estimate, value, NULL) AS amount"))
+        .count()
     )
-    if not groups.where(f"exists(picks, pick -> pick IS NULL OR abs(pick) >= {_EXACT_AS_DOUBLE})").isEmpty():
-        names = {f"p{percentile}": percentile for percentile in percentiles}
-        groups = exact_percentiles(values, by, "value", names).withColumn("picks", F.array(*names))
-    listed = groups.select("*", F.posexplode(F.lit(list(percentiles))).alias("place", "percentile"))
-    return listed.selectExpr(*by, "percentile", "row_count AS line_count", "picks[place] AS value_estimate")
+    ranked = counts.withColumn("reached", F.sum("count").over(Window.partitionBy("grp", "percentile").orderBy("amount")))
+    chosen = "coalesce(min(IF(100 * reached >= line_count * percentile, amount, NULL)), max(amount)) AS value_estimate"
+    found = ranked.groupBy("grp", "percentile", "line_count").agg(F.expr(chosen))
+    return found.select("grp.*", "percentile", "line_count", "value_estimate")
 
 
 def approx_amount_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:

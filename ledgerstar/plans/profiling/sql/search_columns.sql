@@ -1,11 +1 @@
-SELECT * EXCLUDE (name),
-    concat_ws(',',
-        CASE WHEN name SIMILAR TO 'f_art(icle|client|fourniss|gamme|prix|stock|stockempl|compo)' THEN 'articles' END,
-        CASE WHEN name SIMILAR TO 'p_tiers|f_(fam|art)client' THEN 'clients' END,
-        CASE WHEN name SIMILAR TO 'f_doc(entete|ligne|ligneempl|regl)|f_piece|p_cmddetail' THEN 'commandes' END,
-        CASE WHEN name SIMILAR TO 'f_artprix|f_tarif(|cond|qte|remise)' THEN 'prix' END,
-        CASE WHEN name SIMILAR TO 'f_docligne|f_art(stock|stockempl|compo)' THEN 'quantité' END,
-        CASE WHEN name SIMILAR TO 'f_doc(entete|ligne)|f_caisse' THEN 'chiffre' END
-    ) AS subjects
-FROM (SELECT *, lower(table_name) AS name FROM lake_columns)
-WHERE column_name ILIKE '%ref%'
+SELECT * FROM lake_columns WHERE column_name ILIKE '%ref%'

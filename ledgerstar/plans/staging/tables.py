@@ -1,19 +1,18 @@
 """Write staging tables, counting in the same pass what each rule dropped or filled."""
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.text import quoted
-from ledgerstar.layouts import CATALOGUE, HEADERS, LINES
+from ledgerstar.layouts import CATALOGUE, HEADERS, LINES, TABLE_PATTERN
 from ledgerstar.operators.cleaning import NO_REFERENCE, Cleaner
 from ledgerstar.parallel import try_each
 from ledgerstar.sources.exports import ExportFolder, TableSource, read_raw
 from ledgerstar.sources.lake import Lake, Zone
-from ledgerstar.sources.literals import literal_rows
 
 log = logging.getLogger(__name__)
 
@@ -78,16 +77,18 @@ def stage_table(source: TableSource, name: str, staging: Zone) -> StagingCounts:
     return counts
 
 
-def stage_all_tables(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+def stage_all_tables(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, tables: str | Sequence[str] = TABLE_PATTERN
+) -> DataFrame:
     """Stage every ERP table of a folder; returns, per table, how many rows each rule dropped or filled.
 
     A table that can't be staged gets the status ``failed`` and doesn't hold up the others.
     """
-    source, lake = ExportFolder(spark, source_dir), Lake(spark, lake_dir)
+    source, lake = ExportFolder(spark, source_dir, tables), Lake(spark, lake_dir)
     staged, errors = try_each(spark, lambda name: stage_table(source, name, lake.staging), source.names())
     rows = [(name, *counts.report_row()) for name, counts in staged.items()]
     rows += [(name, None, None, None, None, None, "failed") for name in errors]
-    return lake.reports.write("staging", literal_rows(spark, rows, REPORT_SCHEMA).coalesce(1))
+    return lake.reports.write_rows("staging", rows, REPORT_SCHEMA)
 
 
 def _stage_one(spark: SparkSession, source_dir: str, lake_dir: str | None, name: str) -> DataFrame:

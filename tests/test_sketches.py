@@ -96,3 +96,9 @@ def test_hot_keys_include_all_above_one_percent_and_none_below_half(spark, sourc
 def test_hot_keys_are_found_among_far_more_values_than_a_sketch_tracks(spark):
     rows = spark.range(500_000).selectExpr("CASE WHEN id % 95 = 0 THEN -1 WHEN id % 210 = 1 THEN -2 ELSE id END AS key")
     assert rows_of(hot_values(ColumnSet({"t": rows})), "key_value") == [("-1",)]
+
+
+def test_quantiles_tell_apart_amounts_that_round_to_the_same_double(spark):
+    amounts = [Decimal("99999999999999") + Decimal(step).scaleb(-6) for step in range(1000)]
+    rows = literal_rows(spark, [(1, amount) for amount in amounts], "annee int, value decimal(20,6)")
+    assert rows_of(amount_quantiles(rows, ["annee"], [1, 50]), "value_estimate") == [(amounts[9],), (amounts[499],)]
