@@ -1,4 +1,4 @@
-"""The constraints of the relational model. Files don't enforce them, so these jobs list what breaks them."""
+"""List what breaks a relational model in the staged tables, one job for each kind of constraint."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,67 +6,38 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.conversions import READINGS
-from ledgerstar.layouts import ACCOUNTS, ARTICLES, CATALOGUE, FAMILIES, LINES
+from ledgerstar.functions.text import quoted
 from ledgerstar.operators.columns import union_all
 from ledgerstar.operators.joins import lookup
+from ledgerstar.relational_model import ERP_MODEL, Model, tables_of
 from ledgerstar.sources.erp import Erp
 
-PRIMARY_KEYS = {
-    FAMILIES: "fa_codefamille",
-    ARTICLES: "ar_ref",
-    ACCOUNTS: "ct_num",
-    LINES: "dl_no",
-    CATALOGUE: "af_reffourniss",
-}
-
-# (child, parent): the child has a column named like the parent's primary key.
-FOREIGN_KEYS = ((ARTICLES, FAMILIES), (LINES, ARTICLES), (LINES, ACCOUNTS), (LINES, CATALOGUE), (CATALOGUE, ARTICLES))
-
-REQUIRED_BESIDE_THE_KEY = {FAMILIES: ("fa_intitule",)}
-
-# Declared column types: the most characters that a text may have, or what it must read as.
-COLUMN_TYPES: dict[str, dict[str, int | str]] = {
-    FAMILIES: {"fa_codefamille": 50, "fa_central": 50, "fa_intitule": 255},
-    ARTICLES: {"ar_ref": 50, "ar_design": 255, "fa_codefamille": 50},
-    ACCOUNTS: {"ct_num": 50, "ct_intitule": 255},
-    LINES: {
-        "ac_refclient": 255,
-        "af_reffourniss": 50,
-        "ar_ref": 50,
-        "ct_num": 50,
-        "dl_datebl": "time",
-        "dl_design": 255,
-        "dl_montantht": "amount",
-        "dl_piecebc": 50,
-        "dl_piecebl": 50,
-        "dl_prixunitaire": "amount",
-        "dl_qte": "amount",
-        "do_date": "time",
-    },
-    CATALOGUE: {"af_reffourniss": 50, "ar_ref": 50},
-}
-
 
 def _of_table(table: str, findings: DataFrame) -> DataFrame:
     return findings.select(F.lit(table).alias("table_name"), "*")
 
 
-def broken_keys(rows: DataFrame, key: str) -> DataFrame:
+def key_text(key: Sequence[str]) -> Column:
+    """The key's values with commas between them; null if any of them is."""
+    return F.expr(" || ',' || ".join(f"CAST({quoted(column)} AS string)" for column in key)).alias("key_value")
+
+
+def broken_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of ``key`` that are null or repeated, with how many rows have each and the first of them."""
-    groups = rows.groupBy(key).agg(F.count("*").alias("row_count"), F.min("row_no").alias("first_row_no"))
-    return groups.where(F.col(key).isNull() | (F.col("row_count") > 1)).select(
-        F.col(key).cast("string").alias("key_value"),
-        F.lit(key).alias("column_name"),
-        F.when(F.col(key).isNull(), "null_key").otherwise("repeated").alias("problem"),
+    groups = rows.groupBy(*map(quoted, key)).agg(F.count("*").alias("row_count"), F.min("row_no").alias("first_row_no"))
+    return groups.where(key_text(key).isNull() | (F.col("row_count") > 1)).select(
+        key_text(key),
+        F.lit(",".join(key)).alias("column_name"),
+        F.when(key_text(key).isNull(), "null_key").otherwise("repeated").alias("problem"),
         "row_count",
         "first_row_no",
     )
 
 
-def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_primary_keys(spark: SparkSession, source_dir: str, model: Model = ERP_MODEL) -> DataFrame:
     """List the values that break a primary key; repeated ones also multiply rows in the wide sales table."""
-    erp = Erp(spark, source_dir)
-    return union_all(_of_table(table, broken_keys(erp.staged(table), key)) for table, key in PRIMARY_KEYS.items())
+    erp, tables = Erp(spark, source_dir), tables_of(model).items()
+    return union_all(_of_table(name, broken_keys(erp.staged(name), table.key)) for name, table in tables if table.key)
 
 
 def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
@@ -74,57 +45,58 @@ def orphans(child: DataFrame, parent: DataFrame, key: str) -> DataFrame:
     return lookup(child.where(F.col(key).isNotNull()), parent.select(key).distinct(), [key], "left_anti")
 
 
-def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_foreign_keys(spark: SparkSession, source_dir: str, model: Model = ERP_MODEL) -> DataFrame:
     """List the staged rows whose foreign keys have no parent. Codes must match exactly."""
     erp = Erp(spark, source_dir)
 
-    def findings(child: str, parent: str) -> DataFrame:
-        key = PRIMARY_KEYS[parent]
-        rows = orphans(erp.staged(child), erp.staged(parent, keyed_by=key), key)
-        return rows.selectExpr(
-            "row_no", f"'{key}' AS column_name", f"'{parent}' AS parent_table", f"{key} AS key_value"
-        )
+    def values(rows: DataFrame, column: str) -> DataFrame:
+        return rows.select("row_no", key_text([column]))
 
-    return union_all(_of_table(child, findings(child, parent)) for child, parent in FOREIGN_KEYS)
+    def findings(child: str, column: str, parent: str, key: str) -> DataFrame:
+        rows = orphans(values(erp.staged(child), column), values(erp.staged(parent), key), "key_value")
+        return rows.select("row_no", F.lit(column).alias("column_name"), F.lit(parent).alias("parent_table"), "key_value")
+
+    return union_all(
+        _of_table(name, findings(name, column, *table.parent_of(column)))
+        for name, table in tables_of(model).items()
+        for column in table.references
+    )
 
 
 def null_values(rows: DataFrame, required: Sequence[str]) -> DataFrame:
     """One row per ``row_no`` and required column that is null in it."""
-    names = F.array(*(F.when(F.col(column).isNull(), column) for column in required))
-    incomplete = rows.where(" OR ".join(f"{column} IS NULL" for column in required))
+    names = F.array(*(F.when(F.col(quoted(column)).isNull(), column) for column in required))
+    incomplete = rows.where(" OR ".join(f"{quoted(column)} IS NULL" for column in required))
     return incomplete.select("row_no", F.explode(F.array_compact(names)).alias("column_name"))
 
 
-def check_required_values(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_required_values(spark: SparkSession, source_dir: str, model: Model = ERP_MODEL) -> DataFrame:
     """List the staged rows that lack a value the relational model requires."""
-    erp = Erp(spark, source_dir)
-    return union_all(
-        _of_table(table, null_values(erp.staged(table), [key, *REQUIRED_BESIDE_THE_KEY.get(table, ())]))
-        for table, key in PRIMARY_KEYS.items()
-    )
+    erp, required = Erp(spark, source_dir), {name: table.not_null for name, table in tables_of(model).items()}
+    return union_all(_of_table(name, null_values(erp.staged(name), own)) for name, own in required.items() if own)
 
 
-def _rule(column: str, declared: int | str) -> tuple[str, Column]:
-    """A declared type's name in the report, and the test that a value breaks it."""
+def is_unfit(column: str, declared: int | str) -> Column:
+    """Whether a non-null text is too long for its declared type, or doesn't read as it."""
     if isinstance(declared, int):
-        return f"length_{declared}", F.expr(f"length({column}) > {declared}")
-    return declared, F.col(column).isNotNull() & READINGS[declared](column).isNull()
+        return F.length(quoted(column)) > declared
+    return F.col(quoted(column)).isNotNull() & READINGS[declared](column).isNull()
 
 
 def unfit_values(rows: DataFrame, types: Mapping[str, int | str]) -> DataFrame:
     """One row per ``row_no`` and column whose text wouldn't fit its declared type, with the whole text."""
-    rules = {column: _rule(column, declared) for column, declared in types.items() if column in rows.columns}
-    findings = F.array(
-        *(
-            F.when(breaks, F.expr(f"named_struct('column_name', '{column}', 'rule', '{name}', 'value', {column})"))
-            for column, (name, breaks) in rules.items()
-        )
-    )
+
+    def finding(column: str, declared: int | str) -> Column:
+        rule = F.lit(f"length_{declared}" if isinstance(declared, int) else declared).alias("rule")
+        value = F.col(quoted(column)).cast("string").alias("value")
+        return F.when(is_unfit(column, declared), F.struct(F.lit(column).alias("column_name"), rule, value))
+
+    findings = F.array(*(finding(column, declared) for column, declared in types.items() if column in rows.columns))
     found = rows.select("row_no", F.explode(findings).alias("finding")).where("finding IS NOT NULL")
     return found.selectExpr("row_no", "finding.*", "length(finding.value) AS value_length")
 
 
-def check_types_and_lengths(spark: SparkSession, source_dir: str) -> DataFrame:
+def check_types_and_lengths(spark: SparkSession, source_dir: str, model: Model = ERP_MODEL) -> DataFrame:
     """List the staged values that wouldn't fit the lengths and types declared for the target database."""
-    erp = Erp(spark, source_dir)
-    return union_all(_of_table(table, unfit_values(erp.staged(table), types)) for table, types in COLUMN_TYPES.items())
+    erp, types = Erp(spark, source_dir), {name: table.types for name, table in tables_of(model).items()}
+    return union_all(_of_table(name, unfit_values(erp.staged(name), own)) for name, own in types.items() if own)

@@ -1,17 +1,23 @@
 """Turn the raw CSV files into staged records, with or without knowing their columns."""
 
-from collections.abc import Mapping
+import logging
+from collections.abc import Collection, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstar.errors import MissingTableError
 from ledgerstar.functions.conversions import READINGS, as_number_sql
 from ledgerstar.functions.text import is_missing, is_missing_sql, null_if_missing_sql
 from ledgerstar.operators.csv_files import file_records, parse_files
 from ledgerstar.plans.raw_files.inventory import write_inventory
 from ledgerstar.sources.lake import Lake, Partitioning
+from ledgerstar.sources.literals import literal_rows
+from ledgerstar.sources.raw_files import SCHEMA as RAW_FILES_SCHEMA
 from ledgerstar.sources.raw_files import read_raw_files
-from ledgerstar.sources.scratch import cached
+from ledgerstar.sources.scratch import cached, materialized
+
+log = logging.getLogger(__name__)
 
 BY_TABLE = Partitioning("table_name")
 
@@ -42,15 +48,37 @@ def staged_records(parsed: DataFrame) -> DataFrame:
     return records.where(is_informative).withColumn("record", cleaned).drop("numeric_names")
 
 
+def field_of(column: str) -> Column:
+    """A record's text under a header name; null if its file lacks the column."""
+    return F.try_element_at("record", F.lit(column))
+
+
+def staged_file_records(
+    source_dir: str, lake: Lake, report: str = "file_inventory", tables: Collection[str] | None = None
+) -> tuple[DataFrame, DataFrame]:
+    """The stored ``staged_records`` of a folder's raw files, and their inventory, stored as ``report``.
+
+    The records of all tables become the staging table ``file_records``; those of only some ``tables`` go
+    to the scratch folder. A folder may have no raw files.
+    """
+    try:
+        files = read_raw_files(lake.spark, source_dir)
+    except MissingTableError as error:
+        log.warning("%s", error)
+        files = literal_rows(lake.spark, [], RAW_FILES_SCHEMA)
+    store = lake.staging.table("file_records", BY_TABLE).replace
+    if tables is not None:
+        files, store = files.where(F.col("table_name").isin(list(tables))), materialized
+    with cached(parse_files(files).drop("content")) as parsed:
+        return store(staged_records(parsed)), write_inventory(parsed, lake, report)
+
+
 def stage_raw_files(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
     """Stage CSV exports whose columns aren't known beforehand; returns one row per kept record and column.
 
     The records are stored with one partition per table: ``table.read(["F_ARTSTOCK"])`` reads only that.
     """
-    lake = Lake(spark, lake_dir)
-    with cached(parse_files(read_raw_files(spark, source_dir)).drop("content")) as parsed:
-        stored = lake.staging.table("file_records", BY_TABLE).replace(staged_records(parsed))
-        write_inventory(parsed, lake)
+    stored, _ = staged_file_records(source_dir, Lake(spark, lake_dir))
     cells = stored.selectExpr("*", "explode(record) AS (column_name, value)")
     return cells.select("file_id", "record_no", "column_name", "table_name", "value")
 
@@ -61,9 +89,7 @@ def declared_columns(records: DataFrame, columns: Mapping[str, str]) -> DataFram
     A column that a file lacks is null. ``unreadable_fields`` counts the values that a record lost.
     """
     texts = {name: f"_{name}_text" for name in columns}
-    fields = records.withColumns(
-        {text: F.try_element_at("record", F.lit(name.upper())) for name, text in texts.items()}
-    )
+    fields = records.withColumns({text: field_of(name.upper()) for name, text in texts.items()})
     typed = fields.withColumns({name: READINGS[kind](texts[name]) for name, kind in columns.items()})
     lost = sum((~is_missing(text) & F.col(name).isNull()).cast("int") for name, text in texts.items())
     return typed.select("file_id", "record_no", *columns, lost.alias("unreadable_fields"))
