@@ -1,17 +1,18 @@
 """Which columns share values, counted exactly for all column pairs in one job."""
 
 import logging
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.errors import MissingTableError
-from ledgerstar.layouts import HEADERS
+from ledgerstar.layouts import HEADERS, TABLE_PATTERN
 from ledgerstar.operators.columns import ColumnSet, data_columns
 from ledgerstar.sources.erp import Erp
 from ledgerstar.sources.lake import Lake
 from ledgerstar.sources.literals import literal_rows
+from ledgerstar.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -20,9 +21,13 @@ HEADER_KEYS = ("ct_numpayeur", "do_piece", "do_ref")
 # The outcomes of a candidate join, as they appear in the log of all pairs.
 OVERLAP = "reussite"
 NO_OVERLAP = "sin_interseccion"
+STATUS = f"IF(common_values > 0, '{OVERLAP}', '{NO_OVERLAP}') AS status"
 
+# A value's length and beginning, as one of 65,536 numbers. However many keys there are, they have few shapes.
+_SHAPE = "pmod(xxhash64(octet_length(value), left(value, 3)), 65536)"
 
-def column_overlaps(columns: ColumnSet, left_ids: Collection[int] | None = None) -> DataFrame:
+
+def column_overlaps(columns: ColumnSet) -> DataFrame:
     """Per ordered pair of columns that share a non-null value, each column with itself included:
 
     ``common_values``, ``paired_rows`` (the size of their one-to-one pairing) and ``matched_rows``
@@ -32,8 +37,6 @@ def column_overlaps(columns: ColumnSet, left_ids: Collection[int] | None = None)
     counts = columns.value_counts().where("value IS NOT NULL")
     holders = counts.groupBy("value").agg(F.expr("collect_list(struct(column_id, occurrences)) AS holders"))
     lefts = holders.selectExpr("holders", "inline(holders) AS (left_id, left_rows)")
-    if left_ids is not None:
-        lefts = lefts.where(F.col("left_id").isin(list(left_ids)))
     pairs = lefts.selectExpr("left_id", "left_rows", "inline(holders) AS (right_id, right_rows)")
     return pairs.groupBy("left_id", "right_id").agg(
         F.expr("count(*) AS common_values"),
@@ -42,6 +45,25 @@ def column_overlaps(columns: ColumnSet, left_ids: Collection[int] | None = None)
     )
 
 
+def overlaps_with(keys: DataFrame, cells: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Per key column (``left_id``) and group of ``cells`` that share a value: ``common_values``,
+    ``paired_rows``, and ``matched_rows``, the cells whose value the key column has.
+
+    ``keys`` are the cells of a ``ColumnSet``. A value that has the shape of no key is dropped in the scan,
+    so descriptions, dates and amounts are never shuffled.
+    """
+    counted = keys.dropna().groupBy(F.col("column_id").alias("left_id"), "value").agg(F.count("*").alias("left_rows"))
+    counted = materialized(counted)
+    shapes = F.broadcast(counted.selectExpr(f"{_SHAPE} AS shape").distinct())
+    possible = cells.join(shapes, F.expr(f"shape = {_SHAPE}"), "left_semi")
+    values = possible.groupBy(*by, "value").agg(F.count("*").alias("right_rows"))
+    return values.join(counted, "value").groupBy("left_id", *by).agg(
+        F.expr("count(*) AS common_values"),
+        F.expr("sum(least(left_rows, right_rows)) AS paired_rows"),
+        F.expr("sum(right_rows) AS matched_rows"),
+    )
+
+
 class JoinCandidates:
     """Some key columns of one table, each set against every column of all other tables."""
 
@@ -68,11 +90,11 @@ class JoinCandidates:
 
     def outcomes(self) -> DataFrame:
         """Every candidate with its status, its common values and the rows that it would pair."""
-        overlaps = column_overlaps(self.columns, [self.columns.ids[key] for key in self.base_columns])
+        compared = self.columns.cells(of=self.targets).withColumnRenamed("column_id", "right_id")
+        overlaps = overlaps_with(self.columns.cells(of=[self.base]), compared, ["right_id"])
         counted = self.pairs().join(overlaps, ["left_id", "right_id"], "left").fillna(0)
-        status = f"IF(common_values > 0, '{OVERLAP}', '{NO_OVERLAP}') AS status"
         return counted.selectExpr(
-            "base_column", "target_table", "target_column", status, "common_values", "paired_rows"
+            "base_column", "target_table", "target_column", STATUS, "common_values", "paired_rows"
         )
 
     def paired_width(self) -> Column:
@@ -82,18 +104,22 @@ class JoinCandidates:
         return by_table[F.col("target_table")] + widths[self.base] - 1
 
 
-def discover_join_keys(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+def discover_join_keys(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, tables: str | Sequence[str] = TABLE_PATTERN
+) -> DataFrame:
     """Find which columns of the other tables share values with the headers' keys, and store the log."""
-    candidates = JoinCandidates(Erp(spark, source_dir).staged_tables())
-    return Lake(spark, lake_dir).reports.write("join_candidates", candidates.outcomes())
+    erp, lake = Erp(spark, source_dir, tables), Lake(spark, lake_dir)
 
+    def logged(staged: Mapping[str, DataFrame]) -> DataFrame:
+        return lake.reports.write("join_candidates", JoinCandidates(staged).outcomes())
 
-def top_join_results(spark: SparkSession, source_dir: str, lake_dir: str | None = None, top: int = 20) -> DataFrame:
-    """Rank the candidate joins with the headers that pair the most rows, and store the ranking."""
-    candidates = JoinCandidates(Erp(spark, source_dir).staged_tables())
+    return erp.over_readable_tables(lake, logged)
+
+
+def _ranking(candidates: JoinCandidates, top: int) -> DataFrame:
     order = [F.desc("paired_rows"), "target_table", "target_column", "base_column"]
     best = candidates.outcomes().where("common_values > 0").orderBy(*order).limit(top)
-    ranking = best.select(
+    return best.select(
         F.row_number().over(Window.orderBy(*order)).alias("rank_no"),
         F.regexp_replace("target_table", "^[fp]_", "").alias("table_label"),
         "target_column",
@@ -101,7 +127,22 @@ def top_join_results(spark: SparkSession, source_dir: str, lake_dir: str | None
         "paired_rows",
         candidates.paired_width().alias("column_count"),
     )
-    return Lake(spark, lake_dir).reports.write("top_joins", ranking)
+
+
+def top_join_results(
+    spark: SparkSession,
+    source_dir: str,
+    lake_dir: str | None = None,
+    top: int = 20,
+    tables: str | Sequence[str] = TABLE_PATTERN,
+) -> DataFrame:
+    """Rank the candidate joins with the headers that pair the most rows, and store the ranking."""
+    erp, lake = Erp(spark, source_dir, tables), Lake(spark, lake_dir)
+
+    def ranked(staged: Mapping[str, DataFrame]) -> DataFrame:
+        return lake.reports.write("top_joins", _ranking(JoinCandidates(staged), top))
+
+    return erp.over_readable_tables(lake, ranked)
 
 
 def likely_foreign_keys(columns: ColumnSet, min_matched_pct: int = 80, min_unique_pct: int = 90) -> DataFrame:
@@ -127,6 +168,8 @@ def likely_foreign_keys(columns: ColumnSet, min_matched_pct: int = 80, min_uniqu
     )
 
 
-def discover_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+def discover_foreign_keys(
+    spark: SparkSession, source_dir: str, tables: str | Sequence[str] = TABLE_PATTERN
+) -> DataFrame:
     """Search all column pairs of the staged tables for likely foreign keys."""
-    return likely_foreign_keys(ColumnSet(Erp(spark, source_dir).staged_tables()))
+    return likely_foreign_keys(ColumnSet(Erp(spark, source_dir, tables).staged_tables()))

@@ -1,11 +1,12 @@
 """Try candidate joins on the real rows, pairing them one to one so that nothing multiplies."""
 
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ledgerstar.layouts import HEADERS, LINES
+from ledgerstar.layouts import HEADERS, LINES, TABLE_PATTERN
 from ledgerstar.operators.columns import ColumnSet, data_columns
 from ledgerstar.operators.joins import lookup, with_suffixes
 from ledgerstar.operators.ordering import number_within
@@ -108,12 +109,18 @@ def paired_duplicates(candidates: JoinCandidates, paired: dict[str, DataFrame])
     return report.where(f"NOT (side = '{DOCUMENT_SIDE}' AND column_name = base_column)")
 
 
-def join_result_duplicates(spark: SparkSession, source_dir: str, lake_dir: str | None = None) -> DataFrame:
+def join_result_duplicates(
+    spark: SparkSession, source_dir: str, lake_dir: str | None = None, tables: str | Sequence[str] = TABLE_PATTERN
+) -> DataFrame:
     """Store the paired table of every join with the headers that finds values; report its duplicates."""
-    reports = Lake(spark, lake_dir).reports
-    candidates = JoinCandidates(Erp(spark, source_dir).staged_tables())
-    report = paired_duplicates(candidates, write_paired_tables(candidates, reports))
-    return reports.table("paired_duplicates", Partitioning("target_table")).replace(report)
+    erp, lake = Erp(spark, source_dir, tables), Lake(spark, lake_dir)
+
+    def reported(staged: Mapping[str, DataFrame]) -> DataFrame:
+        candidates = JoinCandidates(staged)
+        report = paired_duplicates(candidates, write_paired_tables(candidates, lake.reports))
+        return lake.reports.table("paired_duplicates", Partitioning("target_table")).replace(report)
+
+    return erp.over_readable_tables(lake, reported)
 
 
 def purchase_document_lines(headers: DataFrame, lines: DataFrame) -> DataFrame:
