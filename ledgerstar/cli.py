@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or run the whole ETL."""
+"""The command line: list the jobs, run one, run the whole ETL, or look after a loaded lake."""
 
 import argparse
 import inspect
@@ -9,15 +9,17 @@ from pathlib import Path
 
 from pyspark.sql import SparkSession
 
-from ledgerstar.errors import MissingTableError, StageError
+from ledgerstar.errors import IncompleteBackupError, MissingTableError, StageError
 from ledgerstar.jobs import JOBS
 from ledgerstar.layouts import TABLE_PATTERN
+from ledgerstar.plans.etl.deliveries import load_delivery
 from ledgerstar.plans.etl.journal import Journal
 from ledgerstar.plans.etl.run import PHASES, EtlRun
 from ledgerstar.plans.warehouse.database import DatabaseWarehouse
+from ledgerstar.plans.warehouse.upkeep import back_up, compact, restore
 from ledgerstar.session import build_session
 from ledgerstar.sources.exports import ExportFolder
-from ledgerstar.sources.formats import LAKE_OPTIONS
+from ledgerstar.sources.formats import LAKE_OPTIONS, write_files
 from ledgerstar.sources.jdbc import Database
 from ledgerstar.sources.lake import Lake
 
@@ -46,6 +48,18 @@ def _parser() -> argparse.ArgumentParser:
     etl.add_argument("--target-database", type=Path, help="such a file for the warehouse; by default it is in the lake")
     etl.add_argument("--only", choices=PHASES, action="append", help="run just this phase; may be repeated")
     etl.add_argument("--run-id", help="name of the run; give it again to resume after a stop")
+
+    def on_lake(name: str, purpose: str) -> argparse.ArgumentParser:
+        command = commands.add_parser(name, help=purpose)
+        command.add_argument("--lake", required=True, help="root of a lake that a full run has filled")
+        return command
+
+    deliver = on_lake("deliver", "apply one delivery of extracts to the warehouse")
+    deliver.add_argument("--source", required=True, help="folder with the delivery's three tables")
+    deliver.add_argument("--load-no", type=int, help="number of the load; by default the next")
+    on_lake("compact", "fold changes and appended files into their tables")
+    on_lake("backup", "copy the warehouse").add_argument("--into", required=True, help="folder for dated backups")
+    on_lake("restore", "put a backup back").add_argument("--backup", required=True, help="one dated backup")
     return parser
 
 
@@ -59,7 +73,7 @@ def _run_job(spark: SparkSession, args: argparse.Namespace) -> None:
         options["lake_dir"] = args.lake
     result = job(spark, args.source, **options)
     if args.output:
-        result.write.save(args.output, args.format, **LAKE_OPTIONS[args.format])
+        write_files(result, args.output, args.format)
     else:
         result.show(truncate=40)
 
@@ -75,6 +89,19 @@ def _run_etl(spark: SparkSession, args: argparse.Namespace) -> None:
     EtlRun(lake, Journal(lake, args.run_id)).run(source, args.only or PHASES, warehouse)
 
 
+def _run_on_lake(spark: SparkSession, args: argparse.Namespace) -> None:
+    lake = Lake(spark, args.lake)
+    match args.command:
+        case "deliver":
+            load_delivery(lake, ExportFolder(spark, args.source), args.load_no).show(truncate=40)
+        case "compact":
+            compact(lake).show(100, truncate=40)
+        case "backup":
+            print(back_up(lake, args.into))
+        case "restore":
+            restore(lake, args.backup)
+
+
 def main(argv: Sequence[str] | None = None) -> int:
     parser = _parser()
     args = parser.parse_args(argv)
@@ -88,8 +115,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("ledgerstar").setLevel(logging.INFO)
     try:
-        (_run_job if args.command == "job" else _run_etl)(build_session(), args)
-    except (MissingTableError, StageError) as error:
+        {"job": _run_job, "etl": _run_etl}.get(args.command, _run_on_lake)(build_session(), args)
+    except (IncompleteBackupError, MissingTableError, StageError) as error:
         log.error("%s", error)
         return 1
     return 0

@@ -4,6 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
+from ledgerstar.plans.discovery.dependencies import discover_column_dependencies
+from ledgerstar.plans.discovery.file_joins import discover_file_joins
 from ledgerstar.plans.discovery.overlap import discover_foreign_keys, discover_join_keys, top_join_results
 from ledgerstar.plans.discovery.trial_joins import (
     join_result_duplicates,
@@ -12,9 +14,11 @@ from ledgerstar.plans.discovery.trial_joins import (
 )
 from ledgerstar.plans.entities.accounts import duplicate_account_groups, similar_account_names, ultimate_payer
 from ledgerstar.plans.entities.documents import document_chains
+from ledgerstar.plans.etl.deliveries import etl_incremental_run
 from ledgerstar.plans.etl.drill import etl_resume_after_stop
 from ledgerstar.plans.etl.run import etl_full_run, transform_run
 from ledgerstar.plans.extraction.export import extract_source_tables
+from ledgerstar.plans.extraction.publish import publish_csv_tables
 from ledgerstar.plans.incremental.accounts import (
     late_arriving_accounts,
     upsert_accounts_some_columns,
@@ -30,6 +34,7 @@ from ledgerstar.plans.models.lead_time import predict_lead_time
 from ledgerstar.plans.models.segments import segment_customers
 from ledgerstar.plans.profiling.catalogue import search_columns, shared_column_names
 from ledgerstar.plans.profiling.columns import profile_column_duplicates, profile_completeness
+from ledgerstar.plans.profiling.folder import stage_and_profile_folder
 from ledgerstar.plans.profiling.sizes import profile_empty_table_share, profile_table_sizes
 from ledgerstar.plans.profiling.sketches import (
     approx_amount_quantiles,
@@ -44,6 +49,7 @@ from ledgerstar.plans.quality.constraints import (
     check_required_values,
     check_types_and_lengths,
 )
+from ledgerstar.plans.quality.declared import check_declared_model
 from ledgerstar.plans.quality.dimensions import dimension_conflicts, unknown_member_report
 from ledgerstar.plans.quality.payments import reconcile_payments_with_headers
 from ledgerstar.plans.quality.reconciliation import (
@@ -60,7 +66,8 @@ from ledgerstar.plans.reports.revenue import (
     sales_rollup_by_family,
     top_articles_per_customer,
 )
-from ledgerstar.plans.reports.supply import delivery_lead_times, supplier_spend_by_quarter
+from ledgerstar.plans.reports.stock import stock_cover_by_article
+from ledgerstar.plans.reports.supply import deliveries_on_time_in_full, delivery_lead_times, supplier_spend_by_quarter
 from ledgerstar.plans.staging.tables import stage_all_tables, stage_headers, stage_lines, stage_supplier_articles
 from ledgerstar.plans.staging.trail import backfill_delivery_notes, quarantine_dropped_rows
 from ledgerstar.plans.stars.purchases import (
@@ -79,6 +86,8 @@ from ledgerstar.plans.stars.sales import (
     sales_star,
 )
 from ledgerstar.plans.warehouse.load import load_warehouse
+from ledgerstar.plans.warehouse.relational import load_relational_model
+from ledgerstar.plans.warehouse.upkeep import warehouse_upkeep
 from ledgerstar.plans.wide.purchases import wide_purchases
 from ledgerstar.plans.wide.sales import fill_missing_families, wide_sales
 from ledgerstar.streaming.files import stream_ingest_files
@@ -94,6 +103,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         top_join_results,
         join_result_duplicates,
         discover_foreign_keys,
+        discover_column_dependencies,
+        discover_file_joins,
         lines_of_purchase_documents,
         ultimate_payer,
         duplicate_account_groups,
@@ -101,8 +112,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         similar_account_names,
         etl_full_run,
         etl_resume_after_stop,
+        etl_incremental_run,
         transform_run,
         extract_source_tables,
+        publish_csv_tables,
         upsert_sales_fact,
         append_purchases_fact,
         upsert_accounts_some_columns,
@@ -120,6 +133,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         profile_empty_table_share,
         profile_completeness,
         profile_column_duplicates,
+        stage_and_profile_folder,
         approx_distinct_counts,
         approx_join_key_overlap,
         approx_amount_quantiles,
@@ -132,6 +146,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         check_foreign_keys,
         check_required_values,
         check_types_and_lengths,
+        check_declared_model,
         dimension_conflicts,
         unknown_member_report,
         reconcile_zone_totals,
@@ -150,7 +165,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         sales_margin_at_last_cost,
         purchase_price_variance,
         delivery_lead_times,
+        deliveries_on_time_in_full,
         unit_price_outliers,
+        stock_cover_by_article,
         stage_all_tables,
         stage_lines,
         stage_headers,
@@ -169,6 +186,8 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
         purchases_dim_date,
         purchases_dim_ship_mode,
         load_warehouse,
+        warehouse_upkeep,
+        load_relational_model,
         wide_sales,
         wide_purchases,
         fill_missing_families,

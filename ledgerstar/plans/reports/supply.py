@@ -1,16 +1,23 @@
-"""What is spent with each supplier, and how long deliveries take."""
+"""What is spent with each supplier, how long deliveries take, and how well they keep their promise."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.conversions import as_amount, as_time
-from ledgerstar.functions.documents import lead_days
+from ledgerstar.functions.documents import FILLER_YEAR, lead_days
 from ledgerstar.functions.money import ratio, total
+from ledgerstar.functions.text import trimmed
+from ledgerstar.layouts import HEADERS
+from ledgerstar.operators.dedupe import keep_first
+from ledgerstar.operators.joins import lookup
 from ledgerstar.operators.quantiles import exact_percentiles
 from ledgerstar.plans.wide.purchases import first_purchase_headers
 from ledgerstar.sources.erp import Erp
 from ledgerstar.sources.scratch import checkpointed
 
+# The values of do_type for deliveries and invoices, of sales and then of purchases.
+DELIVERING_TYPES = (3, 6, 7, 13, 16, 17)
+
 
 def quarterly_spend(documents: DataFrame) -> DataFrame:
     """Per payer and quarter: documents, totals, share of the quarter's spend and most used shipping mode."""
@@ -60,3 +67,35 @@ def delivery_lead_times(spark: SparkSession, source_dir: str) -> DataFrame:
     """Report the exact median and 90th percentile of days from order to delivery for each account."""
     lines = Erp(spark, source_dir).lines("ct_num", ordered=as_time("dl_datebc"), delivered=as_time("dl_datebl"))
     return lead_time_percentiles(lines)
+
+
+def _real_day(column: str) -> Column:
+    day = as_time(column).cast("date")
+    return F.when(F.year(day) > FILLER_YEAR, day)
+
+
+def deliveries_on_time_in_full(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count, per account and year, the lines delivered by their planned day and in the quantity ordered.
+
+    A line is rated only if both days and both quantities are known.
+    """
+    erp, document = Erp(spark, source_dir), ["do_domaine", "do_piece"]
+    headers = erp.staged(HEADERS, keyed_by="do_piece").select(
+        "row_no", "do_domaine", trimmed("do_piece").alias("do_piece"), _real_day("do_datelivr").alias("planned")
+    )
+    lines = erp.lines(
+        "do_type",
+        "ct_num",
+        do_piece=trimmed("do_piece"),
+        delivered=_real_day("dl_datebl"),
+        in_full=as_amount("dl_qte") >= as_amount("dl_qtebc"),
+    ).where(F.col("do_type").isin(*DELIVERING_TYPES))
+    rated = lookup(lines, keep_first(headers, document), document).withColumn("on_time", F.expr("delivered <= planned"))
+    counts = rated.groupBy("do_domaine", "ct_num", F.year("delivered").alias("annee")).agg(
+        F.expr("count(*) AS line_count"),
+        F.expr("count(on_time, in_full) AS rated_lines"),
+        F.expr("count_if(on_time AND in_full IS NOT NULL) AS on_time_lines"),
+        F.expr("count_if(in_full AND on_time IS NOT NULL) AS in_full_lines"),
+        F.expr("count_if(on_time AND in_full) AS perfect_lines"),
+    )
+    return counts.withColumn("perfect_share", ratio(F.col("perfect_lines"), F.col("rated_lines")))
