@@ -49,11 +49,10 @@ class ShingleSets:
         return cls(words.vocabulary, [column[is_new] for column in columns], sizes)
 
     def hashes(self) -> np.ndarray:
-        """A 32-bit hash of each shingle that is the same in every task."""
+        """A 64-bit hash of each shingle that is the same in every task."""
         spelled = self.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False)
         word_hashes = np.append(np.fromiter(map(xxh3_64_intdigest, spelled), np.uint64, len(spelled)), np.uint64(0))
-        hashes = _chained(np.zeros(self.sizes.sum(), np.uint64), [word_hashes[column] for column in self.columns])
-        return (hashes >> np.uint64(32)).astype(np.uint32)
+        return _chained(np.zeros(self.sizes.sum(), np.uint64), [word_hashes[column] for column in self.columns])
 
 
 @dataclass(frozen=True)
@@ -80,7 +79,7 @@ class MinHash:
     def _minima(self, sets: ShingleSets) -> np.ndarray:
         """By permutation and text, the least permuted hash; 0 for an empty set."""
         multipliers = (_mixed(np.arange(1, self.permutations + 1, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
-        hashes, filled = sets.hashes() | np.uint32(1), np.flatnonzero(sets.sizes)
+        hashes, filled = sets.hashes().astype(np.uint32) | np.uint32(1), np.flatnonzero(sets.sizes)
         borders = np.append(first_places(sets.sizes[filled]), len(hashes))
         minima = np.zeros((self.permutations, len(sets.sizes)), np.uint64)
         for first, last in even_ranges(sets.sizes[filled], _SHINGLES_PER_PASS):

@@ -5,10 +5,14 @@
    be similar are connected into *neighbourhoods*.
 3. Only the texts of neighbourhoods are read again, and their links are confirmed on full sets.
 4. The confirmed links are connected into the groups.
+
+A passage that very many documents share *crowds* some buckets with texts that aren't similar. Such a
+bucket is replaced by the buckets of its members' rarest shingles, which lose no similar pair.
 """
 
 from functools import partial
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 from ledgerstar.llm.batches import Columns, map_texts
 from ledgerstar.llm.frames import KEY_TYPE, doc_key, join_side, keyed, text_of, without_keys
 from ledgerstar.llm.linking import spanning_links
-from ledgerstar.llm.minhash import Confirmations, Estimates, MinHash
+from ledgerstar.llm.minhash import Confirmations, Estimates, MinHash, ShingleSets
 from ledgerstar.operators.graphs import connected_components
 from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.scratch import materialized
@@ -25,6 +29,9 @@ from ledgerstar.sources.scratch import materialized
 BLOCK_DOCUMENTS = 1024
 TEXT_BYTES = 2048
 
+# A bucket of more blocks than this is crowded.
+CROWD_BLOCKS = 8
+
 
 def _first(key: str) -> Column:
     """The key with the smallest id; a null id comes last."""
@@ -46,25 +53,66 @@ def _nodes(signed: DataFrame) -> DataFrame:
     return distinct.withColumn("node", F.monotonically_increasing_id())
 
 
-def _candidates(nodes: DataFrame) -> DataFrame:
-    """The nodes that share ``buckets``. The fuller its buckets, the closer a node is to the centre of its family."""
-    placed = nodes.select("node", F.explode("bands").alias("bucket"))
-    shared = materialized(placed.groupBy("bucket").count().where("count > 1"))
-    gathered = F.collect_list("bucket").alias("buckets"), F.sum("count").alias("centrality")
-    sharing = placed.join(shared, "bucket").groupBy("node").agg(*gathered)
+def _in_shared_buckets(placed: DataFrame) -> DataFrame:
+    """The rows whose ``bucket`` has several, with their ``count``."""
+    return placed.join(materialized(placed.groupBy("bucket").count().where("count > 1")), "bucket")
+
+
+def _candidates(nodes: DataFrame, crowd: int) -> DataFrame:
+    """The nodes that share buckets. The fuller its buckets, the closer a node is to the centre of its family."""
+    sharing = _in_shared_buckets(nodes.select("node", F.explode("bands").alias("bucket"))).groupBy("node").agg(
+        F.collect_list(F.when(F.col("count") <= crowd, F.col("bucket"))).alias("buckets"),
+        (F.max("count") > crowd).alias("crowded"),
+        F.sum("count").alias("centrality"),
+    )
     return sharing.join(nodes.select("node", "key", "n_shingles", "signature"), "node")
 
 
+def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
+    texts = docs.select(doc_key(), text_of().alias("text")).join(join_side(nodes.select("key")), "key", "left_semi")
+    return texts.dropDuplicates(["key"]).join(nodes, "key")
+
+
+def rare_shingle_buckets(texts: DataFrame, scheme: MinHash) -> DataFrame:
+    """Per ``node``, the ``buckets`` of a prefix filter (Xiao, Wang, Lin and Yu, 2008).
+
+    With all shingles ordered from rare to common, two sets that share k of them share one before
+    their last k - 1. The smaller set of a pair must share more, so it has to open the bucket early.
+    """
+
+    def hashed(batch: pa.RecordBatch) -> Columns:
+        sets = ShingleSets.of(batch["text"], scheme.shingle_words)
+        shingles = pa.ListArray.from_arrays(np.append(0, sets.sizes.cumsum()), sets.hashes().view(np.int64))
+        return {"node": batch["node"], "size": sets.sizes, "shingles": shingles}
+
+    sets = materialized(map_texts(texts.select("node", "text"), hashed, "node bigint, size bigint, shingles array<bigint>"))
+    # Shingles that no other text has come first in the order, and need no bucket.
+    shared = _in_shared_buckets(sets.select("node", "size", F.explode("shingles").alias("bucket")))
+    commonest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)["bucket"]
+    ranked = shared.groupBy("node", "size").agg(commonest_first.alias("ranked"))
+    percent = scheme.min_percent
+    prefixes = materialized(
+        ranked.select("node", "size", F.posexplode("ranked").alias("commoner", "bucket"))
+        .where(f"100 * (commoner + 1L) >= {percent} * size")
+        .selectExpr("node", "bucket", f"{100 + percent} * (commoner + 1L) >= {2 * percent} * size AS opens")
+    )
+    opened = lookup(prefixes, prefixes.where("opens").select("bucket").distinct(), ["bucket"], "left_semi")
+    return opened.groupBy("node").agg(F.collect_list("bucket").alias("buckets"))
+
+
 def _links(docs: DataFrame, nodes: DataFrame, scheme: MinHash, block_documents: int) -> DataFrame:
-    candidates = materialized(_candidates(nodes))
     described = ["node", "centrality", "n_shingles", "signature"]
-    in_buckets = candidates.select(F.explode("buckets").alias("group"), F.lit(1).alias("weight"), *described)
+    candidates = materialized(_candidates(nodes, CROWD_BLOCKS * block_documents))
+    bucketed, crowded = candidates.select("buckets", *described), candidates.where("crowded").drop("buckets")
+    if not crowded.isEmpty():
+        replaced = rare_shingle_buckets(_with_texts(crowded, docs), scheme).join(crowded, "node")
+        bucketed = bucketed.union(materialized(replaced.select(bucketed.columns)))
+    in_buckets = bucketed.select(F.explode("buckets").alias("group"), F.lit(1).alias("weight"), *described)
     neighbourhoods = connected_components(spanning_links(in_buckets, partial(Estimates, scheme), block_documents))
 
     neighbours = materialized(candidates.join(neighbourhoods, "node").selectExpr("key", "component AS group", *described))
-    texts = docs.select(doc_key(), text_of().alias("text")).join(join_side(neighbours.select("key")), "key", "left_semi")
     weight = F.greatest(F.octet_length("text"), F.lit(TEXT_BYTES)).alias("weight")
-    with_texts = materialized(texts.dropDuplicates(["key"]).join(neighbours, "key").select("group", weight, "text", *described))
+    with_texts = materialized(_with_texts(neighbours, docs).select("group", weight, "text", *described))
     return spanning_links(with_texts, partial(Confirmations, scheme), block_documents * TEXT_BYTES)
 
 

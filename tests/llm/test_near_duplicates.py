@@ -7,7 +7,7 @@ import pytest
 
 from ledgerstar.llm.linking import spanning_links
 from ledgerstar.llm.minhash import MinHash
-from ledgerstar.llm.near_duplicates import drop_near_duplicates, find_near_duplicates
+from ledgerstar.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, rare_shingle_buckets
 from ledgerstar.llm.queries import near_duplicate_groups
 from ledgerstar.sources.literals import literal_rows
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, table
@@ -80,7 +80,8 @@ def test_large_groups_lose_no_link_and_never_fill_a_task(spark):
     assert len(links) < 600 < len(every) / 50
 
 
-def test_groups_are_those_of_comparing_all_pairs(spark, like_a_cluster):
+@pytest.mark.parametrize("block_documents", [8, 1], ids=["blocks", "crowded"])
+def test_groups_are_those_of_comparing_all_pairs(spark, like_a_cluster, block_documents):
     draw, original = random.Random(8), prose(1, 120).split()
 
     def near_copy() -> str:
@@ -96,7 +97,20 @@ def test_groups_are_those_of_comparing_all_pairs(spark, like_a_cluster):
     ]
     draw.shuffle(texts)
     rows = [*enumerate(texts), *ODD_ROWS, (None, prose(3, 40)), (0, "short text")]
-    assert bag(find_near_duplicates(documents(spark, rows), block_documents=8)) == bag(plain_groups(rows))
+    found = find_near_duplicates(documents(spark, rows), block_documents=block_documents)
+    assert bag(found) == bag(plain_groups(rows))
+
+
+def test_rare_shingles_lose_no_link_and_part_texts_that_share_only_a_passage(spark):
+    draw = random.Random(9)
+    overlapping = [numbers(start := draw.randrange(40), start + draw.randint(5, 60)) for _ in range(150)]
+    texts = [*overlapping, *(f"{prose(2, 100)} {prose(seed, 20)}" for seed in range(100, 200))]
+    nodes = literal_rows(spark, enumerate(texts), "node bigint, text string")
+    buckets = {node: set(own) for node, own in rare_shingle_buckets(nodes, MinHash()).collect()}
+    sets = list(map(shingles, texts))
+    similar = [(a, b) for a, b in combinations(range(250), 2) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    assert len(similar) > 100 and all(buckets[a] & buckets[b] for a, b in similar)
+    assert max(buckets) < len(overlapping)
 
 
 def test_exactly_one_row_of_each_group_stays(spark):
