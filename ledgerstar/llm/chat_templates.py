@@ -63,7 +63,9 @@ def _common_prefix(one: str, other: str) -> int:
     return low
 
 
-def _text_span(template: ChatTemplate, turns: Sequence[Turn], number: int, output: str) -> tuple[int | None, int | None]:
+def _text_span(
+    template: ChatTemplate, turns: Sequence[Turn], number: int, output: str
+) -> tuple[int | None, int | None]:
     """Render one turn with two different texts: whatever changes between the two is where its text goes."""
     one, other = (template.render([*turns[:number], Turn(turns[number].role, x), *turns[number + 1 :]]) for x in "xy")
     before, after = _common_prefix(one, other), _common_prefix(one[::-1], other[::-1])

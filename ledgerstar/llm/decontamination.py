@@ -35,7 +35,8 @@ def _runs(words: Column, length: int) -> Column:
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
     items = computed_once(benchmark, F.col("item_id").cast("string").alias("item_id"), _words())
-    return items.where("size(words) > 0").select("item_id", F.explode(_runs(F.col("words"), window_words)).alias("window"))
+    windows = F.explode(_runs(F.col("words"), window_words)).alias("window")
+    return items.where("size(words) > 0").select("item_id", windows)
 
 
 def _occurrences(docs: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -93,7 +94,8 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window_words: int, min_hit_p
     def covered(place: Column) -> Column:
         return F.sequence(place["start"], place["start"] + place["length"] - 1)
 
-    fetched = computed_once(docs.select(doc_key(), "text").join(join_side(candidates), "key"), "key", "places", _words())
+    fetched = docs.select(doc_key(), "text").join(join_side(candidates), "key")
+    fetched = computed_once(fetched, "key", "places", _words())
     hits = (
         lookup(fetched.select("key", F.inline(F.transform("places", words_at))), windows, ["window"], "inner")
         .groupBy("key")

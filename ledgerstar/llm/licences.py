@@ -33,7 +33,8 @@ _EXAMPLES_PER_TASK = 100_000
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.replace(F.lower(text), F.lit("licence"), F.lit("license")), F.lit(r"[\p{L}\p{N}]+"), 0)
+    one_spelling = F.replace(F.lower(text), F.lit("licence"), F.lit("license"))
+    return F.regexp_extract_all(one_spelling, F.lit(r"[\p{L}\p{N}]+"), 0)
 
 
 def _pairs(words: Column) -> Column:
@@ -198,7 +199,10 @@ def classify_paragraphs(docs: DataFrame, model: LicenceModel) -> DataFrame:
 
 
 def find_licences(
-    docs: DataFrame, model: LicenceModel, min_probability: float = MIN_PROBABILITY, min_similarity: float = MIN_SIMILARITY
+    docs: DataFrame,
+    model: LicenceModel,
+    min_probability: float = MIN_PROBABILITY,
+    min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``licence``, ``licences`` and ``findings``.
 

@@ -99,7 +99,7 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> D
     anchor = F.max(F.struct("centrality", "node"))["node"].alias("anchor")
     large = join_side(members.groupBy("group").agg(blocks_for("true").alias("blocks"), anchor).where("blocks > 1"))
     own_blocks = "IF(node <=> anchor, sequence(0, blocks - 1), array(pmod(xxhash64(node), coalesce(blocks, 1))))"
-    in_blocks = members.join(large, "group", "left").select(*members.columns, F.explode(F.expr(own_blocks)).alias("block"))
+    in_blocks = members.join(large, "group", "left").selectExpr(*members.columns, f"explode({own_blocks}) AS block")
     in_blocks = in_blocks.withColumns({"low": F.col("block"), "high": F.col("block"), "root": F.col("node")})
     links = materialized(_compare(in_blocks, matcher, block_weight))
 
@@ -114,7 +114,7 @@ def spanning_links(members: DataFrame, matcher: Matcher, block_weight: int) -> D
         partners = "sequence(0, loose + IF(root = anchor, 0, anchored) - 1)"
         in_pairs = (
             rooted.join(unsettled, "group")
-            .select(*members.columns, "root", F.expr(block).alias("block"), F.explode(F.expr(partners)).alias("partner"))
+            .selectExpr(*members.columns, "root", f"{block} AS block", f"explode({partners}) AS partner")
             .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         )
         links = links.union(_compare(in_pairs, matcher, block_weight))

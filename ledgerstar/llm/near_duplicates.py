@@ -85,7 +85,8 @@ def rare_shingle_buckets(texts: DataFrame, scheme: MinHash) -> DataFrame:
         shingles = pa.ListArray.from_arrays(np.append(0, sets.sizes.cumsum()), sets.hashes().view(np.int64))
         return {"node": batch["node"], "size": sets.sizes, "shingles": shingles}
 
-    sets = materialized(map_texts(texts.select("node", "text"), hashed, "node bigint, size bigint, shingles array<bigint>"))
+    schema = "node bigint, size bigint, shingles array<bigint>"
+    sets = materialized(map_texts(texts.select("node", "text"), hashed, schema))
     # Shingles that no other text has come first in the order, and need no bucket.
     shared = _in_shared_buckets(sets.select("node", "size", F.explode("shingles").alias("bucket")))
     commonest_first = F.sort_array(F.collect_list(F.struct("count", "bucket")), asc=False)["bucket"]
@@ -110,7 +111,8 @@ def _links(docs: DataFrame, nodes: DataFrame, scheme: MinHash, block_documents:
     in_buckets = bucketed.select(F.explode("buckets").alias("group"), F.lit(1).alias("weight"), *described)
     neighbourhoods = connected_components(spanning_links(in_buckets, partial(Estimates, scheme), block_documents))
 
-    neighbours = materialized(candidates.join(neighbourhoods, "node").selectExpr("key", "component AS group", *described))
+    neighbours = candidates.join(neighbourhoods, "node")
+    neighbours = materialized(neighbours.selectExpr("key", "component AS group", *described))
     weight = F.greatest(F.octet_length("text"), F.lit(TEXT_BYTES)).alias("weight")
     with_texts = materialized(_with_texts(neighbours, docs).select("group", weight, "text", *described))
     return spanning_links(with_texts, partial(Confirmations, scheme), block_documents * TEXT_BYTES)

@@ -96,7 +96,7 @@ def _pack_partition(pieces: pa.Table, capacity: int) -> Columns:
 
 @dataclass(frozen=True)
 class Packing:
-    """The ``pieces`` with their places, and per ``exchange`` and ``partition`` its ``sequences`` and ``lower_bound``."""
+    """The placed ``pieces``, and per ``exchange`` and ``partition`` its ``sequences`` and ``lower_bound``."""
 
     pieces: DataFrame
     certificates: DataFrame

@@ -94,7 +94,8 @@ class QualityModel:
                 log_odds = self.good.log_density(matrix) - self.poor.log_density(matrix)
                 yield {"doc_id": batch["doc_id"], "log_odds": log_odds, "score": np.exp(-np.logaddexp(0, -log_odds))}
 
-        return map_batches(features.select("doc_id", "features"), scored, "doc_id bigint, log_odds double, score double")
+        schema = "doc_id bigint, log_odds double, score double"
+        return map_batches(features.select("doc_id", "features"), scored, schema)
 
 
 def _class_moments(examples: DataFrame) -> np.ndarray:
@@ -107,7 +108,8 @@ def _class_moments(examples: DataFrame) -> np.ndarray:
             yield {"cell": np.arange(len(cells)), "total": cells}
 
     moments = np.zeros((2, N_FEATURES + 1, N_FEATURES + 1))
-    for cell, total in map_batches(examples, summed, "cell bigint, total double").groupBy("cell").sum("total").collect():
+    totals = map_batches(examples, summed, "cell bigint, total double").groupBy("cell").sum("total")
+    for cell, total in totals.collect():
         moments.flat[cell] = total
     return moments
 
@@ -118,7 +120,11 @@ def _mean_and_scatter(moments: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def fit_quality_model(
-    features: DataFrame, labels: DataFrame, label: str = "quality", pooling: float = POOLING, shrinkage: float = SHRINKAGE
+    features: DataFrame,
+    labels: DataFrame,
+    label: str = "quality",
+    pooling: float = POOLING,
+    shrinkage: float = SHRINKAGE,
 ) -> QualityModel:
     """Fit on all rows of ``quality_features`` that ``labels`` marks with 0 or 1; nothing is sampled.
 

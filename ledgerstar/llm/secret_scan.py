@@ -1,4 +1,4 @@
-"""Find and redact credentials with Spark's own functions, running each pattern only where an index says it can match."""
+"""Find and redact credentials in Spark's own functions, running a pattern only where an index says it can match."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass

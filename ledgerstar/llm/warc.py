@@ -33,7 +33,9 @@ COMPRESSION_LEVEL = 4
 STRETCH_BYTES = 4 << 20
 MAX_GAP_BYTES = 64 << 10
 
-INDEX_SCHEMA = "page_id bigint, url string, digest string, refers_to bigint, archive string, offset bigint, length bigint"
+INDEX_SCHEMA = (
+    "page_id bigint, url string, digest string, refers_to bigint, archive string, offset bigint, length bigint"
+)
 RECORD_SCHEMA = (
     "page_id bigint, url string, record_type string, refers_to bigint, "
     "payload_digest string, payload_bytes bigint, payload binary"

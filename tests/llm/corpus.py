@@ -21,7 +21,7 @@ ODD_ROWS = [
     (901, ""),
     (902, " \t\n\x0b\x0c\r"),
     (903, "x"),
-    (904, "﻿😀 naïve İstanbul ΟΔΟΣ   \x00 日本語"),
+    (904, "\ufeff😀 naïve İstanbul ΟΔΟΣ\u00a0\u2003 \x00 日本語"),
     (None, "a row without an id"),
     (None, None),
     (905, "a row that comes twice"),

@@ -51,7 +51,10 @@ def test_a_template_that_rewrites_history_is_noticed_and_still_located():
 
 
 def test_a_text_that_the_template_leaves_out_has_no_span():
-    template = ChatTemplate(lambda turns: "head" + "".join(f"[{t.text.upper()}]" for t in turns if t.role == "user"), ())
+    def shouting_users(turns):
+        return "head" + "".join(f"[{turn.text.upper()}]" for turn in turns if turn.role == "user")
+
+    template = ChatTemplate(shouting_users, ())
     output, spans, rewrites = locate_turns(template, TURNS)
     assert (output, rewrites) == ("head[HI][HI]", False)
     assert spans == [(0, 8, 5, 7), (8, 8, None, None), (8, 12, 9, 11), (12, 12, None, None)]

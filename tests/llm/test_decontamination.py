@@ -1,12 +1,11 @@
-import hashlib
 import re
 from collections import defaultdict
 
 from ledgerstar.llm.decontamination import drop_contaminated, find_contamination
 from ledgerstar.llm.queries import benchmark_overlap
 from ledgerstar.sources.literals import literal_rows
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, table
-from tests.support import executed_plan
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from tests.support import assert_matches_sql, executed_plan
 
 SCHEMA = "item_id bigint, text string"
 PASSAGE = prose(1, 30).split()
@@ -80,10 +79,4 @@ def test_either_table_may_be_empty(spark):
 
 
 def test_the_job_digests_the_items(spark, medium_source):
-    docs = [(doc["doc_id"], doc["text"]) for doc in table(medium_source, "documents")]
-    items = [(item["item_id"], item["text"]) for item in table(medium_source, "benchmark")]
-    expected = [
-        (doc_id, n_words, n_hit, len(ids), hashlib.sha256(",".join(ids).encode()).hexdigest(), contaminated)
-        for doc_id, n_words, n_hit, ids, contaminated in plain_overlap(docs, items)
-    ]
-    assert bag(benchmark_overlap(spark, medium_source)) == bag(expected)
+    assert_matches_sql(benchmark_overlap(spark, medium_source), "benchmark_overlap", medium_source)

@@ -17,7 +17,8 @@ SYLLABLES = {f"l{letter}": " ".join(letter + vowel for vowel in "aeiou") for let
 @pytest.fixture(scope="module")
 def model(spark):
     rows = [(seed, prose(seed, 200, syllables), name) for name, syllables in SYLLABLES.items() for seed in range(4)]
-    rows += [(9, prose(9, 200, SYLLABLES["lz"]), "lz"), (10, "Привет мир", None), (11, None, "lz"), (12, "123", "digits")]
+    rows += [(9, prose(9, 200, SYLLABLES["lz"]), "lz")]
+    rows += [(10, "Привет мир", None), (11, None, "lz"), (12, "123", "digits")]
     return fit_language_model(documents(spark, rows, ", lang string"))
 
 
@@ -30,7 +31,7 @@ def test_unseen_texts_get_their_language(spark, model):
 
 
 def test_only_texts_without_a_letter_are_undetermined(spark, model):
-    rows = [*ODD_ROWS, (1, "12 + ½ = … ́"), (2, "Привет мир")]
+    rows = [*ODD_ROWS, (1, "12 + ½ = … \u0301"), (2, "Привет мир")]
     found = identify_languages(documents(spark, rows), model).collect()
     expected = [(doc_id, not any(map(str.isalpha, text or ""))) for doc_id, text in rows]
     assert bag((row.doc_id, row.lang_pred == "und") for row in found) == bag(expected)

@@ -42,7 +42,8 @@ def test_unseen_statements_get_their_family_and_odd_rows_none(spark, model):
 
 
 def test_a_family_counts_only_if_a_notice_confirms_it(spark, model):
-    docs = documents(spark, [(1, "All rights reserved.\nText.\nReleased under the MIT License."), (2, "The MIT License")])
+    two_licences = "All rights reserved.\nText.\nReleased under the MIT License."
+    docs = documents(spark, [(1, two_licences), (2, "The MIT License")])
     found = {row.doc_id: row for row in find_licences(docs, model).collect()}
     assert found[1].licences == ["mit", "proprietary"]
     assert [(finding.paragraph, finding.family) for finding in found[1].findings] == [(0, "proprietary"), (2, "mit")]

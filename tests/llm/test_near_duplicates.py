@@ -10,8 +10,8 @@ from ledgerstar.llm.minhash import MinHash
 from ledgerstar.llm.near_duplicates import drop_near_duplicates, find_near_duplicates, rare_shingle_buckets
 from ledgerstar.llm.queries import near_duplicate_groups
 from ledgerstar.sources.literals import literal_rows
-from tests.llm.corpus import ODD_ROWS, bag, documents, prose, table
-from tests.support import connected_groups, settings
+from tests.llm.corpus import ODD_ROWS, bag, documents, prose
+from tests.support import assert_matches_sql, connected_groups, settings
 
 
 def shingles(text: str | None) -> set[tuple]:
@@ -67,7 +67,8 @@ def test_large_groups_lose_no_link_and_never_fill_a_task(spark):
     members = literal_rows(spark, rows, "group bigint, node bigint, weight bigint, centrality bigint, value bigint")
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "17"}):
         links = [tuple(link) for link in spanning_links(members, close_values, 40).collect()]
-    every = [(a, b) for a, b in combinations(range(600), 2) if groups[a] == groups[b] and abs(values[a] - values[b]) <= 2]
+    together = ((a, b) for a, b in combinations(range(600), 2) if groups[a] == groups[b])
+    every = [(a, b) for a, b in together if abs(values[a] - values[b]) <= 2]
 
     def components(pairs) -> set[frozenset]:
         touching = {node: set() for node in range(600)}
@@ -93,7 +94,8 @@ def test_groups_are_those_of_comparing_all_pairs(spark, like_a_cluster, block_do
         *(f"{prose(2, 60)} {prose(seed, seed % 25)}" for seed in range(100, 140)),
         *(numbers(1000 + 4 * step, 1032 + 4 * step) for step in range(12)),
         *[prose(3, 40)] * 30,
-        *(numbers(0, 32), numbers(5, 37), "Short\ttext", "short TEXT ", "É", "é", "", prose(4, 30_000), prose(4, 29_000)),
+        *(numbers(0, 32), numbers(5, 37), "Short\ttext", "short TEXT ", "É", "é", ""),
+        *(prose(4, 30_000), prose(4, 29_000)),
     ]
     draw.shuffle(texts)
     rows = [*enumerate(texts), *ODD_ROWS, (None, prose(3, 40)), (0, "short text")]
@@ -108,7 +110,8 @@ def test_rare_shingles_lose_no_link_and_part_texts_that_share_only_a_passage(spa
     nodes = literal_rows(spark, enumerate(texts), "node bigint, text string")
     buckets = {node: set(own) for node, own in rare_shingle_buckets(nodes, MinHash()).collect()}
     sets = list(map(shingles, texts))
-    similar = [(a, b) for a, b in combinations(range(250), 2) if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
+    pairs = combinations(range(len(texts)), 2)
+    similar = [(a, b) for a, b in pairs if 4 * len(sets[a] & sets[b]) >= 3 * len(sets[a] | sets[b])]
     assert len(similar) > 100 and all(buckets[a] & buckets[b] for a, b in similar)
     assert max(buckets) < len(overlapping)
 
@@ -125,6 +128,5 @@ def test_no_documents(spark):
     assert find_near_duplicates(documents(spark, [])).collect() == []
 
 
-def test_the_job_finds_all_copies(spark, small_source):
-    rows = [(doc["doc_id"], doc["text"]) for doc in table(small_source, "documents")]
-    assert bag(near_duplicate_groups(spark, small_source)) == bag(plain_groups(rows))
+def test_the_job_finds_all_copies(spark, medium_source):
+    assert_matches_sql(near_duplicate_groups(spark, medium_source), "near_duplicate_groups", medium_source)

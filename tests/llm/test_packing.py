@@ -16,7 +16,7 @@ from ledgerstar.llm.tokens import Encoder, tokenize_pieces, tokenizer_path
 from ledgerstar.sources.literals import literal_rows
 from tests.llm.corpus import ODD_ROWS, bag, documents, prose, table
 
-TRICKY = "It's  é ́x J̌ ΟΔΟΣ a<|endoftext|>b <|ENDOFTEXT|> 12,5% \x1c\u0085   ſ\r\n"
+TRICKY = "It's  e\u0301 \u0301x J\u030c ΟΔΟΣ a<|endoftext|>b <|ENDOFTEXT|> 12,5%\u00a0\x1c\u0085 \u2003 ſ\r\n"
 
 
 def plain_pieces(rows, size: int) -> list[tuple]:
@@ -51,7 +51,7 @@ def test_ids_are_the_tokenizers_own_even_after_words_are_forgotten(name, monkeyp
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     encoder = Encoder(tokenizer.to_str())
-    for texts in ([""], [TRICKY, "", "z" * 5000], [prose(1, 900), " "], [" "], [TRICKY, prose(1, 900)]):
+    for texts in ([""], [TRICKY, "", "z" * 5000], [prose(1, 900), " "], ["\u2003"], [TRICKY, prose(1, 900)]):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         ids, counts = encoder.encode(pa.array(texts))
         assert (ids.tolist(), counts.tolist()) == (sum(expected, []), [len(own) for own in expected])
@@ -83,7 +83,8 @@ def test_sequences_hold_exactly_the_ids_of_all_rows(spark):
         (number, b"".join(row.ids for row in own), [row.length for row in own])
         for number, own in sequences_of(pieces, 64).items()
     ]
-    assert bag((number, bytes(ids), sizes) for number, ids, sizes in assemble_sequences(placed).collect()) == bag(expected)
+    assembled = assemble_sequences(placed).collect()
+    assert bag((number, bytes(ids), sizes) for number, ids, sizes in assembled) == bag(expected)
 
 
 def test_exchanges_close_gaps_and_place_every_piece_once(spark):

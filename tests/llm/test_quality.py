@@ -90,7 +90,8 @@ def test_scores_are_the_difference_of_two_gaussian_log_densities(spark):
 @pytest.mark.parametrize("marks", [[], [(1, 1)], [(1, 1), (901, 0), (905, 1), (905, 0)]])
 def test_odd_rows_are_scored_however_few_the_labels(spark, marks):
     features = quality_features(documents(spark, [(1, prose(1, 60_000)), *ODD_ROWS]))
-    scores = [row.score for row in fit_quality_model(features, literal_rows(spark, marks, LABELS)).score(features).collect()]
+    model = fit_quality_model(features, literal_rows(spark, marks, LABELS))
+    scores = [row.score for row in model.score(features).collect()]
     assert len(scores) == len(ODD_ROWS) + 1 and all(0 <= score <= 1 for score in scores)
     assert len(marks) > 1 or scores == pytest.approx([(len(marks) + 1) / (len(marks) + 2)] * len(scores))
 

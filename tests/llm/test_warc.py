@@ -9,7 +9,8 @@ from ledgerstar.llm.queries import archive_round_trip
 from ledgerstar.llm.warc import coalesced_ranges, read_index, read_pages, read_records, write_archives
 from ledgerstar.llm.warc_records import decode_record
 from ledgerstar.sources.literals import literal_rows
-from tests.llm.corpus import bag, prose, table
+from tests.llm.corpus import bag, prose
+from tests.support import assert_matches_sql
 
 SCHEMA = "page_id bigint, url string, html string"
 LARGE, SMALL = "é" * 500, "x" * 999
@@ -46,7 +47,8 @@ def described(page_id: int | None, html: str | None, refers_to: int | None) -> t
 def test_large_copies_revisit_the_page_with_the_largest_id(spark, archive):
     records = read_records(archive, read_index(spark, archive))
     expected = [described(i, html, 7 if html == LARGE and i != 7 else None) for i, _, html in PAGES]
-    assert bag(records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")) == bag(expected)
+    columns = ("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+    assert bag(records.select(*columns)) == bag(expected)
 
 
 def test_pages_come_back_whole_also_through_a_revisit(spark, archive, like_a_cluster):
@@ -94,10 +96,4 @@ def test_no_pages(spark, tmp_path):
 
 
 def test_the_job_reads_back_every_page(spark, small_source, like_a_cluster):
-    pages = table(small_source, "pages")
-    expected = []
-    for page in pages:
-        last = max(other["page_id"] for other in pages if other["html"] == page["html"])
-        is_revisit = last != page["page_id"] and len(page["html"].encode()) >= 1000
-        expected.append((*described(page["page_id"], page["html"], last if is_revisit else None), page["url"]))
-    assert bag(archive_round_trip(spark, small_source)) == bag(expected)
+    assert_matches_sql(archive_round_trip(spark, small_source), "archive_round_trip", small_source)
