@@ -51,7 +51,8 @@ def _possible_pairs(texts: DataFrame, width: int, max_odd_percent: float) -> lis
         f"'odd_rows', sum(least(side{n}, rows{n} - side{n})))"
         for n in numbers
     )
-    pairs = groups.groupBy("determinant").agg(F.expr(f"array({bounds}) AS bounds")).select("determinant", F.inline("bounds"))
+    bounded = groups.groupBy("determinant").agg(F.expr(f"array({bounds}) AS bounds"))
+    pairs = bounded.select("determinant", F.inline("bounds"))
     possible = _qualifying(pairs, max_odd_percent).where("determinant != dependent")
     return [tuple(pair) for pair in possible.select("determinant", "dependent").collect()]
 
@@ -65,7 +66,8 @@ def column_dependencies(name: str, rows: DataFrame, max_odd_percent: float = MAX
     """
     columns = data_columns(rows)
     texts = rows.selectExpr(*(f"CAST({quoted(column)} AS string) AS c{n}" for n, column in enumerate(columns)))
-    texts = materialized(texts.selectExpr("*", *(f"nvl2(c{n}, xxhash64(c{n}), NULL) AS h{n}" for n in range(len(columns)))))
+    hashes = (f"nvl2(c{n}, xxhash64(c{n}), NULL) AS h{n}" for n in range(len(columns)))
+    texts = materialized(texts.selectExpr("*", *hashes))
     if not (pairs := _possible_pairs(texts, len(columns), max_odd_percent)):
         return literal_rows(rows.sparkSession, [], SCHEMA)
 

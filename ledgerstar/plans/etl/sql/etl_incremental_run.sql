@@ -26,7 +26,8 @@ facts AS (
     FROM newest_lines l JOIN extracts e ON l.extracted_at IS NOT DISTINCT FROM e.extracted_at
     LEFT JOIN newest_accounts a ON l.ct_num = a.ct_num
     UNION ALL
-    SELECT 'achats', load_no, ct_numpayeur, date_full, NULL, try_cast(total_ht::VARCHAR AS DECIMAL(20, 6)) FROM purchases
+    SELECT 'achats', load_no, ct_numpayeur, date_full, NULL, try_cast(total_ht::VARCHAR AS DECIMAL(20, 6))
+    FROM purchases
 )
 SELECT schema_name, load_no, account_code, year(dated)::INTEGER AS annee, month(dated)::INTEGER AS mois,
     customer_name, count(*) AS fact_rows, total(value) AS total_ht

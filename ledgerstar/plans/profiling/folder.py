@@ -49,7 +49,8 @@ def _comparable(field: T.StructField) -> str:
         return f"IF({value} = 0, 0, {value}) AS {value}"
     if isinstance(field.dataType, T.TimestampType):
         return f"unix_micros({value}) AS {value}"
-    return f"to_json({value}) AS {value}" if isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType) else value
+    is_nested = isinstance(field.dataType, T.ArrayType | T.MapType | T.StructType)
+    return f"to_json({value}) AS {value}" if is_nested else value
 
 
 def _stage(source: ExportFolder, name: str, staging: Zone) -> tuple[DataFrame, int]:
@@ -61,7 +62,8 @@ def _stage(source: ExportFolder, name: str, staging: Zone) -> tuple[DataFrame, i
 def _table_profiles(spark: SparkSession, staged: dict[str, tuple[DataFrame, int]]) -> DataFrame:
     tables = {name: rows.selectExpr(*map(_comparable, rows.schema)) for name, (rows, _) in staged.items()}
     columns = ColumnSet(tables, [(name, column) for name, rows in tables.items() for column in rows.columns])
-    sizes = literal_rows(spark, [(name, size) for name, (_, size) in staged.items()], "table_name string, raw_rows bigint")
+    sizes = [(name, size) for name, (_, size) in staged.items()]
+    sizes = literal_rows(spark, sizes, "table_name string, raw_rows bigint")
     counts = {"staged_rows": F.col("row_count"), "filled_count": F.expr("row_count - null_count")}
     profiles = column_duplicates(columns).join(sizes, "table_name").withColumns(counts)
     return profiles.selectExpr("'table' AS origin", *_PROFILE)
@@ -70,7 +72,9 @@ def _table_profiles(spark: SparkSession, staged: dict[str, tuple[DataFrame, int]
 def _file_profiles(records: DataFrame, inventory: DataFrame) -> DataFrame:
     by_column = ["table_name", "column_name"]
     cells = records.selectExpr("table_name", "explode(record) AS (column_name, value)")
-    values = cells.groupBy(*by_column).agg(F.count("value").alias("filled_count"), F.count_distinct("value").alias("texts"))
+    values = cells.groupBy(*by_column).agg(
+        F.count("value").alias("filled_count"), F.count_distinct("value").alias("texts")
+    )
     return (
         column_catalogue(inventory)
         .join(inventory.groupBy("table_name").agg(F.sum("record_count").alias("raw_rows")), "table_name")

@@ -93,7 +93,8 @@ def amount_quantiles(rows: DataFrame, by: Sequence[str], percentiles: Sequence[i
         .groupBy("grp", "percentile", "line_count", F.expr("IF(double(value) = estimate, value, NULL) AS amount"))
         .count()
     )
-    ranked = counts.withColumn("reached", F.sum("count").over(Window.partitionBy("grp", "percentile").orderBy("amount")))
+    ascending = Window.partitionBy("grp", "percentile").orderBy("amount")
+    ranked = counts.withColumn("reached", F.sum("count").over(ascending))
     chosen = "coalesce(min(IF(100 * reached >= line_count * percentile, amount, NULL)), max(amount)) AS value_estimate"
     found = ranked.groupBy("grp", "percentile", "line_count").agg(F.expr(chosen))
     return found.select("grp.*", "percentile", "line_count", "value_estimate")

@@ -54,7 +54,8 @@ def check_foreign_keys(spark: SparkSession, source_dir: str, model: Model = ERP_
 
     def findings(child: str, column: str, parent: str, key: str) -> DataFrame:
         rows = orphans(values(erp.staged(child), column), values(erp.staged(parent), key), "key_value")
-        return rows.select("row_no", F.lit(column).alias("column_name"), F.lit(parent).alias("parent_table"), "key_value")
+        labels = F.lit(column).alias("column_name"), F.lit(parent).alias("parent_table")
+        return rows.select("row_no", *labels, "key_value")
 
     return union_all(
         _of_table(name, findings(name, column, *table.parent_of(column)))

@@ -24,7 +24,8 @@ class NamedTables:
 
     def __init__(self, erp: Erp, lake: Lake, names: Sequence[str]):
         self._records, inventory = staged_file_records(erp.folder.path, lake, "declared_model_files", names)
-        self._of_files = {row[0] for row in inventory.where("header IS NOT NULL").select("table_name").distinct().collect()}
+        readable = inventory.where("header IS NOT NULL").select("table_name").distinct()
+        self._of_files = {name for (name,) in readable.collect()}
         others = [name for name in names if name not in self._of_files]
         self._exported, self.absent = try_each(erp.spark, lambda name: erp.staged(name.lower()), others)
 
@@ -107,5 +108,6 @@ def check_declared_model(
     by_rule = ["table_name", "column_name", "rule"]
     listed = literal_rows(spark, rules, "table_name string, column_name string, rule string, checked boolean")
     counts = listed.join(violations.groupBy(*by_rule).count(), by_rule, "left")
-    lake.reports.write("model_rules", counts.selectExpr(*by_rule, "IF(checked, coalesce(count, 0), NULL) AS violations"))
+    counts = counts.selectExpr(*by_rule, "IF(checked, coalesce(count, 0), NULL) AS violations")
+    lake.reports.write("model_rules", counts)
     return violations

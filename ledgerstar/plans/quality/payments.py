@@ -53,7 +53,8 @@ def reconcile_payments_with_headers(spark: SparkSession, source_dir: str) -> Dat
     A payment id counts once, and so does each payment without one.
     """
     files = read_raw_files(spark, source_dir).where(F.col("table_name") == PAYMENTS)
-    records = declared_columns(file_records(parse_files(files)), PAYMENT_COLUMNS).drop("dr_libelle", "unreadable_fields")
+    records = declared_columns(file_records(parse_files(files)), PAYMENT_COLUMNS)
+    records = records.drop("dr_libelle", "unreadable_fields")
     records = records.withColumn("unnumbered", F.when(F.isnull("dr_no"), F.struct("file_id", "record_no")))
     payments = keep_first(records, ["dr_no", "unnumbered"], ["file_id", "record_no"])
     headers = Erp(spark, source_dir).staged(HEADERS, keyed_by="do_piece").select(

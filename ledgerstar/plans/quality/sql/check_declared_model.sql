@@ -1,10 +1,12 @@
 WITH declared (table_name, column_name, in_key, required, kind, parent) AS (
-    VALUES ('F_DOCREGL', 'DR_NO', true, true, 'integer', NULL), ('F_DOCREGL', 'DO_PIECE', false, true, NULL, 'f_docentete'),
+    VALUES ('F_DOCREGL', 'DR_NO', true, true, 'integer', NULL),
+        ('F_DOCREGL', 'DO_PIECE', false, true, NULL, 'f_docentete'),
         ('F_DOCREGL', 'DR_DATE', false, false, 'time', NULL), ('F_DOCREGL', 'DR_MONTANT', false, true, 'amount', NULL),
         ('F_DOCREGL', 'DR_LIBELLE', false, false, 'short', NULL),
         ('F_ARTSTOCK', 'AR_REF', true, true, NULL, 'f_article'), ('F_ARTSTOCK', 'DE_NO', true, true, NULL, NULL),
         ('F_ARTSTOCK', 'CBMODIFICATION', false, true, 'time', NULL),
-        ('F_ARTCLIENT', 'AR_REF', true, true, NULL, 'f_article'), ('F_ARTCLIENT', 'CT_NUM', true, true, NULL, 'f_comptet')
+        ('F_ARTCLIENT', 'AR_REF', true, true, NULL, 'f_article'),
+        ('F_ARTCLIENT', 'CT_NUM', true, true, NULL, 'f_comptet')
 ),
 cells AS (
     SELECT * FROM (SELECT DISTINCT file_id, record_no, table_name FROM stage_raw_files)

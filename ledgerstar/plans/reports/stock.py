@@ -29,7 +29,8 @@ def stock_cover_by_article(
     """Set each article's stock against its sales of the ``days`` up to ``last_day``, in days of cover."""
     records, _ = staged_file_records(source_dir, Lake(spark, lake_dir), "stock_files", [STOCK])
     end = date.fromisoformat(last_day)
-    lines = Erp(spark, source_dir).sales_lines("ar_ref", day=as_time("do_date").cast("date"), sold_qty=as_amount("dl_qte"))
+    erp = Erp(spark, source_dir)
+    lines = erp.sales_lines("ar_ref", day=as_time("do_date").cast("date"), sold_qty=as_amount("dl_qte"))
     recent = lines.where(F.col("day").between(end - timedelta(days=days - 1), end)).where("ar_ref IS NOT NULL")
     both = latest_stock(records).withColumn("depot", F.lit(1)).unionByName(recent, allowMissingColumns=True)
     sums = (total(column).alias(column) for column in ("stock_qty", "stock_value", "sold_qty"))

@@ -66,7 +66,8 @@ def rejections(staged: DataFrame, table: TableModel, lake: Lake) -> DataFrame:
     rows = materialized(rows.select("row_no", "key", F.coalesce("fault", inherited).alias("fault")))
 
     valid = rows.where("fault IS NULL")
-    repeated = valid.groupBy("key").agg(F.min("row_no").alias("first"), F.count("*").alias("copies")).where("copies > 1")
+    keys = valid.groupBy("key").agg(F.min("row_no").alias("first"), F.count("*").alias("copies"))
+    repeated = keys.where("copies > 1")
     later = lookup(valid, repeated, ["key"], "inner").where("row_no > first")
     duplicates = later.select("row_no", F.lit("duplicate"), F.lit(",".join(table.key)))
     return rows.where("fault IS NOT NULL").select("row_no", "fault.*").union(duplicates)
@@ -108,5 +109,6 @@ def load_relational_model(
         run_together(spark, *(partial(_load_table, erp, lake, name, tables.get(name, TableModel())) for name in ready))
         order.done(*ready)
     outcomes = union_all(_outcomes(lake, name, table) for name, table in tables.items())
-    lake.reports.write("relational_load", outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count")))
+    counts = outcomes.groupBy("table_name", "outcome").agg(F.count("*").alias("row_count"))
+    lake.reports.write("relational_load", counts)
     return outcomes

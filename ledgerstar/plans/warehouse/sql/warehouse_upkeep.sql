@@ -1,5 +1,6 @@
 WITH facts AS (
-    SELECT 'ventes' AS schema_name, date_cle AS dated, code_client AS account, montant_ht AS amount FROM upsert_sales_fact
+    SELECT 'ventes' AS schema_name, date_cle AS dated, code_client AS account, montant_ht AS amount
+    FROM upsert_sales_fact
     UNION ALL SELECT 'achats', date_full, ct_numpayeur, total_ht FROM append_purchases_fact
 ),
 updated AS (

@@ -80,7 +80,8 @@ class ExportFolder:
         groups = _by_header(self.spark, path) if file_format == "csv" and self._folder.is_folder(entry) else []
         if len(groups) > 1:
             return [self.spark.read.load(paths, file_format, **SOURCE_OPTIONS[file_format]) for paths in groups]
-        return [_spread(self.spark.read.load(path, file_format, **SOURCE_OPTIONS[file_format]), self._folder.size(entry))]
+        rows = self.spark.read.load(path, file_format, **SOURCE_OPTIONS[file_format])
+        return [_spread(rows, self._folder.size(entry))]
 
     def stream(self, name: str, schema: str, files_per_batch: int) -> DataFrame:
         """The table as a stream: its files now, and those that land in its folder later.

@@ -200,7 +200,8 @@ class Table:
         stored = self._current()
         written = self._write(rows.withColumn(_AGE, F.lit(-self.version)), stored.format, self.partitioning)
         changes = _updated(stored.changes, (), written)
-        self.publish(replace(stored, changes=changes, key=key, tag=None, notes=notes or stored.notes, same_rows_as=None))
+        notes = stored.notes if notes is None else notes
+        self.publish(replace(stored, changes=changes, key=key, tag=None, notes=notes, same_rows_as=None))
 
     def clear(self, schema: StructType) -> DataFrame:
         """Make the table empty without writing any data file."""
@@ -230,7 +231,9 @@ class Table:
         if not labels:
             return
         sizes = {label: self.size([label]) for label in labels}
-        files = {label: max(min(count, math.ceil(size / COMPACTED_FILE_BYTES)), 1) for label, (count, size) in sizes.items()}
+        files = {
+            label: max(min(count, math.ceil(size / COMPACTED_FILE_BYTES)), 1) for label, (count, size) in sizes.items()
+        }
         rows = self.read(labels)
         if partitioning:
             own_files = F.from_json(F.lit(json.dumps(files)), "map<string, int>")[partitioning.label()]

@@ -77,8 +77,8 @@ def rows_of(frame, *columns: str) -> list[tuple]:
 
 def _typed_sql(name: str, source_dir: str) -> tuple[list[tuple[str, str]], list[tuple]]:
     with duckdb.connect() as connection:
-        for table in SCHEMAS:
-            connection.execute(f"CREATE VIEW {table} AS SELECT * FROM '{source_dir}/{table}.parquet'")
+        for path in Path(source_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM '{path}'")
         result = connection.execute(statement(name))
         types = [(column, str(kind).lower().replace(" ", "")) for column, kind, *_ in result.description]
         return [(column, _SPARK_TYPES.get(kind, kind)) for column, kind in types], _comparable(result.fetchall())

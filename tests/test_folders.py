@@ -20,7 +20,7 @@ from tests.support import rows_of, write_source
 def test_each_csv_file_of_a_table_is_read_by_its_own_header(spark, tmp_path):
     folder = tmp_path / "F_ARTFOURNISS.csv"
     folder.mkdir()
-    (folder / "1.csv").write_bytes("﻿AF_REFFOURNISS,AR_REF,CT_NUM\r\nR1,ART1,SUP1\r\n".encode())
+    (folder / "1.csv").write_bytes("\ufeffAF_REFFOURNISS,AR_REF,CT_NUM\r\nR1,ART1,SUP1\r\n".encode())
     (folder / "2.csv").write_text("CT_NUM, af_reffourniss ,AR_REF\nSUP2,R2,ART2\n")
     (folder / "3.csv.gz").write_bytes(gzip.compress(b"AF_REFFOURNISS\nR3\n"))
     (folder / "4.csv").write_text("AF_REFFOURNISS,AR_REF,CT_NUM\nR4,ART4,SUP4\n")
@@ -37,7 +37,7 @@ def test_a_stream_refuses_a_csv_file_with_another_header(spark, tmp_path, lake_d
         rows = ExportFolder(spark, str(tmp_path)).stream("t", "a string, b string", 10)
         process_available(rows, Lake(spark, lake_dir), "t", lambda batch, _: seen.extend(rows_of(batch)))
 
-    (tmp_path / "t.csv" / "1.csv").write_bytes("﻿A,B\n1,2\n".encode())
+    (tmp_path / "t.csv" / "1.csv").write_bytes("\ufeffA,B\n1,2\n".encode())
     run()
     (tmp_path / "t.csv" / "2.csv").write_text("B,A\n4,3\n")
     with pytest.raises(Exception, match="header"):
@@ -96,4 +96,4 @@ def test_tables_of_any_name_and_types_are_staged_and_profiled(spark, tmp_path, l
 
 def test_an_empty_export_keeps_its_mark_and_header(spark, tmp_path):
     write_files(literal_rows(spark, [], "a int, b string"), str(tmp_path / "t"), MARKED_CSV)
-    assert [file.read_bytes() for file in tmp_path.glob("t/*.csv")] == ["﻿a,b\n".encode()]
+    assert [file.read_bytes() for file in tmp_path.glob("t/*.csv")] == ["\ufeffa,b\n".encode()]

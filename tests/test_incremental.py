@@ -13,7 +13,17 @@ from ledgerstar.plans.incremental.monthly_sales import refresh_monthly_sales
 from ledgerstar.plans.warehouse.upkeep import compact
 from ledgerstar.sources.lake import Lake
 from ledgerstar.streaming.files import stream_ingest_files
-from tests.support import SCHEMAS, assert_matches_sql, damage, failing_write, line, new_rows, rows_of, week, write_source
+from tests.support import (
+    SCHEMAS,
+    assert_matches_sql,
+    damage,
+    failing_write,
+    line,
+    new_rows,
+    rows_of,
+    week,
+    write_source,
+)
 
 BASE = [
     line(1, ct_num="C1", do_date="2023-01-10", dl_montantht="10"),
@@ -89,7 +99,8 @@ def test_later_runs_never_put_back_an_older_fact_or_change_a_stored_member(spark
 
     JOBS["load_warehouse"](spark, source("again"), lake_dir)
     assert rows_of(facts.read(), "dl_no", "montant_ht", "load_no") == [(1, 500, 2), (2, 200, 3), (3, 30, 1)]
-    assert rows_of(lake.counts().where("step = 'load.ventes.fact_ventes'"), "counter", "value") == [("already_stored", 3)]
+    counts = lake.counts().where("step = 'load.ventes.fact_ventes'")
+    assert rows_of(counts, "counter", "value") == [("already_stored", 3)]
 
 
 def test_appends_are_numbered_and_read_only_the_dates_that_they_bring(spark, tmp_path, lake_dir):

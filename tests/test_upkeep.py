@@ -23,7 +23,8 @@ def stored(lake: Lake) -> dict:
 
 
 def test_a_warehouse_survives_a_failed_delivery_a_compaction_and_a_restore(spark, lake, tmp_path, capsys):
-    base = write_source(tmp_path / "base", f_docligne=[line(1, ct_num="C1", dl_montantht="1"), line(2, dl_montantht="2")])
+    lines = [line(1, ct_num="C1", dl_montantht="1"), line(2, dl_montantht="2")]
+    base = write_source(tmp_path / "base", f_docligne=lines)
     assert main(["etl", "--lake", lake.root, "--source", base]) == 0
     assert main(["backup", "--lake", lake.root, "--into", str(tmp_path / "backups")]) == 0
     loaded, backup = stored(lake), capsys.readouterr().out.strip()

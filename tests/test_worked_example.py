@@ -26,7 +26,8 @@ def delivery(dl_no: int | None, piece: str, account: str | None, article: str |
 
 def header(piece: str, payer: str | None, category: str, total: str, **more) -> dict:
     side = int(category != "Ventes")
-    return {"do_piece": piece, "ct_numpayeur": payer, "int_catcompta": category, "do_domaine": side, "fnt_totalttc": total, **more}
+    named = {"do_piece": piece, "do_domaine": side, "ct_numpayeur": payer}
+    return {**named, "int_catcompta": category, "fnt_totalttc": total, **more}
 
 
 def csv_file(table: str, *records: str) -> dict:
@@ -60,7 +61,8 @@ TABLES = {
     ],
     "f_docentete": [
         header("7", "C1", "Ventes", "100", do_datelivr="2024-03-04"),
-        header("7 ", "S1", "ACHATS UE", "36", do_date="2024-03-01", do_datelivr="01/03/2024", int_expedit="Fret aérien"),
+        header("7 ", "S1", "ACHATS UE", "36", do_date="2024-03-01", do_datelivr="01/03/2024")
+        | {"int_expedit": "Fret aérien"},
         header("7", "S1", "Achats", "999"),
         header("P9", None, "Achats", "5", do_date="31/02/2024"),
         header("FA8", "INC", "Achatsx", "100"),
@@ -71,7 +73,9 @@ TABLES = {
             "DR_NO,DO_PIECE,CT_NUMPAYEUR,DR_MONTANT",
             *("1,FA8,INC,60", "2,FA8,,40", "1,FA8,INC,60", ",7,C1,50", ",7,C1,50", "3,7,,1", "4,,C1,2", "x,X1,C1,3"),
         ),
-        csv_file("F_ARTSTOCK", "AR_REF,DE_NO,AS_QTESTO,CBMODIFICATION", "A,1,9,", "A,1,3,2024-01-01", "A,1,7,2024-01-01"),
+        csv_file(
+            "F_ARTSTOCK", "AR_REF,DE_NO,AS_QTESTO,CBMODIFICATION", "A,1,9,", "A,1,3,2024-01-01", "A,1,7,2024-01-01"
+        ),
         csv_file("F_ARTSTOCK", "AS_QTESTO,AR_REF", "1,A", "5,Q"),
         csv_file("P_EMPTY", "REF"),
     ],
@@ -111,10 +115,22 @@ def test_wide_tables(published):
 @pytest.mark.parametrize(
     ("schema", "table", "members"),
     [
-        ("ventes", "dim_famillesarticles", [("INC", UNKNOWN, UNKNOWN), ("F2", "NEGO", None), ("F1", "ACHA", "COLLECTION")]),
-        ("ventes", "dim_article", [("INC", UNKNOWN, 1), ("B", AWKWARD, 2), ("A", "livrees par BL N° 42", 3), ("Z", None, 1)]),
+        (
+            "ventes",
+            "dim_famillesarticles",
+            [("INC", UNKNOWN, UNKNOWN), ("F2", "NEGO", None), ("F1", "ACHA", "COLLECTION")],
+        ),
+        (
+            "ventes",
+            "dim_article",
+            [("INC", UNKNOWN, 1), ("B", AWKWARD, 2), ("A", "livrees par BL N° 42", 3), ("Z", None, 1)],
+        ),
         ("ventes", "dim_client", [("INC", UNKNOWN), ("C1", "First"), ("INC", "Real"), ("S1", "Seller")]),
-        ("ventes", "dim_temps", [(FILLER, 1900, 1, 1), (FILLER, 1900, 1, 1), (MARCH_1, 2024, 3, 1), (MARCH_5, 2024, 3, 5)]),
+        (
+            "ventes",
+            "dim_temps",
+            [(FILLER, 1900, 1, 1), (FILLER, 1900, 1, 1), (MARCH_1, 2024, 3, 1), (MARCH_5, 2024, 3, 5)],
+        ),
         ("achats", "dim_famille_article", [("INC", UNKNOWN, UNKNOWN), ("F2", "NEGO", None)]),
         ("achats", "dim_article", [("INC", UNKNOWN, 1), ("B", AWKWARD, 2)]),
         ("achats", "dim_fournisseur", [("INC", UNKNOWN), ("S1", "Seller")]),
@@ -142,7 +158,7 @@ def test_published_files_open_with_one_mark_and_lose_nothing(published):
     assert len(exports) == 13
     for zone, name, folder in exports:
         exported = lake.exports(zone).read(name)
-        opening = f"﻿{','.join(exported.columns)}\n".encode()
+        opening = f"\ufeff{','.join(exported.columns)}\n".encode()
         assert {file.read_bytes()[: len(opening)] for file in Path(folder).glob("*.csv")} == {opening}
     for name, columns in (("ventes", SALES_COLUMNS), ("achats", PURCHASES_COLUMNS)):
         assert rows_of(lake.exports("wide").read(name)) == rows_of(lake.wide.read(name), *columns)
@@ -219,7 +235,8 @@ def test_the_callers_own_model_is_checked_and_what_is_absent_reported(spark, sou
     ]
     reports = Lake(spark, lake_dir).reports
     counts = {row[:3]: row[3] for row in rows_of(reports.read("model_rules"))}
-    assert (len(counts), counts["F_ARTSTOCK", "AR_REF", "length"], counts["F_ARTSTOCK", "DE_NO", "reference"]) == (9, 0, None)
+    assert len(counts) == 9
+    assert (counts["F_ARTSTOCK", "AR_REF", "length"], counts["F_ARTSTOCK", "DE_NO", "reference"]) == (0, None)
     assert rows_of(reports.read("absent_tables"), "table_name") == [("depots",)]
     by_account = {"f_docligne": {"key": ["dl_no", "ct_num"]}}
     assert rows_of(JOBS["check_primary_keys"](spark, source, by_account), "key_value") == [(None,), ("4,S1",)]
@@ -247,6 +264,7 @@ def test_name_lists_header_lists_and_paired_tables_are_stored(spark, source, lak
     assert rows_of(reports.read("empty_tables")) == [("P_EMPTY",), ("f_artfourniss",)]
     assert rows_of(reports.read("non_empty_tables")) == [("F_ARTSTOCK",), ("F_DOCREGL",), ("f_article",)]
     assert reports.read("tables_over_10_rows").isEmpty() and reports.read("tables_over_100_rows").isEmpty()
-    assert dict(reports.read("header_lists").collect())["F_DOCREGL"] == ["DR_NO", "DO_PIECE", "CT_NUMPAYEUR", "DR_MONTANT"]
+    headers = dict(reports.read("header_lists").collect())
+    assert headers["F_DOCREGL"] == ["DR_NO", "DO_PIECE", "CT_NUMPAYEUR", "DR_MONTANT"]
     paired = reports.table("paired_f_comptet").read(["ct_numpayeur~ct_num"])
     assert rows_of(paired, "row_no_doc", "row_no_cmp") == [(1, 1), (2, 4), (5, 3)]
