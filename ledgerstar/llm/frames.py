@@ -74,13 +74,15 @@ def constant_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) ->
     )
 
 
-def bounded_sample(rows: DataFrame, group: str, size: int) -> DataFrame:
-    """At most ``size`` distinct documents for each non-null value of ``group``, the same in every run.
+def bounded_sample(rows: DataFrame, size: int, per: str | None = None) -> DataFrame:
+    """At most ``size`` distinct documents, in all or for each non-null value of ``per``; the same in every run.
 
-    A hash thins each group to about twice the size before any text is shuffled.
+    A hash thins the rows to about twice that many before any text is shuffled.
     """
-    shares = rows.groupBy(group).agg((2.0 * size / F.count("*")).alias("share"))
     drawn = rows.withColumn("draw", F.pmod(F.xxhash64("doc_id", "text"), F.lit(1 << 52)) / (1 << 52))
-    thinned = drawn.join(join_side(shares), group).where("draw < share").drop("share").distinct()
-    place = F.row_number().over(Window.partitionBy(group).orderBy("draw"))
+    if per is None:
+        return drawn.where(F.col("draw") * rows.count() < 2 * size).distinct().orderBy("draw").limit(size).drop("draw")
+    shares = rows.groupBy(per).agg((2.0 * size / F.count("*")).alias("share"))
+    thinned = drawn.join(join_side(shares), per).where("draw < share").drop("share").distinct()
+    place = F.row_number().over(Window.partitionBy(per).orderBy("draw"))
     return thinned.withColumn("place", place).where(F.col("place") <= size).drop("place", "draw")

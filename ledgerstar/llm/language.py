@@ -121,7 +121,7 @@ def fit_language_model(
     """
     labelled = docs.select(doc_id(), F.col(label).cast("string").alias("lang"), text_of().alias("text"))
     labelled = labelled.where("lang IS NOT NULL")
-    sample = bounded_sample(labelled, "lang", documents_per_language).hint("rebalance")
+    sample = bounded_sample(labelled, documents_per_language, per="lang").hint("rebalance")
     counts = map_texts(sample.select("lang", "text"), _ngram_counts, "lang string, ngram bigint, uses double")
     counts = materialized(counts.groupBy("lang", "ngram").agg(F.sum("uses").alias("uses")))
     totals = counts.groupBy("lang").agg(F.sum("uses").alias("total"))

@@ -126,7 +126,7 @@ def fit_licence_model(
     vocabulary = sorted({ngram for row in known for ngram in row.ngrams})
     notice_pairs = {name: [row.pairs for row in known if row.family == name and row.pairs] for name in notices}
 
-    sample = bounded_sample(docs.select(doc_id(), "text", F.lit(0).alias("everyone")), "everyone", background_documents)
+    sample = bounded_sample(docs.select(doc_id(), "text"), background_documents)
     any_notice = _constant([pairs for family in notice_pairs.values() for pairs in family], "array<array<string>>")
     background = _paragraphs(sample).where(let(_pairs(words), lambda own: _similarity(own, any_notice)) < 0.5)
 

@@ -56,7 +56,8 @@ def test_false_hits_of_a_crowded_filter_are_taken_off():
 def test_the_sample_is_bounded_for_each_group_and_counts_copies_once(spark):
     rows = [*((number, "text", "hot") for number in range(500)), *[(1, "copy", "rare")] * 9, (2, "text", None)]
     docs = documents(spark, rows, ", lang string").select("doc_id", "text", "lang")
-    assert bag(bounded_sample(docs, "lang", 20).groupBy("lang").count()) == bag([("hot", 20), ("rare", 1)])
+    assert bag(bounded_sample(docs, 20, per="lang").groupBy("lang").count()) == bag([("hot", 20), ("rare", 1)])
+    assert bounded_sample(docs, 20).count() == 20
 
 
 def test_without_examples_every_text_is_undetermined(spark):
