@@ -7,17 +7,26 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerstar.session import apply_job_settings
+from ledgerstar.sources.folder import Folder
 from ledgerstar.sources.scratch import materialized
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# Parquet is split only between row groups, while a megabyte of text is already worth a task.
+ROW_GROUP_BYTES = 128 << 20
+TASK_BYTES = 1 << 20
+
 KEY_TYPE = "struct<doc_id: bigint, text_hash: bigint>"
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<name>.parquet`` of a corpus folder."""
+    """The table ``<name>.parquet`` of a corpus folder. A lone file that one task would read is dealt out."""
     apply_job_settings(spark)
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+    place, entry = Folder(spark, folder), f"{name}.parquet"
+    rows = spark.read.parquet(f"{place.path}/{entry}")
+    if place.is_folder(entry) or not 2 * TASK_BYTES <= (size := place.size(entry)) <= ROW_GROUP_BYTES:
+        return rows
+    return rows.repartition(min(size // TASK_BYTES, spark.sparkContext.defaultParallelism))
 
 
 def text_of(column: str = "text") -> Column:
