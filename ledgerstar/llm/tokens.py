@@ -1,8 +1,11 @@
 """Token ids of whole documents, cut into pieces that fit a training sequence."""
 
 import os
+import re
+import string
+import struct
 from functools import lru_cache
-from itertools import islice, pairwise
+from itertools import islice
 from pathlib import Path
 
 import numpy as np
@@ -18,10 +21,12 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 ID_TYPE = np.dtype("<u4")
 
-# What a Python worker remembers of the words it has encoded: some 150 MB.
-REMEMBERED_WORDS = 1_000_000
+# What a Python worker remembers of the words it has encoded: some 90 MB.
+REMEMBERED_WORDS = 600_000
 LONGEST_REMEMBERED_WORD = 40
-_WORDS_PER_CALL = 256
+
+# Latin, Greek and Cyrillic letters: no two of them merge when Unicode is normalised.
+_ALPHABETS = "".join(filter(str.isalpha, map(chr, range(0x530))))
 
 
 def tokenizer_path(name: str, folder: str | None = None) -> str:
@@ -33,21 +38,32 @@ class Encoder:
     """A ``tokenizers`` tokenizer that never adds special tokens, pads or truncates.
 
     One that marks word ends and drops white space encodes each word alike wherever it stands. Then a
-    word is encoded once and remembered, which gives the same ids about ten times as fast.
+    word is encoded once and remembered, which gives the same ids about ten times as fast. A *plain*
+    word, of letters and closing punctuation, is remembered as its lower-case stem and its ending.
+    The tokenizer itself is asked for which characters that changes nothing.
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._remembered: dict[bytes, bytes] = {}
         probe = " One  two,\tthree's\n4\x0b5\x0c-\r- "
-        by_word = [token for word in probe.split() for token in self._ids(word)]
-        marks_ends = bool(getattr(self._tokenizer.model, "end_of_word_suffix", None))
-        self._words_are_independent = marks_ends and self._ids(probe) == by_word
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        self._words_are_independent = bool(
+            getattr(self._model, "end_of_word_suffix", None)
+            and self._tokenizer.normalizer
+            and self._tokenizer.pre_tokenizer
+            and not any(token.isalpha() or len(token.split()) != 1 for token in added)
+            and self._ids(probe) == [token for word in probe.split() for token in self._ids(word)]
+        )
+        if self._words_are_independent:
+            self._spellings = self._plain_letters()
+            closers = (c for c in string.punctuation if self._pieces(f"a{c}{c}") == ["a", c + c])
+            closers = "".join(f"\\{c}" for c in closers if c not in "".join(added))
+            self._stem = re.compile(f"[{''.join(map(chr, self._spellings))}]+")
+            self._plain_word = f"^(?P<stem>{self._stem.pattern})(?P<ending>{f'[{closers}]*' if closers else ''})$"
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts end to end, and how many each text has."""
@@ -55,28 +71,49 @@ class Encoder:
             each = [np.array(self._ids(text), ID_TYPE) for text in texts.to_pylist()]
             return np.concatenate(each), np.array([len(ids) for ids in each])
         words = Words.of(texts)
-        encoded = self._encode_vocabulary(words.vocabulary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
+        stems, endings = pc.extract_regex(words.vocabulary, self._plain_word).flatten()
+        parts = pa.concat_arrays([pc.coalesce(pc.utf8_lower(stems), words.vocabulary), endings.fill_null("")])
+        parts = parts.dictionary_encode()
+        encoded = self._recall(parts.dictionary.cast(pa.binary()).to_numpy(zero_copy_only=False).tolist())
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded)) // ID_TYPE.itemsize
-        ids = np.frombuffer(b"".join(encoded), ID_TYPE)
-        return ids[ranges(first_places(sizes)[words.ids], sizes[words.ids])], words.total(sizes)
+        of_word = parts.indices.to_numpy().reshape(2, -1).T
+        in_order = of_word[words.ids].ravel()
+        ids = np.frombuffer(b"".join(encoded), ID_TYPE)[ranges(first_places(sizes)[in_order], sizes[in_order])]
+        return ids, words.total(sizes[of_word].sum(axis=1))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
 
-    def _encode_vocabulary(self, words: list[bytes]) -> list[bytes]:
+    def _pieces(self, text: str) -> list[str]:
+        """The text as the tokenizer hands it to its model."""
+        normalised = self._tokenizer.normalizer.normalize_str(text)
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(normalised)]
+
+    def _plain_letters(self) -> dict[int, str]:
+        """The letters that never part a word and read like their lower case, each as the model spells it."""
+        spellings = {}
+        for letter, lower in zip(_ALPHABETS, pc.utf8_lower(pa.array(list(_ALPHABETS))).to_pylist()):
+            spelled = "".join(self._pieces(lower))
+            if spelled and self._pieces(f"{letter}a{letter}") == [f"{spelled}a{spelled}"]:
+                spellings[ord(letter)] = spelled
+        return spellings
+
+    def _recall(self, words: list[bytes]) -> list[bytes]:
         if len(self._remembered) > REMEMBERED_WORDS:
             # Common words were met early, so the older half is the one worth keeping.
             self._remembered = dict(islice(self._remembered.items(), REMEMBERED_WORDS // 2))
-        encoded = list(map(self._remembered.get, words))
-        new = [place for place, ids in enumerate(encoded) if ids is None]
-        for first in range(0, len(new), _WORDS_PER_CALL):
-            places = new[first : first + _WORDS_PER_CALL]
-            texts = [words[place].decode() for place in places]
-            encoding = self._tokenizer.encode(texts, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, ID_TYPE).tobytes()
-            borders = np.searchsorted(encoding.word_ids, np.arange(len(places) + 1)) * ID_TYPE.itemsize
-            for place, (start, end) in zip(places, pairwise(borders.tolist())):
-                encoded[place] = ids[start:end]
-                if len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                    self._remembered[words[place]] = encoded[place]
-        return encoded
+        return [ids or self._learn(word) for word, ids in zip(words, map(self._remembered.get, words))]
+
+    def _learn(self, word: bytes) -> bytes:
+        text = word.decode()
+        if self._stem.fullmatch(text):
+            ids = [token.id for token in self._model.tokenize(text.translate(self._spellings))]
+        else:
+            ids = self._ids(text)
+        packed = struct.pack(f"<{len(ids)}I", *ids)
+        if len(word) <= LONGEST_REMEMBERED_WORD:
+            self._remembered[word] = packed
+        return packed
 
 
 @lru_cache(maxsize=1)

@@ -51,7 +51,9 @@ def test_ids_are_the_tokenizers_own_even_after_words_are_forgotten(name, monkeyp
     monkeypatch.setattr(tokens, "REMEMBERED_WORDS", 50)
     tokenizer = Tokenizer.from_file(tokenizer_path(name))
     encoder = Encoder(tokenizer.to_str())
-    for texts in ([""], [TRICKY, "", "z" * 5000], [prose(1, 900), " "], ["\u2003"], [TRICKY, prose(1, 900)]):
+    draw, characters = random.Random(1), [*map(chr, range(0x560)), *" aA.,'s" * 150]
+    noise = ["".join(draw.choices(characters, k=30_000))]
+    for texts in ([""], noise, [TRICKY, "", "z" * 5000], [prose(1, 900), " "], ["\u2003"], [TRICKY, prose(1, 900)]):
         expected = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         ids, counts = encoder.encode(pa.array(texts))
         assert (ids.tolist(), counts.tolist()) == (sum(expected, []), [len(own) for own in expected])
