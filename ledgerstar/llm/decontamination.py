@@ -27,10 +27,19 @@ def _words() -> Column:
     return F.regexp_extract_all(F.translate(text_of(), ascii_uppercase, ascii_lowercase), F.lit(WORD), 0).alias("words")
 
 
+def _places(start: Column, length: Column) -> Column:
+    return F.sequence(start, start + length - 1)
+
+
+def _run_at(words: Column, start: Column, length: Column) -> Column:
+    # Inside a lambda, Spark's slice would copy all of the words each time.
+    return F.transform(_places(start, length), lambda place: words[place])
+
+
 def _runs(words: Column, length: int) -> Column:
     """All runs of ``length`` consecutive words; the whole array if it is shorter."""
-    starts = F.sequence(F.lit(1), F.greatest(F.size(words) - length + 1, F.lit(1)))
-    return F.transform(starts, lambda start: F.slice(words, start, length))
+    fitting = F.least(F.size(words), F.lit(length))
+    return F.transform(F.sequence(F.lit(0), F.size(words) - fitting), lambda start: _run_at(words, start, fitting))
 
 
 def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
@@ -88,11 +97,11 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window_words: int, min_hit_p
     )
 
     def words_at(place: Column) -> Column:
-        words = F.slice("words", place["start"] + 1, place["length"])
+        words = _run_at(F.col("words"), place["start"], place["length"])
         return F.struct(place.alias("place"), words.alias("window"))
 
     def covered(place: Column) -> Column:
-        return F.sequence(place["start"], place["start"] + place["length"] - 1)
+        return _places(place["start"], place["length"])
 
     fetched = docs.select(doc_key(), "text").join(join_side(candidates), "key")
     fetched = computed_once(fetched, "key", "places", _words())

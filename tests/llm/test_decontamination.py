@@ -30,7 +30,7 @@ TEXTS = [
     f"{' '.join(PASSAGE[:13])} {prose(2, 247)}",
     f"{prose(2, 248)} {' '.join(PASSAGE[:13])}",
     "élan ÉLAN words two_words two",
-    "go go go go, stop " + "go " * 5000,
+    "go go go go, stop " + "go " * 100_000,
     "An item without ID.",
     f"{prose(3, 40_000)} {' '.join(PASSAGE)}",
 ]
