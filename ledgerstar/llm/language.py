@@ -86,16 +86,16 @@ class LanguageModel:
         by_chance = self.false_positive_rates[:, None]
         return np.clip((found - by_chance) / (1 - by_chance), 0, 1)
 
-    def predict(self, texts: pa.Array) -> Columns:
-        if not self.languages:
-            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts))}
+    def predict(self, texts: pa.Array, min_score: float = MIN_SCORE) -> Columns:
         words = Words.of(texts)
         points, starts = code_points(words.vocabulary)
         has_letter = words.total(np.logical_or.reduceat(category_mask("L")[points], starts)) > 0
+        if not self.languages:
+            return {"lang_pred": [UNDETERMINED] * len(texts), "score": np.zeros(len(texts)), "rejected": ~has_letter}
         shares = self.shares(words)
         winners = np.where(has_letter, shares.argmax(axis=0), len(self.languages))
-        names = pa.array([*self.languages, UNDETERMINED])
-        return {"lang_pred": names.take(winners), "score": shares.max(axis=0) * has_letter}
+        names, scores = pa.array([*self.languages, UNDETERMINED]), shares.max(axis=0) * has_letter
+        return {"lang_pred": names.take(winners), "score": scores, "rejected": ~has_letter | (scores < min_score)}
 
 
 def _ngram_counts(batch: pa.RecordBatch) -> Columns:
@@ -141,11 +141,10 @@ def fit_language_model(
 
 def _predictions(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
     def predicted(batch: pa.RecordBatch) -> Columns:
-        return {"key": batch["key"], **model.predict(batch["text"])}
+        return {"key": batch["key"], **model.predict(batch["text"], min_score)}
 
-    schema = f"key {KEY_TYPE}, lang_pred string, score double"
-    predictions = map_texts(docs.select(doc_key(), text_of().alias("text")), predicted, schema)
-    return predictions.withColumn("rejected", (F.col("lang_pred") == UNDETERMINED) | (F.col("score") < min_score))
+    schema = f"key {KEY_TYPE}, lang_pred string, score double, rejected boolean"
+    return map_texts(docs.select(doc_key(), text_of().alias("text")), predicted, schema)
 
 
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
@@ -153,8 +152,9 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
 
     The score is the share of the text's n-grams that the language contains. A tie goes to the
     language with more labelled documents, then to the first by name. A text that is null or has no
-    letter is ``und`` with score 0, and so is every text if the model knows no language. Those, and
-    texts that score under ``min_score`` like one in an unknown script, are rejected. Nothing is shuffled.
+    letter is ``und`` with score 0. It is rejected, as is one that scores under ``min_score``, like a text
+    in an unknown script. A model that knows no language calls every text ``und`` but rejects only those
+    without a letter. Nothing is shuffled.
     """
     return _predictions(docs, model, min_score).select("key.doc_id", "lang_pred", "score", "rejected")
 

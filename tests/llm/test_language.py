@@ -64,7 +64,8 @@ def test_without_examples_every_text_is_undetermined(spark):
     nothing = documents(spark, [], ", lang string")
     model = fit_language_model(nothing)
     assert identify_languages(nothing, model).collect() == []
-    assert identify_languages(documents(spark, [(1, "text")]), model).collect() == [(1, "und", 0.0, True)]
+    found = identify_languages(documents(spark, [(1, "text"), (2, "42")]), model)
+    assert sorted(found.collect()) == [(1, "und", 0.0, False), (2, "und", 0.0, True)]
 
 
 def test_held_out_documents_are_identified(spark, medium_source):
