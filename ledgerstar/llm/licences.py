@@ -22,7 +22,7 @@ from ledgerstar.sources.scratch import materialized
 
 UNKNOWN = "unknown"
 BACKGROUND_DOCUMENTS = 200
-MIN_PROBABILITY = 0.5
+MAX_UNKNOWN = 0.5
 MIN_SIMILARITY = 0.6
 
 _VARIANTS = 24
@@ -201,12 +201,12 @@ def classify_paragraphs(docs: DataFrame, model: LicenceModel) -> DataFrame:
 def find_licences(
     docs: DataFrame,
     model: LicenceModel,
-    min_probability: float = MIN_PROBABILITY,
+    max_unknown: float = MAX_UNKNOWN,
     min_similarity: float = MIN_SIMILARITY,
 ) -> DataFrame:
     """Per document: ``doc_id``, ``licence``, ``licences`` and ``findings``.
 
-    A finding is a paragraph whose family has at least ``min_probability``; it is ``confirmed`` if its
+    A finding is a paragraph that is unknown with at most ``max_unknown``; it is ``confirmed`` if its
     similarity is at least ``min_similarity``. Findings are in reading order. ``licences`` lists the
     confirmed families by name, and ``licence`` is the likeliest of them, the earlier one in a tie.
     Without any, as in a null or empty text, it is ``unknown``. Repeated rows get the same result.
@@ -214,7 +214,7 @@ def find_licences(
     finding = F.struct(
         "paragraph", "family", "probability", "similarity", (F.col("similarity") >= min_similarity).alias("confirmed")
     )
-    found = classify_paragraphs(docs, model).where(F.col("probability") >= min_probability)
+    found = classify_paragraphs(docs, model).where(F.col("unknown") <= max_unknown)
     found = found.groupBy("key").agg(F.sort_array(F.collect_list(finding)).alias("findings"))
     findings = F.coalesce("findings", F.array())
     confirmed = F.filter(findings, lambda f: f["confirmed"])
