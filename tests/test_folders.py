@@ -24,6 +24,7 @@ def test_each_csv_file_of_a_table_is_read_by_its_own_header(spark, tmp_path):
     (folder / "2.csv").write_text("CT_NUM, af_reffourniss ,AR_REF\nSUP2,R2,ART2\n")
     (folder / "3.csv.gz").write_bytes(gzip.compress(b"AF_REFFOURNISS\nR3\n"))
     (folder / "4.csv").write_text("AF_REFFOURNISS,AR_REF,CT_NUM\nR4,ART4,SUP4\n")
+    (folder / "5.csv").touch()
     assert rows_of(JOBS["stage_supplier_articles"](spark, str(tmp_path))) == [
         (1, "R1", "ART1", "SUP1"), (2, "R2", "ART2", "SUP2"), (3, "R3", None, None), (4, "R4", "ART4", "SUP4"),
     ]
