@@ -6,6 +6,8 @@ or empty text has no language and goes first; of repeated rows one stays; a null
 source costs no row; and no documents give no pieces.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from ledgerstar.llm.decontamination import drop_contaminated
@@ -14,6 +16,7 @@ from ledgerstar.llm.language import drop_unidentified, fit_language_model
 from ledgerstar.llm.near_duplicates import drop_near_duplicates
 from ledgerstar.llm.queries import held_out_for_language, packing_plan
 from ledgerstar.llm.secret_scan import redact_secrets
+from ledgerstar.session import build_session
 from ledgerstar.sources.scratch import materialized
 
 
@@ -57,3 +60,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialized(stage(spark, docs, sf_dir))
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="From raw documents to packed training sequences.")
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the placed pieces")
+    args = parser.parse_args()
+    run(build_session(), args.corpus).write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
