@@ -72,8 +72,6 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def _pack_partition(pieces: pa.Table, capacity: int) -> Columns:
     pieces = pieces.sort_by("item")
     items, lengths = pieces["item"].to_numpy(), pieces["length"].to_numpy()
-    if pieces["length"].null_count or lengths.min() < 1 or lengths.max() > capacity:
-        raise ValueError(f"pieces must have 1 to {capacity} tokens")
     openers, offsets = best_fit_decreasing(lengths, capacity)
     sequence_ids = items[openers]
     if np.count_nonzero(offsets == 0) > pc.count_distinct(pieces["sequence_id"]).as_py():
@@ -110,16 +108,18 @@ def pack_pieces(
 ) -> Packing:
     """Give each row with a ``length`` of 1 to ``capacity`` a ``sequence_id``, and an ``offset`` without gaps from 0.
 
-    Every row is placed exactly once, repeated rows too, and keeps its other columns, which may be null;
+    Each is placed exactly once, repeated rows too, and keeps its other columns, which may be null;
     columns named like the two new ones are replaced. Only lengths are shuffled while packing.
     Sequences change partition whole and a new packing is refused if it is worse, so an exchange never
-    adds a sequence. No rows give no sequences.
+    adds a sequence. A row with a null or any other length stays too, with a null place. No rows give
+    no sequences.
     """
     numbered = pieces.drop("sequence_id", "offset").select(
         F.monotonically_increasing_id().alias("item"), F.struct("*").alias("row")
     )
     stored = materialized(numbered)
     pool = stored.selectExpr("item", "CAST(row.length AS bigint) AS length", "item AS sequence_id", "0L AS offset")
+    pool = pool.where(F.col("length").between(1, capacity))
     n_pieces, settled, certificates = pool.count(), [], []
     for exchange in range(max_exchanges + 1):
         partitions = max(math.ceil(n_pieces / pieces_per_partition), 1)
@@ -134,7 +134,7 @@ def pack_pieces(
         if n_sequences <= math.ceil((n_tokens or 0) / capacity):
             break
     places = union_all([*settled, pool]).drop("length")
-    placed = stored.join(places, "item").select("row.*", "sequence_id", "offset")
+    placed = stored.join(places, "item", "left").select("row.*", "sequence_id", "offset")
     return Packing(placed, union_all(certificates).distinct())
 
 

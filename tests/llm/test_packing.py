@@ -100,6 +100,11 @@ def test_exchanges_close_gaps_and_place_every_piece_once(spark):
     assert len(sequences_of(placed, 100)) < sum(row.sequences for row in certificates if row.exchange == 0)
 
 
+def test_pieces_that_fit_no_sequence_stay_without_a_place(spark):
+    placed = pack_pieces(literal_rows(spark, [(None,), (0,), (10,), (11,)], "length int"), 10).pieces
+    assert bag(placed.select("length", "offset")) == bag([(None, None), (0, None), (10, 0), (11, None)])
+
+
 def test_no_documents(spark):
     assert pack_pieces(tokenize_pieces(documents(spark, []), tokenizer_path(TOKENIZER))).pieces.collect() == []
 
