@@ -11,11 +11,13 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-SLICE_BYTES = 2 << 20
+SLICE_BYTES = 1 << 20
+
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 Columns = Mapping[str, Iterable]
 
@@ -25,14 +27,14 @@ def map_batches(
 ) -> DataFrame:
     """``mapInArrow`` for a task that yields its columns by name, as arrays or lists."""
     fields = StructType.fromDDL(schema)
-    _extend_worker_path(rows.sparkSession.sparkContext.environment)
+    _prepare_workers(rows.sparkSession)
     return rows.mapInArrow(lambda batches: (_typed(columns, fields) for columns in task(batches)), fields)
 
 
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
     """``applyInArrow`` in the same way. Each group must have a bounded size."""
     fields = StructType.fromDDL(schema)
-    _extend_worker_path(rows.sparkSession.sparkContext.environment)
+    _prepare_workers(rows.sparkSession)
     return rows.groupBy(key).applyInArrow(lambda group: pa.table(_typed(function(group), fields)), fields)
 
 
@@ -40,9 +42,12 @@ def _typed(columns: Columns, fields: StructType) -> pa.RecordBatch:
     return pa.record_batch([columns[name] for name in fields.names], schema=to_arrow_schema(fields))
 
 
-def _extend_worker_path(environment: dict[str, str]) -> None:
-    """Let Python workers import this package from a checkout that they can see but that isn't installed."""
-    root = str(Path(__file__).resolve().parents[2])
+def _prepare_workers(spark: SparkSession) -> None:
+    # By default a batch of texts takes tens of megabytes off the heap, which the JVM never gives back.
+    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(_BATCH_BYTES_SETTING, 2 * SLICE_BYTES)
+    # Workers can then import this package from a checkout that they see but that isn't installed.
+    environment, root = spark.sparkContext.environment, str(Path(__file__).resolve().parents[2])
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
@@ -60,8 +65,8 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
 
 
 def even_ranges(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
-    """Consecutive index ranges whose weights, leaving out the first of each, sum to less than ``limit``."""
-    starts = np.flatnonzero(np.diff(np.cumsum(weights, dtype=np.int64) // limit, prepend=-1)).tolist()
+    """Consecutive index ranges whose weights, leaving out the last of each, sum to less than ``limit``."""
+    starts = np.flatnonzero(np.diff(first_places(weights) // limit, prepend=-1)).tolist()
     return zip(starts, [*starts[1:], len(weights)])
 
 

@@ -21,8 +21,8 @@ SEQUENCE_TOKENS = 4096
 END_OF_DOCUMENT = 1
 ID_TYPE = np.dtype("<u4")
 
-# What a Python worker remembers of the words it has encoded: some 90 MB.
-REMEMBERED_WORDS = 600_000
+# What a Python worker remembers of the words it has encoded: some 40 MB.
+REMEMBERED_WORDS = 300_000
 LONGEST_REMEMBERED_WORD = 40
 
 # Latin, Greek and Cyrillic letters: no two of them merge when Unicode is normalised.
