@@ -39,28 +39,34 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     return union_all(finished).unionByName(walking.select("node"), allowMissingColumns=True)
 
 
-def _local_roots(seed: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _local_roots() -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A task that maps each node of its edges to one root per group that those edges connect.
 
-    All tasks rank nodes by the same scrambled order, so neighbouring tasks tend to agree on roots,
-    and long runs of consecutive ids don't shrink by just one node per pass.
+    All tasks of all passes rank nodes in the same order, so they soon agree on a group's root. The
+    order is scrambled, or a long run of consecutive ids would shrink by just one node per pass.
+    As a closure, the task runs on workers that don't have this package.
     """
-    scrambler = np.uint64(pow(0x9E3779B97F4A7C15, seed + 1, 1 << 64))
+
+    def scrambled(ids: np.ndarray) -> np.ndarray:
+        ids = ids.view(np.uint64)
+        for _ in range(3):
+            ids = (ids ^ (ids >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15)
+        return ids.view(np.int64)
 
     def roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if not (batches := list(batches)):
             return
         ends = np.concatenate([column.to_numpy() for column in pa.Table.from_batches(batches).columns])
-        _, first, ranks = np.unique(ends.view(np.uint64) * scrambler, return_index=True, return_inverse=True)
+        ranks, first, places = np.unique(scrambled(ends), return_index=True, return_inverse=True)
         nodes, parent = ends[first], np.arange(len(first))
-        left, right = np.split(ranks, 2)
+        left, right = np.split(places, 2)
         while len(left):
             np.minimum.at(parent, np.maximum(left, right), np.minimum(left, right))
             while not np.array_equal(parent, parent[parent]):
                 parent = parent[parent]
             apart = parent[left] != parent[right]
             left, right = parent[left[apart]], parent[right[apart]]
-        yield pa.record_batch({"node": nodes, "root": nodes[parent]})
+        yield pa.record_batch({"node": nodes, "root": nodes[parent], "rank": ranks[parent]})
 
     return roots
 
@@ -77,10 +83,10 @@ def connected_components(edges: DataFrame, edges_per_task: int = EDGES_PER_TASK)
     while count := edges.count():
         both_ways = edges.selectExpr("inline(array(struct(src, dst), struct(dst AS src, src AS dst)))")
         dealt = both_ways.repartitionByRange(math.ceil(2 * count / edges_per_task), "src", "dst")
-        roots = dealt.mapInArrow(_local_roots(len(layers)), "node bigint, root bigint")
+        roots = dealt.mapInArrow(_local_roots(), "node bigint, root bigint, rank bigint")
         # A node gets one root from each task that saw it, so the number of tasks bounds this set.
         homes = checkpointed(
-            roots.groupBy("node").agg(F.min("root").alias("home"), F.collect_set("root").alias("roots"))
+            roots.groupBy("node").agg(F.min_by("root", "rank").alias("home"), F.collect_set("root").alias("roots"))
         )
         layers.append(homes.selectExpr("node", "home AS component"))
         shared = homes.selectExpr("explode(roots) AS src", "home AS dst").where("src != dst")
