@@ -28,7 +28,13 @@ def map_batches(
     """``mapInArrow`` for a task that yields its columns by name, as arrays or lists."""
     fields = StructType.fromDDL(schema)
     _prepare_workers(rows.sparkSession)
-    return rows.mapInArrow(lambda batches: (_typed(columns, fields) for columns in task(batches)), fields)
+
+    def typed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from (_typed(columns, fields) for columns in task(batches))
+        # The worker outlives the task, and its memory counts against the executor's.
+        pa.default_memory_pool().release_unused()
+
+    return rows.mapInArrow(typed, fields)
 
 
 def map_groups(rows: DataFrame, key: str, function: Callable[[pa.Table], Columns], schema: str) -> DataFrame:
