@@ -11,7 +11,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.frames import computed_once, doc_key, join_side, text_of, without_keys
+from ledgerstar.llm.frames import computed_once, doc_key, join_side, sieved, text_of, with_keys, without_keys
 from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.scratch import materialized
 
@@ -49,7 +49,10 @@ def _windows(benchmark: DataFrame, window_words: int) -> DataFrame:
 
 
 def _occurrences(docs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Every ``position`` of a benchmark ``shingle`` in the documents, and one ``opening`` row for each document."""
+    """Every ``position`` of a benchmark ``shingle`` in the documents, and one ``opening`` row for each document.
+
+    No word is shuffled, whatever the benchmark's size. The few other shingles that slip through join no prefix.
+    """
     widths = sorted(row[0] for row in shingles.select(F.least("length", F.lit(SHINGLE_WORDS))).distinct().collect())
     shifted = (F.slice("words", step + 1, F.size("words")).alias(f"w{step}") for step in range(SHINGLE_WORDS))
     hashes = (F.xxhash64(F.array(*(f"run.w{step}" for step in range(width)))) for width in widths or [SHINGLE_WORDS])
@@ -59,11 +62,11 @@ def _occurrences(docs: DataFrame, shingles: DataFrame) -> DataFrame:
         .select("key", "n_words", F.posexplode_outer("runs").alias("position", "run"))
         .select("key", "n_words", "position", F.posexplode(F.array(*hashes)).alias("variant", "hash"))
     )
-    known = join_side(shingles.select("shingle").distinct())
     return (
-        positions.join(known, F.expr("hash = shingle"), "left")
-        .selectExpr("key", "n_words", "position", "shingle", "coalesce(position, 0) + variant = 0 AS opening")
-        .where("opening OR shingle IS NOT NULL")
+        sieved(positions, shingles.select(F.col("shingle").alias("hash")))
+        .withColumn("opening", F.expr("coalesce(position, 0) + variant = 0"))
+        .where("opening OR maybe")
+        .selectExpr("key", "n_words", "position", "IF(maybe, hash, NULL) AS shingle", "opening")
     )
 
 
@@ -103,8 +106,7 @@ def _overlap(docs: DataFrame, benchmark: DataFrame, window_words: int, min_hit_p
     def covered(place: Column) -> Column:
         return _places(place["start"], place["length"])
 
-    fetched = docs.select(doc_key(), "text").join(join_side(candidates), "key")
-    fetched = computed_once(fetched, "key", "places", _words())
+    fetched = computed_once(with_keys(docs.select(doc_key(), "text"), candidates), "key", "places", _words())
     hits = (
         lookup(fetched.select("key", F.inline(F.transform("places", words_at))), windows, ["window"], "inner")
         .groupBy("key")

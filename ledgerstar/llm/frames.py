@@ -12,6 +12,9 @@ from ledgerstar.sources.scratch import materialized
 
 MAX_BROADCAST_BYTES = 32 << 20
 
+# A sieve has at most so many rows of two numbers, 16 MB, however many values it stands for.
+SIEVE_SLOTS = 1 << 20
+
 # Parquet is split only between row groups, while a megabyte of text is already worth a task.
 ROW_GROUP_BYTES = 128 << 20
 TASK_BYTES = 1 << 20
@@ -49,8 +52,24 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 
 def without_keys(docs: DataFrame, keys: DataFrame) -> DataFrame:
-    """The documents whose ``doc_key`` is not in the column ``key``."""
-    return keyed(docs).join(join_side(keys.select("key")), "key", "left_anti").select("row.*")
+    """The documents whose ``doc_key`` is not in the column ``key``.
+
+    Keys too many to broadcast are joined by shuffle, but only with the texts that pass their sieve.
+    """
+    rows, stored = keyed(docs), materialized(keys.select("key"))
+    if _fits_a_broadcast(stored):
+        return rows.join(F.broadcast(stored), "key", "left_anti").select("row.*")
+    marked = _sieved_by_key(rows, stored)
+    doubtful = marked.where("maybe").join(stored, "key", "left_anti")
+    return marked.where("NOT maybe").unionByName(doubtful).select("row.*")
+
+
+def with_keys(texts: DataFrame, side: DataFrame, how: str = "inner") -> DataFrame:
+    """An inner or semi join on ``key``. It shuffles no texts, or those that pass the sieve of a large ``side``."""
+    stored = materialized(side)
+    if _fits_a_broadcast(stored):
+        return texts.join(F.broadcast(stored), "key", how)
+    return _sieved_by_key(texts, stored).where("maybe").drop("maybe").join(stored, "key", how)
 
 
 def join_side(rows: DataFrame) -> DataFrame:
@@ -60,10 +79,32 @@ def join_side(rows: DataFrame) -> DataFrame:
     with the same result.
     """
     stored = materialized(rows)
-    if rows.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return stored
-    size = stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
-    return F.broadcast(stored) if size <= MAX_BROADCAST_BYTES else stored
+    return F.broadcast(stored) if _fits_a_broadcast(stored) else stored
+
+
+def _fits_a_broadcast(stored: DataFrame) -> bool:
+    if stored.sparkSession.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    return (stored.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0) <= MAX_BROADCAST_BYTES
+
+
+def sieved(rows: DataFrame, members: DataFrame, slots: int = SIEVE_SLOTS) -> DataFrame:
+    """Add ``maybe``: true where the row's 64-bit ``hash`` is one of the ``members``' and for few other rows.
+
+    The *sieve* is a blocked Bloom filter of at most ``slots`` rows, so it can always be broadcast and ``rows``
+    are never shuffled. With the default it passes one stranger in 5,000 for a million members, and one
+    in 20 for ten million. No member is ever refused.
+    """
+    bits = " | ".join(f"shiftleft(1L, int(shiftrightunsigned(hash, {shift}) & 63))" for shift in (40, 46, 52, 58))
+    slot, bits = F.pmod("hash", F.lit(slots)).alias("slot"), F.expr(bits)
+    sieve = members.groupBy(slot).agg(F.bit_or(bits).alias("mask"))
+    maybe = F.col("mask").bitwiseAND(bits).eqNullSafe(bits).alias("maybe")
+    return rows.select("*", slot).join(F.broadcast(sieve), "slot", "left").select(*rows.columns, maybe)
+
+
+def _sieved_by_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    key_hash = F.xxhash64("key").alias("hash")
+    return sieved(rows.select("*", key_hash), keys.select(key_hash)).drop("hash")
 
 
 def computed_once(rows: DataFrame, *columns: Column | str) -> DataFrame:

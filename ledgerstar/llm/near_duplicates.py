@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ledgerstar.llm.batches import Columns, map_texts
-from ledgerstar.llm.frames import KEY_TYPE, doc_key, join_side, keyed, text_of, without_keys
+from ledgerstar.llm.frames import KEY_TYPE, doc_key, keyed, text_of, with_keys, without_keys
 from ledgerstar.llm.linking import spanning_links
 from ledgerstar.llm.minhash import Confirmations, Estimates, MinHash, ShingleSets
 from ledgerstar.operators.graphs import connected_components
@@ -69,7 +69,7 @@ def _candidates(nodes: DataFrame, crowd: int) -> DataFrame:
 
 
 def _with_texts(nodes: DataFrame, docs: DataFrame) -> DataFrame:
-    texts = docs.select(doc_key(), text_of().alias("text")).join(join_side(nodes.select("key")), "key", "left_semi")
+    texts = with_keys(docs.select(doc_key(), text_of().alias("text")), nodes.select("key"), "left_semi")
     return texts.dropDuplicates(["key"]).join(nodes, "key")
 
 
@@ -161,5 +161,5 @@ def drop_near_duplicates(
     tied = contested.where("key = leader").select("key")
     if tied.isEmpty():
         return without_keys(docs, contested)
-    chosen = keyed(docs).join(join_side(tied), "key").groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
+    chosen = with_keys(keyed(docs), tied).groupBy("key").agg(F.min_by("row", F.to_json("row")).alias("row"))
     return without_keys(docs, contested).union(chosen.select("row.*"))
