@@ -11,7 +11,8 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -70,6 +71,21 @@ def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], sc
     return map_batches(rows, task, schema)
 
 
+def filter_texts(rows: DataFrame, text: Column, test: Callable[[pa.Array], np.ndarray]) -> DataFrame:
+    """The rows whose non-null ``text`` passes ``test``, which gets such slices too. Other columns stay in the JVM."""
+    _prepare_workers(rows.sparkSession)
+
+    @F.arrow_udf("boolean")
+    def passes(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            slices = even_ranges(pc.binary_length(texts).to_numpy(), SLICE_BYTES)
+            yield pa.chunked_array([test(texts[start:end]) for start, end in slices], pa.bool_()).combine_chunks()
+        pa.default_memory_pool().release_unused()
+
+    # Otherwise Spark would move the test ahead of a repartition that is there to spread it.
+    return rows.where(passes.asNondeterministic()(text))
+
+
 def even_ranges(weights: np.ndarray, limit: int) -> Iterator[tuple[int, int]]:
     """Consecutive index ranges whose weights, leaving out the last of each, sum to less than ``limit``."""
     starts = np.flatnonzero(np.diff(first_places(weights) // limit, prepend=-1)).tolist()

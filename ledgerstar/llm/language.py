@@ -15,8 +15,8 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerstar.llm.batches import Columns, Words, category_mask, code_points, map_texts
-from ledgerstar.llm.frames import KEY_TYPE, bounded_sample, doc_id, doc_key, text_of, without_keys
+from ledgerstar.llm.batches import Columns, Words, category_mask, code_points, filter_texts, map_texts
+from ledgerstar.llm.frames import bounded_sample, doc_id, text_of
 from ledgerstar.operators.joins import lookup
 from ledgerstar.sources.scratch import materialized
 
@@ -139,14 +139,6 @@ def fit_language_model(
     return LanguageModel.of(profiles["lang"].to_pylist(), hashes)
 
 
-def _predictions(docs: DataFrame, model: LanguageModel, min_score: float) -> DataFrame:
-    def predicted(batch: pa.RecordBatch) -> Columns:
-        return {"key": batch["key"], **model.predict(batch["text"], min_score)}
-
-    schema = f"key {KEY_TYPE}, lang_pred string, score double, rejected boolean"
-    return map_texts(docs.select(doc_key(), text_of().alias("text")), predicted, schema)
-
-
 def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
     """Per document: ``doc_id``, ``lang_pred``, ``score`` and ``rejected``, from its whole text and nothing else.
 
@@ -156,9 +148,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, min_score: float =
     in an unknown script. A model that knows no language calls every text ``und`` but rejects only those
     without a letter. Nothing is shuffled.
     """
-    return _predictions(docs, model, min_score).select("key.doc_id", "lang_pred", "score", "rejected")
+
+    def predicted(batch: pa.RecordBatch) -> Columns:
+        return {"doc_id": batch["doc_id"], **model.predict(batch["text"], min_score)}
+
+    schema = "doc_id bigint, lang_pred string, score double, rejected boolean"
+    return map_texts(docs.select(doc_id(), text_of().alias("text")), predicted, schema)
 
 
 def drop_unidentified(docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE) -> DataFrame:
-    """The documents that ``identify_languages`` doesn't reject, with all their columns."""
-    return without_keys(docs, _predictions(docs, model, min_score).where("rejected"))
+    """The documents that ``identify_languages`` doesn't reject, with all their columns, in one scan and no join."""
+    return filter_texts(docs, text_of(), lambda texts: ~model.predict(texts, min_score)["rejected"])
