@@ -58,6 +58,8 @@ def _prepare_workers(spark: SparkSession) -> None:
     paths = [path for path in environment.get("PYTHONPATH", "").split(os.pathsep) if path]
     if root not in paths:
         environment["PYTHONPATH"] = os.pathsep.join([*paths, root])
+    # With one allocator for both, Arrow and NumPy reuse each other's freed memory.
+    environment.setdefault("ARROW_DEFAULT_MEMORY_POOL", "system")
 
 
 def map_texts(rows: DataFrame, function: Callable[[pa.RecordBatch], Columns], schema: str) -> DataFrame:
@@ -152,11 +154,10 @@ def code_points(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 @cache
 def category_mask(*categories: str) -> np.ndarray:
     """For every code point, whether its Unicode category begins with one of these: ``L``, ``Lu``, ``Nd``..."""
-    names, of_point = _categories()
-    return np.array([name.startswith(categories) for name in names])[of_point]
+    return np.logical_or.reduce([np.strings.startswith(_categories(), category.encode()) for category in categories])
 
 
 @cache
-def _categories() -> tuple[list[str], np.ndarray]:
-    encoded = pa.array(map(unicodedata.category, map(chr, range(sys.maxunicode + 1))), pa.string()).dictionary_encode()
-    return encoded.dictionary.to_pylist(), encoded.indices.to_numpy()
+def _categories() -> np.ndarray:
+    points = range(sys.maxunicode + 1)
+    return np.fromiter(map(unicodedata.category, map(chr, points)), "S2", len(points))
