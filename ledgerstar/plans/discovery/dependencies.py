@@ -1,18 +1,21 @@
 """Which columns determine which others, exactly or nearly: the basis for splitting a table into normalised ones.
 
 Counting the value pairs of all column pairs would shuffle every row hundreds of times. A first pass
-instead proves, from two counters per column, that most pairs can't qualify. Only the rest is counted.
+instead proves, from one counter per column, that most pairs can't qualify. Only the rest is counted,
+and only in the groups whose rows differ.
 """
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerstar.functions.text import quoted
 from ledgerstar.layouts import TABLE_PATTERN
 from ledgerstar.operators.columns import data_columns, union_all
+from ledgerstar.operators.sieve import sieve_repeated
 from ledgerstar.parallel import run_together
 from ledgerstar.sources.erp import Erp
 from ledgerstar.sources.literals import literal_rows
@@ -20,6 +23,9 @@ from ledgerstar.sources.scratch import materialized
 
 MAX_ODD_PERCENT = 5
 
+# A task keeps the groups of so many columns in memory; those of all columns would spill.
+DETERMINANTS_PER_SCAN = 4
+
 SCHEMA = """table_name string, determinant string, dependent string,
     row_count bigint, group_count bigint, conflict_groups bigint, odd_rows bigint"""
 
@@ -28,33 +34,80 @@ def _qualifying(counts: DataFrame, max_odd_percent: float) -> DataFrame:
     return counts.where(f"row_count > group_count AND 100 * odd_rows <= {max_odd_percent} * (row_count - group_count)")
 
 
-def _possible_pairs(texts: DataFrame, width: int, max_odd_percent: float) -> list[tuple[int, int]]:
-    """The pairs of column numbers that may qualify; none that does is left out.
+def _filled_together(texts: DataFrame, width: int) -> DataFrame:
+    """Per pair of column numbers, the ``row_count`` of the rows where both are filled."""
+    filled = ", ".join(f"nvl2(c{n}, {n}, NULL)" for n in range(width))
+    patterns = texts.selectExpr(f"array({filled}) AS filled").groupBy("filled").count()
+    pairs = patterns.withColumn("determinant", F.explode("filled")).withColumn("dependent", F.explode("filled"))
+    return pairs.groupBy("determinant", "dependent").agg(F.expr("sum(count) AS row_count"))
+
+
+def _possible_pairs(texts: DataFrame, width: int, max_odd_percent: float) -> list[Row]:
+    """The pairs of column numbers that may qualify, with exact ``row_count`` and ``group_count``.
 
-    One bit of a hash splits a group's dependent values into two sides. Its commonest value lies on
-    one of them, so at least the rows of the smaller side are odd.
+    None that does is left out. One bit of a hash splits a group's dependent values into two sides. Its
+    commonest value lies on one of them, so at least the rows of the smaller side are odd: half of
+    those that remain once the lead of the larger side is taken off.
     """
     numbers = range(width)
-    values = ", ".join(f"c{number}" for number in numbers)
-    cells = texts.selectExpr(f"posexplode(array({values})) AS (determinant, value)", *(f"h{n}" for n in numbers))
+    hashed = texts.selectExpr("*", *(f"nvl2(c{n}, xxhash64(c{n}), NULL) AS h{n}" for n in numbers))
+
+    def cells(determinants: range) -> DataFrame:
+        values = ", ".join(f"named_struct('determinant', {n}, 'value', c{n})" for n in determinants)
+        return hashed.selectExpr(f"inline(array({values}))", *(f"h{n}" for n in numbers))
+
     groups = (
-        cells.where("value IS NOT NULL")
+        union_all(cells(numbers[n : n + DETERMINANTS_PER_SCAN]) for n in numbers[::DETERMINANTS_PER_SCAN])
+        .where("value IS NOT NULL")
         .withColumn("mask", F.xxhash64(F.lit(0), "value"))
         .groupBy("determinant", "value")
-        .agg(
-            *(F.expr(f"count(h{n}) AS rows{n}") for n in numbers),
-            *(F.expr(f"sum(bit_count(h{n} & mask) % 2) AS side{n}") for n in numbers),
+        .agg(*(F.expr(f"sum(bit_count(h{n} & mask) % 2 * 2 - 1) AS lead{n}") for n in numbers))
+    )
+    totals = ", ".join(
+        f"named_struct('dependent', {n}, 'group_count', count(lead{n}), 'leads', sum(abs(lead{n})))" for n in numbers
+    )
+    summed = groups.groupBy("determinant").agg(F.expr(f"array({totals}) AS totals"))
+    pair = ["determinant", "dependent"]
+    pairs = summed.select("determinant", F.inline("totals")).join(_filled_together(texts, width), pair)
+    possible = _qualifying(pairs.selectExpr("*", "(row_count - leads) DIV 2 AS odd_rows"), max_odd_percent)
+    return sorted(possible.where("determinant != dependent").select(*pair, "row_count", "group_count").collect())
+
+
+def _conflicts(texts: DataFrame, pairs: Sequence[Row]) -> DataFrame:
+    """Exact ``conflict_groups`` and ``odd_rows`` by ``pair``, a place in the sorted ``pairs``; absent means none.
+
+    Rows that agree in a determinant and all its dependents are one variant. Only a group with several
+    variants can have a conflict, so only those are counted dependent by dependent.
+    """
+    places = defaultdict(list)
+    for place, pair in enumerate(pairs):
+        places[pair.determinant].append(place)
+
+    def cells(determinants: set[int]) -> DataFrame:
+        structs = ", ".join(
+            f"named_struct('first_pair', {places[n][0]}, 'key', c{n}, "
+            f"'variant', array({', '.join(f'c{pairs[place].dependent}' for place in places[n])}))"
+            for n in sorted(determinants)
         )
+        return texts.selectExpr(f"inline(array({structs}))").where("key IS NOT NULL")
+
+    group = ["first_pair", "key"]
+    repetitive = {pair.determinant for pair in pairs if pair.row_count >= 2 * pair.group_count}
+    parts = [cells(repetitive)] if repetitive else []
+    if nearly_unique := places.keys() - repetitive:
+        repeated, _ = sieve_repeated(cells(nearly_unique), group)
+        parts.append(repeated)
+    mixed, _ = sieve_repeated(materialized(union_all(parts).groupBy(*group, "variant").count()), group)
+    values = (
+        mixed.selectExpr(*group, "count", "posexplode(variant) AS (place, value)")
+        .where("value IS NOT NULL")
+        .groupBy(F.expr("first_pair + place AS pair"), "key", "value")
+        .agg(F.sum("count").alias("count"))
     )
-    bounds = ", ".join(
-        f"named_struct('dependent', {n}, 'row_count', sum(rows{n}), 'group_count', count(side{n}), "
-        f"'odd_rows', sum(least(side{n}, rows{n} - side{n})))"
-        for n in numbers
+    groups = values.groupBy("pair", "key").agg(F.sum("count").alias("size"), F.max("count").alias("usual"))
+    return groups.groupBy("pair").agg(
+        F.expr("count_if(usual < size) AS conflict_groups"), F.expr("sum(size - usual) AS odd_rows")
     )
-    bounded = groups.groupBy("determinant").agg(F.expr(f"array({bounds}) AS bounds"))
-    pairs = bounded.select("determinant", F.inline("bounds"))
-    possible = _qualifying(pairs, max_odd_percent).where("determinant != dependent")
-    return [tuple(pair) for pair in possible.select("determinant", "dependent").collect()]
 
 
 def column_dependencies(name: str, rows: DataFrame, max_odd_percent: float = MAX_ODD_PERCENT) -> DataFrame:
@@ -66,23 +119,16 @@ def column_dependencies(name: str, rows: DataFrame, max_odd_percent: float = MAX
     """
     columns = data_columns(rows)
     texts = rows.selectExpr(*(f"CAST({quoted(column)} AS string) AS c{n}" for n, column in enumerate(columns)))
-    hashes = (f"nvl2(c{n}, xxhash64(c{n}), NULL) AS h{n}" for n in range(len(columns)))
-    texts = materialized(texts.selectExpr("*", *hashes))
+    texts = materialized(texts)
     if not (pairs := _possible_pairs(texts, len(columns), max_odd_percent)):
         return literal_rows(rows.sparkSession, [], SCHEMA)
 
-    cells = ", ".join(f"named_struct('a', {a}, 'b', {b}, 'key', c{a}, 'value', c{b})" for a, b in pairs)
-    values = texts.selectExpr(f"inline(array({cells}))").dropna().groupBy("a", "b", "key", "value").count()
-    groups = values.groupBy("a", "b", "key").agg(F.sum("count").alias("size"), F.max("count").alias("usual"))
-    counts = groups.groupBy("a", "b").agg(
-        F.expr("sum(size) AS row_count"),
-        F.expr("count(*) AS group_count"),
-        F.expr("count_if(usual < size) AS conflict_groups"),
-        F.expr("sum(size - usual) AS odd_rows"),
+    named = literal_rows(
+        rows.sparkSession,
+        [(place, name, columns[a], columns[b], *counts) for place, (a, b, *counts) in enumerate(pairs)],
+        "pair int, table_name string, determinant string, dependent string, row_count bigint, group_count bigint",
     )
-    determinant, dependent = (F.lit(columns)[F.col(side)] for side in "ab")
-    named = F.lit(name).alias("table_name"), determinant.alias("determinant"), dependent.alias("dependent")
-    return _qualifying(counts, max_odd_percent).select(*named, "*").drop("a", "b")
+    return _qualifying(named.join(_conflicts(texts, pairs), "pair", "left").fillna(0), max_odd_percent).drop("pair")
 
 
 def discover_column_dependencies(
