@@ -42,13 +42,20 @@ class ColumnSet:
         rows = [(number, *pair) for pair, number in self.ids.items()]
         return literal_rows(self._spark, rows, f"{column_id} int, {table} string, {column} string")
 
-    def cells(self, keep: Sequence[str] = (), of: Iterable[str] | None = None) -> DataFrame:
-        """One row per row and column ``of`` some tables or all: ``column_id``, ``value`` as text, ``keep``."""
+    def cells(
+        self, keep: Sequence[str] = (), of: Iterable[str] | None = None, per_scan: int | None = None
+    ) -> DataFrame:
+        """One row per row and column ``of`` some tables or all: ``column_id``, ``value`` as text, ``keep``.
+
+        A table is read once, or ``per_scan`` columns at a time, which suits one that is stored by column.
+        """
         frames = []
         for table, first_id, columns in self._by_table(of):
-            texts = ", ".join(f"CAST({quoted(column)} AS string)" for column in columns)
-            cells = self._tables[table].selectExpr(f"posexplode(array({texts})) AS (place, value)", *keep)
-            frames.append(cells.selectExpr(f"place + {first_id} AS column_id", "value", *keep))
+            step = per_scan or len(columns)
+            for start in range(0, len(columns), step):
+                texts = ", ".join(f"CAST({quoted(column)} AS string)" for column in columns[start : start + step])
+                cells = self._tables[table].selectExpr(f"posexplode(array({texts})) AS (place, value)", *keep)
+                frames.append(cells.selectExpr(f"place + {first_id + start} AS column_id", "value", *keep))
         return union_all(frames)
 
     def value_counts(self) -> DataFrame:

@@ -5,8 +5,8 @@ This tries out a join without ever multiplying rows, however often a value repea
 
 from pyspark.sql import DataFrame
 
-from ledgerstar.operators.joins import lookup
 from ledgerstar.operators.ordering import number_within
+from ledgerstar.operators.sieve import sieve
 from ledgerstar.sources.scratch import checkpointed
 
 
@@ -17,7 +17,8 @@ def pair_cells(left: DataFrame, right: DataFrame) -> DataFrame:
     ``left_id``, ``right_id``, ``left_row_no`` and ``right_row_no``. Rows left over are dropped.
     """
     left, right = left.where("value IS NOT NULL"), right.where("value IS NOT NULL")
-    candidates = lookup(right, left.select("value").distinct(), ["value"], "left_semi")
+    # A value passes with all of its rows or none, so their turns are right; one that passes by chance meets nothing.
+    candidates, _ = sieve(right, left, ["value"])
     both = left.selectExpr("*", "true AS is_left").unionByName(candidates.selectExpr("*", "false AS is_left"))
     numbered = number_within(checkpointed(both), ["value", "is_left", "column_id"], ["row_no"], "turn")
 
@@ -26,4 +27,6 @@ def pair_cells(left: DataFrame, right: DataFrame) -> DataFrame:
             "value", "turn", f"column_id AS {name}_id", f"row_no AS {name}_row_no"
         )
 
-    return side("left", "is_left").join(side("right", "NOT is_left"), ["value", "turn"]).drop("value", "turn")
+    lefts = side("left", "is_left")
+    rights, _ = sieve(side("right", "NOT is_left"), lefts, ["value", "turn"])
+    return lefts.join(rights, ["value", "turn"]).drop("value", "turn")

@@ -6,11 +6,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ledgerstar.functions.text import quoted
 from ledgerstar.layouts import HEADERS, LINES, TABLE_PATTERN
-from ledgerstar.operators.columns import ColumnSet, data_columns
+from ledgerstar.operators.columns import ColumnSet, data_columns, union_all
 from ledgerstar.operators.joins import lookup, with_suffixes
 from ledgerstar.operators.ordering import number_within
 from ledgerstar.operators.pairing import pair_cells
+from ledgerstar.operators.sieve import sieve
 from ledgerstar.parallel import run_together
 from ledgerstar.plans.discovery.overlap import JoinCandidates
 from ledgerstar.plans.wide.purchases import document_number, purchase_headers
@@ -23,9 +25,13 @@ DOCUMENT_SIDE = "doc"
 COMPARED_SIDE = "cmp"
 _DOCUMENT_NO = f"row_no_{DOCUMENT_SIDE}"
 _COMPARED_NO = f"row_no_{COMPARED_SIDE}"
+_CANDIDATE = ["left_id", "right_id"]
 
 BY_CANDIDATE = Partitioning("concat(base_column, '~', target_column)")
 
+# Reading a few columns at a time spreads a paired table over many tasks, each of which can keep its values in memory.
+COLUMNS_PER_SCAN = 5
+
 
 def _links(documents: DataFrame, compared: DataFrame) -> DataFrame:
     """Pair the cells of both sides. Whole rows are fetched afterwards, by their unique numbers."""
@@ -69,11 +75,14 @@ def write_paired_tables(candidates: JoinCandidates, zone: Zone) -> dict[str, Dat
     cells = partial(candidates.columns.cells, keep=["row_no"])
     links = _links(cells(of=[candidates.base]), cells(of=candidates.targets))
     documents = _side(candidates.tables[candidates.base], DOCUMENT_SIDE)
-    halves = materialized(links.join(documents, _DOCUMENT_NO).join(candidates.pairs(), ["left_id", "right_id"]))
+    halves, pairs = materialized(links.join(documents, _DOCUMENT_NO)), candidates.pairs()
 
     def write(target: str) -> DataFrame:
-        compared = _side(candidates.tables[target], COMPARED_SIDE)
-        paired = halves.where(F.col("target_table") == target).join(compared, _COMPARED_NO)
+        ids = [number for (table, _), number in candidates.columns.ids.items() if table == target]
+        linked = halves.where(F.col("right_id").isin(ids))
+        compared, _ = sieve(_side(candidates.tables[target], COMPARED_SIDE), linked, [_COMPARED_NO])
+        order = dict.fromkeys([_COMPARED_NO, *_CANDIDATE, *linked.columns, *pairs.columns, *compared.columns])
+        paired = linked.join(compared, _COMPARED_NO).join(F.broadcast(pairs), _CANDIDATE).select(*map(quoted, order))
         return zone.table(f"paired_{target}", BY_CANDIDATE).replace(paired)
 
     return dict(zip(candidates.targets, run_together(zone.spark, *(partial(write, t) for t in candidates.targets))))
@@ -82,8 +91,7 @@ def write_paired_tables(candidates: JoinCandidates, zone: Zone) -> dict[str, Dat
 def paired_duplicates(candidates: JoinCandidates, paired: dict[str, DataFrame]) -> DataFrame:
     """Per candidate and column of its paired table: the table's size and the column's repeated values."""
     columns = ColumnSet(
-        # A few candidates hold nearly all paired rows, and Spark would pack their files into one task.
-        {target: rows.repartition(_DOCUMENT_NO) for target, rows in paired.items()},
+        paired,
         [
             (target, f"{column}_{side}")
             for target in paired
@@ -91,12 +99,21 @@ def paired_duplicates(candidates: JoinCandidates, paired: dict[str, DataFrame])
             for column in data_columns(candidates.tables[table])
         ],
     )
-    candidate = ["left_id", "right_id"]
-    values = columns.cells(keep=candidate).groupBy(*candidate, "column_id", "value").count()
-    counts = values.groupBy(*candidate, "column_id").agg(
-        F.expr("sum(count) AS row_count"), F.expr("sum(count - 1) AS duplicate_count")
+    # In the shuffle of all distinct values, one number stands for candidate and column.
+    base = max(len(candidates.columns.ids), len(columns.ids))
+    cells = columns.cells(keep=_CANDIDATE, per_scan=COLUMNS_PER_SCAN)
+    values = cells.selectExpr(f"(left_id * {base}L + right_id) * {base} + column_id AS place", "value").distinct()
+    distinct = values.groupBy("place").count().selectExpr(
+        f"int(place DIV {base * base}) AS left_id",
+        f"int(place DIV {base} % {base}) AS right_id",
+        f"int(place % {base}) AS column_id",
+        "count AS value_count",
+    )
+    sizes = union_all(rows.select(*_CANDIDATE) for rows in paired.values()).groupBy(*_CANDIDATE).count()
+    counts = distinct.join(sizes, _CANDIDATE).selectExpr(
+        *_CANDIDATE, "column_id", "count AS row_count", "count - value_count AS duplicate_count"
     )
-    report = counts.join(candidates.pairs(), candidate).join(columns.names(column="suffixed"), "column_id").select(
+    report = counts.join(candidates.pairs(), _CANDIDATE).join(columns.names(column="suffixed"), "column_id").select(
         "base_column",
         "target_table",
         "target_column",

@@ -7,7 +7,10 @@ import pytest
 
 from ledgerstar.operators import sieve as sieves
 from ledgerstar.plans.discovery.dependencies import column_dependencies
-from tests.support import rows_of
+from ledgerstar.plans.discovery.overlap import JoinCandidates
+from ledgerstar.plans.discovery.trial_joins import paired_duplicates, write_paired_tables
+from ledgerstar.sources.lake import Lake
+from tests.support import executed_plan, rows_of
 
 
 @contextmanager
@@ -46,3 +49,14 @@ def test_dependents_of_a_nearly_unique_column_are_shuffled_only_where_it_repeats
         found = rows_of(column_dependencies("t", rows))
     assert [row[2:] for row in found if row[1] == "key"] == [("odd", 2050, 2000, 0, 0), ("text", 4100, 4000, 1, 1)]
     assert measured.bytes < 3 * 4100 * 512
+
+
+def test_trial_joins_shuffle_neither_unpaired_rows_nor_the_stored_pairs(spark, lake_dir, like_a_cluster):
+    headers = spark.range(20).selectExpr("id AS row_no", "concat('D', id) AS do_piece")
+    lines = spark.range(4000).selectExpr("id AS row_no", "concat('D', id % 40) AS piece", f"{noise('id', 4)} AS text")
+    candidates = JoinCandidates({"f_docentete": headers, "lines": lines})
+    with shuffled(spark) as measured:
+        report = paired_duplicates(candidates, write_paired_tables(candidates, Lake(spark, lake_dir).reports))
+        assert rows_of(report, "column_name", "row_count", "duplicate_count") == [("piece", 20, 0), ("text", 20, 0)]
+    assert measured.bytes < 4000 * 512 / 4
+    assert "REPARTITION" not in executed_plan(report)
