@@ -9,6 +9,8 @@ from ledgerstar.operators import sieve as sieves
 from ledgerstar.plans.discovery.dependencies import column_dependencies
 from ledgerstar.plans.discovery.overlap import JoinCandidates
 from ledgerstar.plans.discovery.trial_joins import paired_duplicates, write_paired_tables
+from ledgerstar.plans.warehouse.store import LakeWarehouse
+from ledgerstar.plans.warehouse.targets import SALES_FACTS
 from ledgerstar.sources.lake import Lake
 from tests.support import executed_plan, rows_of
 
@@ -60,3 +62,18 @@ def test_trial_joins_shuffle_neither_unpaired_rows_nor_the_stored_pairs(spark, l
         assert rows_of(report, "column_name", "row_count", "duplicate_count") == [("piece", 20, 0), ("text", 20, 0)]
     assert measured.bytes < 4000 * 512 / 4
     assert "REPARTITION" not in executed_plan(report)
+
+
+def facts(spark, count: int):
+    """Sales facts of some 512 bytes each."""
+    return spark.range(count).selectExpr("id AS dl_no", f"{noise('id', 4)} AS num_bl")
+
+
+def test_an_increment_shuffles_only_keys_and_ages_of_stored_facts(spark, lake_dir, like_a_cluster):
+    warehouse = LakeWarehouse(Lake(spark, lake_dir))
+    warehouse.merge(SALES_FACTS, facts(spark, 4000), 1)
+    origin = "timestamp_ntz'2025-01-05' AS extracted_at", "dl_no AS row_no", "2 AS load_no"
+    extract = facts(spark, 4002).where("dl_no > 3996").selectExpr("*", *origin)
+    with shuffled(spark) as measured:
+        assert warehouse.add(SALES_FACTS, extract, 2) == (2, 3)
+    assert measured.bytes < 4000 * 512 / 4
