@@ -25,7 +25,7 @@ SOURCE_OPTIONS = {"parquet": {}, "csv": _CSV}
 
 # The lake's own files have a fixed line end, which keeps carriage returns inside values as they are.
 LAKE_OPTIONS = {
-    "parquet": {},
+    "parquet": {"compression": "zstd"},
     "csv": {**_CSV, "lineSep": "\n"},
     MARKED_CSV: {**_CSV, "lineSep": "\n", "quoteAll": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"},
 }

@@ -77,3 +77,9 @@ def test_an_increment_shuffles_only_keys_and_ages_of_stored_facts(spark, lake_di
     with shuffled(spark) as measured:
         assert warehouse.add(SALES_FACTS, extract, 2) == (2, 3)
     assert measured.bytes < 4000 * 512 / 4
+
+
+def test_stored_tables_take_far_less_room_than_their_text(spark, lake_dir):
+    table = Lake(spark, lake_dir).marts.table("facts")
+    assert rows_of(table.replace(facts(spark, 4000))) == rows_of(facts(spark, 4000))
+    assert table.size()[1] < 0.7 * 4000 * 512
