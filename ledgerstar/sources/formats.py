@@ -26,7 +26,7 @@ SOURCE_OPTIONS = {"parquet": {}, "csv": _CSV}
 # The lake's own files have a fixed line end, which keeps carriage returns inside values as they are.
 LAKE_OPTIONS = {
     "parquet": {"compression": "zstd"},
-    "csv": {**_CSV, "lineSep": "\n"},
+    "csv": {**_CSV, "lineSep": "\n", "quoteAll": "false"},
     MARKED_CSV: {**_CSV, "lineSep": "\n", "quoteAll": "false", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss"},
 }
 
@@ -37,7 +37,11 @@ def write_files(rows: DataFrame, path: str, file_format: str, partition_by: str
         # As part of the first column's name, the mark opens the header of every file.
         first, *others = rows.columns
         rows = rows.toDF(f"\ufeff{first}", *others)
-    rows.write.save(path, _spark_format(file_format), partitionBy=partition_by, **LAKE_OPTIONS[file_format])
+    options = LAKE_OPTIONS[file_format]
+    if file_format == "csv" and len(set(rows.columns) - {partition_by}) == 1:
+        # Without its quotes a lone null would be an empty line, which is no record.
+        options = {**options, "quoteAll": "true"}
+    rows.write.save(path, _spark_format(file_format), partitionBy=partition_by, **options)
 
 
 def read_files(spark: SparkSession, paths: list[str], file_format: str, schema: StructType) -> DataFrame:

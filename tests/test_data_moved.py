@@ -12,6 +12,7 @@ from ledgerstar.plans.discovery.trial_joins import paired_duplicates, write_pair
 from ledgerstar.plans.warehouse.store import LakeWarehouse
 from ledgerstar.plans.warehouse.targets import SALES_FACTS
 from ledgerstar.sources.lake import Lake
+from ledgerstar.sources.literals import literal_rows
 from tests.support import executed_plan, rows_of
 
 
@@ -83,3 +84,11 @@ def test_stored_tables_take_far_less_room_than_their_text(spark, lake_dir):
     table = Lake(spark, lake_dir).marts.table("facts")
     assert rows_of(table.replace(facts(spark, 4000))) == rows_of(facts(spark, 4000))
     assert table.size()[1] < 0.7 * 4000 * 512
+
+
+def test_raw_csv_has_quotes_only_where_they_are_needed(spark, lake_dir):
+    rows = literal_rows(spark, [(1, "a"), (2, "b,c"), (None, None)], "n int, text string").coalesce(1)
+    table = Lake(spark, lake_dir).raw.table("t")
+    assert rows_of(table.replace(rows, file_format="csv")) == rows_of(rows)
+    assert table.size() == (1, len('n,text\n1,a\n2,"b,c"\n,\n'))
+    assert rows_of(table.replace(rows.select("text"), file_format="csv")) == rows_of(rows, "text")
