@@ -26,6 +26,7 @@ from pyspark.sql.types import StructType
 from ledgerstar.errors import MissingTableError
 from ledgerstar.functions.text import quoted
 from ledgerstar.operators.dedupe import keep_first
+from ledgerstar.operators.sieve import sieve
 from ledgerstar.session import apply_job_settings
 from ledgerstar.sources.folder import Folder
 from ledgerstar.sources.formats import read_files, write_files
@@ -140,7 +141,8 @@ class Table:
             return rows
         key, columns = list(current.key), list(map(quoted, rows.columns))
         changes = self._load(paths, current.format, StructType.fromJson(current.schema).add(_AGE, "integer"))
-        unchanged = rows.join(changes.select(*key), key, "left_anti").selectExpr(*columns)
+        doubtful, untouched = sieve(rows, changes, key)
+        unchanged = untouched.union(doubtful.join(changes.select(*key), key, "left_anti").selectExpr(*columns))
         return unchanged.union(keep_first(changes, key, [_AGE]).selectExpr(*columns))
 
     def partitions_of(self, rows: DataFrame) -> list[str] | None:

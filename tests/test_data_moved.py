@@ -92,3 +92,12 @@ def test_raw_csv_has_quotes_only_where_they_are_needed(spark, lake_dir):
     assert rows_of(table.replace(rows, file_format="csv")) == rows_of(rows)
     assert table.size() == (1, len('n,text\n1,a\n2,"b,c"\n,\n'))
     assert rows_of(table.replace(rows.select("text"), file_format="csv")) == rows_of(rows, "text")
+
+
+def test_reading_a_changed_table_leaves_its_untouched_rows_in_place(spark, lake_dir, like_a_cluster):
+    table = Lake(spark, lake_dir).marts.table("facts")
+    table.replace(facts(spark, 4000))
+    table.amend(spark.range(3999, 4001).selectExpr("id AS dl_no", "'new' AS num_bl"), ["dl_no"])
+    with shuffled(spark) as measured:
+        assert rows_of(table.read()) == [*rows_of(facts(spark, 3999)), (3999, "new"), (4000, "new")]
+    assert measured.bytes < 4000 * 512 / 4
