@@ -123,7 +123,7 @@ def totals_by_load(warehouse: LakeWarehouse) -> DataFrame:
         (PURCHASE_FACTS, SUPPLIERS, PURCHASE_DATES, F.lit(None).cast("string"), "total_ht"),
     )
     return union_all(
-        warehouse.read_facts(facts, accounts, dates)
+        warehouse.read_facts(facts, accounts, dates, attributes=("raison_sociale", "annee", "mois"))
         .withColumns({"schema_name": F.lit(facts.schema), "account_code": F.col(*accounts.key), "customer_name": name})
         .groupBy("schema_name", "load_no", "account_code", "annee", "mois", "customer_name")
         .agg(F.count("*").alias("fact_rows"), total(amount_of(amount)).alias("total_ht"))

@@ -163,7 +163,7 @@ def upsert_sales_fact(
     """
     lake = Lake(spark, lake_dir)
     upsert_sales(Erp(spark, source_dir), lake, load_no)
-    return LakeWarehouse(lake).read_facts(SALES_FACTS, CUSTOMERS, SOLD_ARTICLES, DELIVERY_DATES).select(
+    return LakeWarehouse(lake).read_facts(SALES_FACTS, CUSTOMERS, SOLD_ARTICLES, DELIVERY_DATES, attributes=()).select(
         "dl_no", "num_cde", "date_bl", "num_bl", "qte_vendue", "prix_unitaire", "montant_ht",
         "code_client", "code_article", "date_cle",
     )

@@ -6,14 +6,16 @@ from types import SimpleNamespace
 import pytest
 
 from ledgerstar.operators import sieve as sieves
+from ledgerstar.operators.joins import broadcast_if_small, lookup
 from ledgerstar.plans.discovery.dependencies import column_dependencies
 from ledgerstar.plans.discovery.overlap import JoinCandidates
 from ledgerstar.plans.discovery.trial_joins import paired_duplicates, write_paired_tables
 from ledgerstar.plans.warehouse.store import LakeWarehouse
-from ledgerstar.plans.warehouse.targets import SALES_FACTS
+from ledgerstar.plans.warehouse.targets import SALES_FACTS, SOLD_ARTICLES
 from ledgerstar.sources.lake import Lake
 from ledgerstar.sources.literals import literal_rows
-from tests.support import executed_plan, rows_of
+from ledgerstar.sources.scratch import materialized
+from tests.support import executed_plan, rows_of, settings
 
 
 @contextmanager
@@ -101,3 +103,29 @@ def test_reading_a_changed_table_leaves_its_untouched_rows_in_place(spark, lake_
     with shuffled(spark) as measured:
         assert rows_of(table.read()) == [*rows_of(facts(spark, 3999)), (3999, "new"), (4000, "new")]
     assert measured.bytes < 4000 * 512 / 4
+
+
+@pytest.fixture
+def small_broadcasts(spark):
+    """Spark's own guess rules out a broadcast of ``described`` tables, though their codes would fit."""
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "8k"}):
+        yield
+
+
+def described(spark, *columns: str):
+    """200 stored rows in which a long description takes nearly all the room."""
+    return materialized(spark.range(2, 202, numPartitions=1).selectExpr(*columns, f"{noise('id', 16)} AS designation"))
+
+
+def test_a_table_over_the_bound_is_not_broadcast(spark, small_broadcasts):
+    table = described(spark, "id")
+    assert "Broadcast" not in executed_plan(lookup(spark.range(9000), broadcast_if_small(table), ["id"]))
+
+
+def test_facts_get_the_codes_of_their_members_without_a_shuffle(spark, lake_dir, small_broadcasts):
+    warehouse = LakeWarehouse(Lake(spark, lake_dir))
+    warehouse.merge(SOLD_ARTICLES, described(spark, "id AS dim_article_id", "string(id) AS code_article"), 1)
+    warehouse.merge(SALES_FACTS, facts(spark, 4000).selectExpr("*", "2 + dl_no % 200 AS dim_article_id"), 1)
+    resolved = warehouse.read_facts(SALES_FACTS, SOLD_ARTICLES, attributes=())
+    assert "hashpartitioning" not in executed_plan(resolved)
+    assert rows_of(resolved, "dl_no", "code_article") == [(n, str(2 + n % 200)) for n in range(4000)]
