@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from ledgerstar.functions.documents import family_of
 from ledgerstar.functions.text import trimmed
 from ledgerstar.layouts import ACCOUNTS, ARTICLES, FAMILIES, LINES
-from ledgerstar.operators.joins import lookup
+from ledgerstar.operators.joins import broadcast_if_small, lookup
 from ledgerstar.sources.erp import Erp
 from ledgerstar.sources.lake import Lake
 
@@ -86,12 +86,12 @@ def line_columns(lines: DataFrame) -> DataFrame:
 
 def with_articles(rows: DataFrame, articles: DataFrame, families: DataFrame) -> DataFrame:
     codes = articles.selectExpr("ar_ref AS code_article", "row_no AS article_row_no", "fa_codefamille AS code_famille")
-    return with_families(lookup(rows, codes, ["code_article"]), families)
+    return with_families(lookup(rows, broadcast_if_small(codes), ["code_article"]), families)
 
 
 def with_customers(rows: DataFrame, accounts: DataFrame) -> DataFrame:
     names = accounts.selectExpr("ct_num AS code_client", "row_no AS account_row_no", "ct_intitule AS raison_sociale")
-    return lookup(rows, names, ["code_client"])
+    return lookup(rows, broadcast_if_small(names), ["code_client"])
 
 
 def widen_sales(lines: DataFrame, articles: DataFrame, families: DataFrame, accounts: DataFrame) -> DataFrame:

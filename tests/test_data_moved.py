@@ -12,6 +12,7 @@ from ledgerstar.plans.discovery.overlap import JoinCandidates
 from ledgerstar.plans.discovery.trial_joins import paired_duplicates, write_paired_tables
 from ledgerstar.plans.warehouse.store import LakeWarehouse
 from ledgerstar.plans.warehouse.targets import SALES_FACTS, SOLD_ARTICLES
+from ledgerstar.plans.wide.sales import with_articles, with_customers
 from ledgerstar.sources.lake import Lake
 from ledgerstar.sources.literals import literal_rows
 from ledgerstar.sources.scratch import materialized
@@ -129,3 +130,14 @@ def test_facts_get_the_codes_of_their_members_without_a_shuffle(spark, lake_dir,
     resolved = warehouse.read_facts(SALES_FACTS, SOLD_ARTICLES, attributes=())
     assert "hashpartitioning" not in executed_plan(resolved)
     assert rows_of(resolved, "dl_no", "code_article") == [(n, str(2 + n % 200)) for n in range(4000)]
+
+
+def test_lines_are_widened_in_place_while_codes_and_names_are_small(spark, small_broadcasts):
+    codes = (f"string(id) AS {column}" for column in ("ar_ref", "fa_codefamille", "ct_num", "ct_intitule"))
+    master = described(spark, "id AS row_no", *codes)
+    schema = "row_no bigint, fa_codefamille string, fa_central string, fa_intitule string"
+    families = literal_rows(spark, [(1, "2", "JOINTS", "PLATS")], schema)
+    lines = spark.range(9000).selectExpr("string(id % 300) AS code_article", "string(id % 300) AS code_client")
+    wide = with_customers(with_articles(lines, master, families), master)
+    assert "hashpartitioning" not in executed_plan(wide)
+    assert wide.where("code_famille = code_article AND raison_sociale = code_client").count() == 6000
