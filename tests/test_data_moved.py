@@ -10,6 +10,7 @@ from ledgerstar.operators.joins import broadcast_if_small, lookup
 from ledgerstar.plans.discovery.dependencies import column_dependencies
 from ledgerstar.plans.discovery.overlap import JoinCandidates
 from ledgerstar.plans.discovery.trial_joins import paired_duplicates, write_paired_tables
+from ledgerstar.plans.warehouse.load import Loader
 from ledgerstar.plans.warehouse.store import LakeWarehouse
 from ledgerstar.plans.warehouse.targets import SALES_FACTS, SOLD_ARTICLES
 from ledgerstar.plans.wide.sales import with_articles, with_customers
@@ -141,3 +142,12 @@ def test_lines_are_widened_in_place_while_codes_and_names_are_small(spark, small
     wide = with_customers(with_articles(lines, master, families), master)
     assert "hashpartitioning" not in executed_plan(wide)
     assert wide.where("code_famille = code_article AND raison_sociale = code_client").count() == 6000
+
+
+def test_a_first_load_shuffles_only_the_facts_that_repeat_a_key(spark, lake_dir, like_a_cluster):
+    order = (f"dl_no AS {column}" for column in SALES_FACTS.order)
+    source = facts(spark, 4010).selectExpr("dl_no % 4000 AS dl_no", "num_bl", *order)
+    with shuffled(spark) as measured:
+        offer = Loader(Lake(spark, lake_dir)).offer(SALES_FACTS, source)
+        assert rows_of(offer.rows) == rows_of(facts(spark, 4000))
+    assert measured.bytes < 4000 * 512 / 4
