@@ -10,6 +10,7 @@ from ledgerstar.operators.joins import broadcast_if_small, lookup
 from ledgerstar.plans.discovery.dependencies import column_dependencies
 from ledgerstar.plans.discovery.overlap import JoinCandidates
 from ledgerstar.plans.discovery.trial_joins import paired_duplicates, write_paired_tables
+from ledgerstar.plans.stars.sales import sales_fact
 from ledgerstar.plans.warehouse.load import Loader
 from ledgerstar.plans.warehouse.store import LakeWarehouse
 from ledgerstar.plans.warehouse.targets import SALES_FACTS, SOLD_ARTICLES
@@ -151,3 +152,14 @@ def test_a_first_load_shuffles_only_the_facts_that_repeat_a_key(spark, lake_dir,
         offer = Loader(Lake(spark, lake_dir)).offer(SALES_FACTS, source)
         assert rows_of(offer.rows) == rows_of(facts(spark, 4000))
     assert measured.bytes < 4000 * 512 / 4
+
+
+def test_sales_get_their_member_ids_in_place_while_codes_are_small(spark, small_broadcasts):
+    texts = "code_client", "code_article", "num_cde", "num_bl"
+    numbers = (f"id AS {column}" for column in ("dl_no", "qte_fact", "prix_unitaire", "tot_ht", *SALES_FACTS.order))
+    day = "timestamp_ntz'2024-01-05'"
+    wide = spark.range(9000).selectExpr(*(f"string(id % 300) AS {c}" for c in texts), *numbers, f"{day} AS date_bl")
+    members = described(spark, "id AS dim_client_id", "id AS dim_article_id", *(f"string(id) AS {c}" for c in texts))
+    fact = sales_fact(wide, members, members, spark.range(2, 3).selectExpr("id AS dim_temps_id", f"{day} AS date_cle"))
+    assert "hashpartitioning" not in executed_plan(fact)
+    assert rows_of(fact.select("dim_client_id", "dim_article_id").distinct()) == [(n, n) for n in range(1, 202)]
