@@ -39,11 +39,16 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     ``table`` if it measures it as small, and otherwise shuffles both sides and spreads oversized
     partitions over many tasks. It does the latter only if both sides come straight from a shuffle,
     which a table that was just deduplicated on the key doesn't. Joining on the key's hash as well
-    gives it that shuffle, and sorts faster than codes that share their first characters.
+    gives it that shuffle, and sorts faster than codes that share their first characters. The hash
+    is no column, so it doesn't travel with the rows. ``how`` is ``inner`` or one of the left joins.
     """
-    key_hash = F.expr(f"xxhash64({', '.join(map(quoted, on))})")
-    hashed_rows, hashed_table = rows.withColumn("_hash", key_hash), table.withColumn("_hash", key_hash)
-    return hashed_rows.join(hashed_table, ["_hash", *on], how).drop("_hash")
+    keys, table_keys = list(map(quoted, on)), [f"_key{place}" for place in range(len(on))]
+    sides = ([f"xxhash64({', '.join(side)})", *side] for side in (keys, table_keys))
+    matches = F.expr(" AND ".join(f"{own} = {other}" for own, other in zip(*sides)))
+    joined = rows.join(table.withColumnsRenamed(dict(zip(on, table_keys))), matches, how).drop(*table_keys)
+    # The keys come first. The other columns aren't named, since both sides may have one of the same name.
+    keys_first = joined.selectExpr(*(f"{key} AS {name}" for key, name in zip(keys, table_keys)), "*").drop(*on)
+    return keys_first.withColumnsRenamed(dict(zip(table_keys, on)))
 
 
 def as_of_join(

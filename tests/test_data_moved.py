@@ -163,3 +163,13 @@ def test_sales_get_their_member_ids_in_place_while_codes_are_small(spark, small_
     fact = sales_fact(wide, members, members, spark.range(2, 3).selectExpr("id AS dim_temps_id", f"{day} AS date_cle"))
     assert "hashpartitioning" not in executed_plan(fact)
     assert rows_of(fact.select("dim_client_id", "dim_article_id").distinct()) == [(n, n) for n in range(1, 202)]
+
+
+def test_a_lookup_shuffles_no_more_than_a_plain_join(spark, like_a_cluster):
+    rows = spark.range(0, 50_000, numPartitions=2).selectExpr("1 AS size", "concat('C', id) AS code")
+    table = literal_rows(spark, [("C7", 2), (None, 3)], "code string, size int")
+    with shuffled(spark) as plain:
+        expected = rows_of(rows.join(table, "code", "left"))
+    with shuffled(spark) as measured:
+        assert rows_of(lookup(rows, table, ["code"])) == expected
+    assert measured.bytes < 1.1 * plain.bytes
