@@ -6,6 +6,9 @@ from pyspark.sql.types import StructType
 # CSV for spreadsheets and loaders: a byte order mark, quotes only where needed, times to the second.
 MARKED_CSV = "marked_csv"
 
+# Values may hold line breaks, so one task has to read a whole CSV file. This keeps that from growing with the table.
+CSV_ROWS_PER_FILE = 100_000
+
 # RFC 4180, with nothing trimmed or reinterpreted: only empty text comes back as null.
 _CSV = {
     "header": "true",
@@ -38,6 +41,8 @@ def write_files(rows: DataFrame, path: str, file_format: str, partition_by: str
         first, *others = rows.columns
         rows = rows.toDF(f"\ufeff{first}", *others)
     options = LAKE_OPTIONS[file_format]
+    if _spark_format(file_format) == "csv":
+        options = {**options, "maxRecordsPerFile": CSV_ROWS_PER_FILE}
     if file_format == "csv" and len(set(rows.columns) - {partition_by}) == 1:
         # Without its quotes a lone null would be an empty line, which is no record.
         options = {**options, "quoteAll": "true"}

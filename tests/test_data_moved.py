@@ -1,6 +1,7 @@
 """How much the jobs shuffle and write. All rows here are made up for the tests."""
 
 from contextlib import contextmanager
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
@@ -15,6 +16,7 @@ from ledgerstar.plans.warehouse.load import Loader
 from ledgerstar.plans.warehouse.store import LakeWarehouse
 from ledgerstar.plans.warehouse.targets import SALES_FACTS, SOLD_ARTICLES
 from ledgerstar.plans.wide.sales import with_articles, with_customers
+from ledgerstar.sources.formats import MARKED_CSV
 from ledgerstar.sources.lake import Lake
 from ledgerstar.sources.literals import literal_rows
 from ledgerstar.sources.scratch import materialized
@@ -173,3 +175,12 @@ def test_a_lookup_shuffles_no_more_than_a_plain_join(spark, like_a_cluster):
     with shuffled(spark) as measured:
         assert rows_of(lookup(rows, table, ["code"])) == expected
     assert measured.bytes < 1.1 * plain.bytes
+
+
+@pytest.mark.parametrize(("file_format", "header"), [("csv", "id,text"), (MARKED_CSV, "\ufeffid,text")])
+def test_a_large_csv_table_is_cut_into_files_that_each_have_the_header(spark, lake_dir, file_format, header):
+    table = Lake(spark, lake_dir).raw.table("t")
+    rows = spark.range(0, 250_000, numPartitions=1).selectExpr("id", "'a' AS text")
+    assert table.replace(rows, file_format=file_format).distinct().count() == 250_000
+    files = [file.read_text("utf-8").splitlines() for file in Path(*table.folders()).glob("*.csv")]
+    assert sorted((lines[0], len(lines) - 1) for lines in files) == [(header, n) for n in (50_000, 100_000, 100_000)]
